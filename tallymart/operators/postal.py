@@ -14,6 +14,7 @@ from tallymart.sources.postal_service import PostalService, request_url
 
 OK, NOT_FOUND, INVALID, ERROR = "ok", "not_found", "invalid", "error"
 DEFAULT_TIMEOUT_MS = 2000
+DEFAULT_CONCURRENCY = 16
 
 # The fields of the service's JSON reply that hold the city and the state.
 CITY_FIELD, STATE_FIELD = "localidade", "uf"
@@ -27,7 +28,7 @@ class PostalLookup:
 
     service: PostalService
     timeout_ms: int = DEFAULT_TIMEOUT_MS
-    max_concurrency: int = 16
+    max_concurrency: int = DEFAULT_CONCURRENCY
 
     def __post_init__(self) -> None:
         if self.timeout_ms < 1 or self.max_concurrency < 1:

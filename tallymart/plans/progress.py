@@ -18,7 +18,7 @@ class BuildLog:
     """
 
     def __init__(self, layer: Layer, build: str, audit: Callable[[Table], None] | None = None) -> None:
-        self._journal = layer.journal("builds")
+        self._journal = layer.journal("_builds")
         self._build = build
         self._audit = audit
         self.run = (self._journal.get(build) or {"runs": 0})["runs"] + 1

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.runtime import shared_folder
@@ -60,8 +59,8 @@ class Table:
         return f"{self.layer.location}/{self.name}"
 
     def exists(self) -> bool:
-        """Whether the table is in the catalog, or an earlier session left its files behind."""
-        return self.layer.spark.catalog.tableExists(self.full_name) or self._register_stored_files()
+        """Whether the table is in the catalog, or an earlier session created it in the layer's folder."""
+        return self.layer.spark.catalog.tableExists(self.full_name) or self._register_again()
 
     def require(self) -> Table:
         """Make sure that the table can be read by its name."""
@@ -87,9 +86,10 @@ class Table:
     def create(self, schema: Schema, partition_by: Sequence[str] = ()) -> Table:
         """Create the table, empty and typed. One that exists keeps its rows and columns."""
         if not self.exists():
-            make_folder(self.layer.spark, self.location)
-            layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-            self._register(f"({ddl(schema)})", layout)
+            if path_exists(self.layer.spark, self.location):
+                raise FileExistsError(f"{self.location} exists, but is not a table of this layer")
+            self._definitions.put(self.name, schema=dict(schema), partition_by=list(partition_by))
+            self._register(schema, partition_by)
         return self
 
     def overwrite(self, rows: DataFrame, *, replace_schema: bool = False) -> Table:
@@ -104,9 +104,9 @@ class Table:
         if not replace_schema:
             raise SchemaChangeError(f"{self.full_name} has the columns ({ddl(stored)}), not ({ddl(offered)})")
         layout = [name for name in self.partition_columns() if name in offered]
-        rows.write.saveAsTable(
-            self.full_name, self.layer.format, "overwrite", layout, path=self.location, partitionOverwriteMode="static"
-        )
+        options = {"path": self.location, "overwriteSchema": "true", "partitionOverwriteMode": "static"}
+        rows.write.saveAsTable(self.full_name, self.layer.format, "overwrite", layout, **options)
+        self._definitions.put(self.name, schema=offered, partition_by=layout)
         return self
 
     def append(self, rows: DataFrame) -> Table:
@@ -137,24 +137,27 @@ class Table:
         rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", values, rows=rows)
         return self
 
-    def _register(self, columns: str = "", layout: str = "") -> None:
+    @property
+    def _definitions(self) -> Journal:
+        return self.layer.journal("_tables")
+
+    def _register(self, schema: Schema, partition_by: Sequence[str]) -> None:
         spark, layer = self.layer.spark, self.layer
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer.database} LOCATION ?", [layer.location])
+        make_folder(spark, self.location)
+        if not spark.catalog.databaseExists(layer.database):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer.database} LOCATION ?", [layer.location])
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} {columns} USING {layer.format} {layout} LOCATION ?",
+            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({ddl(schema)}) USING {layer.format} {layout} LOCATION ?",
             [self.location],
         )
 
-    def _register_stored_files(self) -> bool:
-        """Put a stored table back into a catalog that, lacking a metastore, has forgotten it."""
-        if not path_exists(self.layer.spark, self.location):
+    def _register_again(self) -> bool:
+        """Put the table back into a catalog that, lacking a metastore, has forgotten it."""
+        definition = self._definitions.get(self.name)
+        if definition is None:
             return False
-        try:
-            self._register()
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        if self.partition_columns():
+        self._register(**definition)
+        if definition["partition_by"]:
             self.layer.spark.catalog.recoverPartitions(self.full_name)
         return True
