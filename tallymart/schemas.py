@@ -90,7 +90,8 @@ def schema_of(rows: DataFrame) -> Schema:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table with the schema, which the optimizer knows to be empty."""
-    return spark.range(1).limit(0).selectExpr(*(f"CAST(NULL AS {kind}) {quoted(name)}" for name, kind in schema.items()))
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
+    return spark.sql(f"SELECT {nulls} FROM VALUES (0) WHERE false")
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:

@@ -68,7 +68,7 @@ class MergeTable:
             self._load(combine(self._no_rows(), changes), change_id)
         else:
             changes = materialize(changes)
-            self._rewrite(combine(self._within(stored, self._partitions_of(changes)), changes), change_id, may_empty=[])
+            self._rewrite(combine(self._within(stored, self._partitions_of(changes)), changes), change_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Insert ``rows``, each in place of the stored row with its keys. Null matches null."""
@@ -86,7 +86,7 @@ class MergeTable:
         if self.has_applied(change_id):
             return
         groups = materialize(groups)
-        touched = self._partitions_to_clear(groups)
+        touched = self._partitions_of(groups)
         if touched == []:
             return
         kept = lookup(self._within(self.table.read(), touched), groups, groups.columns, "left_anti", null_safe=True)
@@ -109,7 +109,7 @@ class MergeTable:
         }
         matched = stored.where(condition)
         moves_rows = set(assignments) & set(self._layout)
-        touched = self._partitions_to_clear(matched.union(matched.withColumns(values)) if moves_rows else matched)
+        touched = self._partitions_of(matched.union(matched.withColumns(values)) if moves_rows else matched)
         self._rewrite(self._within(stored, touched).withColumns(values), change_id, may_empty=touched)
 
     def _no_rows(self) -> DataFrame:
@@ -119,11 +119,6 @@ class MergeTable:
         """The values of the partitions that the rows fall in, or None if the table is not partitioned."""
         return [value for (value,) in rows.select(*self._layout).distinct().collect()] if self._layout else None
 
-    def _partitions_to_clear(self, rows: DataFrame) -> list | None:
-        """As ``_partitions_of``, but the whole table if null is among them: Spark cannot clear that one by name."""
-        partitions = self._partitions_of(rows)
-        return None if partitions is None or None in partitions else partitions
-
     def _within(self, stored: DataFrame, partitions: list | None) -> DataFrame:
         if partitions is None:
             return stored
@@ -138,13 +133,13 @@ class MergeTable:
         self.table.append(rows)
         self._finish(change_id)
 
-    def _rewrite(self, rows: DataFrame, change_id: str | None, may_empty: list | None) -> None:
-        """Replace the partitions of ``rows`` and those in ``may_empty``, where None stands for the whole table."""
+    def _rewrite(self, rows: DataFrame, change_id: str | None, may_empty: list | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, and clear those of ``may_empty`` that none falls in."""
         self._staging.overwrite(conform(rows, self.table.schema()), replace_schema=True)
         emptied = set(may_empty) - set(self._partitions_of(self._staging.read())) if may_empty else ()
         names = [None if value is None else str(value) for value in emptied]
         change_id = change_id or uuid.uuid4().hex
-        self._journal.put("latest", change_id=change_id, state="staged", whole=may_empty is None, emptied=names)
+        self._journal.put("latest", change_id=change_id, state="staged", emptied=names)
         self._settle()
 
     def _settle(self) -> None:
@@ -153,10 +148,9 @@ class MergeTable:
         if latest is None or latest["state"] == "settled":
             return
         if latest["state"] == "staged":
-            overwrite = self.table.overwrite if latest["whole"] else self.table.overwrite_partitions
-            overwrite(self._staging.read())
+            self.table.overwrite_partitions(self._staging.read())
             for value in latest["emptied"]:
-                self.table.overwrite_partition(self._no_rows(), {self._layout[0]: value})
+                self.table.clear_partition(self._layout[0], value)
             self._finish(latest["change_id"])
             return
         if self._journal.get(f"applied-{latest['change_id']}") is None:

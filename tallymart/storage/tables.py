@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.runtime import shared_folder
-from tallymart.schemas import Schema, conform, ddl, quoted, schema_of
+from tallymart.schemas import Schema, conform, ddl, no_rows, quoted, schema_of
 from tallymart.storage.files import Journal, make_folder, path_exists
 
 
@@ -122,6 +122,16 @@ class Table:
         others = {name: kind for name, kind in self.schema().items() if name not in partition}
         return self._insert("OVERWRITE", conform(rows, others), partition=partition)
 
+    def clear_partition(self, column: str, value: object) -> Table:
+        """Leave no rows in one partition of a table that is split by a single column."""
+        nothing = no_rows(self.layer.spark, self.schema())
+        if value is not None:
+            return self.overwrite_partition(nothing, {column: value})
+        # Spark's INSERT fails on a PARTITION clause that sets a numeric column to null.
+        folder = f"{self.location}/{column}=__HIVE_DEFAULT_PARTITION__"
+        nothing.drop(column).write.save(folder, self.layer.format, "overwrite")
+        return self
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Cast the rows, and gather each partition's into few files. Rebalancing splits a large one over tasks."""
         rows, layout = conform(rows, schema_of(self.read())), self.partition_columns()
