@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import fits_broadcast, lookup
-from tallymart.runtime import materialize
+from tallymart.runtime import materialize, materialize_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize_step(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

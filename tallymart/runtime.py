@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -37,6 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop, as Parquet files.
+
+    A checkpoint keeps the optimizer's estimate of its size, which every join multiplies. After a dozen steps that
+    number has millions of digits and planning takes hours. Files start again from their true size.
+    """
+    folder = f"{shared_folder(rows.sparkSession)}/tallymart-step-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -62,10 +62,10 @@ def test_ranks_and_running_totals_equal_those_of_a_window(cluster_like):
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
-    links = [*pairwise(range(600)), *((1000, leaf) for leaf in range(1001, 1400)), (-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    links = [*pairwise(range(10_000, 60_000)), *((1000, leaf) for leaf in range(1001, 1400)), (-1, -2), (-2, -3), (-3, -1), (-1, -2)]
     labels = connected_components(spark.createDataFrame([*links, (5000, 5000)], "a bigint, b bigint"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert rows_of(groups, "nodes") == [([-3, -2, -1],), (list(range(600)),), (list(range(1000, 1400)),)]
+    assert rows_of(groups, "nodes") == [([-3, -2, -1],), (list(range(1000, 1400)),), (list(range(10_000, 60_000)),)]
 
 
 @pytest.mark.parametrize("catalogue", [6, 5000])
