@@ -67,11 +67,11 @@ def allocate_from_sales(sales: DataFrame, goals: DataFrame) -> DataFrame:
 
 def allocate_to_states(sales: DataFrame, goals: DataFrame, addresses: DataFrame) -> DataFrame:
     """Split the goals among states by their sales. Sales whose state is unknown count under ``N/A``."""
-    by_code = materialize(dated(sales, "brand_desc").groupBy(*GOAL_KEY, "zip_code").agg(F.sum("amount").alias("volume")))
+    with_goal = lookup(dated(sales, "brand_desc"), goals, GOAL_KEY, "left_semi")
     volumes = (
-        lookup(by_code, addresses.select("zip_code", "state"), ["zip_code"])
+        lookup(with_goal, addresses.select("zip_code", "state"), ["zip_code"])
         .groupBy(*GOAL_KEY, or_unknown("state").alias("state"))
-        .agg(F.sum("volume").alias("volume"))
+        .agg(F.sum("amount").alias("volume"))
     )
     columns = [*GOAL_KEY, "state", "state_volume", "brand_volume", "share", "goal", "state_goal"]
     return split_goals(volumes, goals, "state").select(*columns)
@@ -134,27 +134,29 @@ def balance_goals(sales: DataFrame, goals: DataFrame, sweeps: int = 10) -> DataF
     """Meet each positive goal while every customer keeps about their share of the year's total volume.
 
     This is iterative proportional fitting: a sweep scales each customer's values to their share, then each brand's
-    to its goal. Only one factor per goal passes from sweep to sweep. The volumes are shuffled by customer once,
-    and every sweep reads that same shuffle.
+    to its goal. Only one factor per goal passes from sweep to sweep. The volumes are partitioned and sorted by
+    customer once and then cached, so a sweep shuffles nothing but its sums per goal.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
     volumes, goals, small = _volumes_with_positive_goals(sales, goals)
     volumes = lookup(volumes.withColumn("volume", F.col("volume").cast("double")), goals, GOAL_KEY, small=small)
-    volumes = volumes.repartition("year", "customer_id")
+    volumes = volumes.repartition("year", "customer_id").sortWithinPartitions("year", "customer_id").persist()
     customer = Window.partitionBy("year", "customer_id")
-
-    def brand_factors(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*GOAL_KEY).agg((F.max("goal") / F.sum("scaled")).alias("factor"))
+    to_target = F.sum("volume").over(customer) / F.sum(F.col("volume") * F.col("factor")).over(customer)
+    to_goal = (F.max("goal") / F.sum("scaled")).alias("factor")
 
     # A customer's target is their total volume times a constant per year, which the brand step cancels out. So the
     # volumes as they are already meet the first customer step.
     rows = volumes.withColumn("scaled", F.col("volume"))
-    to_target = F.sum("volume").over(customer) / F.sum(F.col("volume") * F.col("factor")).over(customer)
-    for _ in range(sweeps - 1):
-        factors = brand_factors(rows)
-        rows = lookup(volumes, factors, GOAL_KEY, small=small).withColumn("scaled", F.col("volume") * to_target)
-    rows = lookup(rows.drop("factor"), brand_factors(rows), GOAL_KEY, small=small)
+    try:
+        factors = materialize(rows.groupBy(*GOAL_KEY).agg(to_goal))
+        for _ in range(sweeps - 1):
+            rows = lookup(volumes, factors, GOAL_KEY, small=small).withColumn("scaled", F.col("volume") * to_target)
+            factors = materialize(rows.groupBy(*GOAL_KEY).agg(to_goal))
+    finally:
+        volumes.unpersist()
+    rows = lookup(rows.drop("factor"), factors, GOAL_KEY, small=small)
     return rows.select(*GOAL_KEY, "customer_id", "volume", (F.col("scaled") * F.col("factor")).alias("customer_goal"))
 
 

@@ -12,7 +12,7 @@ from tallymart.functions.dates import parse_date
 from tallymart.functions.text import digits_only, parse_integer
 from tallymart.operators.goals import attach_goals
 from tallymart.operators.postal import attach_addresses
-from tallymart.schemas import SALES_FLAT
+from tallymart.schemas import SALES_FLAT, quoted
 
 
 def type_sales(staged: DataFrame) -> DataFrame:
@@ -27,17 +27,21 @@ def type_sales(staged: DataFrame) -> DataFrame:
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a value in all of the columns. Unlike ``dropna``, this filter reaches the file scan."""
-    for name in columns:
-        rows = rows.where(F.isnotnull(name))
-    return rows
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)) if columns else rows
+
+
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with later filters on a costly derived column kept from computing it a second time.
+
+    Spark pushes a filter below the projection that derives its column, formula and all, but not through a generator.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
 
 
 def dated(sales: DataFrame, *required: str) -> DataFrame:
     """The typed sales that have a date, and a value in each of the ``required`` columns."""
-    # Spark pushes a plain filter below the projection that parses the date, and then parses every text twice.
-    # It does not push one through a generator.
-    parsed_once = having(sales, *required).withColumn("sale_date", F.explode(F.array("sale_date")))
-    return having(parsed_once, "sale_date").withColumn("year", F.year("sale_date"))
+    parsed = computed_once(having(sales, *required), "sale_date")
+    return having(parsed, "sale_date").withColumn("year", F.year("sale_date"))
 
 
 def flatten_sales(sales: DataFrame, goals: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -67,12 +67,13 @@ def merge_sales(mart: Mart, sales: DataFrame, goals: DataFrame, delivery_id: str
     run_together(mart.layer.spark, steps)
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        rows = stored.unionByName(new, allowMissingColumns=True).groupBy(*FACT_GRAIN, "month")
-        has_new_sales = F.count("added_by") < F.count("*")
-        return rows.agg(
-            F.sum("amount").alias("amount"),
-            F.coalesce(F.max("added_by"), F.lit(delivery_id)).alias("added_by"),
-            F.when(has_new_sales, delivery_id).otherwise(F.max("changed_by")).alias("changed_by"),
+        new = new.withColumnRenamed("amount", "more").withColumn("delivery_id", F.lit(delivery_id))
+        return stored.join(new, [*FACT_GRAIN, "month"], "full").withColumns(
+            {
+                "amount": F.coalesce(F.col("amount") + F.col("more"), "amount", "more"),
+                "added_by": F.coalesce("added_by", "delivery_id"),
+                "changed_by": F.coalesce("delivery_id", "changed_by"),
+            }
         )
 
     target.merge(sales_fact(sales, mart.read).withColumn("month", F.trunc("date", "month")), combine, delivery_id)

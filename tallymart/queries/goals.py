@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators.allocation import (
@@ -12,9 +14,11 @@ from tallymart.operators.allocation import (
     balance_goals,
 )
 from tallymart.queries.inputs import Inputs
-from tallymart.reports.goals import brand_attainment, customer_attainment, pacing, residuals
+from tallymart.reports.goals import brand_attainment, customer_attainment, pacing, residuals, year_end_projection
 from tallymart.schemas import decimals_as_doubles
 
+PROJECTION_DAY = date(2025, 6, 30)
+
 
 def brand_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each brand's yearly sales with its goal, including sales without a goal and goals without sales."""
@@ -34,6 +38,12 @@ def goal_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(pacing(inputs.sales(), inputs.goals()))
 
 
+def goal_year_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At the end of June 2025, project each brand's year by last year's season and set it against the goal."""
+    inputs = Inputs(spark, data_dir)
+    return decimals_as_doubles(year_end_projection(inputs.sales(), inputs.goals(), PROJECTION_DAY))
+
+
 def allocation_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each goal its customers' rounded parts leave over or overshoot."""
     inputs = Inputs(spark, data_dir)

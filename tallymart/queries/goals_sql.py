@@ -95,3 +95,14 @@ balanced AS (
         FROM balanced WHERE sweep < 10))
 SELECT brand_desc, year, customer_id, volume, part AS customer_goal FROM balanced WHERE sweep = 10
 """
+
+GOAL_YEAR_END_PROJECTION = f"""{STEPS},
+season AS (
+    SELECT sum(amount) FILTER (sale_date <= '2024-06-30') / sum(amount) AS gone FROM dated WHERE year = 2024
+    HAVING sum(amount) > 0 AND gone > 0)
+SELECT brand_desc, year, goal, coalesce(sum(amount) FILTER (sale_date <= '2025-06-30'), 0)::DOUBLE AS ytd_amount,
+    ytd_amount / gone AS projected, if(goal > 0, projected / goal, NULL) AS projected_attainment,
+    greatest(goal - ytd_amount, 0) / 184 AS needed_per_day
+FROM goals LEFT JOIN dated USING (brand_desc, year) LEFT JOIN season ON true
+WHERE year = 2025 GROUP BY brand_desc, year, goal, gone
+"""

@@ -8,9 +8,9 @@ from tallymart.operators.postal import PostalLookup, postal_requests
 from tallymart.plans.clean import build_flat
 from tallymart.plans.raw import load_goals, load_sales
 from tallymart.queries.inputs import Inputs
-from tallymart.sources.landing import manifest
+from tallymart.sources.landing import manifest, newest_uploads
 from tallymart.sources.postal_service import EXAMPLE_URL_TEMPLATE, HttpService
-from tallymart.sources.workbooks import infer_layouts
+from tallymart.sources.workbooks import dropped_cells, infer_layouts, read_workbooks
 from tallymart.storage.tables import Layer
 
 POSTAL_URL_SETTING = "spark.tallymart.postalUrl"
@@ -32,6 +32,16 @@ def raw_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_sales(Layer.scratch(spark), Inputs(spark, data_dir).read("sales_workbooks")).read()
 
 
+def read_excel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the newest upload of every workbook with all of its columns, under their own names and inferred types."""
+    return read_workbooks(newest_uploads(Inputs(spark, data_dir).read("sales_workbooks")))
+
+
+def workbook_dropped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells whose value the raw load turns into null, such as an amount typed as text, for their senders."""
+    return dropped_cells(newest_uploads(Inputs(spark, data_dir).read("sales_workbooks")))
+
+
 def raw_goals_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest upload of every goal file into the raw goals table, all values as text."""
     return load_goals(Layer.scratch(spark), Inputs(spark, data_dir).read("goal_files")).read()

@@ -18,6 +18,7 @@ from tallymart.reports.quality import (
     repeats,
     unknown_members,
 )
+from tallymart.reports.repairs import date_repairs, postal_code_repairs
 from tallymart.schemas import SALES, decimals_as_doubles
 from tallymart.storage.tables import Layer
 
@@ -73,3 +74,13 @@ def goal_name_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per month of loading how late sales arrive, to choose how far back a reload must reach."""
     return decimals_as_doubles(lateness(Inputs(spark, data_dir).sales()))
+
+
+def date_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the day that each unusable date text means, with the revenue that it keeps out of the sales fact."""
+    return decimals_as_doubles(date_repairs(Inputs(spark, data_dir).read("staged_sales")))
+
+
+def postal_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For sales without a valid postal code, suggest the one that their customer had last used by that day."""
+    return decimals_as_doubles(postal_code_repairs(Inputs(spark, data_dir).sales()))

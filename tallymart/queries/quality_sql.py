@@ -82,3 +82,36 @@ SELECT load_month, count(*) AS sale_count, count(*) FILTER (lag > 7) AS late_cou
 FROM (SELECT *, date_trunc('month', loaded_at)::DATE AS load_month, loaded_at::DATE - sale_date AS lag FROM dated)
 GROUP BY load_month
 """
+
+DATE_REPAIR_SUGGESTIONS = rf"""{STEPS},
+readings AS (
+    SELECT date_raw, amount, regexp_replace(date_raw, '^\s+|\s+$', '', 'g') AS text, list_filter([
+        {{rule: 'outer_space', day: if(regexp_full_match(text, '\d{{4}}-\d\d-\d\d|\d\d?/\d\d?/\d{{4}}'),
+            try_strptime(text, ['%Y-%m-%d', '%d/%m/%Y']), NULL)}},
+        {{rule: 'time_suffix', day: if(regexp_full_match(text, '\d{{4}}-\d\d-\d\d[ T][\d:]+'),
+            try_strptime(text[:10], '%Y-%m-%d'), NULL)}},
+        {{rule: 'unpadded', day: if(regexp_full_match(text, '\d{{4}}-\d\d?-\d\d?'),
+            try_strptime(text, '%Y-%m-%d'), NULL)}},
+        {{rule: 'short_year', day: if(regexp_full_match(text, '\d\d?/\d\d?/\d\d'),
+            try_strptime(text[:-3] || '20' || text[-2:], '%d/%m/%Y'), NULL)}},
+        {{rule: 'month_first', day: if(regexp_full_match(text, '\d\d?/\d\d?/\d{{4}}'),
+            try_strptime(text, '%m/%d/%Y'), NULL)}},
+        {{rule: 'serial_number', day: if(regexp_full_match(text, '\d{{5}}'),
+            DATE '1899-12-30' + TRY_CAST(text AS INT), NULL)}}
+    ], lambda reading: year(reading.day) > 0)[1] AS best
+    FROM sales WHERE date_raw IS NOT NULL AND sale_date IS NULL)
+SELECT date_raw, best.rule AS rule, best.day::DATE AS suggested_date, count(*) AS sale_count,
+    sum(amount)::DOUBLE AS amount
+FROM readings GROUP BY ALL
+"""
+
+POSTAL_CODE_SUGGESTIONS = f"""{STEPS},
+known AS (
+    SELECT customer_id, sale_date AS last_used, min(zip_code) AS suggested_code FROM dated
+    WHERE length(zip_code) = 8 GROUP BY ALL)
+SELECT lacking.*, suggested_code, last_used
+FROM (
+    SELECT customer_id, sale_date, count(*) AS sale_count, sum(amount)::DOUBLE AS amount FROM dated
+    WHERE customer_id IS NOT NULL AND length(zip_code) IS DISTINCT FROM 8 GROUP BY ALL) AS lacking
+ASOF LEFT JOIN known ON known.customer_id = lacking.customer_id AND last_used <= sale_date
+"""

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.queries.inputs import Inputs
-from tallymart.reports.sales import affinity, by_geography, daily_series, material_mix, monthly_growth
+from tallymart.reports.sales import (
+    affinity,
+    by_geography,
+    daily_series,
+    matched_returns,
+    material_mix,
+    monthly_growth,
+    revenue_bridge,
+)
 from tallymart.reports.sketches import amount_quantiles, customer_sketches, estimate_customers, heavy_buyers
 from tallymart.schemas import decimals_as_doubles
 from tallymart.storage.tables import Layer
@@ -37,6 +45,16 @@ def brand_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity(Inputs(spark, data_dir).sales())
 
 
+def brand_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each brand's change over the year before by the customers that it gained, grew, shrank and lost."""
+    return decimals_as_doubles(revenue_bridge(Inputs(spark, data_dir).sales()))
+
+
+def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match returns to the customer's latest purchase of the material, and mark those that exceed all purchases."""
+    return decimals_as_doubles(matched_returns(Inputs(spark, data_dir).sales()))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each brand's monthly customers, and estimate monthly and yearly counts from those alone."""
     sketches = Layer.scratch(spark).table("customer_sketches")

@@ -54,3 +54,24 @@ SELECT customer_id, brand_id, count(*) AS sale_count, (sum(count(*)) OVER ())::B
 FROM staged_sales WHERE customer_id IS NOT NULL AND brand_id IS NOT NULL
 GROUP BY customer_id, brand_id QUALIFY sale_count * 1000 >= total_sales
 """
+
+BRAND_REVENUE_BRIDGE = f"""{STEPS}
+SELECT brand_desc, year, coalesce(sum(earlier), 0)::DOUBLE AS prior_volume,
+    coalesce(sum(volume) FILTER (earlier IS NULL), 0)::DOUBLE AS gained,
+    sum(greatest(volume - earlier, 0))::DOUBLE AS grown, sum(least(volume - earlier, 0))::DOUBLE AS shrunk,
+    coalesce(-sum(earlier) FILTER (volume IS NULL), 0)::DOUBLE AS lost, sum(volume)::DOUBLE AS volume
+FROM volumes
+FULL JOIN (SELECT brand_desc, year + 1 AS year, customer_id, volume AS earlier FROM volumes)
+    USING (brand_desc, year, customer_id)
+GROUP BY brand_desc, year HAVING count(volume) > 0
+"""
+
+RETURN_MATCHING = f"""{STEPS},
+returns AS (
+    SELECT customer_id, material_id, sale_date AS return_date, -sum(amount)::DOUBLE AS returned
+    FROM dated WHERE amount < 0 GROUP BY ALL)
+SELECT customer_id, material_id, return_date, returned, max(sale_date) FILTER (amount > 0) AS purchase_date,
+    (return_date - purchase_date)::INT AS days_kept, sum(amount) < 0 AS exceeds_purchases
+FROM returns JOIN dated USING (customer_id, material_id)
+WHERE sale_date <= return_date GROUP BY customer_id, material_id, return_date, returned
+"""

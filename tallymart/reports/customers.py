@@ -9,7 +9,7 @@ from tallymart.functions.dates import month_number
 from tallymart.functions.numbers import ratio_if_positive
 from tallymart.functions.text import is_postal_code
 from tallymart.operators.allocation import customer_volumes
-from tallymart.operators.cleaning import dated, having
+from tallymart.operators.cleaning import computed_once, dated, having
 from tallymart.operators.components import connected_components
 from tallymart.operators.goals import GOAL_KEY
 from tallymart.operators.joins import lookup
@@ -85,7 +85,7 @@ def address_history(sales: DataFrame, addresses: DataFrame) -> DataFrame:
     """
     timeline = Window.partitionBy("customer_id").orderBy("valid_from")
     periods = (
-        dated(sales, "customer_id")
+        computed_once(dated(sales, "customer_id"), "zip_code")
         .where(is_postal_code("zip_code"))
         .groupBy("customer_id", F.col("sale_date").alias("valid_from"))
         # Valid codes sort as their numbers do, and the minimum of numbers needs no sort before the shuffle.

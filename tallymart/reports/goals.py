@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import ratio_if_positive, sum_or_zero
 from tallymart.functions.text import fold_name
 from tallymart.operators.allocation import customer_volumes, with_goal_and_total
-from tallymart.operators.cleaning import dated
+from tallymart.operators.cleaning import computed_once, dated
 from tallymart.operators.goals import GOAL_KEY
+from tallymart.runtime import materialize
 
 
 def brand_attainment(sales: DataFrame, goals: DataFrame) -> DataFrame:
@@ -74,6 +77,38 @@ def pacing(sales: DataFrame, goals: DataFrame) -> DataFrame:
     )
 
 
+def year_end_projection(sales: DataFrame, goals: DataFrame, as_of: date) -> DataFrame:
+    """Project each goal of the year of ``as_of`` to the year's end, and give the daily sales still needed to meet it.
+
+    Drinks sell by season, so an even pace misleads. Sales to date are divided by the part of the year before that
+    the whole market had sold by the same day; without such sales there is no projection.
+    """
+    by_that_day = F.month("sale_date") * 100 + F.dayofmonth("sale_date") <= as_of.month * 100 + as_of.day
+    totals = materialize(
+        dated(sales)
+        .where(F.col("year").between(as_of.year - 1, as_of.year))
+        .groupBy(*GOAL_KEY)
+        .agg(F.sum(F.when(by_that_day, F.col("amount"))).alias("to_date"), F.sum("amount").alias("whole_year"))
+    )
+    year_before = totals.where(F.col("year") < as_of.year)
+    season_gone = year_before.agg(ratio_if_positive(F.sum("to_date"), F.sum("whole_year"))).first()[0]
+
+    to_date, days_left = F.zeroifnull("to_date"), (date(as_of.year, 12, 31) - as_of).days
+    projected = ratio_if_positive(to_date, F.lit(season_gone))
+    return (
+        goals.where(F.col("year") == as_of.year)
+        .join(totals, GOAL_KEY, "left")
+        .select(
+            *GOAL_KEY,
+            "goal",
+            to_date.alias("ytd_amount"),
+            projected.alias("projected"),
+            ratio_if_positive(projected, F.col("goal")).alias("projected_attainment"),
+            ratio_if_positive(F.greatest(F.col("goal") - to_date, F.lit(0)), F.lit(days_left)).alias("needed_per_day"),
+        )
+    )
+
+
 def residuals(allocation: DataFrame, goals: DataFrame) -> DataFrame:
     """How much of each goal its customers' rounded parts leave over; negative where they overshoot."""
     handed_out = allocation.groupBy(*GOAL_KEY).agg(F.count("customer_goal").alias("parts"), F.sum("customer_goal").alias("sum"))
@@ -89,11 +124,14 @@ def residuals(allocation: DataFrame, goals: DataFrame) -> DataFrame:
 
 def near_misses(sales: DataFrame, goals: DataFrame) -> DataFrame:
     """The brand spellings whose sales miss a goal only through case, outer spaces or Unicode form."""
-    spellings = dated(sales, "brand_desc").groupBy(*GOAL_KEY).agg(F.count("*").alias("sale_count"), F.sum("amount").alias("amount"))
-    goal_names = goals.select(F.col("brand_desc").alias("goal_brand"), "year", fold_name("brand_desc").alias("folded"))
-    return (
-        spellings.join(goals, GOAL_KEY, "left_anti")
+    missed = (
+        dated(sales, "brand_desc")
+        .groupBy(*GOAL_KEY)
+        .agg(F.count("*").alias("sale_count"), F.sum("amount").alias("amount"))
+        .join(goals, GOAL_KEY, "left_anti")
         .withColumn("folded", fold_name("brand_desc"))
-        .join(goal_names, ["folded", "year"])
-        .select(*GOAL_KEY, "goal_brand", "sale_count", "amount")
     )
+    goal_names = goals.select(F.col("brand_desc").alias("goal_brand"), "year", fold_name("brand_desc").alias("folded"))
+    # The join's own null check would otherwise sink to the scan, and take every sale through Python.
+    alike = computed_once(missed, "folded").join(computed_once(goal_names, "folded"), ["folded", "year"])
+    return alike.select(*GOAL_KEY, "goal_brand", "sale_count", "amount")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import date_shape, parse_date
 from tallymart.functions.numbers import sum_or_zero
 from tallymart.functions.text import is_postal_code
-from tallymart.operators.cleaning import dated, having, type_sales
+from tallymart.operators.cleaning import computed_once, dated, having, type_sales
 from tallymart.operators.dimensions import FACT_DIMENSIONS, Dimension
+from tallymart.operators.joins import lookup
+from tallymart.runtime import materialize
 from tallymart.schemas import SALES
 
 
@@ -35,7 +37,8 @@ def faulty_sales(staged: DataFrame) -> DataFrame:
         "amount": F.isnull("amount"),
     }
     reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in faults.items()))
-    return type_sales(staged).select(*staged.columns, reasons.alias("reasons")).where(F.col("reasons") != "")
+    checked = type_sales(staged).select(*staged.columns, reasons.alias("reasons"))
+    return computed_once(checked, "reasons").where(F.col("reasons") != "")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -62,9 +65,15 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def repeats(staged: DataFrame) -> DataFrame:
-    """Each sale that was staged more than once, with its copies, their deliveries and the revenue that they add."""
+    """Each sale that was staged more than once, with its copies, their deliveries and the revenue that they add.
+
+    Few sales are repeated, so all are first counted by an 8-byte hash. Only those that share theirs are compared.
+    """
+    hashed = staged.withColumn("fingerprint", F.xxhash64(*SALES))
+    shared = materialize(hashed.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
     return (
-        staged.groupBy(*SALES)
+        lookup(hashed, shared, ["fingerprint"], "left_semi")
+        .groupBy(*SALES)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("loaded_at").alias("deliveries"),

@@ -1,4 +1,4 @@
-"""What was sold where and when: subtotals, time series and brands that sell together."""
+"""What was sold where and when: subtotals, time series, brands that sell together, and returns."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_number, weekend_flag
 from tallymart.functions.numbers import ratio_if_positive, sum_or_zero
 from tallymart.functions.text import UNKNOWN, or_unknown
+from tallymart.operators.allocation import customer_volumes
 from tallymart.operators.cleaning import dated
 from tallymart.operators.cooccurrence import cooccurrence, distinct_baskets
 from tallymart.operators.postal import attach_addresses
@@ -86,7 +87,9 @@ def daily_series(sales: DataFrame, window_days: int = 28) -> DataFrame:
     timeline = Window.partitionBy("brand_id")
     last_quiet_day = F.coalesce(F.date_sub(F.lead("sale_date").over(timeline.orderBy("sale_date")), 1), "sale_date")
     has_sales = F.col("date") == F.col("sale_date")
-    recent = timeline.orderBy("date").rowsBetween(1 - window_days, 0)
+    by_day = timeline.orderBy("date")
+    in_window = F.col("so_far") - F.lag("so_far", window_days, 0).over(by_day)
+    days_in_window = F.least(F.row_number().over(by_day), F.lit(window_days))
     return (
         dated(sales, "brand_id")
         .groupBy("brand_id", "sale_date")
@@ -100,7 +103,9 @@ def daily_series(sales: DataFrame, window_days: int = 28) -> DataFrame:
             F.when(has_sales, F.col("sales")).otherwise(0).alias("sale_count"),
             F.when(has_sales, F.col("amount")).otherwise(0).alias("amount"),
         )
-        .withColumn(f"avg_{window_days}d", F.sum("amount").over(recent).cast("double") / F.count("*").over(recent))
+        .withColumn("so_far", F.sum("amount").over(by_day))
+        .withColumn(f"avg_{window_days}d", in_window.cast("double") / days_in_window)
+        .drop("so_far")
     )
 
 
@@ -118,3 +123,60 @@ def affinity(sales: DataFrame) -> DataFrame:
         .join(singles.toDF("brand_b", "baskets_b"), "brand_b")
         .select("brand_a", "brand_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
     )
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Split the change in each brand name's yearly volume into customers gained, grown, shrunk and lost.
+
+    The four parts lead from ``prior_volume`` to ``volume``. There is a row for each year in which the brand sold.
+    """
+    as_now_and_before = F.array(
+        F.struct("year", F.col("volume").alias("now"), F.lit(None).alias("before")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(None).alias("now"), F.col("volume").alias("before")),
+    )
+    now, before = F.col("now"), F.col("before")
+    return (
+        customer_volumes(sales)
+        .select("brand_desc", "customer_id", F.inline(as_now_and_before))
+        .groupBy("brand_desc", "year", "customer_id")
+        .agg(F.max(now).alias("now"), F.max(before).alias("before"))
+        .groupBy("brand_desc", "year")
+        .agg(
+            sum_or_zero(before).alias("prior_volume"),
+            sum_or_zero(F.when(before.isNull(), now)).alias("gained"),
+            sum_or_zero(F.when(now > before, now - before)).alias("grown"),
+            sum_or_zero(F.when(now < before, now - before)).alias("shrunk"),
+            sum_or_zero(F.when(now.isNull(), -before)).alias("lost"),
+            F.sum(now).alias("volume"),
+        )
+        .where(F.isnotnull("volume"))
+    )
+
+
+def matched_returns(sales: DataFrame) -> DataFrame:
+    """Each day's returns of a customer and material, matched to the latest purchase of it on or before that day.
+
+    ``exceeds_purchases`` marks returns after which more has gone back than was bought. The window sees one row per
+    day, so no return is paired with all earlier purchases.
+    """
+    amount, pair = F.col("amount"), ["customer_id", "material_id"]
+    by_then = Window.partitionBy(*pair).orderBy("sale_date")
+    purchase_date = F.max(F.when(F.col("bought"), F.col("sale_date"))).over(by_then)
+    return (
+        dated(sales, *pair, "amount")
+        .groupBy(*pair, "sale_date")
+        .agg(
+            F.bool_or(amount > 0).alias("bought"),
+            F.sum(F.when(amount < 0, -amount)).alias("returned"),
+            F.sum(amount).alias("net"),
+        )
+        .select(
+            *pair,
+            F.col("sale_date").alias("return_date"),
+            "returned",
+            purchase_date.alias("purchase_date"),
+            F.datediff("sale_date", purchase_date).alias("days_kept"),
+            (F.sum("net").over(by_then) < 0).alias("exceeds_purchases"),
+        )
+        .where(F.isnotnull("returned"))
+    )

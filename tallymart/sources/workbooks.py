@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymart.functions.text import POSTAL_CODE_LENGTH, clean_header
-from tallymart.runtime import shuffle_width
-from tallymart.schemas import AMOUNT, RAW_SALES, SALES
+from tallymart.runtime import materialize, shuffle_width
+from tallymart.schemas import AMOUNT, RAW_SALES, SALES, Schema
 from tallymart.sources.xlsx import BOOLEAN, DATE, NUMBER, TEXT, UNREADABLE, first_sheet_rows
 
 HEADER_ROW = 1
@@ -47,6 +47,8 @@ _SHEET_ROWS = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 5000
+_MOST_INFERRED_COLUMNS = 2000
+_ORIGIN = ("upload_id", "file_name", "sheet_row")
 
 
 def sheet_rows(uploads: DataFrame) -> DataFrame:
@@ -66,19 +68,7 @@ def type_sheets(uploads: DataFrame) -> DataFrame:
 
     Materialize the result to get both ``sales_of`` and ``outcomes_of`` from one reading.
     """
-    names = F.col("names")
-    collision = F.when(F.size(F.array_distinct(names)) < F.size(names), "headers collide once cleaned")
-    cells = (
-        F.get("cells", (F.array_position(names, header) - 1).cast("int")).alias(column)
-        for column, header in SALES_HEADERS.items()
-    )
-    origin = ["upload_id", "file_name", "sheet_row"]
-    return (
-        sheet_rows(uploads)
-        .withColumn("names", F.transform("cells.header", clean_header))
-        .select(*origin, F.coalesce("failure", collision).alias("reason"), *cells)
-        .select(*origin, "reason", *(_typed(column).alias(column) for column in SALES))
-    )
+    return _sales_cells(uploads).select(*_ORIGIN, "reason", *(_typed(column).alias(column) for column in SALES))
 
 
 def sales_of(typed_sheets: DataFrame) -> DataFrame:
@@ -92,27 +82,95 @@ def outcomes_of(typed_sheets: DataFrame) -> DataFrame:
     return typed_sheets.where(F.col("sheet_row") == HEADER_ROW).select("file_name", "upload_id", status, "reason")
 
 
+def dropped_cells(uploads: DataFrame) -> DataFrame:
+    """The cells of accepted workbooks that hold a value but load as null, because it does not suit their column."""
+    cells = (
+        F.struct(
+            F.lit(column).alias("column_name"), f"{column}.kind", f"{column}.value", _typed(column).isNull().alias("lost")
+        )
+        for column in SALES
+    )
+    return (
+        _sales_cells(uploads)
+        .select("file_name", "sheet_row", F.inline(F.when(F.isnull("reason"), F.array(*cells))))
+        .where(F.isnotnull("kind") & F.col("lost"))
+        .drop("lost")
+    )
+
+
 def infer_layouts(uploads: DataFrame) -> DataFrame:
     """Describe each column of each readable upload: its names, its number of values and the type that they share."""
-    kind, filled = F.col("kind"), F.count("kind")
+    return (
+        sheet_rows(uploads)
+        .select("upload_id", "file_name", F.inline("cells"))
+        .groupBy("upload_id", "file_name", "position", "header")
+        .agg(
+            clean_header(F.col("header")).alias("column_name"),
+            F.count("kind").alias("filled"),
+            _shared_type().alias("inferred_type"),
+        )
+    )
 
-    def all_values(test: Column) -> Column:
-        return F.count_if(test) == filled
 
-    inferred_type = (
+def read_workbooks(uploads: DataFrame) -> DataFrame:
+    """Workbooks of any layout as one table: ``file_name``, ``sheet_row`` and a column per cleaned header.
+
+    A column gets the type that its values in all accepted files share, or else text, so no value is lost.
+    """
+    rows = materialize(_named_rows(uploads)).where(F.isnull("reason"))
+    schema = _shared_schema(rows)
+
+    def value(name: str) -> Column:
+        cell = _cell(name)
+        text = F.when(cell["kind"] == BOOLEAN, cell["value"].try_cast("boolean").cast("string")).otherwise(cell["value"])
+        return (text.try_cast("decimal(38,0)") if schema[name] == "bigint" else text).try_cast(schema[name])
+
+    filled = rows.where(F.exists("cells.kind", F.isnotnull))
+    return filled.select("file_name", "sheet_row", *(value(name).alias(name) for name in schema))
+
+
+def _named_rows(uploads: DataFrame) -> DataFrame:
+    """``sheet_rows`` with the cleaned ``names`` of their cells, and the ``reason`` if their file is rejected."""
+    collision = F.when(F.size(F.array_distinct("names")) < F.size("names"), "headers collide once cleaned")
+    named = sheet_rows(uploads).withColumn("names", F.transform("cells.header", clean_header))
+    return named.withColumn("reason", F.coalesce("failure", collision))
+
+
+def _cell(name: str) -> Column:
+    return F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+
+
+def _sales_cells(uploads: DataFrame) -> DataFrame:
+    cells = (_cell(header).alias(column) for column, header in SALES_HEADERS.items())
+    return _named_rows(uploads).select(*_ORIGIN, "reason", *cells)
+
+
+def _shared_type() -> Column:
+    """The type of a group of cells' values, null if they have none."""
+    kind, filled = F.col("kind"), F.count("kind")
+    return (
         F.when(filled == 0, None)
-        .when(all_values(kind == BOOLEAN), "boolean")
-        .when(all_values(kind == DATE), "date")
-        .when(all_values(_is_whole_number(kind, F.col("value"))), "bigint")
-        .when(all_values(kind == NUMBER), "double")
+        .when(F.count_if(kind == BOOLEAN) == filled, "boolean")
+        .when(F.count_if(kind == DATE) == filled, "date")
+        .when(F.count_if(_is_whole_number(kind, F.col("value"))) == filled, "bigint")
+        .when(F.count_if(kind == NUMBER) == filled, "double")
         .otherwise("string")
     )
-    return (
-        sheet_rows(uploads)
-        .select("upload_id", "file_name", F.inline("cells"))
-        .groupBy("upload_id", "file_name", "position", "header")
-        .agg(clean_header(F.col("header")).alias("column_name"), filled.alias("filled"), inferred_type.alias("inferred_type"))
+
+
+def _shared_schema(named_rows: DataFrame) -> Schema:
+    overflows = (_shared_type() == "bigint") & (F.max(F.abs(F.col("value").try_cast("double"))) >= 2.0**63)
+    kind = F.when(overflows, "double").otherwise(F.coalesce(_shared_type(), F.lit("string")))
+    columns = (
+        named_rows.select(F.inline("cells"))
+        .groupBy(clean_header(F.col("header")).alias("name"))
+        .agg(kind.alias("type"), F.avg("position").alias("usual_position"))
+        .orderBy("usual_position", "name")
+        .take(_MOST_INFERRED_COLUMNS + 1)
     )
+    if len(columns) > _MOST_INFERRED_COLUMNS:
+        raise ValueError(f"The workbooks have over {_MOST_INFERRED_COLUMNS} different headers and make no one table")
+    return {column["name"]: column["type"] for column in columns}
 
 
 def _is_whole_number(kind: Column, value: Column) -> Column:

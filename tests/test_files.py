@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 
 from tallymart.plans.raw import load_goals, load_sales
 from tallymart.queries.loading import raw_sales_load, workbook_schema_inference
-from tallymart.schemas import SALES
+from tallymart.schemas import SALES, quoted
 from tallymart.sources.goal_files import goal_lines
 from tallymart.sources.landing import manifest, read_folder
-from tallymart.sources.workbooks import infer_layouts, sales_of, type_sheets
+from tallymart.sources.workbooks import dropped_cells, infer_layouts, read_workbooks, sales_of, type_sheets
 from tallymart.sources.xlsx import UNREADABLE, first_sheet_rows
 from tests.support.compare import rows_of
 from tests.support.inputs import uploads
@@ -141,6 +141,26 @@ def test_layout_of_mixed_empty_and_unnamed_columns(spark):
     assert rows_of(layout, "position", "column_name", "filled", "inferred_type") == expected
 
 
+def test_workbooks_of_different_layouts_make_one_table_without_loss(spark):
+    day = date(2024, 1, 2)
+    first = workbook([["n.º", "mixed", "dia útil", "flag", "void"], [1.0, True, day, False], [], [2, "x", None, True]])
+    second = workbook([["huge", "mixed", "n.º"], [1e20, 2.5, 3]])
+    table = read_workbooks(uploads(spark, ("a", first), ("b", second), ("c", workbook([["x y", "x_y"], [1]])), ("d", b"")))
+    types = {"n.º": "bigint", "mixed": "string", "dia_útil": "date", "flag": "boolean", "void": "string", "huge": "double"}
+    assert dict(table.dtypes[2:]) == types
+    assert rows_of(table, "file_name", "sheet_row", *map(quoted, types)) == [
+        ("a", 2, 1, "true", day, False, None, None),
+        ("a", 4, 2, "x", None, True, None, None),
+        ("b", 2, 3, "2.5", None, None, None, 1e20),
+    ]
+
+
+def test_dropped_cells_are_the_values_that_load_as_null(spark):
+    content = workbook([["valor", "brand", "note"], ["4,50", 1.5, "x"], [ERROR, 1], [2]])
+    dropped = dropped_cells(uploads(spark, ("a", content), ("rejected", workbook([["valor", "valor"], ["x"]]))))
+    assert rows_of(dropped) == [("a", 2, "amount", "text", "4,50"), ("a", 2, "brand_id", "number", "1.5")]
+
+
 def test_goal_lines_keep_their_text(spark):
     text = '﻿"Ano";Marca;x;Meta\r\n 2024 ;"A; ""B""";;1,5;more\r\n\r\n;;;\n2025;5" can\n"";"open;;7'
     lines = goal_lines(uploads(spark, ("a.csv", text), ("b.csv", "Marca\nA\n"), ("c.csv", b"Marca\n\xff"), ("d.csv", "")))

@@ -61,6 +61,8 @@ def test_query_runs_and_agrees_with_its_sql(results, folders, name, inputs):
 def test_only_workbook_readers_estimates_and_models_go_without_sql():
     assert OFFLINE_QUERIES.keys() - STATEMENTS.keys() == {
         "raw_sales_load",
+        "read_excel",
+        "workbook_dropped_cells",
         "workbook_schema_inference",
         "warehouse_from_files",
         "stream_workbook_ingest",
