@@ -23,7 +23,8 @@ def estimate_b2b(training: DataFrame, sales: DataFrame) -> DataFrame:
     """
     size = F.round(F.log(F.abs("amount")), 1)
     flag, count = F.col("b2b_status").cast("int"), F.col("count")
-    examples = materialize(having(training, "b2b_status").groupBy(*_GROUPINGS, size.alias("size"), "b2b_status").count())
+    flagged = having(training, "b2b_status")
+    examples = materialize(flagged.groupBy(*_GROUPINGS, size.alias("size"), "b2b_status").count())
     overall_rate, usual_size = examples.agg(
         (sum_or_zero(flag * count) + 1) / (sum_or_zero(count) + 2),
         F.zeroifnull(F.sum(F.col("size") * count) / F.sum(F.when(F.isnotnull("size"), count))),
@@ -36,7 +37,9 @@ def estimate_b2b(training: DataFrame, sales: DataFrame) -> DataFrame:
     seen, seen_b2b = F.col("seen"), F.col("seen_b2b")
     learned, scored = examples, sales.withColumn("size", size)
     for name in _GROUPINGS:
-        counts = materialize(examples.groupBy(name).agg(F.sum(count).alias("seen"), F.sum(flag * count).alias("seen_b2b")))
+        counts = materialize(
+            examples.groupBy(name).agg(F.sum(count).alias("seen"), F.sum(flag * count).alias("seen_b2b"))
+        )
         small = fits_broadcast(counts)
         # A training sale is left out of its own group's rate, or the rate would give its flag away.
         learned, scored = (

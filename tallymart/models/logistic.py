@@ -22,15 +22,13 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str, we
     become one weighted row, so the training set stops growing with the data. Without examples of both outcomes the
     probability is a smoothed constant.
     """
-    cells = materialize(
-        examples.groupBy(*(F.round(name, 1).alias(name) for name in features), F.col(label).cast("double").alias("label"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
-    )
+    cell = [*(F.round(name, 1).alias(name) for name in features), F.col(label).cast("double").alias("label")]
+    cells = materialize(examples.groupBy(*cell).agg((F.sum(weight) if weight else F.count("*")).alias("weight")))
     total, positive = cells.agg(sum_or_zero("weight"), sum_or_zero(F.col("weight") * F.col("label"))).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
     model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(vectors)
-    log_odds = sum((F.col(name) * float(slope) for name, slope in zip(features, model.coefficients)), F.lit(model.intercept))
+    log_odds = sum(F.col(name) * float(slope) for name, slope in zip(features, model.coefficients)) + model.intercept
     return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_LARGEST_LOG_ODDS)), F.lit(-_LARGEST_LOG_ODDS))))

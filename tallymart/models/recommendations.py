@@ -37,7 +37,8 @@ def recommend_brands(purchases: DataFrame, count: int = 3, max_dense_brands: int
     if buyers.count() > max_dense_brands:
         return _by_similarity(customers, together, buyers, count)
     brands, weights = _ridge_weights(together, _RIDGE_PER_CUSTOMER * customers.count())
-    return customers.mapInArrow(partial(_best_unbought, brands, weights, count), "customer_id bigint, place int, brand_id bigint")
+    suggest = partial(_best_unbought, brands, weights, count)
+    return customers.mapInArrow(suggest, "customer_id bigint, place int, brand_id bigint")
 
 
 def _ridge_weights(together: DataFrame, ridge: float) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +52,9 @@ def _ridge_weights(together: DataFrame, ridge: float) -> tuple[np.ndarray, np.nd
     return brands, np.eye(len(brands)) - precision / np.diag(precision)
 
 
-def _best_unbought(brands: np.ndarray, weights: np.ndarray, count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _best_unbought(
+    brands: np.ndarray, weights: np.ndarray, count: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bought = batch["bought"].flatten()
         rows = np.repeat(np.arange(len(batch)), batch["bought"].value_lengths().to_numpy())

@@ -45,6 +45,7 @@ def _centres(points: DataFrame, segments: int, restarts: int) -> list[tuple[floa
     if len(few := cells.take(segments + 1)) <= segments:
         return [(cell.x, cell.y) for cell in few]
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(cells)
-    fits = [partial(KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=5e-3).fit, vectors) for seed in range(restarts)]
+    starts = (KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=5e-3) for seed in range(restarts))
+    fits = [partial(start.fit, vectors) for start in starts]
     best = min(run_together(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return [(float(x), float(y)) for x, y in best.clusterCenters()]

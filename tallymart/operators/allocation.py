@@ -25,7 +25,7 @@ CUSTOMER_AND_BRAND = [*CUSTOMER.columns, *BRAND.columns]
 
 
 def with_goal_and_total(volumes: DataFrame, goals: DataFrame, key: list[str] = GOAL_KEY) -> DataFrame:
-    """Keep the rows that have a goal. Add the goal's columns, and the sum of its rows' ``volume`` as ``brand_volume``."""
+    """Keep the rows that have a goal. Add its columns, and its rows' total ``volume`` as ``brand_volume``."""
     small = fits_broadcast(goals)
     volumes = materialize(lookup(volumes, goals, key, "left_semi", small=small))
     totals = volumes.groupBy(*key).agg(F.sum("volume").alias("brand_volume")).join(goals, key)

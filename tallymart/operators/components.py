@@ -44,4 +44,5 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     first_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("leader"))
-    return materialize(offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")))
+    first_offer = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+    return materialize(offers.groupBy("node").agg(first_offer.alias("leader")))

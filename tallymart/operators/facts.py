@@ -61,7 +61,8 @@ def wide_sales_fact(fact: DataFrame, read: ReadTable) -> DataFrame:
     """The sales fact with the attributes of all six dimensions in place of its keys, row for row."""
     calendar_columns = ["year", "quarter", "year_month", "weekend"]
     addresses = read(ADDRESS.table).select(F.col("zip_code").alias("address_code"), "city", "state")
-    customers = lookup(read(CUSTOMER.table).withColumn("address_code", or_unknown("zip_code")), addresses, ["address_code"])
+    customers = read(CUSTOMER.table).withColumn("address_code", or_unknown("zip_code"))
+    customers = materialize(lookup(customers, addresses, ["address_code"]).drop("address_code"))
     goals = read("dim_goal").select("sk_goal", F.col("goal").cast("double"))
 
     # Addresses are joined to the customers, not to the fact, so the fact is shuffled once at most.

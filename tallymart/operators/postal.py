@@ -83,6 +83,7 @@ def _address_object(body: Column) -> Column:
     object and inside an array, so the body is parsed in both places.
     """
     fields = f"struct<{CITY_FIELD}: string, {STATE_FIELD}: string>"
-    in_object = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"body {fields}, broken string", _STRICT_JSON)
+    as_member = F.concat(F.lit('{"body":'), body, F.lit("}"))
+    in_object = F.from_json(as_member, f"body {fields}, broken string", _STRICT_JSON)
     values_in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     return F.when(in_object["broken"].isNull() & (values_in_array == 1), in_object["body"])

@@ -43,7 +43,9 @@ def yearly_figures(staged: DataFrame, flat: DataFrame, mart: Mart) -> DataFrame:
     """Rows and revenue per year of sale, each measured on its own layer's table. Undated sales have a null year."""
     without_goal = F.when(F.col("sk_goal") == NO_GOAL_KEY, F.col("amount"))
     measures = [
-        type_sales(staged).groupBy("year").agg(F.count("*").alias("staged_rows"), F.sum("amount").alias("staged_amount")),
+        type_sales(staged)
+        .groupBy("year")
+        .agg(F.count("*").alias("staged_rows"), F.sum("amount").alias("staged_amount")),
         flat.groupBy("year").agg(F.count("*").alias("flat_rows"), F.sum("amount").alias("flat_amount")),
         mart.read("fact_sales")
         .groupBy(F.year("date").alias("year"))
@@ -53,7 +55,8 @@ def yearly_figures(staged: DataFrame, flat: DataFrame, mart: Mart) -> DataFrame:
         .agg(F.sum(F.col("customer_volume").cast(AMOUNT_SUM)).alias("allocated_volume")),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), measures)
-    names = ("staged_rows", "flat_rows", "staged_amount", "flat_amount", "fact_amount", "no_goal_amount", "allocated_volume")
+    amounts = ("staged_amount", "flat_amount", "fact_amount", "no_goal_amount", "allocated_volume")
+    names = ("staged_rows", "flat_rows", *amounts)
     return stacked.groupBy("year").agg(*(sum_or_zero(name).alias(name) for name in names))
 
 
@@ -63,7 +66,9 @@ def mismatches(figures: DataFrame) -> DataFrame:
         "flat rows differ from staged rows": F.expr("flat_rows - staged_rows"),
         "flat amount differs from staged amount": F.expr("flat_amount - staged_amount"),
         "fact amount differs from dated flat amount": F.expr("fact_amount - if(year IS NULL, 0, flat_amount)"),
-        "allocated volume differs from fact amount with a goal": F.expr("allocated_volume + no_goal_amount - fact_amount"),
+        "allocated volume differs from fact amount with a goal": F.expr(
+            "allocated_volume + no_goal_amount - fact_amount"
+        ),
     }
     checks = (F.struct(F.lit(issue).alias("issue"), gap.cast("double").alias("extent")) for issue, gap in gaps.items())
     return figures.select("year", F.inline(F.array(*checks))).where(F.col("extent") != 0)

@@ -82,8 +82,7 @@ def merge_sales(mart: Mart, sales: DataFrame, goals: DataFrame, delivery_id: str
 
 def refresh_trailing(table: Table, sales: DataFrame, delivery_id: str) -> Table:
     """Recompute the trailing metrics of the sales' customers from their stored recent months and the sales."""
-    schema = {**FACT_CUSTOMER_TRAILING, "recent_months": f"array<struct<{ddl(MONTH_TOTALS)}>>", **LINEAGE, "bucket": "int"}
-    target = MergeTable(table.create(schema, ["bucket"]))
+    target = MergeTable(table.create(CUSTOMER_TRAILING, ["bucket"]))
     bucket = target.bucket("customer_id")
 
     def combine(stored: DataFrame, new_totals: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def backfill_flat(table: Table, sales: DataFrame, goals: DataFrame, addresses: D
 
 def refresh_postal_cache(table: Table, sales: DataFrame, postal: PostalLookup, delivery_id: str) -> Table:
     """Look up the sales' codes that the cache lacks or holds as an error. ``asked_by`` is the last delivery to ask."""
-    cache = MergeTable(table.create({**POSTAL_LOOKUPS, "added_by": "string", "asked_by": "string", "bucket": "int"}, ["bucket"]))
+    cache = MergeTable(table.create(POSTAL_CACHE, ["bucket"]))
     if cache.has_applied(delivery_id):
         return table
     due = materialize(

@@ -102,6 +102,7 @@ def control_totals(tables: Iterable[Table], summed: Mapping[str, str] = CONTROL_
     def measure(table: Table) -> DataFrame:
         column = F.col(summed[table.name]) if table.name in summed else F.lit(None)
         total = F.sum(column.cast("decimal(38,10)")).cast("double")
-        return table.read().agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"), total.alias("total"))
+        label = F.lit(table.name).alias("table_name")
+        return table.read().agg(label, F.count("*").alias("row_count"), total.alias("total"))
 
     return reduce(DataFrame.unionByName, map(measure, tables))

@@ -41,7 +41,8 @@ def refresh_report_feed(mart: Mart, feed: Layer) -> DataFrame:
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         stored = feed.table(name).overwrite(rows, replace_schema=True).read()
-        return stored.agg(F.lit(name).alias("data_set"), F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+        label = F.lit(name).alias("data_set")
+        return stored.agg(label, F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
 
     data_sets = {name: data_set(names) for name, names in SALES_DATA_SETS.items()}
     goals = mart.read("dim_goal").where(F.col("sk_goal") != NO_GOAL_KEY).drop("sk_goal")

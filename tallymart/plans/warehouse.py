@@ -32,7 +32,9 @@ class Warehouse:
     strict: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str, name: str, format: str = "parquet", strict: bool = False) -> Warehouse:
+    def at(
+        cls, spark: SparkSession, location: str, name: str, format: str = "parquet", strict: bool = False
+    ) -> Warehouse:
         """The warehouse in the folder ``location``, with the databases ``<name>_raw``, ``_clean`` and ``_mart``."""
         return cls(*(Layer(spark, f"{name}_{layer}", f"{location}/{layer}", format) for layer in LAYERS), strict=strict)
 

@@ -25,7 +25,8 @@ def monthly_b2b_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill through the trailing metrics: each sale with its customer's last purchase and the ranges it is in."""
-    return mark_trailing_ranges(Inputs(spark, data_dir).sales().select("customer_id", "sale_date", "amount", "b2b_status"))
+    sales = Inputs(spark, data_dir).sales()
+    return mark_trailing_ranges(sales.select("customer_id", "sale_date", "amount", "b2b_status"))
 
 
 def trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def split(volumes: str, goals: str) -> str:
 def keyed(members: str, columns: str, key: str) -> str:
     """The distinct members, numbered from 0 in the order of their columns."""
     order = ", ".join(f"{name} NULLS FIRST" for name in columns.split(", "))
-    return f"SELECT *, row_number() OVER (ORDER BY {order}) - 1 AS {key} FROM (SELECT DISTINCT {columns} FROM {members})"
+    distinct = f"SELECT DISTINCT {columns} FROM {members}"
+    return f"SELECT *, row_number() OVER (ORDER BY {order}) - 1 AS {key} FROM ({distinct})"
 
 
 STEPS = rf"""

@@ -71,7 +71,8 @@ def postal_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the staged sales, give each its brand's yearly goal, city and state, and store the flat table."""
     inputs = Inputs(spark, data_dir)
-    return build_flat(Layer.scratch(spark), inputs.view("staged_sales"), inputs.view("staged_goals"), inputs.postal()).read()
+    sales, goals = inputs.view("staged_sales"), inputs.view("staged_goals")
+    return build_flat(Layer.scratch(spark), sales, goals, inputs.postal()).read()
 
 
 def _postal_url(spark: SparkSession) -> str:

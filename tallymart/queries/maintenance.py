@@ -36,16 +36,24 @@ from tallymart.storage.tables import Layer
 
 HISTORY, DELIVERY = "history", "delivery"
 
-DAILY_BRAND_SALES: Schema = {"batch": "int", "date": "date", "brand_id": "bigint", "sale_count": "bigint", "amount": "double"}
+DAILY_BRAND_SALES: Schema = {
+    "batch": "int",
+    "date": "date",
+    "brand_id": "bigint",
+    "sale_count": "bigint",
+    "amount": "double",
+}
 
 
 def overwrite_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the materials, then replace rows and schema: no B2B flag, a numeric pack size and a count of sales."""
     sales = Inputs(spark, data_dir).sales()
     table = Layer.scratch(spark).table("materials").overwrite(sales.select(*MATERIAL.columns).distinct())
-    new_version = sales.groupBy(
-        "material_id", or_unknown("material_type").alias("material_type"), F.col("packaging").alias("material_packaging")
-    ).agg(F.count("*").alias("sale_count"))
+    new_version = (
+        sales.withColumns({"material_type": or_unknown("material_type"), "material_packaging": F.col("packaging")})
+        .groupBy("material_id", "material_type", "material_packaging")
+        .agg(F.count("*").alias("sale_count"))
+    )
     return table.overwrite(new_version, replace_schema=True).read()
 
 
@@ -63,7 +71,8 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales with their goals, then mark those of named brands without a goal with year -1 and goal 0."""
     inputs = Inputs(spark, data_dir)
-    rows = attach_goals(inputs.sales(), inputs.goals()).select("customer_id", "brand_desc", "sale_date", "amount", "year", "goal")
+    with_goals = attach_goals(inputs.sales(), inputs.goals())
+    rows = with_goals.select("customer_id", "brand_desc", "sale_date", "amount", "year", "goal")
     table = MergeTable(Layer.scratch(spark).table("sales_with_goals").overwrite(rows))
     table.update(F.isnull("goal") & (F.col("brand_desc") != UNKNOWN), {"year": F.lit(NO_GOAL_YEAR), "goal": F.lit(0)})
     return table.read()
@@ -148,4 +157,5 @@ def _deliveries(inputs: Inputs) -> list[tuple[str, DataFrame]]:
 
 
 def _revised_goals(inputs: Inputs, layer: Layer) -> DataFrame:
-    return apply_goal_uploads(store_starting_goals(layer.table("goals"), inputs.goals()), inputs.read("goal_files")).read()
+    table = store_starting_goals(layer.table("goals"), inputs.goals())
+    return apply_goal_uploads(table, inputs.read("goal_files")).read()

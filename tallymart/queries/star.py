@@ -147,6 +147,8 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
     return Mart(Layer.scratch(rows.sparkSession)).store(name, rows).read()
 
 
-def _build_from_staged(inputs: Inputs, layer: Layer, only: tuple[str, ...] | None = None, log: BuildLog | None = None) -> Mart:
+def _build_from_staged(
+    inputs: Inputs, layer: Layer, only: tuple[str, ...] | None = None, log: BuildLog | None = None
+) -> Mart:
     flat = build_flat(layer, inputs.view("staged_sales"), inputs.view("staged_goals"), inputs.postal(), log=log)
     return Mart(layer).build(flat.read(), inputs.goals(), only, log)

@@ -23,7 +23,8 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks as they land, a new upload of a name replacing its rows, and sum up each file in the end."""
     layer = Layer.scratch(spark)
     sales, files = layer.table("sales"), layer.table("loaded_files")
-    _backfill(Inputs(spark, data_dir), layer, lambda uploads: ingest_workbooks(uploads, sales, files), "sales_workbooks")
+    job = partial(ingest_workbooks, sales=sales, files=files)
+    _backfill(Inputs(spark, data_dir), layer, job, "sales_workbooks")
     totals = sales.read().groupBy("file_name").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     return files.read().join(totals, "file_name", "left").select(
         "file_name", "upload_id", "status", F.zeroifnull("rows").alias("row_count"), F.col("amount").cast("double")
@@ -71,9 +72,12 @@ def stream_goal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, layer = Inputs(spark, data_dir), Layer.scratch(spark)
     progress, alerts = layer.table("goal_progress"), layer.table("goal_alerts")
     _backfill(inputs, layer, lambda staged: track_goals(staged, inputs.goals(), progress, alerts))
-    return decimals_as_doubles(progress.read().select("brand_desc", "year", "goal", "volume", "reached_at", "volume_then"))
+    standing = progress.read().select("brand_desc", "year", "goal", "volume", "reached_at", "volume_then")
+    return decimals_as_doubles(standing)
 
 
-def _backfill(inputs: Inputs, layer: Layer, job: Callable[[DataFrame], DataStreamWriter], table: str = "staged_sales") -> None:
+def _backfill(
+    inputs: Inputs, layer: Layer, job: Callable[[DataFrame], DataStreamWriter], table: str = "staged_sales"
+) -> None:
     inbox = Inbox(inputs.spark, f"{layer.location}/inbox", INPUT_SCHEMAS[table])
     inbox.replay(inputs.read(table), _ARRIVAL_ORDER[table], job(inbox.stream()))

@@ -37,8 +37,8 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     running, total = F.col("running_total"), F.col("group_total")
     before = (running - F.col("volume")) * 100
     abc_class = F.when(before < total * a_percent, "A").when(before < total * b_percent, "B").otherwise("C")
-    share = ratio_if_positive(running, total)
-    return ranked.select("year", "customer_id", "volume", "place", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    share = ratio_if_positive(running, total).alias("cumulative_share")
+    return ranked.select("year", "customer_id", "volume", "place", share, abc_class.alias("abc_class"))
 
 
 def yearly_movement(sales: DataFrame) -> DataFrame:
@@ -74,7 +74,8 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .groupBy("cohort", (month_number("month") - month_number("cohort")).alias("age"))
         .agg(F.count("*").alias("customers"), F.sum("amount").alias("amount"))
         .withColumn("cohort_size", cohort_size)
-        .select("cohort", "age", "customers", "cohort_size", F.expr("customers / cohort_size").alias("retention"), "amount")
+        .withColumn("retention", F.col("customers") / F.col("cohort_size"))
+        .select("cohort", "age", "customers", "cohort_size", "retention", "amount")
     )
 
 

@@ -25,7 +25,10 @@ def attainment_of_volumes(amounts: DataFrame, goals: DataFrame) -> DataFrame:
     volumes = amounts.groupBy(*GOAL_KEY).agg(sum_or_zero("amount").alias("sold"))
     volume, goal = F.zeroifnull("sold"), F.col("goal")
     status = (
-        F.when(goal.isNull(), "no_goal").when(F.isnull("sold"), "no_sales").when(volume >= goal, "met").otherwise("missed")
+        F.when(goal.isNull(), "no_goal")
+        .when(F.isnull("sold"), "no_sales")
+        .when(volume >= goal, "met")
+        .otherwise("missed")
     )
     return volumes.join(goals, GOAL_KEY, "full").select(
         *GOAL_KEY,
@@ -58,7 +61,11 @@ def customer_attainment(sales: DataFrame, goals: DataFrame) -> DataFrame:
 
 def pacing(sales: DataFrame, goals: DataFrame) -> DataFrame:
     """For each goal and month of its year, sales to date against the part of the goal that the days so far call for."""
-    monthly = dated(sales, "brand_desc").groupBy(*GOAL_KEY, F.month("sale_date").alias("month")).agg(F.sum("amount").alias("amount"))
+    monthly = (
+        dated(sales, "brand_desc")
+        .groupBy(*GOAL_KEY, F.month("sale_date").alias("month"))
+        .agg(F.sum("amount").alias("amount"))
+    )
     # A goal's year can be any integer. The calendar repeats every 400 years, so a valid twin stands in for it.
     twin_year = 2000 + F.pmod("year", 400)
     days_gone = F.dayofyear(F.last_day(F.make_date(twin_year, "month", F.lit(1))))
@@ -111,7 +118,8 @@ def year_end_projection(sales: DataFrame, goals: DataFrame, as_of: date) -> Data
 
 def residuals(allocation: DataFrame, goals: DataFrame) -> DataFrame:
     """How much of each goal its customers' rounded parts leave over; negative where they overshoot."""
-    handed_out = allocation.groupBy(*GOAL_KEY).agg(F.count("customer_goal").alias("parts"), F.sum("customer_goal").alias("sum"))
+    part = F.col("customer_goal")
+    handed_out = allocation.groupBy(*GOAL_KEY).agg(F.count(part).alias("parts"), F.sum(part).alias("sum"))
     allocated = F.zeroifnull("sum").cast("decimal(24,2)")
     return goals.join(handed_out, GOAL_KEY, "left").select(
         *GOAL_KEY,

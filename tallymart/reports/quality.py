@@ -95,7 +95,7 @@ def id_conflicts(sales: DataFrame) -> DataFrame:
             .groupBy(*dimension.columns)
             .agg(F.count("*").alias("sale_count"), F.sum("amount").alias("amount"))
             .groupBy(F.lit(dimension.name).alias("dimension"), F.col(natural_id).alias("id"))
-            .agg(F.count("*").alias("members"), F.sum("sale_count").alias("sale_count"), F.sum("amount").alias("amount"))
+            .agg(F.count("*").alias("members"), *(F.sum(name).alias(name) for name in ("sale_count", "amount")))
         )
 
     ids = reduce(DataFrame.unionByName, map(conflicts, FACT_DIMENSIONS))

@@ -18,7 +18,9 @@ from tallymart.runtime import materialize
 def by_geography(sales: DataFrame, addresses: DataFrame) -> DataFrame:
     """Sales, exact distinct customers and revenue per year at the ``city``, ``state`` and ``total`` level."""
     per_customer = materialize(
-        dated(sales).groupBy("year", "zip_code", "customer_id").agg(F.count("*").alias("sales"), F.sum("amount").alias("amount"))
+        dated(sales)
+        .groupBy("year", "zip_code", "customer_id")
+        .agg(F.count("*").alias("sales"), F.sum("amount").alias("amount"))
     )
     level = F.when(F.grouping("state") == 1, "total").when(F.grouping("city") == 1, "state").otherwise("city")
     return (

@@ -23,11 +23,12 @@ def estimate_customers(sketches: DataFrame) -> DataFrame:
 
     A month may have several sketches, so those of a new delivery can simply be appended to the stored ones.
     """
-    level = F.when(F.grouping("brand_id") == 1, "year").when(F.grouping("month") == 1, "brand_year").otherwise("brand_month")
+    level = F.when(F.isnull("brand_id"), "year").when(F.isnull("month"), "brand_year").otherwise("brand_month")
+    finest = ["brand_id", "year", "month"]
     return (
-        sketches.groupingSets([["brand_id", "year", "month"], ["brand_id", "year"], ["year"]], "brand_id", "year", "month")
-        .agg(level.alias("level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
-        .select("level", "brand_id", "year", "month", "customers")
+        sketches.groupingSets([finest, ["brand_id", "year"], ["year"]], *finest)
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
+        .select(level.alias("level"), *finest, "customers")
     )
 
 
@@ -58,6 +59,8 @@ def heavy_buyers(sales: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy(*(F.when(F.col("candidate"), F.col(name)).alias(name) for name in pair))
         .agg(F.count("*").alias("sale_count"))
     )
-    listed = counts.agg(F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("sale_count").alias("total_sales"))
+    listed = counts.agg(
+        F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("sale_count").alias("total_sales")
+    )
     is_heavy = F.col("sale_count") * one_in >= F.col("total_sales")
     return having(listed.select(F.inline("counts"), "total_sales"), *pair).where(is_heavy)

@@ -63,6 +63,5 @@ def manifest(uploads: DataFrame, folder: str) -> DataFrame:
         .select("file_name", "newest.*", "uploads")
     )
     copied = files.groupBy("digest").agg((F.count("*") - 1).alias("copies")).where(F.col("copies") > 0)
-    return lookup(files, copied, ["digest"]).select(
-        F.lit(folder).alias("folder"), "file_name", "length", "modified", "uploads", F.zeroifnull("copies").alias("copies")
-    )
+    described = lookup(files, materialize(copied), ["digest"]).fillna({"copies": 0})
+    return described.select(F.lit(folder).alias("folder"), "file_name", "length", "modified", "uploads", "copies")

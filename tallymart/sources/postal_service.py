@@ -78,7 +78,9 @@ class HttpService:
         return requests.repartition(tasks, "zip_code").mapInArrow(send, ddl(POSTAL_REPLIES))
 
 
-def _send_all(fetch: Fetch, timeout: float, threads: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_all(
+    fetch: Fetch, timeout: float, threads: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def send(request: dict) -> dict:
         started = time.monotonic()
         try:

@@ -85,16 +85,14 @@ def outcomes_of(typed_sheets: DataFrame) -> DataFrame:
 def dropped_cells(uploads: DataFrame) -> DataFrame:
     """The cells of accepted workbooks that hold a value but load as null, because it does not suit their column."""
     cells = (
-        F.struct(
-            F.lit(column).alias("column_name"), f"{column}.kind", f"{column}.value", _typed(column).isNull().alias("lost")
-        )
+        F.struct(F.lit(column).alias("column_name"), F.col(column).alias("cell"), _typed(column).isNull().alias("lost"))
         for column in SALES
     )
     return (
         _sales_cells(uploads)
         .select("file_name", "sheet_row", F.inline(F.when(F.isnull("reason"), F.array(*cells))))
-        .where(F.isnotnull("kind") & F.col("lost"))
-        .drop("lost")
+        .where(F.isnotnull("cell.kind") & F.col("lost"))
+        .select("file_name", "sheet_row", "column_name", "cell.kind", "cell.value")
     )
 
 
@@ -121,8 +119,8 @@ def read_workbooks(uploads: DataFrame) -> DataFrame:
     schema = _shared_schema(rows)
 
     def value(name: str) -> Column:
-        cell = _cell(name)
-        text = F.when(cell["kind"] == BOOLEAN, cell["value"].try_cast("boolean").cast("string")).otherwise(cell["value"])
+        kind, stored = _cell(name)["kind"], _cell(name)["value"]
+        text = F.when(kind == BOOLEAN, stored.try_cast("boolean").cast("string")).otherwise(stored)
         return (text.try_cast("decimal(38,0)") if schema[name] == "bigint" else text).try_cast(schema[name])
 
     filled = rows.where(F.exists("cells.kind", F.isnotnull))

@@ -49,7 +49,8 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
         book, parts = ElementTree.fromstring(archive.read(book_path)), _related_parts(archive, book_path)
         first_tab = {_local(name): value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
-        strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")] if "sharedStrings" in parts else []
+        shared = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        strings = [_text(item) for item in shared]
         date_styles = _date_styles(archive.read(parts["styles"])) if "styles" in parts else set()
 
         number = 0

@@ -60,7 +60,10 @@ class MergeTable:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: str | None = None
     ) -> None:
-        """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``, which empties none."""
+        """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``.
+
+        ``combine`` must leave at least one row in each of them.
+        """
         if self.has_applied(change_id):
             return
         stored = self.table.read()

@@ -75,14 +75,12 @@ def drop_resent(staged: DataFrame, passed: Table, quiet_days: int = 30) -> DataS
     kept by period in ``<passed>_sightings``, and a batch reads none from before the period preceding its own.
     """
     passed.create({**STAGED_SALES, "batch_id": "bigint"}, ["batch_id"])
-    sightings = passed.layer.table(f"{passed.name}_sightings")
-    sightings.create({**SALES, "last_loaded": "timestamp_ntz", "period": "int", "batch_id": "bigint"}, ["period", "batch_id"])
+    sightings = passed.layer.table(f"{passed.name}_sightings").create(SIGHTINGS, ["period", "batch_id"])
     period = F.floor(F.unix_date(F.to_date("loaded_at")) / quiet_days).cast("int").alias("period")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(
-            batch.groupBy(*SALES, period).agg(F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded"))
-        )
+        copies = batch.groupBy(*SALES, period)
+        seen = materialize(copies.agg(F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded")))
         first_period, last_period = seen.agg(F.min("period"), F.max("period")).first()
         if first_period is None:
             return

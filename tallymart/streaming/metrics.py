@@ -53,7 +53,11 @@ def track_daily_sales(staged: DataFrame, table: Table) -> DataStreamWriter:
 
 def track_trailing(staged: DataFrame, table: Table) -> DataStreamWriter:
     """Keep each customer's last purchase and trailing metrics in ``table``, which is also the stream's only state."""
-    return batches_into(table, staged, lambda batch, batch_id: refresh_trailing(table, type_sales(batch), f"batch-{batch_id}"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        refresh_trailing(table, type_sales(batch), f"batch-{batch_id}")
+
+    return batches_into(table, staged, store)
 
 
 def track_yearly_customers(staged: DataFrame, table: Table) -> DataStreamWriter:
@@ -92,7 +96,8 @@ def track_goals(staged: DataFrame, goals: DataFrame, progress: Table, alerts: Ta
 
     def store(batch: DataFrame, batch_id: int) -> None:
         sales = dated(type_sales(batch), "brand_desc", "amount")
-        deliveries = sales.groupBy(*GOAL_KEY, F.col("loaded_at").alias("last_loaded")).agg(F.sum("amount").alias("volume"))
+        delivery = F.col("loaded_at").alias("last_loaded")
+        deliveries = sales.groupBy(*GOAL_KEY, delivery).agg(F.sum("amount").alias("volume"))
         target.merge(deliveries.join(goals, GOAL_KEY), partial(_advance, batch_id), f"batch-{batch_id}")
         alerts.overwrite_partitions(target.read().where(F.col("alert_batch") == batch_id))
 
@@ -107,10 +112,10 @@ def _advance(batch_id: int, progress: DataFrame, deliveries: DataFrame) -> DataF
     """
     so_far = F.sum("volume").over(Window.partitionBy(*GOAL_KEY).orderBy("last_loaded"))
     reached_earlier = F.when(F.col("reached_at") < F.col("last_loaded"), F.struct("reached_at", "volume_then"))
-    reached_now = F.struct(F.col("last_loaded").alias("reached_at"), F.col("so_far").cast(AMOUNT_SUM).alias("volume_then"))
+    reached_now = F.struct(F.col("last_loaded").alias("reached_at"), F.col("so_far").alias("volume_then"))
     return (
         progress.unionByName(deliveries, allowMissingColumns=True)
-        .withColumn("so_far", so_far)
+        .withColumn("so_far", so_far.cast(AMOUNT_SUM))
         .groupBy(*GOAL_KEY)
         .agg(
             F.max_by("goal", "last_loaded").alias("goal"),

@@ -38,7 +38,7 @@ def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal columns, types and rows in any order. Doubles may differ in their last few digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -50,8 +50,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             continue
         else:
             same = np.array([left == right for left, right in zip(ours, theirs)])
-        wrong = np.flatnonzero(~same)
-        assert len(wrong) == 0, f"{name}: {actual.take(wrong[:2]).to_pylist()} != {expected.take(wrong[:2]).to_pylist()}"
+        wrong = np.flatnonzero(~same)[:2]
+        assert len(wrong) == 0, f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

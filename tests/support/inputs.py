@@ -53,7 +53,7 @@ AWKWARD_VALUES = {
     "material_packaging": [None, "N/A", "", "350", " 350 ", "+350", "-1", "350.0", "350\t", "2147483648", "３５０"],
     "b2b_status": [None, True, False],
     "brand_id": [None, -1, 1, 2, 3, 4, 5, 6],
-    "brand_desc": [None, "N/A", "", "A", "A", "A", "A", "a ", "Ébano", "ÉBANO", "B;C", "Ａ", "\U0001f37a", "x" * 5000],
+    "brand_desc": [None, "N/A", "", "A", "A", "A", "A", "a ", "Ébano", "E\u0301BANO", "B;C", "Ａ", "\U0001f37a", "x" * 5000],
     "amount": [None, 0, "0.01", "-0.01", "1.00", "1.01", "2.50", "-2.50", "33.33", "100", "-100", "987654321.99"],
     "loaded_at": [datetime(2025, 6, 1) + timedelta(days=days) for days in (-400, -266, -61, -31, -30, 0, 1, 45)],
 }
@@ -95,7 +95,7 @@ AWKWARD_REPLIES = [
     ("77777777", 200, 5, '{"localidade": "Unsold", "uf": "XC"}'),
 ]
 AWKWARD_GOAL_FILES = [
-    ("a.csv", "﻿Marca;Meta;Ano\nA;1000.0;2024\nA;5;2025\n\n;;\nshort\n"),
+    ("a.csv", "\ufeffMarca;Meta;Ano\nA;1000.0;2024\nA;5;2025\n\n;;\nshort\n"),
     ("b.csv", 'Ano;Nota;"Marca";Meta\r\n2024;;"B;C";40;surplus\r\n2023;;A;1\r\n2023;;A;2\r\n'),
     ("a.csv", "Marca;Meta;Ano\nA;6;2025\nN/A;51;2024"),
     ("empty.csv", ""),
@@ -134,8 +134,8 @@ def goal_list(spark: SparkSession, *goals: tuple[str, object, int]) -> DataFrame
 def upload_rows(files: Sequence[tuple[str, bytes | str]], first_id: int = 1) -> list[tuple]:
     """Uploads of (name, content) pairs, one day apart."""
     return [
-        (number, name, datetime(2024, 1, 1) + timedelta(number), content.encode() if isinstance(content, str) else content)
-        for number, (name, content) in enumerate(files, start=first_id)
+        (number, name, datetime(2024, 1, 1) + timedelta(number), body.encode() if isinstance(body, str) else body)
+        for number, (name, body) in enumerate(files, start=first_id)
     ]
 
 

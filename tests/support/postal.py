@@ -22,7 +22,8 @@ class FakePostalService:
                 requests.write(f"{url} {timeout} {started} {time.time()}\n")
             if url.endswith("3"):
                 raise ConnectionError
-            return {"1": (200, '{"erro": true}'), "2": (500, "")}.get(url[-1], (200, '{"localidade": "Vila", "uf": "XA"}'))
+            failures = {"1": (200, '{"erro": true}'), "2": (500, "")}
+            return failures.get(url[-1], (200, '{"localidade": "Vila", "uf": "XA"}'))
 
         self.service = HttpService("CODE", fetch)
 

@@ -32,7 +32,9 @@ class Markup(str):
     """The attributes and content of a cell, written as they are."""
 
 
-def workbook(rows: Sequence[Sequence], *, from_1904: bool = False, sheet_end: str = "</sheetData></worksheet>") -> bytes:
+def workbook(
+    rows: Sequence[Sequence], *, from_1904: bool = False, sheet_end: str = "</sheetData></worksheet>"
+) -> bytes:
     """An xlsx file whose first tab, which is not ``sheet1.xml``, holds the rows. None skips a cell."""
     strings: list[str] = []
 
@@ -54,7 +56,10 @@ def workbook(rows: Sequence[Sequence], *, from_1904: bool = False, sheet_end: st
         return f'<row r="{number}">{cells}</row>'
 
     def links(*targets: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        entries = (
+            f'<Relationship Id="r{number}" Type="{LINKS}/{kind}" Target="{path}"/>'
+            for number, (kind, path) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(entries)}</Relationships>'
 
     sheet = "".join(row(number, values) for number, values in enumerate(rows, start=1))

@@ -23,7 +23,11 @@ from tests.support.inputs import goal_list, sale, typed_sales, uploads
 from tests.support.stops import run_through_crashes
 
 EARLIER, LATER = datetime(2024, 6, 16), datetime(2024, 9, 1)
-HISTORY = [sale(customer_id=5), sale(customer_id=5, date_raw="2024-01-10", amount=70), sale(customer_id=None, zip_raw=None)]
+HISTORY = [
+    sale(customer_id=5),
+    sale(customer_id=5, date_raw="2024-01-10", amount=70),
+    sale(customer_id=None, zip_raw=None),
+]
 DELIVERY = [
     sale(customer_id=5, amount=1, loaded_at=LATER),
     sale(customer_id=5, date_raw="2024-08-31", amount=2, loaded_at=LATER),
@@ -39,7 +43,8 @@ def crash_then_repeat(job) -> None:
 def test_new_customers_get_new_keys_and_old_ones_keep_theirs(spark, layer):
     table = upsert_customers(layer.table("t"), typed_sales(spark, HISTORY))
     crash_then_repeat(partial(upsert_customers, table, typed_sales(spark, DELIVERY)))
-    assert rows_of(table.read(), "customer_id", "sk_customer", "last_loaded") == [(None, 0, EARLIER), (2, 2, LATER), (5, 1, LATER)]
+    members = rows_of(table.read(), "customer_id", "sk_customer", "last_loaded")
+    assert members == [(None, 0, EARLIER), (2, 2, LATER), (5, 1, LATER)]
 
 
 def test_a_merged_delivery_adds_once_and_touches_only_its_months(spark, layer):
@@ -65,7 +70,8 @@ def test_refreshed_trailing_metrics_equal_a_rebuild(spark, layer):
 
 
 def test_a_backfill_rewrites_no_stored_file(spark, layer):
-    backfill = partial(backfill_flat, layer.table("t"), goals=goal_list(spark), addresses=no_rows(spark, POSTAL_LOOKUPS))
+    addresses = no_rows(spark, POSTAL_LOOKUPS)
+    backfill = partial(backfill_flat, layer.table("t"), goals=goal_list(spark), addresses=addresses)
     table = backfill(typed_sales(spark, HISTORY), delivery_id="history")
     stored = data_files(table.location)
     crash_then_repeat(partial(backfill, typed_sales(spark, DELIVERY), delivery_id="2024/09 new"))
@@ -81,7 +87,8 @@ def test_goal_uploads_count_once_and_their_bad_lines_are_kept(spark, layer):
     apply_goal_uploads(table, uploads(spark, ("b.csv", header + "A;1;2024"), first_id=3))
     apply_goal_uploads(table, first)
     assert rows_of(table.read()) == [("A", 2024, 1, 1, 3, 2), ("B", 2024, 1, 1, None, 0), ("C", 2024, 5, None, 2, 1)]
-    assert rows_of(layer.table("goals_rejected_lines").read(), "upload_id", "line_number", "verdict") == [(1, 3, "bad_goal")]
+    rejected = layer.table("goals_rejected_lines").read()
+    assert rows_of(rejected, "upload_id", "line_number", "verdict") == [(1, 3, "bad_goal")]
 
 
 def test_reallocating_changed_new_and_withdrawn_goals_equals_a_rebuild(spark, layer):

@@ -77,7 +77,8 @@ def test_a_folder_is_loaded_with_its_bad_files_set_aside(spark, layer, tmp_path)
         (tmp_path / name).write_bytes(content)
     for _ in range(2):
         sales = load_sales(layer, str(tmp_path)).read()
-        assert rows_of(sales, "file_name", "sheet_row", "amount") == [("vendas 1 (cópia) 50%+.xlsx", n, 1) for n in (2, 5)]
+        expected = [("vendas 1 (cópia) 50%+.xlsx", number, 1) for number in (2, 5)]
+        assert rows_of(sales, "file_name", "sheet_row", "amount") == expected
     reasons = dict(rows_of(layer.table("rejected_files").read(), "file_name", "reason"))
     assert list(reasons) == ["collide.xlsx", "cut sheet.xlsx", "cut.xlsx", "empty one.xlsx"]
     assert "collide" in reasons["collide.xlsx"] and "not a readable workbook" in reasons["cut.xlsx"]
@@ -117,7 +118,8 @@ def test_sample_workbooks_load_as_a_plain_reader_sees_them(spark, data_root, sam
         positions = {cleaned(header): position for position, header in sheet[1].items()} if sheet else {}
         if sheet and len(positions) == len(sheet[1]):
             for number, cells in list(sheet.items())[1:]:
-                values = [typed(column, cells.get(positions.get(cleaned(header)))) for column, header in zip(SALES, HEADERS)]
+                found = (cells.get(positions.get(cleaned(header))) for header in HEADERS)
+                values = list(map(typed, SALES, found))
                 expected += [(name, number, *values)] if values != [None] * 10 else []
     assert rows_of(raw_sales_load(spark, f"{data_root}/sf0.01")) == expected
 
@@ -145,8 +147,10 @@ def test_workbooks_of_different_layouts_make_one_table_without_loss(spark):
     day = date(2024, 1, 2)
     first = workbook([["n.º", "mixed", "dia útil", "flag", "void"], [1.0, True, day, False], [], [2, "x", None, True]])
     second = workbook([["huge", "mixed", "n.º"], [1e20, 2.5, 3]])
-    table = read_workbooks(uploads(spark, ("a", first), ("b", second), ("c", workbook([["x y", "x_y"], [1]])), ("d", b"")))
-    types = {"n.º": "bigint", "mixed": "string", "dia_útil": "date", "flag": "boolean", "void": "string", "huge": "double"}
+    colliding = workbook([["x y", "x_y"], [1]])
+    table = read_workbooks(uploads(spark, ("a", first), ("b", second), ("c", colliding), ("d", b"")))
+    names = ["n.º", "mixed", "dia_útil", "flag", "void", "huge"]
+    types = dict(zip(names, ["bigint", "string", "date", "boolean", "string", "double"]))
     assert dict(table.dtypes[2:]) == types
     assert rows_of(table, "file_name", "sheet_row", *map(quoted, types)) == [
         ("a", 2, 1, "true", day, False, None, None),
@@ -162,15 +166,16 @@ def test_dropped_cells_are_the_values_that_load_as_null(spark):
 
 
 def test_goal_lines_keep_their_text(spark):
-    text = '﻿"Ano";Marca;x;Meta\r\n 2024 ;"A; ""B""";;1,5;more\r\n\r\n;;;\n2025;5" can\n"";"open;;7'
-    lines = goal_lines(uploads(spark, ("a.csv", text), ("b.csv", "Marca\nA\n"), ("c.csv", b"Marca\n\xff"), ("d.csv", "")))
+    text = '\ufeff"Ano";Marca;x;Meta\r\n 2024 ;"A; ""B""";;1,5;more\r\n\r\n;;;\n2025;5" can\n"";"open;;7'
+    files = {"a.csv": text, "b.csv": "Marca\nA\n", "c.csv": b"Marca\n\xff", "d.csv": ""}
+    lines = goal_lines(uploads(spark, *files.items()))
     assert rows_of(lines.drop("file_name")) == [
         (1, 2, 'A; "B"', "1,5", " 2024 "),
         (1, 4, None, None, None),
         (1, 5, '5" can', None, "2025"),
         (1, 6, '"open', "7", None),
         (2, 2, "A", None, None),
-        (3, 2, "�", None, None),
+        (3, 2, "\ufffd", None, None),
     ]
 
 

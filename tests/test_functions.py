@@ -59,14 +59,17 @@ def test_text_is_read_as_documented(spark, function, ansi):
 
 def test_shares_and_their_parts_are_rounded_from_exact_values(spark):
     draw = random.Random(3)
-    cents = [(draw.randint(-(10**size), 10**size), draw.randint(1, 10**size)) for size in range(1, 24) for _ in range(9)]
+    sizes = [10**digits for digits in range(1, 24)] * 9
+    cents = [(draw.randint(-size, size), draw.randint(1, size)) for size in sizes]
+    goals = [Decimal(goal) for goal in ("5000", "0.5", "123456789012345.675")]
     on_and_beside_ties = [(sign * (10**20 + step), 2 * 10**26) for sign in (1, -1) for step in (-1, 0, 1)]
     rows = [
-        (Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2), Decimal(draw.choice(["5000", "0.5", "123456789012345.675"])))
+        (Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2), draw.choice(goals))
         for top, bottom in cents + on_and_beside_ties + [(1, -8)]
     ] + [(Decimal("9999999999999999.99"), Decimal("0.01"), Decimal(7))]
     values = spark.createDataFrame(rows, f"top decimal(28,2), bottom decimal(38,2), goal {EXACT_NUMBER}")
     shares = values.withColumn("share", rounded_ratio(F.col("top"), F.col("bottom"), 6))
-    for top, bottom, goal, share, part in shares.withColumn("part", part_in_cents(F.col("share"), F.col("goal"))).collect():
+    parts = shares.withColumn("part", part_in_cents(F.col("share"), F.col("goal")))
+    for top, bottom, goal, share, part in parts.collect():
         assert share == round_exactly(Fraction(top) / Fraction(bottom), 6)
         assert part == round_exactly(Fraction(share) * Fraction(goal), 2)

@@ -97,17 +97,19 @@ def test_b2b_estimate_survives_thin_training_and_ignores_the_own_flag(spark, fla
 def test_forecast_beats_a_twelfth_of_last_year(spark, large):
     result = predictions.brand_sales_forecast(spark, large).toArrow()
     errors = """
-        SELECT any_value(actual) AS actual, coalesce(sum(amount) FILTER (dated.month = result.month), 0)::DOUBLE AS sold,
+        SELECT any_value(actual) AS actual,
+            coalesce(sum(amount) FILTER (dated.month = result.month), 0)::DOUBLE AS sold,
             any_value(forecast) AS forecast, coalesce(sum(amount) FILTER (year = 2024), 0) / 12 AS twelfth
         FROM result JOIN dated USING (brand_id) GROUP BY brand_id, result.month"""
-    actual, sold, forecast, twelfth = (values.to_numpy() for values in run_sql(STEPS + errors, large, result=result).columns)
+    actual, sold, forecast, twelfth = map(np.array, run_sql(STEPS + errors, large, result=result).columns)
     assert set(result["month"].to_pylist()) == {date(2025, month, 1) for month in range(1, 7)}
     assert actual == pytest.approx(sold)
     assert np.abs(forecast - actual).sum() <= 0.9 * np.abs(twelfth - actual).sum()
 
 
 def test_forecast_is_finite_for_a_market_of_returns_and_ignores_later_sales(spark):
-    sales = typed_sales(spark, [sale(amount=-5), sale(date_raw="2025-02-01", amount=7), sale(brand_id=2, date_raw="2025-02-01")])
+    later = [sale(date_raw="2025-02-01", amount=7), sale(brand_id=2, date_raw="2025-02-01")]
+    sales = typed_sales(spark, [sale(amount=-5), *later])
     assert rows_of(forecast_brands(sales, 2022, 2024, 2)) == [(1, date(2025, 1, 1), 0, 0), (1, date(2025, 2, 1), 7, 0)]
 
 

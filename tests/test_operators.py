@@ -34,7 +34,7 @@ def test_lookup_spreads_identical_rows_over_tasks(cluster_like):
         session.conf.set(f"spark.sql.{key}", value)
     rows = session.range(0, 32_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key")
     joined = lookup(rows, session.range(32_000).selectExpr("id AS key", "id AS value"), ["key"], small=False)
-    per_task = [count for _, count in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    per_task = Counter(rows_of(joined.select(F.spark_partition_id()))).values()
     assert sum(per_task) == 32_000
     assert max(per_task) < 32_000 / 5
 
@@ -62,7 +62,8 @@ def test_ranks_and_running_totals_equal_those_of_a_window(cluster_like):
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
-    links = [*pairwise(range(10_000, 60_000)), *((1000, leaf) for leaf in range(1001, 1400)), (-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    star, cycle = [(1000, leaf) for leaf in range(1001, 1400)], [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    links = [*pairwise(range(10_000, 60_000)), *star, *cycle]
     labels = connected_components(spark.createDataFrame([*links, (5000, 5000)], "a bigint, b bigint"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows_of(groups, "nodes") == [([-3, -2, -1],), (list(range(1000, 1400)),), (list(range(10_000, 60_000)),)]
@@ -72,7 +73,8 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
 def test_cooccurrence_equals_counting_every_pair(spark, catalogue):
     draw = random.Random(catalogue)
     baskets = [draw.choices(range(catalogue), k=draw.randint(1, 9)) for _ in range(700)]
-    rows = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item bigint")
+    entries = [(number, item) for number, items in enumerate(baskets) for item in items]
+    rows = spark.createDataFrame(entries, "basket int, item bigint")
     pairs = Counter(pair for items in baskets for pair in combinations_with_replacement(sorted(set(items)), 2))
     counted = cooccurrence(distinct_baskets(rows, ["basket"], "item"))
     assert rows_of(counted) == sorted((*pair, count) for pair, count in pairs.items())

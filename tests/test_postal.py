@@ -65,11 +65,13 @@ def test_concurrency_is_bounded_and_slow_replies_are_errors(spark, tmp_path):
 
 def test_the_cache_asks_only_for_new_and_failed_codes(spark, layer, tmp_path):
     fake, cache = FakePostalService(tmp_path), layer.table("cache")
-    history, delivery = ["00000010", "00000011", "00000012", "00000022"], ["00000010", "00000011", "00000012", "00000020", "1"]
+    in_both = ["00000010", "00000011", "00000012"]
+    history, delivery = [*in_both, "00000022"], [*in_both, "00000020", "1"]
     for delivery_id, codes in (("a", history), ("b", delivery), ("b", delivery)):
         refresh_postal_cache(cache, sales_at(spark, *codes), PostalLookup(fake.service), delivery_id)
     assert fake.codes() == sorted([*history, "00000012", "00000020"])
-    assert rows_of(cache.read().where("asked_by = 'b'"), "zip_code", "added_by") == [("00000012", "a"), ("00000020", "b")]
+    asked = cache.read().where("asked_by = 'b'")
+    assert rows_of(asked, "zip_code", "added_by") == [("00000012", "a"), ("00000020", "b")]
 
 
 @pytest.mark.parametrize(("status", "expected"), [(200, (200, "São")), (503, (503, None))])
@@ -88,4 +90,5 @@ def test_live_lookup_survives_a_service_that_cannot_be_reached(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(POSTAL_URL_SETTING, "no-such-scheme://CODE")
     folder = write_inputs(tmp_path, {"staged_sales": [sale(), sale(zip_raw="12")]})
-    assert rows_of(postal_lookup_live(session, folder), "zip_code", "status") == [("01310100", "error"), ("12", "invalid")]
+    lookups = postal_lookup_live(session, folder)
+    assert rows_of(lookups, "zip_code", "status") == [("01310100", "error"), ("12", "invalid")]

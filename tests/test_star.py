@@ -59,7 +59,8 @@ def test_trailing_metrics_by_hand(spark):
 def test_trailing_metrics_equal_exact_fractions_where_ties_abound(spark):
     draw, months = random.Random(5), defaultdict(lambda: defaultdict(list))
     for _ in range(9000):
-        months[draw.randrange(900)][draw.randint(4, 6)].append((Fraction(draw.randint(-6, 16), 100), draw.random() < 0.5))
+        amount, is_b2b = Fraction(draw.randint(-6, 16), 100), draw.random() < 0.5
+        months[draw.randrange(900)][draw.randint(4, 6)].append((amount, is_b2b))
     months[900][6] = [(Fraction("9999999999999999.99"), True)] * 150 + [(Fraction("0.01"), False)]
     rows = [
         (customer, f"1/{month}/2024", Decimal(int(amount * 100)).scaleb(-2), flag)
@@ -81,7 +82,8 @@ def test_trailing_metrics_equal_exact_fractions_where_ties_abound(spark):
 def test_allocation_by_hand(spark):
     sold = [("A", 2024, 1, 300), ("A", 2024, 2, 100), ("A", 2025, 1, 50), ("Z", 2024, 1, 20), ("Z", 2024, 2, -20)]
     sold += [("B", 2024, customer, 10) for customer in (1, 2, 3)] + [("C", 2024, 1, 70)]
-    sales = purchases(spark, *((customer, f"{year}-05-01", amount, True, brand) for brand, year, customer, amount in sold))
+    rows = [(customer, f"{year}-05-01", amount, True, brand) for brand, year, customer, amount in sold]
+    sales = purchases(spark, *rows)
     goals = goal_list(spark, ("A", 1000, 2024), ("A", 2000, 2025), ("B", 100, 2024), ("Z", 50, 2024))
     allocation = decimals_as_doubles(allocate_from_sales(sales, goals))
     assert rows_of(allocation, "brand_desc", "year", "customer_id", "brand_volume", "share", "customer_goal") == [
@@ -109,9 +111,11 @@ def test_cents_that_are_left_go_to_the_smaller_ids(spark, goal, parts):
 
 
 def test_excess_over_the_cap_is_passed_on_until_it_settles(spark):
-    sales = purchases(spark, *((customer, "2024-05-01", amount) for customer, amount in enumerate([900, 70, 15, 10, 5])))
+    volumes = enumerate([900, 70, 15, 10, 5])
+    sales = purchases(spark, *((customer, "2024-05-01", amount) for customer, amount in volumes))
     allocation = allocate_with_cap(sales, goal_list(spark, ("A", 100, 2024)), cap_share=0.29)
-    assert [part for _, part in rows_of(allocation, "customer_id", "customer_goal")] == pytest.approx([29, 29, 21, 14, 7])
+    parts = [part for _, part in rows_of(allocation, "customer_id", "customer_goal")]
+    assert parts == pytest.approx([29, 29, 21, 14, 7])
 
 
 def test_sales_of_an_id_with_several_members_are_not_multiplied(spark, layer):
@@ -133,7 +137,8 @@ def test_calendar_takes_another_range_and_widens_it_for_sales_outside(spark, lay
     ]
     ancient = typed_sales(spark, [sale(date_raw="5/5/0001"), sale(date_raw="0003-01-02")])
     stored = layer.table("calendar").overwrite(calendar_dimension(ancient, date(2, 1, 1), date(2, 2, 2))).read()
-    assert tuple(stored.agg(F.count("*"), F.min("year_month"), F.max("year_month")).first()) == (1095, "0001-01", "0003-12")
+    extent = stored.agg(F.count("*"), F.min("year_month"), F.max("year_month"))
+    assert rows_of(extent) == [(1095, "0001-01", "0003-12")]
 
 
 def test_repeated_goals_are_set_aside_or_fail_by_name(spark, layer):
@@ -146,7 +151,8 @@ def test_repeated_goals_are_set_aside_or_fail_by_name(spark, layer):
 
 
 def test_reconciliation_reports_lost_revenue_and_dangling_keys(spark, layer):
-    sales, goals = typed_sales(spark, [sale(), sale(customer_id=2), sale(date_raw="")]), goal_list(spark, ("A", 5, 2024))
+    sales = typed_sales(spark, [sale(), sale(customer_id=2), sale(date_raw="")])
+    goals = goal_list(spark, ("A", 5, 2024))
     flat = flatten_sales(sales, goals, no_rows(spark, POSTAL_LOOKUPS))
     mart = Mart(layer).build(flat, goals)
     reconcile(sales, flat, mart)

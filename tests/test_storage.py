@@ -80,7 +80,8 @@ def test_update_skips_unknown_conditions_and_sees_old_values(spark, layer):
 
 
 def test_update_moves_rows_between_partitions_and_leaves_the_others_alone(spark, layer):
-    table = layer.table("t").create(COUNTS, ["part"]).append(counts(spark, ("a", 1, None), ("a", 1, 1), ("b", 1, 2), ("c", 1, 3)))
+    rows = counts(spark, ("a", 1, None), ("a", 1, 1), ("b", 1, 2), ("c", 1, 3))
+    table = layer.table("t").create(COUNTS, ["part"]).append(rows)
     untouched = data_files(f"{table.location}/part=3")
     MergeTable(table).update(F.col("key") == "a", {"part": F.lit(2)})
     assert rows_of(table.read()) == [("a", 1, 2), ("a", 1, 2), ("b", 1, 2), ("c", 1, 3)]

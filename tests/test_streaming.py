@@ -65,8 +65,10 @@ def test_every_arriving_sale_is_flattened_once(spark, layer, awkward):
 
 def test_a_dropped_copy_starts_the_wait_anew(layer):
     after_silence = timedelta(days=90, microseconds=1)
-    first, second, third, late = (sale(loaded_at=START + wait) for wait in (*map(timedelta, (0, 30, 60)), after_silence))
-    feed(layer, partial(drop_resent, passed=layer.table("t")), [first, first], [first, second], [], [third, late], [late])
+    waits = (timedelta(0), timedelta(30), timedelta(60), after_silence)
+    first, second, third, late = (sale(loaded_at=START + wait) for wait in waits)
+    batches = ([first, first], [first, second], [], [third, late], [late])
+    feed(layer, partial(drop_resent, passed=layer.table("t")), *batches)
     assert rows_of(layer.table("t").read(), "loaded_at") == [(START,), (START + after_silence,)]
 
 
@@ -99,9 +101,11 @@ def test_the_newest_upload_of_a_name_wins_in_any_order(layer):
         [("a", book(1, 1)), ("a", book(2)), ("a", book(3)), ("b", book(4)), ("b", b"made-up junk"), ("c", book(5))]
     )
     sales, files = layer.table("sales"), layer.table("files")
-    feed(layer, partial(ingest_workbooks, sales=sales, files=files), [a_old, b_old], [a_new, b_broken], [a_late, c], schema=UPLOADS)
+    job = partial(ingest_workbooks, sales=sales, files=files)
+    feed(layer, job, [a_old, b_old], [a_new, b_broken], [a_late, c], schema=UPLOADS)
     assert rows_of(sales.read(), "file_name", "amount") == [("a", 3), ("c", 5)]
-    assert rows_of(files.read(), "file_name", "upload_id", "status") == [("a", 3, "loaded"), ("b", 5, "rejected"), ("c", 6, "loaded")]
+    outcomes = rows_of(files.read(), "file_name", "upload_id", "status")
+    assert outcomes == [("a", 3, "loaded"), ("b", 5, "rejected"), ("c", 6, "loaded")]
 
 
 def test_streamed_workbooks_end_as_the_batch_load_does(spark, data_root):

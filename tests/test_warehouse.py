@@ -55,7 +55,8 @@ def test_a_resumed_build_redoes_nothing_and_equals_a_fresh_one(spark, layer, lan
 
     with pytest.raises(StagedCrash):
         warehouse.build(*landing, PostalLookup(fake.service), BuildLog(warehouse.mart, "nightly", stop))
-    finished = {path: time for path, time in data_files(layer.location).items() if "fact_" not in path and "rejected_goals" not in path}
+    written_anew = ("mart/fact_", "clean/rejected_goals")
+    finished = {path: time for path, time in data_files(layer.location).items() if not path.startswith(written_anew)}
     warehouse.build(*landing, PostalLookup(fake.service), BuildLog(warehouse.mart, "nightly"))
     assert finished.items() < data_files(layer.location).items()
     assert fake.codes() == ["01310100"]
