@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.frequent import frequent_values
 from tallymart.runtime import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.tallymart.broadcastLimitBytes"
@@ -14,7 +15,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
-_MOST_HOT_KEYS = 1000
+_RAREST_HOT_KEY = 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -69,14 +70,13 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_saf
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` that splits each hot key's rows, and repeat only those keys in the table, once per salt.
 
-    A frequent-items sketch finds the hot keys in one pass without a shuffle. The salt is the number of the
+    A key is hot if it alone would fill half a task, and has a thousandth of the rows. The salt is the number of the
     partition that a row comes from: it splits even identical rows, and a task that is run again repeats it.
     """
     ways = shuffle_width(rows.sparkSession)
     kinds = dict(rows.dtypes)
     fingerprint = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in keys))
-    hot_share = 1 / min(4 * ways, _MOST_HOT_KEYS)
-    is_hot = fingerprint.isin(rows.select(fingerprint.alias("key")).freqItems(["key"], hot_share).first()[0])
+    is_hot = fingerprint.isin(frequent_values(rows, fingerprint, one_in=min(2 * ways, _RAREST_HOT_KEY)))
     return (
         rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))),

@@ -25,6 +25,14 @@ from tallymart.storage.tables import Table
 LINEAGE: Schema = {"added_by": "string", "changed_by": "string"}
 """The deliveries that inserted a row and that last had sales for it."""
 
+CUSTOMER_TRAILING: Schema = {
+    **FACT_CUSTOMER_TRAILING,
+    "recent_months": f"array<struct<{ddl(MONTH_TOTALS)}>>",
+    **LINEAGE,
+    "bucket": "int",
+}
+POSTAL_CACHE: Schema = {**POSTAL_LOOKUPS, "added_by": "string", "asked_by": "string", "bucket": "int"}
+
 
 def action_of(delivery_id: str) -> Column:
     """What the latest delivery did to a row with ``LINEAGE`` columns: ``inserted``, ``updated`` or ``kept``."""

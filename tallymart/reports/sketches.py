@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.cleaning import dated, having
+from tallymart.operators.frequent import frequent_values
+from tallymart.runtime import materialize
 
 
 def customer_sketches(sales: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -45,22 +47,15 @@ def amount_quantiles(sales: DataFrame, percents: tuple[int, ...] = (50, 90, 99),
 
 
 def heavy_buyers(sales: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The customer and brand pairs that have at least one in ``one_in`` of the sales, up to one in 5,000.
+    """The customer and brand pairs that have at least one in ``one_in`` of the sales.
 
-    A frequent-items sketch, which cannot miss such a pair, names at most ``2 * one_in`` candidates. A second pass
-    counts just those exactly, and all other pairs as one group.
+    A sketch names at most ``2 * one_in`` candidates. A second pass counts just those exactly, and all other pairs
+    as one group.
     """
     pair = ["customer_id", "brand_id"]
-    pairs = having(sales, *pair).select(*pair, F.xxhash64(*pair).alias("fingerprint"))
-    sketch = pairs.freqItems(["fingerprint"], support=1 / (2 * one_in))
-    candidates = sketch.select(F.explode("fingerprint_freqItems").alias("fingerprint"), F.lit(True).alias("candidate"))
-    counts = (
-        pairs.join(F.broadcast(candidates), "fingerprint", "left")
-        .groupBy(*(F.when(F.col("candidate"), F.col(name)).alias(name) for name in pair))
-        .agg(F.count("*").alias("sale_count"))
-    )
-    listed = counts.agg(
-        F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("sale_count").alias("total_sales")
-    )
-    is_heavy = F.col("sale_count") * one_in >= F.col("total_sales")
-    return having(listed.select(F.inline("counts"), "total_sales"), *pair).where(is_heavy)
+    pairs, fingerprint = having(sales, *pair), F.xxhash64(*pair)
+    is_candidate = fingerprint.isin(frequent_values(pairs, fingerprint, one_in))
+    group = (F.when(is_candidate, F.col(name)).alias(name) for name in pair)
+    counts = materialize(pairs.groupBy(*group).agg(F.count("*").alias("sale_count")))
+    total = F.lit(counts.agg(F.sum("sale_count")).first()[0]).cast("bigint")
+    return having(counts, *pair).where(F.col("sale_count") * one_in >= total).withColumn("total_sales", total)

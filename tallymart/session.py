@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Landed files are small, and the default of 4 MB would give a task only a few dozen of them.
+    "spark.sql.files.openCostInBytes": "512KB",
+    # One build compiles more stages than the default of 100, so each run would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -23,6 +23,7 @@ LOADED_FILES: Schema = {
     "batch_id": "bigint",
     "bucket": "int",
 }
+SIGHTINGS: Schema = {**SALES, "last_loaded": "timestamp_ntz", "period": "int", "batch_id": "bigint"}
 
 
 def ingest_workbooks(uploads: DataFrame, sales: Table, files: Table) -> DataStreamWriter:

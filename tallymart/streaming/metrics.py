@@ -55,9 +55,9 @@ def track_trailing(staged: DataFrame, table: Table) -> DataStreamWriter:
     """Keep each customer's last purchase and trailing metrics in ``table``, which is also the stream's only state."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        refresh_trailing(table, type_sales(batch), f"batch-{batch_id}")
+        refresh_trailing(table, batch, f"batch-{batch_id}")
 
-    return batches_into(table, staged, store)
+    return batches_into(table, type_sales(staged).select("customer_id", "sale_date", "amount", "b2b_status"), store)
 
 
 def track_yearly_customers(staged: DataFrame, table: Table) -> DataStreamWriter:
@@ -93,15 +93,15 @@ def track_goals(staged: DataFrame, goals: DataFrame, progress: Table, alerts: Ta
     """
     target = MergeTable(progress.create(GOAL_PROGRESS))
     alerts.create(GOAL_ALERTS, ["alert_batch"])
+    sales = dated(type_sales(staged), "brand_desc", "amount").select(*GOAL_KEY, "amount", "loaded_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sales = dated(type_sales(batch), "brand_desc", "amount")
         delivery = F.col("loaded_at").alias("last_loaded")
-        deliveries = sales.groupBy(*GOAL_KEY, delivery).agg(F.sum("amount").alias("volume"))
+        deliveries = batch.groupBy(*GOAL_KEY, delivery).agg(F.sum("amount").alias("volume"))
         target.merge(deliveries.join(goals, GOAL_KEY), partial(_advance, batch_id), f"batch-{batch_id}")
         alerts.overwrite_partitions(target.read().where(F.col("alert_batch") == batch_id))
 
-    return batches_into(progress, staged, store)
+    return batches_into(progress, sales, store)
 
 
 def _advance(batch_id: int, progress: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ AWKWARD_VALUES = {
     "material_packaging": [None, "N/A", "", "350", " 350 ", "+350", "-1", "350.0", "350\t", "2147483648", "３５０"],
     "b2b_status": [None, True, False],
     "brand_id": [None, -1, 1, 2, 3, 4, 5, 6],
-    "brand_desc": [None, "N/A", "", "A", "A", "A", "A", "a ", "Ébano", "E\u0301BANO", "B;C", "Ａ", "\U0001f37a", "x" * 5000],
+    "brand_desc": [None, "N/A", "", "A", "A", "A", "A", "a ", "Ébano", "E\u0301BANO", "B;C"]
+    + ["Ａ", "\U0001f37a", "x" * 5000],
     "amount": [None, 0, "0.01", "-0.01", "1.00", "1.01", "2.50", "-2.50", "33.33", "100", "-100", "987654321.99"],
     "loaded_at": [datetime(2025, 6, 1) + timedelta(days=days) for days in (-400, -266, -61, -31, -30, 0, 1, 45)],
 }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.components import connected_components
 from tallymart.operators.cooccurrence import cooccurrence, distinct_baskets
+from tallymart.operators.frequent import frequent_values
 from tallymart.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
 from tallymart.operators.ranking import number_rows, rank_within
 from tests.support.compare import rows_of
@@ -39,6 +40,14 @@ def test_lookup_spreads_identical_rows_over_tasks(cluster_like):
     assert max(per_task) < 32_000 / 5
 
 
+@pytest.mark.parametrize("frequent", ["id % 100 = 0", "id < 3000", "id >= 297000"])
+def test_a_value_at_the_threshold_is_found_wherever_its_rows_lie(spark, frequent):
+    rows = spark.range(0, 300_000, numPartitions=5)
+    for others in ("id", "id % 150", "id % 1500"):
+        found = frequent_values(rows, F.expr(f"if({frequent}, -1, {others})"), one_in=100)
+        assert -1 in found and len(found) <= 200
+
+
 def test_broadcast_check_counts_the_bytes_of_text(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "10000")
