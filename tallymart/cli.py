@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,15 +29,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     build = commands.add_parser("build", help="build the raw, clean and mart layers")
-    build.add_argument("warehouse", type=_location, help="shared folder for the tables")
+    build.add_argument("warehouse", help="shared folder for the tables")
     build.add_argument("--name", default="sales", help="prefix of the three databases (default: %(default)s)")
     build.add_argument("--format", default="parquet", help="table format (default: %(default)s)")
     build.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="build only these layers")
-    build.add_argument("--sales", type=_location, help="landing folder of the sales workbooks")
-    build.add_argument("--goals", type=_location, help="landing folder of the goal files")
+    build.add_argument("--sales", help="landing folder of the sales workbooks")
+    build.add_argument("--goals", help="landing folder of the goal files")
     service = build.add_mutually_exclusive_group()
     service.add_argument("--postal-url", help="URL of the postal service, with CODE in place of the code")
-    service.add_argument("--postal-replies", type=_location, help="Parquet table of recorded replies")
+    service.add_argument("--postal-replies", help="Parquet table of recorded replies")
     build.add_argument("--postal-timeout-ms", type=int, default=DEFAULT_TIMEOUT_MS, help="default: %(default)s")
     build.add_argument("--postal-concurrency", type=int, default=DEFAULT_CONCURRENCY, help="default: %(default)s")
     build.add_argument("--strict", action="store_true", help="fail on repeated goals instead of setting them aside")
@@ -49,17 +48,12 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir", type=_location, help="folder of the input tables")
-    query.add_argument("--output", type=_location, help="write the result to this new folder instead of showing it")
+    query.add_argument("data_dir", help="folder of the input tables")
+    query.add_argument("--output", help="write the result to this new folder instead of showing it")
     query.set_defaults(run=_query)
     return parser
 
 
-def _location(text: str) -> str:
-    """Make a local path absolute. Spark would look for a relative table location below its own warehouse folder."""
-    return text.rstrip("/") if ":/" in text else str(Path(text).absolute())
-
-
 def _missing_for_build(options: argparse.Namespace) -> str | None:
     if "raw" in options.layers and not (options.sales and options.goals):
         return "the raw layer needs --sales and --goals"

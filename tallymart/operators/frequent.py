@@ -9,8 +9,8 @@ _MERGE_TASKS = 256
 _COUNTERS_PER_CANDIDATE = 4
 
 
-def frequent_values(rows: DataFrame, value: Column, one_in: int) -> list[int]:
-    """At most ``2 * one_in`` values of a bigint column, among them all that one in ``one_in`` rows have.
+def frequent_values(rows: DataFrame, value: str, one_in: int) -> list[int]:
+    """At most ``2 * one_in`` values of a bigint SQL expression, among them all that one in ``one_in`` rows have.
 
     Each task sketches its rows in one pass. The sketches are merged in two levels, because a large table has too
     many of them for one task. Their error is under half of the share that is asked for.
@@ -19,7 +19,7 @@ def frequent_values(rows: DataFrame, value: Column, one_in: int) -> list[int]:
     counters = F.lit(2 * one_in * _COUNTERS_PER_CANDIDATE)
     merged = F.call_function("approx_top_k_combine", "sketch", counters)
     found = (
-        rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
+        rows.select(F.expr(value).alias("value"), (F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
         .groupBy("merge_task")
         .agg(F.call_function("approx_top_k_accumulate", "value", counters).alias("sketch"))
         .groupBy(F.lit(True))
@@ -27,3 +27,9 @@ def frequent_values(rows: DataFrame, value: Column, one_in: int) -> list[int]:
         .select(F.explode("top.item"))
     )
     return [item for (item,) in found.collect()]
+
+
+def may_be_frequent(rows: DataFrame, value: str, one_in: int) -> Column:
+    """A test for whether the SQL expression ``value`` is among the ``frequent_values`` of ``rows``."""
+    found = frequent_values(rows, value, one_in)
+    return F.expr(f"{value} IN ({', '.join(f'{item}L' for item in found)})") if found else F.lit(False)

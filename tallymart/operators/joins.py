@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.frequent import frequent_values
+from tallymart.operators.frequent import may_be_frequent
 from tallymart.runtime import shuffle_width
+from tallymart.schemas import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.tallymart.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -27,6 +28,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return fixed_bytes + sum(filter(None, text_bytes)) <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is measured to fit. For joins whose other side has no hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -75,8 +81,8 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[
     """
     ways = shuffle_width(rows.sparkSession)
     kinds = dict(rows.dtypes)
-    fingerprint = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in keys))
-    is_hot = fingerprint.isin(frequent_values(rows, fingerprint, one_in=min(2 * ways, _RAREST_HOT_KEY)))
+    typed_keys = ", ".join(f"CAST({quoted(key)} AS {kinds[key]})" for key in keys)
+    is_hot = may_be_frequent(rows, f"xxhash64({typed_keys})", one_in=min(2 * ways, _RAREST_HOT_KEY))
     return (
         rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))),

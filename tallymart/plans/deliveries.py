@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.cleaning import flatten_sales, having
 from tallymart.operators.dimensions import CUSTOMER, FACT_DIMENSIONS, Dimension, goal_dimension
 from tallymart.operators.facts import FACT_GRAIN, sales_fact
+from tallymart.operators.joins import broadcast_if_small
 from tallymart.operators.postal import ERROR, INVALID, PostalLookup
 from tallymart.operators.trailing import MONTH_TOTALS, add_monthly_totals, monthly_totals, trailing_metrics
 from tallymart.plans.mart import Mart
@@ -93,15 +94,21 @@ def refresh_trailing(table: Table, sales: DataFrame, delivery_id: str) -> Table:
     target = MergeTable(table.create(CUSTOMER_TRAILING, ["bucket"]))
     bucket = target.bucket("customer_id")
 
-    def combine(stored: DataFrame, new_totals: DataFrame) -> DataFrame:
-        buyers = new_totals.select("customer_id")
-        earlier = stored.join(buyers, "customer_id", "left_semi").select("customer_id", F.inline("recent_months"))
-        refreshed = (
-            trailing_metrics(add_monthly_totals(earlier, new_totals.drop("bucket")))
-            .join(stored.select("customer_id", "added_by"), "customer_id", "left")
+    def metrics(totals: DataFrame, known: DataFrame) -> DataFrame:
+        return (
+            trailing_metrics(totals)
+            .join(known.select("customer_id", "added_by"), "customer_id", "left")
             .fillna({"added_by": delivery_id})
             .withColumns({"changed_by": F.lit(delivery_id), "bucket": bucket})
         )
+
+    def combine(stored: DataFrame, new_totals: DataFrame) -> DataFrame:
+        if stored.isEmpty():
+            return metrics(new_totals, stored)
+        buyers = broadcast_if_small(new_totals.select("customer_id"))
+        touched = stored.join(buyers, "customer_id", "left_semi")
+        earlier = touched.select("customer_id", F.inline("recent_months"))
+        refreshed = metrics(add_monthly_totals(earlier, new_totals.drop("bucket")), touched)
         return stored.join(buyers, "customer_id", "left_anti").unionByName(refreshed)
 
     target.merge(monthly_totals(sales).withColumn("bucket", bucket), combine, delivery_id)

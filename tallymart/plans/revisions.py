@@ -65,7 +65,7 @@ def changed_goals(old_goals: DataFrame, new_goals: DataFrame) -> DataFrame:
 
 def reallocate(table: Table, sales: DataFrame, changed: DataFrame) -> Table:
     """Replace the rows of the ``changed_goals`` only. The table ends as a rebuild under the new goals would."""
-    target = MergeTable(table.require())
+    target = MergeTable(table)
     bucket = target.bucket(*GOAL_KEY)
     rows = allocate_from_sales(sales, changed.where(F.isnotnull("goal")))
     target.replace_groups(changed.select(*GOAL_KEY, bucket.alias("bucket")), rows.withColumn("bucket", bucket))

@@ -22,12 +22,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) ->
     only if they are used.
     """
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern or "*")
-    filled = files.select(
-        F.unix_micros("modificationTime").alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    filled = _as_uploads(files)
     # The scan skips empty files, but the listing that it is planned from has them.
     names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
     empty = (
@@ -38,6 +33,16 @@ def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) ->
     return filled.unionByName(empty, allowMissingColumns=True)
 
 
+def stream_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """The non-empty files that land anywhere below a folder, as a stream of uploads.
+
+    Spark reads each path once, so a new version of a file must come in another subfolder, such as one per day.
+    """
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": pattern or "*"}
+    return _as_uploads(spark.readStream.load(folder, "binaryFile", columns, **options))
+
+
 def newest_uploads(uploads: DataFrame) -> DataFrame:
     """The upload with the greatest id of each file name. It is chosen without reading or moving any bytes."""
     newest = uploads.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
@@ -65,3 +70,12 @@ def manifest(uploads: DataFrame, folder: str) -> DataFrame:
     copied = files.groupBy("digest").agg((F.count("*") - 1).alias("copies")).where(F.col("copies") > 0)
     described = lookup(files, materialize(copied), ["digest"]).fillna({"copies": 0})
     return described.select(F.lit(folder).alias("folder"), "file_name", "length", "modified", "uploads", "copies")
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.unix_micros("modificationTime").alias("upload_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        F.col("content").alias("file_bytes"),
+    )

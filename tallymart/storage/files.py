@@ -16,6 +16,12 @@ def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and full path."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is at ``location``."""
     file_system, path = _locate(spark, location)

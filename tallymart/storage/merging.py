@@ -8,13 +8,12 @@ other readers can see it between two states while the copy commits.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import join_null_safe, lookup
+from tallymart.operators.joins import broadcast_if_small, join_null_safe, lookup
 from tallymart.runtime import materialize
 from tallymart.schemas import conform, no_rows
 from tallymart.storage.tables import Table
@@ -33,7 +32,7 @@ class MergeTable:
         self.table = table
         self._staging = table.layer.table(f"{table.name}_staging")
         self._journal = table.layer.journal(table.name)
-        self._layout = table.partition_columns() if table.exists() else []
+        self._layout = table.require().partition_columns()
         if len(self._layout) > 1:
             raise ValueError(f"{table.full_name} is partitioned by more than one column")
 
@@ -55,14 +54,15 @@ class MergeTable:
     def has_applied(self, change_id: str | None) -> bool:
         """Whether the change with this id is in the table."""
         self._settle()
-        return change_id is not None and self._journal.get(f"applied-{change_id}") is not None
+        return self._is_recorded(change_id)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: str | None = None
     ) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``.
 
-        ``combine`` must leave at least one row in each of them.
+        ``combine`` must leave at least one row in each of them. It gets the changes materialized, except when the
+        table is empty: a first load is written as it is computed.
         """
         if self.has_applied(change_id):
             return
@@ -77,7 +77,9 @@ class MergeTable:
         """Insert ``rows``, each in place of the stored row with its keys. Null matches null."""
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_null_safe(stored, new, keys, "left_anti").unionByName(new)
+            if stored.isEmpty():
+                return new
+            return join_null_safe(stored, broadcast_if_small(new.select(*keys)), keys, "left_anti").unionByName(new)
 
         self.merge(conform(rows, self.table.schema()), replace_matches, change_id)
 
@@ -131,7 +133,6 @@ class MergeTable:
 
     def _load(self, rows: DataFrame, change_id: str | None) -> None:
         """Fill an empty table. It has nothing to lose, so the rows need no staging."""
-        change_id = change_id or uuid.uuid4().hex
         self._journal.put("latest", change_id=change_id, state="loading")
         self.table.append(rows)
         self._finish(change_id)
@@ -141,7 +142,6 @@ class MergeTable:
         self._staging.overwrite(conform(rows, self.table.schema()), replace_schema=True)
         emptied = set(may_empty) - set(self._partitions_of(self._staging.read())) if may_empty else ()
         names = [None if value is None else str(value) for value in emptied]
-        change_id = change_id or uuid.uuid4().hex
         self._journal.put("latest", change_id=change_id, state="staged", emptied=names)
         self._settle()
 
@@ -156,10 +156,14 @@ class MergeTable:
                 self.table.clear_partition(self._layout[0], value)
             self._finish(latest["change_id"])
             return
-        if self._journal.get(f"applied-{latest['change_id']}") is None:
+        if not self._is_recorded(latest["change_id"]):
             self.table.overwrite(self._no_rows())
         self._journal.put("latest", state="settled")
 
-    def _finish(self, change_id: str) -> None:
-        self._journal.put(f"applied-{change_id}")
+    def _is_recorded(self, change_id: str | None) -> bool:
+        return change_id is not None and self._journal.get(f"applied-{change_id}") is not None
+
+    def _finish(self, change_id: str | None) -> None:
+        if change_id is not None:
+            self._journal.put(f"applied-{change_id}")
         self._journal.put("latest", state="settled")

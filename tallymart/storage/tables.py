@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.runtime import shared_folder
 from tallymart.schemas import Schema, conform, ddl, no_rows, quoted, schema_of
-from tallymart.storage.files import Journal, make_folder, path_exists
+from tallymart.storage.files import Journal, absolute, make_folder, path_exists
 
 
 class SchemaChangeError(ValueError):
@@ -155,11 +155,11 @@ class Table:
         spark, layer = self.layer.spark, self.layer
         make_folder(spark, self.location)
         if not spark.catalog.databaseExists(layer.database):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer.database} LOCATION ?", [layer.location])
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer.database} LOCATION ?", [absolute(spark, layer.location)])
         layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({ddl(schema)}) USING {layer.format} {layout} LOCATION ?",
-            [self.location],
+            [absolute(spark, self.location)],
         )
 
     def _register_again(self) -> bool:

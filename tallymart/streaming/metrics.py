@@ -48,6 +48,7 @@ def track_daily_sales(staged: DataFrame, table: Table) -> DataStreamWriter:
         .withColumn("year", F.year("date"))
     )
     target = MergeTable(table.create(schema_of(totals), ["year"]))
+    # No change id: the totals are safe to write twice, and a batch that is skipped would not reach Spark's state.
     return batches_into(table, totals, lambda changed, _: target.upsert(changed, keys), "update")
 
 

@@ -44,7 +44,7 @@ def test_lookup_spreads_identical_rows_over_tasks(cluster_like):
 def test_a_value_at_the_threshold_is_found_wherever_its_rows_lie(spark, frequent):
     rows = spark.range(0, 300_000, numPartitions=5)
     for others in ("id", "id % 150", "id % 1500"):
-        found = frequent_values(rows, F.expr(f"if({frequent}, -1, {others})"), one_in=100)
+        found = frequent_values(rows, f"if({frequent}, -1, {others})", one_in=100)
         assert -1 in found and len(found) <= 200
 
 

@@ -12,6 +12,7 @@ from tallymart.queries.inputs import Inputs
 from tallymart.queries.loading import raw_sales_load
 from tallymart.queries.streams import stream_workbook_ingest
 from tallymart.schemas import STAGED_SALES, UPLOADS, decimals_as_doubles
+from tallymart.sources.landing import stream_folder
 from tallymart.streaming.inbox import Inbox, catch_up
 from tallymart.streaming.ingest import drop_resent, flatten_arrivals, ingest_workbooks
 from tallymart.streaming.metrics import track_daily_sales, track_goals, track_trailing, track_yearly_customers
@@ -108,6 +109,15 @@ def test_the_newest_upload_of_a_name_wins_in_any_order(layer):
     assert outcomes == [("a", 3, "loaded"), ("b", 5, "rejected"), ("c", 6, "loaded")]
 
 
+def test_workbooks_stream_in_from_a_real_folder(spark, layer, tmp_path):
+    sales = layer.table("sales")
+    for day in (1, 2):
+        (tmp_path / f"day {day}").mkdir()
+        (tmp_path / f"day {day}" / "may sales.xlsx").write_bytes(workbook([["valor"], [day]]))
+        catch_up(ingest_workbooks(stream_folder(spark, str(tmp_path), "*.xlsx"), sales, layer.table("files")))
+    assert rows_of(sales.read(), "file_name", "amount") == [("may sales.xlsx", 2)]
+
+
 def test_streamed_workbooks_end_as_the_batch_load_does(spark, data_root):
     folder = f"{data_root}/sf0.01"
     expected = """
