@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import fits_broadcast, lookup
+from tallymart.operators.joins import fits_broadcast, lookup, lookup_all
 from tallymart.runtime import materialize, materialize_step
 
 
@@ -17,22 +17,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor on average, so even one long chain takes a logarithmic number of ever cheaper steps
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    steps: list[tuple[DataFrame, bool]] = []
-    small = False
+    steps: list[DataFrame] = []
     links = _distinct_links(links)
     while not links.isEmpty():
         leaders = _choose_leaders(links, seed=len(steps))
-        small = small or fits_broadcast(leaders)
-        steps.append((leaders, small))
-        for end in ("a", "b"):
-            moved = lookup(links, leaders.toDF(end, "leader"), [end], small=small)
-            links = moved.withColumn(end, F.col("leader")).drop("leader")
-        links = _distinct_links(links)
-
-    labels, labels_small = links.toDF("node", "component").limit(0), True
-    for leaders, small in reversed(steps):
-        followed = lookup(leaders, labels.toDF("leader", "component"), ["leader"], small=labels_small)
-        labels, labels_small = followed.select("node", F.coalesce("component", "leader").alias("component")), small
+        steps.append(leaders)
+        led = lookup_all(links, [(leaders.toDF(end, f"leader_{end}"), [end]) for end in ("a", "b")])
+        links = _distinct_links(led.select("leader_a", "leader_b").toDF("a", "b"))
+
+    # Going back through the steps, a node takes its leader's label. Labels have one row per node of their step.
+    labels, small = links.toDF("node", "component").limit(0), True
+    for leaders in reversed(steps):
+        followed = lookup(leaders, labels.toDF("leader", "component"), ["leader"], small=small)
+        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
+        small = small and fits_broadcast(leaders)
     return labels
 
 

@@ -20,7 +20,7 @@ from tallymart.operators.dimensions import (
     Dimension,
 )
 from tallymart.operators.goals import GOAL_KEY
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import lookup, lookup_all
 from tallymart.runtime import materialize
 
 FACT_GRAIN = ["sk_customer", "sk_brand", "date", "sk_material", "sk_goal"]
@@ -35,45 +35,54 @@ def sales_fact(sales: DataFrame, read: ReadTable) -> DataFrame:
     Each dimension is matched on all of its columns, null matching null. A match on the id alone would multiply the
     revenue of every id with several members.
     """
-    rows = MATERIAL.fill(BRAND.fill(dated(sales)))
-    rows = lookup(rows, read("dim_goal").select(*GOAL_KEY, "sk_goal"), GOAL_KEY)
     # Customers come last: theirs is the join that shuffles at scale, and by then the other texts are keys.
-    for dimension in (BRAND, MATERIAL, CUSTOMER):
-        members = read(dimension.table).select(*dimension.columns, dimension.key)
-        rows = lookup(rows, members, dimension.columns, null_safe=True)
-    keyed = rows.withColumnRenamed("sale_date", "date").fillna({"sk_goal": NO_GOAL_KEY})
-    return keyed.groupBy(*FACT_GRAIN).agg(F.sum("amount").alias("amount"))
+    tables = [(read("dim_goal").select(*GOAL_KEY, "sk_goal"), GOAL_KEY)]
+    tables += [(_members(read, dimension), dimension.columns) for dimension in (BRAND, MATERIAL, CUSTOMER)]
+    return (
+        lookup_all(MATERIAL.fill(BRAND.fill(dated(sales))), tables, null_safe=True)
+        .withColumnRenamed("sale_date", "date")
+        .fillna({"sk_goal": NO_GOAL_KEY})
+        .groupBy(*FACT_GRAIN)
+        .agg(F.sum("amount").alias("amount"))
+    )
 
 
 def attach_members(fact: DataFrame, read: ReadTable, dimensions: Sequence[Dimension]) -> DataFrame:
     """Add the columns of the members that a fact's keys point to."""
-    for dimension in dimensions:
-        fact = lookup(fact, read(dimension.table).select(dimension.key, *dimension.columns), [dimension.key])
-    return fact
+    return lookup_all(fact, [(_members(read, dimension), [dimension.key]) for dimension in dimensions])
 
 
 def describe_sales_fact(fact: DataFrame, read: ReadTable) -> DataFrame:
     """Add what the sales fact's four keys point to: the three members, ``goal_year`` and ``goal``."""
     goals = read("dim_goal").select("sk_goal", F.col("year").alias("goal_year"), F.col("goal").cast("double"))
-    return lookup(attach_members(fact, read, FACT_DIMENSIONS), goals, ["sk_goal"])
+    members = [(_members(read, dimension), [dimension.key]) for dimension in FACT_DIMENSIONS]
+    return lookup_all(fact, [*members, (goals, ["sk_goal"])])
 
 
 def wide_sales_fact(fact: DataFrame, read: ReadTable) -> DataFrame:
     """The sales fact with the attributes of all six dimensions in place of its keys, row for row."""
-    calendar_columns = ["year", "quarter", "year_month", "weekend"]
+    # Addresses are joined to the customers, not to the fact, so the fact is shuffled once at most.
     addresses = read(ADDRESS.table).select(F.col("zip_code").alias("address_code"), "city", "state")
-    customers = read(CUSTOMER.table).withColumn("address_code", or_unknown("zip_code"))
-    customers = materialize(lookup(customers, addresses, ["address_code"]).drop("address_code"))
-    goals = read("dim_goal").select("sk_goal", F.col("goal").cast("double"))
+    customers = _members(read, CUSTOMER).withColumn("address_code", or_unknown("zip_code"))
+    located = materialize(lookup(customers, addresses, ["address_code"]).drop("address_code"))
 
-    # Addresses are joined to the customers, not to the fact, so the fact is shuffled once at most.
-    rows = attach_members(lookup(fact, customers, [CUSTOMER.key]), read, (BRAND, MATERIAL))
-    rows = lookup(rows, goals, ["sk_goal"])
-    rows = lookup(rows, read("dim_calendar").select("date", *calendar_columns), ["date"])
-    return rows.select("date", *MEMBER_COLUMNS, "city", "state", *calendar_columns, "goal", "amount")
+    calendar_columns = ["year", "quarter", "year_month", "weekend"]
+    tables = [
+        (located, [CUSTOMER.key]),
+        (_members(read, BRAND), [BRAND.key]),
+        (_members(read, MATERIAL), [MATERIAL.key]),
+        (read("dim_goal").select("sk_goal", F.col("goal").cast("double")), ["sk_goal"]),
+        (read("dim_calendar").select("date", *calendar_columns), ["date"]),
+    ]
+    columns = ["date", *MEMBER_COLUMNS, "city", "state", *calendar_columns, "goal", "amount"]
+    return lookup_all(fact, tables).select(*columns)
 
 
 def yearly_customers(rows: DataFrame, day: str, customer: Sequence[str]) -> DataFrame:
     """Count the distinct combinations of the ``customer`` columns per year, newest year first. Null is a value."""
     active = rows.select(F.year(day).alias("year"), *customer).distinct()
     return active.groupBy("year").agg(F.count("*").alias("customers")).orderBy(F.desc("year"))
+
+
+def _members(read: ReadTable, dimension: Dimension) -> DataFrame:
+    return read(dimension.table).select(*dimension.columns, dimension.key)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.frequent import may_be_frequent
-from tallymart.runtime import shuffle_width
+from tallymart.runtime import run_together, shuffle_width
 from tallymart.schemas import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.tallymart.broadcastLimitBytes"
@@ -16,6 +17,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
+_SALTS_PER_TASK = 4
+
+# Keys rarer than one row in this many are left to Spark's own handling of skewed joins.
 _RAREST_HOT_KEY = 1000
 
 
@@ -53,37 +57,57 @@ def lookup(
         null_safe: whether a null key matches a null key.
         small: what ``fits_broadcast`` said about this table, or about one that bounds its size.
     """
-    keys = list(keys)
     if fits_broadcast(table) if small is None else small:
         return _join(rows, F.broadcast(table), keys, how, null_safe)
-    rows, table = _salt_hot_keys(rows, table, keys)
-    return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return _salted_join(rows, table, keys, how, null_safe, _hot_key_test(rows, keys))
+
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], *, null_safe: bool = False
+) -> DataFrame:
+    """A left ``lookup`` in each of several tables, in order, by keys that ``rows`` already have.
+
+    The tables are measured side by side, and hot keys are sought in ``rows`` without running the joins before.
+    """
+    are_small = run_together(rows.sparkSession, [partial(fits_broadcast, table) for table, _ in tables])
+    joined = rows
+    for (table, keys), small in zip(tables, are_small):
+        if small:
+            joined = _join(joined, F.broadcast(table), keys, "left", null_safe)
+        else:
+            joined = _salted_join(joined, table, keys, "left", null_safe, _hot_key_test(rows, keys))
+    return joined
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join two tables that each have one row per key, null matching null. The result has the left table's keys."""
-    return _join(left, right, list(keys), how, null_safe=True)
+    return _join(left, right, keys, how, null_safe=True)
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     twins = {key: f"_looked_up_{key}" for key in keys}
-    matches = [
-        F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin) for key, twin in twins.items()
-    ]
-    return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
-
+    equals = "<=>" if null_safe else "="
+    matches = " AND ".join(f"{quoted(key)} {equals} {quoted(twin)}" for key, twin in twins.items())
+    return rows.join(table.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Add a ``_salt`` that splits each hot key's rows, and repeat only those keys in the table, once per salt.
 
-    A key is hot if it alone would fill half a task, and has a thousandth of the rows. The salt is the number of the
-    partition that a row comes from: it splits even identical rows, and a task that is run again repeats it.
-    """
-    ways = shuffle_width(rows.sparkSession)
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True, on either side of a join, at least for the keys that alone would fill half a task."""
     kinds = dict(rows.dtypes)
     typed_keys = ", ".join(f"CAST({quoted(key)} AS {kinds[key]})" for key in keys)
-    is_hot = may_be_frequent(rows, f"xxhash64({typed_keys})", one_in=min(2 * ways, _RAREST_HOT_KEY))
-    return (
-        rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))),
-    )
+    one_in = min(2 * shuffle_width(rows.sparkSession), _RAREST_HOT_KEY)
+    return may_be_frequent(rows, f"xxhash64({typed_keys})", one_in)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool, is_hot: Column
+) -> DataFrame:
+    """Split each hot key's rows by a salt, and repeat only those keys in the table, once per salt.
+
+    The salt follows the partition that a row comes from: it splits even identical rows, and a task that is run again
+    repeats it. There are several salts per task because they are hashed to tasks, which evens out only in numbers.
+    """
+    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.components import connected_components
 from tallymart.operators.cooccurrence import cooccurrence, distinct_baskets
 from tallymart.operators.frequent import frequent_values
-from tallymart.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
+from tallymart.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, lookup_all
 from tallymart.operators.ranking import number_rows, rank_within
 from tests.support.compare import rows_of
 
@@ -29,6 +29,15 @@ def test_lookup_gives_the_rows_of_a_plain_join(cluster_like, how, null_safe, sma
     assert rows_of(lookup(rows, table, ["key"], how, null_safe=null_safe, small=small)) == rows_of(expected)
 
 
+def test_small_and_large_tables_are_looked_up_together(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    rows = session.range(200).selectExpr("if(id < 99, 0, id) AS many", "id % 3 AS few")
+    large, small = session.range(150).selectExpr("id AS many", "-id AS x"), session.sql("SELECT 1L AS few, 'one' AS y")
+    expected = rows.join(large, "many", "left").join(small, "few", "left")
+    assert rows_of(lookup_all(rows, [(small, ["few"]), (large, ["many"])]), *expected.columns) == rows_of(expected)
+
+
 def test_lookup_spreads_identical_rows_over_tasks(cluster_like):
     session = cluster_like.newSession()
     for key, value in {"shuffle.partitions": 16, "autoBroadcastJoinThreshold": -1, "adaptive.enabled": False}.items():
