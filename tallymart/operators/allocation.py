@@ -67,7 +67,8 @@ def allocate_from_sales(sales: DataFrame, goals: DataFrame) -> DataFrame:
 
 def allocate_to_states(sales: DataFrame, goals: DataFrame, addresses: DataFrame) -> DataFrame:
     """Split the goals among states by their sales. Sales whose state is unknown count under ``N/A``."""
-    with_goal = lookup(dated(sales, "brand_desc"), goals, GOAL_KEY, "left_semi")
+    amounts = dated(sales, "brand_desc").select(*GOAL_KEY, "zip_code", "amount")
+    with_goal = lookup(amounts, goals, GOAL_KEY, "left_semi")
     volumes = (
         lookup(with_goal, addresses.select("zip_code", "state"), ["zip_code"])
         .groupBy(*GOAL_KEY, or_unknown("state").alias("state"))

@@ -38,9 +38,9 @@ def sales_fact(sales: DataFrame, read: ReadTable) -> DataFrame:
     # Customers come last: theirs is the join that shuffles at scale, and by then the other texts are keys.
     tables = [(read("dim_goal").select(*GOAL_KEY, "sk_goal"), GOAL_KEY)]
     tables += [(_members(read, dimension), dimension.columns) for dimension in (BRAND, MATERIAL, CUSTOMER)]
+    rows = dated(sales).select(*MEMBER_COLUMNS, F.col("sale_date").alias("date"), "year", "amount")
     return (
-        lookup_all(MATERIAL.fill(BRAND.fill(dated(sales))), tables, null_safe=True)
-        .withColumnRenamed("sale_date", "date")
+        lookup_all(MATERIAL.fill(BRAND.fill(rows)), tables, null_safe=True)
         .fillna({"sk_goal": NO_GOAL_KEY})
         .groupBy(*FACT_GRAIN)
         .agg(F.sum("amount").alias("amount"))

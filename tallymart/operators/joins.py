@@ -17,7 +17,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK = 8
 
 # Keys rarer than one row in this many are left to Spark's own handling of skewed joins.
 _RAREST_HOT_KEY = 1000
@@ -50,7 +50,7 @@ def lookup(
 
     A table that is measured to be small is broadcast, and the rows stay where they are. With a larger one both
     sides are shuffled, and the rows of hot keys are spread over all tasks. Measuring reads the table, so pass one
-    that is stored, materialized or cheap.
+    that is stored, materialized or cheap. Spreading reads all columns of the rows, so pass only those needed.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -104,10 +104,13 @@ def _salted_join(
 ) -> DataFrame:
     """Split each hot key's rows by a salt, and repeat only those keys in the table, once per salt.
 
-    The salt follows the partition that a row comes from: it splits even identical rows, and a task that is run again
-    repeats it. There are several salts per task because they are hashed to tasks, which evens out only in numbers.
+    The salt is a hash of the row and of the partition that it comes from, which splits even identical rows. Unlike
+    a random salt it is the same when a task is run again, so it leaves out floats, whose last digits may not be.
+    There are several salts per task because they are hashed to tasks, which evens out only in numbers.
     """
     salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
-    rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    exact = (quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double") and "<" not in kind)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact), salts)
+    rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")

@@ -71,8 +71,8 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales with their goals, then mark those of named brands without a goal with year -1 and goal 0."""
     inputs = Inputs(spark, data_dir)
-    with_goals = attach_goals(inputs.sales(), inputs.goals())
-    rows = with_goals.select("customer_id", "brand_desc", "sale_date", "amount", "year", "goal")
+    sales = inputs.sales().select("customer_id", "brand_desc", "sale_date", "amount", "year")
+    rows = attach_goals(sales, inputs.goals())
     table = MergeTable(Layer.scratch(spark).table("sales_with_goals").overwrite(rows))
     table.update(F.isnull("goal") & (F.col("brand_desc") != UNKNOWN), {"year": F.lit(NO_GOAL_YEAR), "goal": F.lit(0)})
     return table.read()

@@ -74,7 +74,10 @@ class MergeTable:
             self._rewrite(combine(self._within(stored, self._partitions_of(changes)), changes), change_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
-        """Insert ``rows``, each in place of the stored row with its keys. Null matches null."""
+        """Insert ``rows``, each in place of the stored row with its keys, null matching null.
+
+        A row's keys must decide its partition, as they do with ``bucket``.
+        """
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
             if stored.isEmpty():
