@@ -15,7 +15,7 @@ UNION ALL SELECT 'dim_material', count(*), NULL FROM dim_material
 UNION ALL SELECT 'dim_brand', count(*), NULL FROM dim_brand
 UNION ALL SELECT 'dim_goal', count(*), sum(goal) FROM dim_goal
 UNION ALL SELECT 'fact_sales', count(*), sum(amount) FROM fact
-UNION ALL SELECT 'fact_customer_trailing', count(*), sum(avg_amount_6m) FROM customer_trailing
+UNION ALL SELECT 'fact_customer_trailing', count(*), sum(avg_amount_6m::DECIMAL(28, 2)) FROM customer_trailing
 UNION ALL SELECT 'fact_goal_allocation', count(*), sum(part_cents) / 100 FROM allocation
 """
 

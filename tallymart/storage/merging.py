@@ -21,6 +21,9 @@ from tallymart.storage.tables import Table
 BUCKETS_SETTING = "spark.tallymart.buckets"
 DEFAULT_BUCKETS = 8
 
+_Partitions = list[str | None] | None
+"""Partition values as text, which any type survives unchanged, or None for a table without partitions."""
+
 
 class MergeTable:
     """Changes the rows of a table with at most one partition column, each change exactly once.
@@ -123,16 +126,18 @@ class MergeTable:
     def _no_rows(self) -> DataFrame:
         return no_rows(self.table.layer.spark, self.table.schema())
 
-    def _partitions_of(self, rows: DataFrame) -> list | None:
-        """The values of the partitions that the rows fall in, or None if the table is not partitioned."""
-        return [value for (value,) in rows.select(*self._layout).distinct().collect()] if self._layout else None
+    def _partitions_of(self, rows: DataFrame) -> _Partitions:
+        if not self._layout:
+            return None
+        values = rows.select(*self._layout).distinct()
+        return [value for (value,) in values.select(F.col(self._layout[0]).cast("string")).collect()]
 
-    def _within(self, stored: DataFrame, partitions: list | None) -> DataFrame:
+    def _within(self, stored: DataFrame, partitions: _Partitions) -> DataFrame:
         if partitions is None:
             return stored
-        column = F.col(self._layout[0])
-        named = column.isin([value for value in partitions if value is not None])
-        return stored.where(named | column.isNull() if None in partitions else named)
+        value = F.col(self._layout[0]).cast("string")
+        named = value.isin([name for name in partitions if name is not None])
+        return stored.where(named | value.isNull() if None in partitions else named)
 
     def _load(self, rows: DataFrame, change_id: str | None) -> None:
         """Fill an empty table. It has nothing to lose, so the rows need no staging."""
@@ -140,12 +145,11 @@ class MergeTable:
         self.table.append(rows)
         self._finish(change_id)
 
-    def _rewrite(self, rows: DataFrame, change_id: str | None, may_empty: list | None = None) -> None:
+    def _rewrite(self, rows: DataFrame, change_id: str | None, may_empty: _Partitions = None) -> None:
         """Replace the partitions that ``rows`` fall in, and clear those of ``may_empty`` that none falls in."""
         self._staging.overwrite(conform(rows, self.table.schema()), replace_schema=True)
         emptied = set(may_empty) - set(self._partitions_of(self._staging.read())) if may_empty else ()
-        names = [None if value is None else str(value) for value in emptied]
-        self._journal.put("latest", change_id=change_id, state="staged", emptied=names)
+        self._journal.put("latest", change_id=change_id, state="staged", emptied=list(emptied))
         self._settle()
 
     def _settle(self) -> None:

@@ -62,6 +62,14 @@ def test_a_merged_delivery_adds_once_and_touches_only_its_months(spark, layer):
     assert untouched and data_files(january) == untouched
 
 
+def test_sales_of_the_first_and_last_years_are_merged(spark, layer):
+    sales = typed_sales(spark, [sale(date_raw=day) for day in ("0001-01-01", "10/10/1582", "9999-12-31")])
+    for delivery_id in ("first", "second"):
+        fact = merge_sales(Mart(layer), sales, goal_list(spark), delivery_id)
+    merged = fact.read().selectExpr("string(date)", "amount")
+    assert rows_of(merged) == [("0001-01-01", 20), ("1582-10-10", 20), ("9999-12-31", 20)]
+
+
 def test_refreshed_trailing_metrics_equal_a_rebuild(spark, layer):
     table = refresh_trailing(layer.table("t"), typed_sales(spark, HISTORY), "history")
     crash_then_repeat(partial(refresh_trailing, table, typed_sales(spark, DELIVERY), "new"))
