@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.numbers import sum_or_zero
 from tallymart.models.logistic import fit_probability
 from tallymart.operators.cleaning import having
-from tallymart.operators.joins import fits_broadcast, lookup
+from tallymart.operators.joins import lookup
 from tallymart.runtime import materialize
 
 _GROUPINGS = ("material_type", "customer_id")
@@ -30,23 +30,26 @@ def estimate_b2b(training: DataFrame, sales: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(F.col("size") * count) / F.sum(F.when(F.isnotnull("size"), count))),
     ).first()
 
-    def log_odds(b2b_sales: Column, all_sales: Column) -> Column:
-        rate = F.coalesce((b2b_sales + _PRIOR_SALES * overall_rate) / (all_sales + _PRIOR_SALES), F.lit(overall_rate))
-        return F.log(rate / (1 - rate))
-
-    seen, seen_b2b = F.col("seen"), F.col("seen_b2b")
     learned, scored = examples, sales.withColumn("size", size)
     for name in _GROUPINGS:
         counts = materialize(
             examples.groupBy(name).agg(F.sum(count).alias("seen"), F.sum(flag * count).alias("seen_b2b"))
         )
-        small = fits_broadcast(counts)
-        # A training sale is left out of its own group's rate, or the rate would give its flag away.
-        learned, scored = (
-            lookup(rows, counts, [name], small=small).select(*rows.columns, odds.alias(f"{name}_odds"))
-            for rows, odds in ((learned, log_odds(seen_b2b - flag, seen - 1)), (scored, log_odds(seen_b2b, seen)))
-        )
+        learned = _with_log_odds(learned, counts, name, overall_rate, are_counted=True)
+        scored = _with_log_odds(scored, counts, name, overall_rate, are_counted=False)
 
     features = ["size", *(f"{name}_odds" for name in _GROUPINGS)]
     probability = fit_probability(learned.fillna({"size": usual_size}), features, "b2b_status", "count")
     return scored.fillna({"size": usual_size}).select(*sales.columns, probability.alias("p_b2b"))
+
+
+def _with_log_odds(rows: DataFrame, counts: DataFrame, name: str, prior: float, *, are_counted: bool) -> DataFrame:
+    """Add ``<name>_odds``, the smoothed log odds of B2B in each row's group.
+
+    Rows that ``are_counted`` in their group are left out of its rate, or the rate would give their flag away.
+    """
+    seen, seen_b2b = F.zeroifnull("seen"), F.zeroifnull("seen_b2b")
+    if are_counted:
+        seen, seen_b2b = F.zeroifnull(F.col("seen") - 1), F.zeroifnull(F.expr("seen_b2b - int(b2b_status)"))
+    rate = (seen_b2b + _PRIOR_SALES * prior) / (seen + _PRIOR_SALES)
+    return lookup(rows, counts, [name]).select(*rows.columns, F.log(rate / (1 - rate)).alias(f"{name}_odds"))

@@ -61,8 +61,10 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the daily brand totals of history and then of the new delivery to a typed table, as batch 1 and 2."""
     table = Layer.scratch(spark).table("daily_brand_sales")
     for batch, sales in enumerate(Inputs(spark, data_dir).history_and_delivery(), start=1):
-        totals = dated(sales).groupBy(F.col("sale_date").alias("date"), "brand_id").agg(
-            F.lit(batch).alias("batch"), F.count("*").alias("sale_count"), F.sum("amount").alias("amount")
+        totals = (
+            dated(sales)
+            .groupBy(F.col("sale_date").alias("date"), "brand_id")
+            .agg(F.lit(batch).alias("batch"), F.count("*").alias("sale_count"), F.sum("amount").alias("amount"))
         )
         table.create(DAILY_BRAND_SALES).append(totals)
     return table.read()
@@ -109,9 +111,14 @@ def customer_trailing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_flat_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new delivery to history's flat table, stored by month, and measure each month before and after."""
     inputs, table = Inputs(spark, data_dir), Layer.scratch(spark).table("sales_flat")
-    (history, delivery), goals, addresses = inputs.history_and_delivery(), inputs.goals(), inputs.addresses()
-    before = materialize(backfill_flat(table, history, goals, addresses, HISTORY).read().groupBy("month").count())
-    after = backfill_flat(table, delivery, goals, addresses, DELIVERY).read().groupBy("month").agg(
+    history, delivery = inputs.history_and_delivery()
+    goals, addresses = inputs.goals(), inputs.addresses()
+
+    backfill_flat(table, history, goals, addresses, HISTORY)
+    before = materialize(table.read().groupBy("month").count())
+    backfill_flat(table, delivery, goals, addresses, DELIVERY)
+    by_month = table.read().groupBy("month")
+    after = by_month.agg(
         F.count("*").alias("rows_after"),
         F.sum("amount").cast("double").alias("amount"),
         F.count("goal").alias("with_goal"),

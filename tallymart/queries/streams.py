@@ -35,7 +35,9 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and enrich sales as they arrive, and append them to the flat table."""
     inputs, flat = Inputs(spark, data_dir), Layer.scratch(spark).table("sales_flat")
-    goals, addresses = inputs.read("staged_goals"), materialize(inputs.postal().resolve(inputs.read("postal_replies")))
+    goals = inputs.read("staged_goals")
+    # The codes of sales yet to come are unknown, so all codes that the service has a reply for are resolved.
+    addresses = materialize(inputs.postal().resolve(inputs.read("postal_replies")))
     _backfill(inputs, flat.layer, lambda staged: flatten_arrivals(staged, goals, addresses, flat))
     return flat.read().drop("batch_id")
 
