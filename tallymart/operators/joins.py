@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.frequent import may_be_frequent
@@ -24,12 +24,13 @@ _RAREST_HOT_KEY = 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of plain columns, text included, against the session's broadcast limit."""
+    """Measure a table of plain columns, text and arrays of numbers against the session's broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     lengths = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    row_count, *text_bytes = table.agg(F.count("*"), *lengths).first()
+    lengths += [F.sum(F.array_size(name)) * _FIELD_BYTES for name, kind in table.dtypes if kind.startswith("array")]
+    row_count, *varying_bytes = table.agg(F.count("*"), *lengths).first()
     fixed_bytes = row_count * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))
-    return fixed_bytes + sum(filter(None, text_bytes)) <= limit
+    return fixed_bytes + sum(filter(None, varying_bytes)) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

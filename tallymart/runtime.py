@@ -19,15 +19,21 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without one; it gets a temporary folder.
+    Only a session on a single machine may go without one; it gets one temporary folder for as long as it runs.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return tempfile.mkdtemp(prefix="tallymart-")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/tallymart-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the optimizer's estimate of its size, which every join multiplies. After a dozen steps that
     number has millions of digits and planning takes hours. Files start again from their true size.
     """
-    folder = f"{shared_folder(rows.sparkSession)}/tallymart-step-{uuid.uuid4().hex}"
+    folder = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
