@@ -13,17 +13,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm import bpe
+from tallymart.llm.decontamination import contamination_report
+from tallymart.llm.language import identify_languages, identify_page_languages
+from tallymart.llm.language_text import TrigramModel
 from tallymart.llm.license_rules import RULES
 from tallymart.llm.licenses import scan_licenses
+from tallymart.llm.near_duplicates import duplicate_classes
+from tallymart.llm.pii import PATTERN_KINDS, PiiTagger, find_pii
+from tallymart.llm.quality import fit_references, judge_quality
 from tallymart.llm.ragged import Ragged
 from tallymart.llm.sharding import assign_shards
 from tallymart.llm.token_store import TokenStore
+from tallymart.llm.toxicity import ToxicityModel
+from tallymart.operators.joins import broadcast_if_small
 from tallymart.runtime import scratch_path
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 WORD_LEVEL_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SHARDS = 8
+FOLDS = 5
 
 # Phrases that the license report counts and labels wherever they stand, even where another rule overrides them.
 BASE_LICENSE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
@@ -73,6 +82,68 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, after learning from the confirmed toxic ones outside the held-out fold.
+
+    All other documents of the training folds count as unlabelled. Their labels only give the share that is toxic.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    confirmed = documents.join(broadcast_if_small(labels.where("toxic = 1").select("doc_id")), "doc_id", "left_semi")
+    model = ToxicityModel.train(confirmed, documents.where(~held_out), prior=(toxic + 0.1) / (labelled + 1))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, and which."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of every page; a row has a ``doc_id`` or a ``page_id``.
+
+    The text model is learnt from the documents' labels. Pages add their markup and address, documents their source.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    model = TrigramModel.train(documents)
+    of_documents = identify_languages(documents, model, host=F.col("source"))
+    of_pages = identify_page_languages(read_table(spark, data_dir, "pages"), model)
+    both = of_documents.unionByName(of_pages, allowMissingColumns=True)
+    return both.select("doc_id", "page_id", "language", "confidence", "text_language", "kept")
+
+
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of what the patterns match."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    return find_pii(read_table(spark, data_dir, "documents"), PiiTagger.train()).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named for its first document."""
+    return duplicate_classes(read_table(spark, data_dir, "documents")).drop("digest")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the count rules, and against references that all documents of its language make up."""
+    documents = read_table(spark, data_dir, "documents")
+    return judge_quality(documents, fit_references(documents))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. The law is ``bytes``: sizes are near equal, and another count deals anew."""
     return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
