@@ -23,6 +23,7 @@ from tallymart.runtime import materialize
 
 _STEM_LETTERS = 5
 _SCREEN_BITS = 18
+_LEAST_DOUBT = 0.01
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,8 @@ class Training:
     max_confirmed: int = 10_000
     max_unlabelled: int = 20_000
     max_terms: int = 2_000
-    min_evidence: float = 7.0
-    penalty: float = 1.0
+    min_evidence: float = 4.0
+    penalty: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ class ToxicityModel:
         positives, others = present.take(np.flatnonzero(is_confirmed)), present.take(np.flatnonzero(~is_confirmed))
         if not len(positives) or not len(others):
             return cls(terms[:0], np.zeros(0), math.log(prior / (1 - prior)))
-        doubt = np.exp(training.min_evidence - telling["evidence"].to_numpy()) + 0.001
+        doubt = np.exp(training.min_evidence - telling["evidence"].to_numpy()) + _LEAST_DOUBT
         return cls(terms, *fit_non_negative(positives, others, prior, training.penalty * doubt * prior / len(positives)))
 
     def score(self, docs: DataFrame) -> DataFrame:
