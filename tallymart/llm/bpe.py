@@ -15,16 +15,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from tallymart.llm.documents import map_texts, whole_text
+from tallymart.llm.documents import in_small_batches, map_texts, whole_text
 from tallymart.llm.ragged import Ragged, find_sorted
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NO_MERGE = np.iinfo(np.int32).max
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 3 << 19
 
 # Endings that the byte-level split keeps together with the apostrophe before them.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -156,25 +156,32 @@ class Vocabulary:
         return np.where(in_one_word, self.pair_ranks[found], _NO_MERGE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row of ``doc_id`` and ``token_ids`` for every row, repeated or not. A null or empty text has no ids."""
-    texts = docs.select("doc_id", whole_text())
-    return map_texts(
-        texts, lambda part: [vocabulary.encode(part["text"]).to_lists()], "token_ids array<int>", _SLICE_BYTES
-    )
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, round_trip: bool = False) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``token_ids`` for every row, repeated or not. A null or empty text has no ids.
+
+    Args:
+        packed: give the ids as the bytes of little-endian 32-bit integers, in place of an array.
+        round_trip: add ``decoded``, the text that the ids spell.
+    """
+
+    def encode_slice(part: pa.RecordBatch) -> list[np.ndarray | pa.Array]:
+        ids = vocabulary.encode(part["text"])
+        shown = Ragged(ids.values.astype("<i4", copy=False), ids.offsets).to_binary() if packed else ids.to_lists()
+        return [ids.lengths, shown, *([pa.array(vocabulary.decode(ids))] if round_trip else [])]
+
+    columns = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}" + ", decoded string" * round_trip
+    return map_texts(docs.select("doc_id", whole_text()), encode_slice, columns, _SLICE_BYTES)
 
 
-def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text that an array of ids spells. A null array spells the empty text, and null ids are skipped."""
+def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id`` and the ``text`` that its array of ``token_ids`` spells. A null array or id spells nothing."""
 
-    def decode(lists: pa.Array) -> pa.Array:
+    def spell(lists: pa.Array) -> pa.Array:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         ids = Ragged.of_lengths(lists.flatten().fill_null(-1).to_numpy(), lengths)
-        cuts = np.flatnonzero(np.diff(ids.offsets[:-1] * ids.values.itemsize // _SLICE_BYTES)) + 1
-        slices = np.split(np.arange(len(ids)), cuts)
-        return pa.concat_arrays([pa.array(vocabulary.decode(ids.take(rows)), pa.string()) for rows in slices])
+        return pa.array(vocabulary.decode(ids), pa.string())
 
-    return F.arrow_udf(decode, "string")(token_ids)
+    return in_small_batches(tokens).select("doc_id", F.arrow_udf(spell, "string")("token_ids").alias("text"))
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.llm.documents import text_digest, text_slices, whole_text, without
+from tallymart.llm.documents import in_small_batches, text_digest, text_slices, whole_text, without
 from tallymart.llm.ragged import Ragged, find_sorted, running_sums
 from tallymart.llm.simhash import HammingIndex, window_fingerprints
 from tallymart.llm.words import Characters, RangeHasher, shingle_starts
@@ -104,7 +104,7 @@ def _scan(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
             details = [item_ids.take(found["item"]).cast(pa.int64()), *(found[name] for name in _MATCH.names[2:])]
             yield pa.record_batch([*documents, *details], names=schema.names)
 
-    return texts.mapInArrow(match, schema)
+    return in_small_batches(texts).mapInArrow(match, schema)
 
 
 class _Words:

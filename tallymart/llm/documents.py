@@ -19,6 +19,9 @@ from tallymart.operators.joins import broadcast_if_small
 # A task works on about this much text at a time, or on one longer text. Its arrays take some tens of times as much.
 SLICE_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, empty where it is null."""
@@ -30,6 +33,17 @@ def text_digest() -> Column:
     return F.unhex(F.md5(whole_text())).alias("digest")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands them to Python a few megabytes at a time unless it has its own limit.
+
+    Spark's default suits narrow rows. A batch is held several times over outside the heap, on both sides.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    return rows
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches between rows, into slices with about ``slice_bytes`` of ``text``."""
     for batch in batches:
@@ -50,7 +64,7 @@ def map_texts(
         for part in text_slices(batches, slice_bytes):
             yield pa.record_batch([*part.drop_columns("text").columns, *compute(part)], schema=arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    return in_small_batches(rows).mapInArrow(apply, schema)
 
 
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.documents import text_slices, whole_text
+from tallymart.llm.documents import in_small_batches, text_slices, whole_text
 from tallymart.llm.ragged import Ragged
 from tallymart.llm.words import LOWER, Characters
 from tallymart.runtime import materialize
@@ -53,7 +53,7 @@ class TrigramModel:
     def train(cls, labelled: DataFrame) -> TrigramModel:
         """Count the trigrams of every whole ``text`` that has a language tag in ``lang``."""
         texts = labelled.select(language_code(F.col("lang")).alias("language"), whole_text()).dropna()
-        partial = texts.mapInArrow(_count_trigrams, "language string, bucket bigint, count bigint")
+        partial = in_small_batches(texts).mapInArrow(_count_trigrams, "language string, bucket bigint, count bigint")
         counts = materialize(partial.groupBy("language", "bucket").agg(F.sum("count").alias("count")))
         languages = (UNDETERMINED, *require_few_languages(counts))
         log_odds = np.zeros((len(languages), _BUCKETS), np.float32)

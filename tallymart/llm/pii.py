@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.documents import map_texts, text_slices, whole_text
+from tallymart.llm.documents import in_small_batches, map_texts, text_slices, whole_text
 from tallymart.llm.pii_examples import Example, invented_examples
 from tallymart.llm.pii_patterns import Span, pattern_spans
 from tallymart.llm.pii_segments import ANCHOR_PATTERN, FEATURE_BITS, Tokens
@@ -98,7 +98,8 @@ def redact_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
         done = [pa.array(map(_redacted, part.to_pylist(), tagger.spans(part)), texts.type) for part in parts]
         return pc.if_else(texts.is_valid(), pa.concat_arrays([texts[:0], *done]), texts)
 
-    return docs.withColumn("text", F.arrow_udf(redact, "string")(F.make_valid_utf8(F.col("text").cast("string"))))
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return in_small_batches(docs).withColumn("text", F.arrow_udf(redact, "string")(text))
 
 
 def _redacted(text: str, spans: Sequence[tuple[int, int, str, bool]]) -> str:

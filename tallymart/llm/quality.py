@@ -10,6 +10,7 @@ Fitting shuffles only counts that each task has added up. Judging is one pass wi
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.documents import map_texts, text_slices, whole_text
+from tallymart.llm.documents import in_small_batches, map_texts, text_slices, whole_text
 from tallymart.llm.language_text import UNDETERMINED, language_code, require_few_languages
 from tallymart.llm.ragged import Ragged, find_sorted
 from tallymart.llm.words import CHARACTER_CLASSES, Characters, RangeHasher, combine, hashed_words, runs, shingle_starts
@@ -28,6 +29,7 @@ from tallymart.runtime import materialize
 _WHITE_SPACE = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 5
+_KEYS_HELD = 1 << 22
 _SHARE_STEPS = 1000
 _SHARE_BINS = CHARACTER_CLASSES * (_SHARE_STEPS + 1)
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -67,7 +69,7 @@ def fit_references(docs: DataFrame, common_words: int = 32) -> dict[str, Referen
     common place are chosen by their hash. Repeated rows all count, and null and empty texts not at all.
     """
     language = F.coalesce(language_code(F.col("lang")), F.lit(UNDETERMINED)).alias("language")
-    partial = docs.select(language, whole_text()).mapInArrow(
+    partial = in_small_batches(docs).select(language, whole_text()).mapInArrow(
         _count_slices, "language string, is_word boolean, key bigint, count bigint"
     )
     counts = materialize(partial.groupBy("language", "is_word", "key").agg(F.sum("count").alias("count")))
@@ -209,14 +211,26 @@ def _word_histograms(words: Ragged, common: np.ndarray) -> np.ndarray:
 
 
 def _count_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        languages = batch["language"].dictionary_encode()
+    """Counts of words and of ``_share_bins`` per language, added up over as many slices as memory allows."""
+    seen: dict[tuple[str, bool], list[np.ndarray]] = defaultdict(list)
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        while seen:
+            (language, is_word), parts = seen.popitem()
+            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+            labels = {"language": pa.repeat(language, len(keys)), "is_word": pa.repeat(is_word, len(keys))}
+            yield pa.record_batch({**labels, "key": keys, "count": counts})
+
+    held = 0
+    for part in text_slices(batches):
+        classes, words = _class_histograms(Characters(part["text"].to_pylist())), hashed_words(part["text"])
+        languages = part["language"].dictionary_encode()
         for code, language in enumerate(languages.dictionary.to_pylist()):
-            classes, words = [], []
-            for part in text_slices([batch.filter(languages.indices.to_numpy() == code)]):
-                classes.append(_share_bins(_class_histograms(Characters(part["text"].to_pylist()))))
-                words.append(hashed_words(part["text"]).values.view(np.int64))
-            for is_word, seen in ((False, classes), (True, words)):
-                keys, counts = pa.chunked_array(seen).value_counts().flatten()
-                labels = {"language": pa.repeat(language, len(keys)), "is_word": pa.repeat(is_word, len(keys))}
-                yield pa.record_batch({**labels, "key": keys, "count": counts})
+            rows = np.flatnonzero(languages.indices.to_numpy() == code)
+            seen[language, False].append(_share_bins(classes[rows]))
+            seen[language, True].append(words.take(rows).values.view(np.int64))
+        held += len(words.values) + classes.size
+        if held > _KEYS_HELD:
+            yield from counted()
+            held = 0
+    yield from counted()

@@ -74,11 +74,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the text that they spell."""
     vocabulary = bpe.Vocabulary.load(tokenizer_path(BYTE_LEVEL_TOKENIZER))
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True, round_trip=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.documents import text_digest, text_slices, whole_text
+from tallymart.llm.documents import in_small_batches, text_digest, text_slices, whole_text
 from tallymart.llm.ragged import Ragged
 from tallymart.llm.tokenizing import TextEncoder
 from tallymart.operators.joins import lookup
@@ -65,7 +65,7 @@ class TokenStore:
         digest of their text, and repeated rows are all stored. An empty table gives an empty store.
         """
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+        texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), whole_text())
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         files = max(math.ceil(text_bytes / layout.text_bytes_per_file), self.spark.sparkContext.defaultParallelism)
 
