@@ -42,12 +42,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and the digest of the text that they decode to."""
     vocabulary = bpe.Vocabulary.load(tokenizer_path(BYTE_LEVEL_TOKENIZER))
-    return bpe.encode(docs, vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(docs, vocabulary, round_trip=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
