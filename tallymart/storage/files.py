@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SPARE_COPY = ".spare"
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -34,6 +36,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def listed_files(source: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in Spark's own listing for a file source, as a table. It never enters Python."""
+    spark = source.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 @dataclass(frozen=True)
 class Journal:
     """Durable notes on a job's progress: one small JSON file per key, so a check costs no Spark job."""
@@ -42,22 +52,21 @@ class Journal:
     folder: str
 
     def put(self, key: str, **note: Any) -> None:
-        """Write the note for ``key``, in place of any earlier one."""
+        """Write the note for ``key``, in place of any earlier one. A spare copy goes first, so that one is whole."""
         file_system, path = self._file(key)
-        with closing(file_system.create(path, True)) as stream:
-            stream.write(json.dumps(note).encode())
+        for copy in (path.suffix(_SPARE_COPY), path) if file_system.exists(path) else (path,):
+            with closing(file_system.create(copy, True)) as stream:
+                stream.write(json.dumps(note).encode())
 
     def get(self, key: str) -> dict[str, Any] | None:
-        """The note for ``key``. One that a stop cut short counts as never written."""
+        """The note for ``key``. A first one that a stop cut short counts as never written."""
         file_system, path = self._file(key)
-        if not file_system.exists(path):
-            return None
-        with closing(file_system.open(path)) as stream:
-            content = bytes(stream.readAllBytes())
-        try:
-            return json.loads(content)
-        except ValueError:
-            return None
+        for copy in (path, path.suffix(_SPARE_COPY)):
+            if not file_system.exists(copy):
+                break
+            with closing(file_system.open(copy)) as stream, suppress(ValueError):
+                return json.loads(bytes(stream.readAllBytes()))
+        return None
 
     def _file(self, key: str) -> tuple[Any, Any]:
         return _locate(self.spark, f"{self.folder}/{quote(key, safe='')}.json")

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from tallymart.operators.joins import broadcast_if_small, join_null_safe, lookup
 from tallymart.runtime import materialize
 from tallymart.schemas import conform, no_rows
+from tallymart.storage.sizing import TARGET_FILE_BYTES, files_for, into_files, is_compact
 from tallymart.storage.tables import Table
 
-BUCKETS_SETTING = "spark.tallymart.buckets"
-DEFAULT_BUCKETS = 8
-
 _Partitions = list[str | None] | None
 """Partition values as text, which any type survives unchanged, or None for a table without partitions."""
 
@@ -39,33 +37,27 @@ class MergeTable:
         if len(self._layout) > 1:
             raise ValueError(f"{table.full_name} is partitioned by more than one column")
 
-    def bucket(self, *keys: str) -> Column:
-        """The partition of a row in a table that is split by a hash of its key.
-
-        The session's setting gives the number of buckets the first time; from then on it is fixed for the table.
-        """
-        if self._journal.get("buckets") is None:
-            setting = self.table.layer.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
-            self._journal.put("buckets", count=int(setting))
-        return F.pmod(F.xxhash64(*keys), self._journal.get("buckets")["count"]).cast("int")
-
-    def read(self) -> DataFrame:
-        """The stored rows, with every change either wholly in them or not at all."""
+    def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or those in the partitions of some other rows, with every change wholly or not at all."""
         self._settle()
-        return self.table.read()
+        return self._within(self.table.read(), None if partitions_of is None else self._partitions_of(partitions_of))
 
     def has_applied(self, change_id: str | None) -> bool:
         """Whether the change with this id is in the table."""
         self._settle()
         return self._is_recorded(change_id)
 
+    def append(self, rows: DataFrame, change_id: str, id_column: str) -> None:
+        """Add rows without rewriting a file. ``id_column`` gets the ``change_id``, so that a stop can be undone."""
+        if not self.has_applied(change_id):
+            self._load(rows.withColumn(id_column, F.lit(change_id)), change_id, id_column)
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: str | None = None
     ) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``.
 
-        ``combine`` must leave at least one row in each of them. It gets the changes materialized, except when the
-        table is empty: a first load is written as it is computed.
+        It gets the changes materialized, except when the table is empty: a first load is written as it is computed.
         """
         if self.has_applied(change_id):
             return
@@ -74,12 +66,13 @@ class MergeTable:
             self._load(combine(self._no_rows(), changes), change_id)
         else:
             changes = materialize(changes)
-            self._rewrite(combine(self._within(stored, self._partitions_of(changes)), changes), change_id)
+            touched = self._partitions_of(changes)
+            self._rewrite(combine(self._within(stored, touched), changes), touched, change_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Insert ``rows``, each in place of the stored row with its keys, null matching null.
 
-        A row's keys must decide its partition, as they do with ``bucket``.
+        A row's keys must decide its partition. Where changes are spread over all partitions, use a ``KeyedTable``.
         """
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -96,13 +89,14 @@ class MergeTable:
         """
         if self.has_applied(change_id):
             return
+        new = self._no_rows() if rows is None else conform(rows, self.table.schema())
+        if self.table.read().isEmpty():
+            self._load(new, change_id)
+            return
         groups = materialize(groups)
         touched = self._partitions_of(groups)
-        if touched == []:
-            return
         kept = lookup(self._within(self.table.read(), touched), groups, groups.columns, "left_anti", null_safe=True)
-        new = self._no_rows() if rows is None else conform(rows, self.table.schema())
-        self._rewrite(kept.unionByName(new), change_id, may_empty=touched)
+        self._rewrite(kept.unionByName(new), touched, change_id)
 
     def update(self, condition: Column, assignments: Mapping[str, Column], change_id: str | None = None) -> None:
         """Assign new values where ``condition`` is true; where it is false or null the row stays.
@@ -119,9 +113,32 @@ class MergeTable:
             for name, value in assignments.items()
         }
         matched = stored.where(condition)
+        if matched.isEmpty():
+            self._finish(change_id)
+            return
         moves_rows = set(assignments) & set(self._layout)
         touched = self._partitions_of(matched.union(matched.withColumns(values)) if moves_rows else matched)
-        self._rewrite(self._within(stored, touched).withColumns(values), change_id, may_empty=touched)
+        self._rewrite(self._within(stored, touched).withColumns(values), touched, change_id)
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the partitions that have too many small files, and leave the files of all others as they are.
+
+        Merged files are smaller than their parts, so a second round may be needed. Each leaves fewer files.
+        """
+        if not self._layout:
+            raise ValueError(f"{self.table.full_name} has no partitions; overwrite it instead")
+        self._settle()
+        while True:
+            portions = self.table.portions().select(F.col(self._layout[0]).cast("string"), "files", "bytes").collect()
+            files = [
+                (value, files_for(size, target_file_bytes))
+                for value, count, size in portions
+                if not is_compact(count, size, target_file_bytes)
+            ]
+            if not files:
+                return
+            scattered = [value for value, _ in files]
+            self._rewrite(self._within(self.table.read(), scattered), scattered, files=files)
 
     def _no_rows(self) -> DataFrame:
         return no_rows(self.table.layer.spark, self.table.schema())
@@ -139,34 +156,56 @@ class MergeTable:
         named = value.isin([name for name in partitions if name is not None])
         return stored.where(named | value.isNull() if None in partitions else named)
 
-    def _load(self, rows: DataFrame, change_id: str | None) -> None:
-        """Fill an empty table. It has nothing to lose, so the rows need no staging."""
-        self._journal.put("latest", change_id=change_id, state="loading")
+    def _load(self, rows: DataFrame, change_id: str | None, id_column: str | None = None) -> None:
+        """Add rows that can be told from the stored ones, as the table is empty or by ``id_column``, unstaged."""
+        self._journal.put("latest", change_id=change_id, state="loading", id_column=id_column)
         self.table.append(rows)
         self._finish(change_id)
 
-    def _rewrite(self, rows: DataFrame, change_id: str | None, may_empty: _Partitions = None) -> None:
-        """Replace the partitions that ``rows`` fall in, and clear those of ``may_empty`` that none falls in."""
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        touched: _Partitions,
+        change_id: str | None = None,
+        files: Sequence[tuple[str | None, int]] = (),
+    ) -> None:
+        """Make ``rows`` the content of the ``touched`` partitions, optionally in a given number of ``files`` each."""
+        if touched == []:
+            self._finish(change_id)
+            return
         self._staging.overwrite(conform(rows, self.table.schema()), replace_schema=True)
-        emptied = set(may_empty) - set(self._partitions_of(self._staging.read())) if may_empty else ()
-        self._journal.put("latest", change_id=change_id, state="staged", emptied=list(emptied))
+        emptied = set(touched) - set(self._partitions_of(self._staging.read())) if touched else ()
+        self._journal.put("latest", change_id=change_id, state="staged", emptied=list(emptied), files=files)
         self._settle()
 
     def _settle(self) -> None:
-        """Copy a staged change into the table, or undo a first load that did not finish."""
+        """Copy a staged change into the table, or undo a load that did not finish."""
         latest = self._journal.get("latest")
         if latest is None or latest["state"] == "settled":
             return
         if latest["state"] == "staged":
-            self.table.overwrite_partitions(self._staging.read())
+            staged, files = self._staging.read(), dict(latest.get("files", ()))
+            rows = into_files(staged, files, F.col(self._layout[0]).cast("string")) if files else staged
+            self.table.overwrite_partitions(rows, rebalance=not files)
             for value in latest["emptied"]:
                 self.table.clear_partition(self._layout[0], value)
             self._finish(latest["change_id"])
             return
         if not self._is_recorded(latest["change_id"]):
-            self.table.overwrite(self._no_rows())
+            self._undo_load(latest["change_id"], latest.get("id_column"))
         self._journal.put("latest", state="settled")
 
+    def _undo_load(self, change_id: str | None, id_column: str | None) -> None:
+        if self._layout:
+            # The stop may have come after a new partition's files were in place, but before the catalog had it.
+            self.table.layer.spark.catalog.recoverPartitions(self.table.full_name)
+        if id_column is None:
+            self.table.overwrite(self._no_rows())
+            return
+        stored, is_loaded = self.table.read(), F.col(id_column).eqNullSafe(change_id)
+        touched = self._partitions_of(stored.where(is_loaded))
+        self._rewrite(self._within(stored, touched).where(~is_loaded), touched)
+
     def _is_recorded(self, change_id: str | None) -> bool:
         return change_id is not None and self._journal.get(f"applied-{change_id}") is not None
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.runtime import shared_folder
 from tallymart.schemas import Schema, conform, ddl, no_rows, quoted, schema_of
@@ -55,8 +56,8 @@ class Table:
 
     @property
     def location(self) -> str:
-        """The folder that holds the table's files."""
-        return f"{self.layer.location}/{self.name}"
+        """The folder that holds the table's current files."""
+        return f"{self.layer.location}/{(self._definitions.get(self.name) or {}).get('folder', self.name)}"
 
     def exists(self) -> bool:
         """Whether the table is in the catalog, or an earlier session created it in the layer's folder."""
@@ -83,6 +84,14 @@ class Table:
         lines = [line.col_name for line in self.layer.spark.sql(f"DESCRIBE {self.full_name}").collect()]
         return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
 
+    def portions(self) -> DataFrame:
+        """The number of data ``files``, their ``bytes`` and their ``rows`` in each partition that has any."""
+        layout = self.require().partition_columns()
+        files = self.read().groupBy(*layout, "_metadata.file_path", "_metadata.file_size").count()
+        return files.groupBy(*layout).agg(
+            F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
+        )
+
     def create(self, schema: Schema, partition_by: Sequence[str] = ()) -> Table:
         """Create the table, empty and typed. One that exists keeps its rows and columns."""
         if not self.exists():
@@ -92,30 +101,29 @@ class Table:
             self._register(schema, partition_by)
         return self
 
-    def overwrite(self, rows: DataFrame, *, replace_schema: bool = False) -> Table:
-        """Replace all rows, creating the table if needed.
+    def overwrite(self, rows: DataFrame, *, replace_schema: bool = False, rebalance: bool = True) -> Table:
+        """Replace all rows, creating the table if needed. If the write fails, the old rows stay.
 
         Rows with other columns or types are refused before anything is written, unless ``replace_schema`` is set.
+        Without ``rebalance``, the files follow the partitioning of ``rows``.
         """
-        offered = schema_of(rows)
+        offered, is_new = schema_of(rows), not self.exists()
         stored = self.create(offered).schema()
-        if offered == stored:
-            return self._insert("OVERWRITE", self._arranged(rows))
-        if not replace_schema:
+        if offered != stored and not replace_schema:
             raise SchemaChangeError(f"{self.full_name} has the columns ({ddl(stored)}), not ({ddl(offered)})")
+        if offered == stored and (is_new or not self.read().inputFiles()):
+            return self._insert("OVERWRITE", self._arranged(rows, rebalance))
         layout = [name for name in self.partition_columns() if name in offered]
-        options = {"path": self.location, "overwriteSchema": "true", "partitionOverwriteMode": "static"}
-        rows.write.saveAsTable(self.full_name, self.layer.format, "overwrite", layout, **options)
-        self._definitions.put(self.name, schema=offered, partition_by=layout)
-        return self
+        rows = conform(rows, stored) if offered == stored else rows
+        return self._switch_to(rows.hint("rebalance", *layout) if layout and rebalance else rows, layout)
 
     def append(self, rows: DataFrame) -> Table:
         """Add rows, cast to the table's types."""
         return self._insert("INTO", self._arranged(rows))
 
-    def overwrite_partitions(self, rows: DataFrame) -> Table:
+    def overwrite_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> Table:
         """Replace the partitions that ``rows`` fall in. The files of all others stay as they are."""
-        return self._insert("OVERWRITE", self._arranged(rows), mode="dynamic")
+        return self._insert("OVERWRITE", self._arranged(rows, rebalance), mode="dynamic")
 
     def overwrite_partition(self, rows: DataFrame, partition: Mapping[str, object]) -> Table:
         """Make ``rows``, which may be none, the content of one partition."""
@@ -132,10 +140,20 @@ class Table:
         nothing.drop(column).write.save(folder, self.layer.format, "overwrite")
         return self
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Cast the rows, and gather each partition's into few files. Rebalancing splits a large one over tasks."""
         rows, layout = conform(rows, schema_of(self.read())), self.partition_columns()
-        return rows.hint("rebalance", *layout) if layout else rows
+        return rows.hint("rebalance", *layout) if layout and rebalance else rows
+
+    def _switch_to(self, rows: DataFrame, layout: Sequence[str]) -> Table:
+        """Write the rows to the other of the table's two folders, and only then point the table at it."""
+        folder = f"{self.name}.alternate" if self.location.endswith(f"/{self.name}") else self.name
+        options = {"overwriteSchema": "true", "partitionOverwriteMode": "static"}
+        rows.write.save(f"{self.layer.location}/{folder}", self.layer.format, "overwrite", list(layout), **options)
+        # Dropping takes only the name out of the catalog. After a stop, ``exists`` puts it back.
+        self.layer.spark.sql(f"DROP TABLE {self.full_name}")
+        self._definitions.put(self.name, schema=schema_of(rows), partition_by=list(layout), folder=folder)
+        return self.require()
 
     def _insert(
         self, verb: str, rows: DataFrame, *, mode: str = "static", partition: Mapping[str, object] | None = None
@@ -167,7 +185,7 @@ class Table:
         definition = self._definitions.get(self.name)
         if definition is None:
             return False
-        self._register(**definition)
+        self._register(definition["schema"], definition["partition_by"])
         if definition["partition_by"]:
             self.layer.spark.catalog.recoverPartitions(self.full_name)
         return True

@@ -62,7 +62,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def data_files(folder: str) -> dict[str, int]:
     """Each Parquet file below a folder with the time at which it was written."""
-    root = Path(folder)
+    root = Path(folder.removeprefix("file:"))
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
 
 

@@ -19,16 +19,20 @@ class StagedCrash(Exception):
 @contextmanager
 def crash_after_write(number: int) -> Iterator[None]:
     """Fail right after the given table write of the block, counted from 1."""
-    writes, insert = itertools.count(1), Table._insert
+    writes = itertools.count(1)
 
-    def failing_insert(*arguments: object, **options: object) -> Table:
-        table = insert(*arguments, **options)
-        if next(writes) == number:
-            raise StagedCrash
-        return table
+    def failing(write: Callable[..., Table]) -> Callable[..., Table]:
+        def write_and_fail(*arguments: object, **options: object) -> Table:
+            table = write(*arguments, **options)
+            if next(writes) == number:
+                raise StagedCrash
+            return table
+
+        return write_and_fail
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_insert", failing_insert)
+        for name in ("_insert", "_switch_to"):
+            patch.setattr(Table, name, failing(getattr(Table, name)))
         yield
 
 

@@ -51,7 +51,7 @@ def workbook(
         return f"><v>{value}</v>"
 
     def row(number: int, values: Sequence) -> str:
-        filled = ((chr(ord("A") + index), value) for index, value in enumerate(values) if value is not None)
+        filled = ((_letters(index), value) for index, value in enumerate(values) if value is not None)
         cells = "".join(f'<c r="{letter}{number}" {content(value)}</c>' for letter, value in filled)
         return f'<row r="{number}">{cells}</row>'
 
@@ -116,5 +116,9 @@ def read_sample_workbook(content: bytes) -> dict[int, dict[int, object]] | None:
     return rows
 
 
+def _letters(index: int) -> str:
+    return (_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
+
+
 def _day_zero(from_1904: bool) -> date:
     return date(1904, 1, 1) if from_1904 else date(1899, 12, 30)

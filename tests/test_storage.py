@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallymart.runtime import shared_folder
 from tallymart.schemas import no_rows
-from tallymart.storage.merging import BUCKETS_SETTING, MergeTable
+from tallymart.storage.files import Journal
+from tallymart.storage.keyed import KeyedTable
+from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Layer, SchemaChangeError, Table
 from tests.support.compare import data_files, rows_of
 from tests.support.stops import StagedCrash, run_through_crashes
@@ -111,7 +114,7 @@ def test_a_change_counts_once_wherever_it_is_stopped(spark, layer):
 def test_rows_lost_in_the_middle_of_an_overwrite_come_back_before_the_next_change(spark, layer, monkeypatch):
     table = layer.table("t").create(COUNTS, ["part"]).append(counts(spark, ("a", 1, 1), ("b", 1, 1)))
 
-    def clear_and_crash(self, rows):
+    def clear_and_crash(self, rows, **options):
         self.overwrite(no_rows(spark, COUNTS))
         raise StagedCrash
 
@@ -123,12 +126,71 @@ def test_rows_lost_in_the_middle_of_an_overwrite_come_back_before_the_next_chang
     assert rows_of(table.read()) == [("a", 111, 1), ("b", 1, 1)]
 
 
-def test_the_number_of_buckets_stays_with_the_table(spark):
+@pytest.mark.parametrize("layout", [[], ["part"]])
+@pytest.mark.parametrize("more_columns", [[], ["'x' AS note"]])
+def test_a_failed_overwrite_leaves_the_old_rows(spark, layer, layout, more_columns):
+    table = layer.table("t").create(COUNTS, layout).overwrite(counts(spark, ("a", 1, 1)))
+    new = counts(spark, ("b", 2, 2), ("c", 3, 2)).selectExpr("*", *more_columns)
+    failing = new.withColumn("count", F.expr("if(key = 'c', raise_error('made-up failure'), count)"))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.overwrite(failing, replace_schema=bool(more_columns))
+    assert rows_of(table.read()) == [("a", 1, 1)]
+    table.overwrite(new, replace_schema=bool(more_columns))
+    assert rows_of(Layer(spark, f"{layer.database}_later", layer.location).table("t").read(), "key") == [("b",), ("c",)]
+
+
+def test_an_update_that_matches_nothing_writes_nothing(spark, layer):
+    table = layer.table("t").overwrite(counts(spark, ("a", 1, 1)))
+    stored = data_files(layer.location)
+    MergeTable(table).update(F.col("key") == "b", {"count": F.lit(2)})
+    assert stored and data_files(layer.location) == stored
+
+
+def test_a_note_that_is_cut_short_falls_back_on_its_spare_copy(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for step in (1, 2):
+        journal.put("key", step=step)
+    (tmp_path / "key.json").write_bytes(b"")
+    assert journal.get("key") == {"step": 2}
+
+
+def test_keyed_upserts_write_only_their_rows_until_they_are_compacted(spark, layer):
+    keyed = KeyedTable.create(layer.table("t"), COUNTS, ["key"])
+    stored = data_files(keyed.upsert(counts(spark, (None, 1, 1), ("a", 1, 1), ("b", 1, 1)), "first").table.location)
+    second = partial(keyed.upsert, counts(spark, (None, 2, 2), ("c", 2, 2)), "second", counts(spark, ("a", 0, 0)))
+    assert run_through_crashes(second) > 0
+    keyed.upsert(counts(spark, ("c", 3, 3)), "third")
+    expected = [(None, 2, 2), ("b", 1, 1), ("c", 3, 3)]
+    assert rows_of(keyed.read()) == expected and rows_of(keyed.read(counts(spark, ("c", 0, 0)))) == expected[2:]
+    assert keyed.table.read().count() == 7 and stored.items() < data_files(keyed.table.location).items()
+
+    assert run_through_crashes(KeyedTable(keyed.table).compact) > 0
+    compacted = data_files(layer.location)
+    second().compact()
+    assert rows_of(keyed.read()) == rows_of(keyed.table.read(), *COUNTS) == expected
+    assert data_files(layer.location) == compacted
+
+
+def test_compaction_folds_only_scattered_partitions_wherever_it_is_stopped(spark, layer):
+    table = MergeTable(layer.table("t").create(COUNTS, ["part"]))
+    appends = {"first": [(1, None), (1, 1), (1, 2)], "second": [(1, None), (1, 1)]}
+    for change_id, rows in appends.items():
+        table.append(counts(spark, *((None, *row) for row in rows)), change_id, "key")
+    expected, untouched = rows_of(table.read()), data_files(f"{table.table.location}/part=2")
+    assert run_through_crashes(table.compact) > 0
+    table.append(counts(spark, (None, 1, 1)), "second", "key")
+    assert rows_of(table.read()) == expected and data_files(f"{table.table.location}/part=2") == untouched
+    assert rows_of(table.table.portions(), "part", "files", "rows") == [(None, 1, 2), (1, 1, 2), (2, 1, 1)]
+
+
+def test_compaction_aims_at_the_target_size(spark):
     session = spark.newSession()
-    table = MergeTable(Layer.scratch(session).table("t").create(COUNTS, ["part"]))
-    for setting in ("2", "50"):
-        session.conf.set(BUCKETS_SETTING, setting)
-        assert rows_of(session.range(99).select(table.bucket("id")).distinct()) == [(0,), (1,)]
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "500")
+    rows = session.range(12_000).selectExpr("sha2(string(id), 256) AS key", "id AS count", "int(id < 3000) AS part")
+    table = Layer.scratch(session).table("t").create(COUNTS, ["part"]).append(rows)
+    session.conf.unset("spark.sql.files.maxRecordsPerFile")
+    MergeTable(table).compact(target_file_bytes=200_000)
+    assert rows_of(table.portions(), "part", "files", "rows") == [(0, 3, 9000), (1, 1, 3000)]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
