@@ -11,6 +11,15 @@ DAY_FIRST_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 SUNDAY, SATURDAY = 1, 7
 
+# Common slips in a date text, each with its shape and the day-first text that it stands for.
+DATE_SLIPS = {
+    "time_suffix": (r"([0-9]{4})-([0-9]{2})-([0-9]{2})[ T][0-9:]+", "$3/$2/$1"),
+    "unpadded": (r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "$3/$2/$1"),
+    "short_year": (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", "$1/$2/20$3"),
+    "month_first": (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$2/$1/$3"),
+}
+SPREADSHEET_DAY_ZERO = "1899-12-30"
+
 
 def date_shape(text: Column) -> Column:
     """Name the shape of a date text: ``iso``, ``day_first``, ``missing`` or ``other``."""
@@ -46,3 +55,14 @@ def month_number(day: Column | str) -> Column:
 def weekend_flag(day: Column | str) -> Column:
     """1 on Saturday and Sunday, else 0."""
     return F.dayofweek(day).isin(SUNDAY, SATURDAY).cast("int")
+
+
+def lenient_readings(raw: Column) -> dict[str, Column]:
+    """The day that an unusable date text would mean under each rule of repair, the likeliest rule first."""
+    text = F.regexp_replace(raw, r"\A\s+|(?<!\s)\s++\z", "")
+    serial = F.when(text.rlike(r"\A[0-9]{5}\z"), text).try_cast("int")
+    return {
+        "outer_space": parse_date(text),
+        **{rule: parse_date(F.regexp_replace(text, rf"\A{shape}\z", day)) for rule, (shape, day) in DATE_SLIPS.items()},
+        "serial_number": F.date_add(F.lit(SPREADSHEET_DAY_ZERO).cast("date"), serial),
+    }

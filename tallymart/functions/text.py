@@ -14,7 +14,7 @@ POSTAL_CODE_LENGTH = 8
 HEADER_REPLACEMENTS = {" ": "_", "ç": "c", "ã": "a"}
 
 INTEGER_SHAPE = r"\A *[+-]?[0-9]+ *\z"
-NUMBER_SHAPE = r"\A *([+-]?[0-9]{1,15})(?:(\.[0-9]{1,15})[0-9]*)? *\z"
+NUMBER_SHAPE = r"\A *[+-]?[0-9]{1,15}(?:\.[0-9]+)? *\z"
 EXACT_NUMBER = "decimal(30,15)"
 
 
@@ -44,11 +44,19 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A sign, up to 15 digits and an optional fraction as an exact decimal, outer spaces ignored.
+    """A sign, up to 15 digits and a fraction of any length as the nearest double, outer spaces ignored."""
+    return F.when(text.rlike(NUMBER_SHAPE), text).try_cast("double") + 0.0
 
-    The fraction is cut after 15 digits, not rounded, so that rounding it to cents later is still exact.
+
+def parse_exact_number(text: Column) -> Column:
+    """The number of ``parse_number`` as a decimal with 15 places, for arithmetic in cents.
+
+    A longer fraction is cut, but its last place is then never left at 0. So the decimal has the sign of the whole
+    number, lies on the same side of every amount, and rounds to the same cent.
     """
-    return F.when(text.rlike(NUMBER_SHAPE), F.regexp_replace(text, NUMBER_SHAPE, "$1$2")).try_cast(EXACT_NUMBER)
+    marked = F.regexp_replace(text, r"(\.[0-9]{14})0++[1-9]", r"$1\1")
+    cut = F.regexp_replace(marked, r"(\.[0-9]{15})[0-9]+", "$1")
+    return F.when(text.rlike(NUMBER_SHAPE), cut).try_cast(EXACT_NUMBER)
 
 
 @F.pandas_udf(StringType())

@@ -15,7 +15,7 @@ from tallymart.functions.numbers import part_in_cents, rounded_ratio
 from tallymart.functions.text import or_unknown
 from tallymart.operators.cleaning import dated
 from tallymart.operators.dimensions import BRAND, CUSTOMER, NO_GOAL_KEY
-from tallymart.operators.goals import GOAL_KEY
+from tallymart.operators.goals import GOAL_AMOUNT, GOAL_KEY
 from tallymart.operators.joins import fits_broadcast, lookup
 from tallymart.operators.ranking import rank_within, top_within
 from tallymart.runtime import materialize
@@ -41,7 +41,8 @@ def split_goals(volumes: DataFrame, goals: DataFrame, party: str, key: list[str]
     return (
         with_goal_and_total(volumes, goals, key)
         .withColumn("share", rounded_ratio(F.col("volume"), F.col("brand_volume"), 6))
-        .withColumn(f"{party}_goal", part_in_cents(F.col("share"), F.col("goal")))
+        .withColumn(f"{party}_goal", part_in_cents(F.col("share"), F.col("exact_goal")))
+        .drop("exact_goal")
         .withColumnRenamed("volume", f"{party}_volume")
     )
 
@@ -56,7 +57,7 @@ def allocate_from_fact(fact: DataFrame, goal_dimension: DataFrame) -> DataFrame:
         .groupBy("sk_customer", "sk_brand", "sk_goal")
         .agg(F.sum("amount").alias("volume"))
     )
-    return split_goals(volumes, goal_dimension.select("sk_goal", "year", "goal"), "customer", ["sk_goal"])
+    return split_goals(volumes, goal_dimension.select("sk_goal", "year", *GOAL_AMOUNT), "customer", ["sk_goal"])
 
 
 def allocate_from_sales(sales: DataFrame, goals: DataFrame) -> DataFrame:
@@ -65,6 +66,13 @@ def allocate_from_sales(sales: DataFrame, goals: DataFrame) -> DataFrame:
     return split_goals(volumes, goals, "customer")
 
 
+def reprice(allocation: DataFrame, goals: DataFrame, key: list[str] = GOAL_KEY) -> DataFrame:
+    """The stored customer rows of these goals under their new amounts. The shares stay as they are."""
+    rows = lookup(allocation.drop("goal"), goals.select(*key, *GOAL_AMOUNT), key, "inner")
+    part = part_in_cents(F.col("share").cast("decimal(38,6)"), F.col("exact_goal"))
+    return rows.withColumn("customer_goal", part.cast("double")).select(*allocation.columns)
+
+
 def allocate_to_states(sales: DataFrame, goals: DataFrame, addresses: DataFrame) -> DataFrame:
     """Split the goals among states by their sales. Sales whose state is unknown count under ``N/A``."""
     amounts = dated(sales, "brand_desc").select(*GOAL_KEY, "zip_code", "amount")
@@ -90,8 +98,8 @@ def allocate_to_the_cent(sales: DataFrame, goals: DataFrame) -> DataFrame:
     Quotas are rounded down, and the cents left over go to the largest remainders, smaller customer id first.
     Negative goals are not split.
     """
-    goal_cents = (F.round("goal", 2) * 100).cast("decimal(18,0)").alias("goal_cents")
-    in_cents = goals.where(F.col("goal") >= 0).select(*GOAL_KEY, goal_cents)
+    goal_cents = (F.round("exact_goal", 2) * 100).cast("decimal(18,0)").alias("goal_cents")
+    in_cents = goals.where(F.col("exact_goal") >= 0).select(*GOAL_KEY, goal_cents)
     quotas = with_goal_and_total(_positive_volumes(sales), in_cents).select(
         *GOAL_KEY,
         "customer_id",
@@ -167,6 +175,6 @@ def _positive_volumes(sales: DataFrame) -> DataFrame:
 
 def _volumes_with_positive_goals(sales: DataFrame, goals: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """The stored positive volumes under positive goals, those goals as doubles, and whether they fit a broadcast."""
-    goals = goals.where(F.col("goal") > 0).select(*GOAL_KEY, F.col("goal").cast("double"))
+    goals = goals.where(F.col("exact_goal") > 0).select(*GOAL_KEY, "goal")
     small = fits_broadcast(goals)
     return materialize(lookup(_positive_volumes(sales), goals, GOAL_KEY, "left_semi", small=small)), goals, small

@@ -53,12 +53,19 @@ class Dimension:
 
         The same sales give the same keys, whatever their order or partitioning.
         """
-        return number_rows(self.members(sales), self.columns, self.key)
+        return self.keyed(self.members(sales))
 
-    def additions(self, sales: DataFrame, standing: DataFrame) -> DataFrame:
-        """The members of the sales that the ``standing`` dimension lacks, keyed on from its greatest key."""
+    def keyed(self, members: DataFrame) -> DataFrame:
+        """Distinct members with the keys that ``build`` gives them."""
+        return number_rows(members, self.columns, self.key)
+
+    def additions(self, sales: DataFrame, standing: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The members of the sales that the ``standing`` dimension lacks, keyed on from its greatest key.
+
+        If its members that occur in the sales are ``known`` already, the others are not compared.
+        """
         next_key = standing.agg(F.zeroifnull(F.max(self.key) + 1)).first()[0]
-        unknown = self.members(sales).subtract(standing.select(*self.columns))
+        unknown = self.members(sales).subtract((standing if known is None else known).select(*self.columns))
         return number_rows(unknown, self.columns, self.key, start=next_key)
 
 
@@ -77,16 +84,21 @@ FACT_DIMENSIONS = (CUSTOMER, BRAND, MATERIAL)
 MEMBER_COLUMNS = [name for dimension in FACT_DIMENSIONS for name in dimension.columns]
 
 
+def real_goals(goals: DataFrame) -> DataFrame:
+    """The goals other than one under the name and year of the member for sales without a goal."""
+    return goals.where((F.col("brand_desc") != UNKNOWN) | (F.col("year") != NO_GOAL_YEAR))
+
+
 def goal_dimension(goals: DataFrame) -> DataFrame:
     """Key the usable goals and add the member that sales without a goal point to."""
-    takes_its_place = (F.col("brand_desc") == UNKNOWN) & (F.col("year") == NO_GOAL_YEAR)
     no_goal = goals.sparkSession.range(1, numPartitions=1).select(
         F.lit(UNKNOWN).alias("brand_desc"),
-        F.lit(0).alias("goal"),
+        F.lit(0.0).alias("goal"),
+        F.lit(0).alias("exact_goal"),
         F.lit(NO_GOAL_YEAR).alias("year"),
         F.lit(NO_GOAL_KEY).alias("sk_goal"),
     )
-    return no_goal.unionByName(number_rows(goals.where(~takes_its_place), GOAL_KEY, "sk_goal"))
+    return no_goal.unionByName(number_rows(real_goals(goals), GOAL_KEY, "sk_goal"))
 
 
 def calendar_dimension(

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.text import parse_integer, parse_number
+from tallymart.functions.text import parse_exact_number, parse_integer, parse_number
 from tallymart.operators.joins import lookup
 
 GOAL_KEY = ["brand_desc", "year"]
+GOAL_AMOUNT = ["goal", "exact_goal"]
+"""A goal as the double that tables and reports show, and as the decimal that is compared with and split into cents."""
+
 USABLE, DUPLICATE = "usable", "duplicate"
 
 _REPEATS_NAMED_IN_ERROR = 100
@@ -21,13 +24,14 @@ class RepeatedGoalsError(ValueError):
 
 
 def judge_goals(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the exact ``goal``, the ``year`` and a ``verdict`` to every row of a goal list.
+    """Add the ``GOAL_AMOUNT``, the ``year`` and a ``verdict`` to every row of a goal list.
 
     The verdict is the first that applies of ``no_brand``, ``bad_year``, ``bad_goal``, ``duplicate`` and ``usable``.
     All copies of a repeated brand and year are duplicates, since nothing says which one is meant. To judge
     several lists at once, name the columns that tell them apart in ``within``.
     """
-    typed = staged.withColumns({"goal": parse_number(F.col("goal_raw")), "year": parse_integer(F.col("year_raw"))})
+    amount = {"goal": parse_number(F.col("goal_raw")), "exact_goal": parse_exact_number(F.col("goal_raw"))}
+    typed = staged.withColumns({**amount, "year": parse_integer(F.col("year_raw"))})
     copies = F.count("goal").over(Window.partitionBy(*within, *GOAL_KEY))
     verdict = (
         F.when(F.isnull("brand_desc"), "no_brand")
@@ -40,8 +44,8 @@ def judge_goals(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def usable_goals(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The goals that can be used: ``brand_desc``, ``year`` and the exact ``goal``, once per brand and year."""
-    return judge_goals(staged, within).where(F.col("verdict") == USABLE).select(*within, *GOAL_KEY, "goal")
+    """The goals that can be used: ``brand_desc``, ``year`` and the ``GOAL_AMOUNT``, once per brand and year."""
+    return judge_goals(staged, within).where(F.col("verdict") == USABLE).select(*within, *GOAL_KEY, *GOAL_AMOUNT)
 
 
 def rejected_goals(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -49,18 +53,25 @@ def rejected_goals(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return judge_goals(staged, within).where(F.col("verdict") != USABLE)
 
 
-def require_unique_goals(judged: DataFrame) -> None:
-    """Raise ``RepeatedGoalsError``, naming the brands and years, if judged goals hold a duplicate."""
+def require_unique_goals(judged: DataFrame, table_name: str) -> None:
+    """Raise ``RepeatedGoalsError`` if the judged goals, which are stored as ``table_name``, hold a duplicate."""
     repeats = judged.where(F.col("verdict") == DUPLICATE).select(*GOAL_KEY).distinct()
     named = repeats.orderBy(*GOAL_KEY).take(_REPEATS_NAMED_IN_ERROR)
     if named:
         names = ", ".join(f"{brand!r} in {year}" for brand, year in named)
-        raise RepeatedGoalsError(f"{repeats.count()} brand-years have more than one goal: {names}")
+        raise RepeatedGoalsError(
+            f"{repeats.count()} brand-years have more than one goal. {table_name} lists them all; the first are {names}"
+        )
+
+
+def reaches_goal(money: Column) -> Column:
+    """Whether an amount is at least the row's ``exact_goal``. A plain comparison would round off its last places."""
+    return money >= F.ceil("exact_goal", 2)
 
 
 def attach_goals(sales: DataFrame, goals: DataFrame) -> DataFrame:
     """Add the ``goal`` of exactly each sale's brand name and year, null if there is none."""
-    return lookup(sales, goals.select(*GOAL_KEY, F.col("goal").cast("double")), GOAL_KEY)
+    return lookup(sales, goals.select(*GOAL_KEY, "goal"), GOAL_KEY)
 
 
 def revise_goals(current: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -69,18 +80,27 @@ def revise_goals(current: DataFrame, revisions: DataFrame) -> DataFrame:
     ``current`` and the result hold each goal with its ``staged_goal``, ``last_upload_id`` and number of
     ``changes``. An upload that is not newer than a goal's last one is skipped, so it never counts twice.
     """
-    standing = current.withColumnRenamed("goal", "standing_goal")
+    amount = F.struct(*GOAL_AMOUNT)
+    standing = current.withColumn("standing_goal", amount).drop(*GOAL_AMOUNT)
     is_newer = F.isnull("last_upload_id") | (F.col("upload_id") > F.col("last_upload_id"))
-    previous = F.coalesce(F.lag("goal").over(Window.partitionBy(*GOAL_KEY).orderBy("upload_id")), "standing_goal")
+    previous = F.coalesce(F.lag(amount).over(Window.partitionBy(*GOAL_KEY).orderBy("upload_id")), "standing_goal")
     return (
         revisions.join(standing, GOAL_KEY, "left")
         .where(is_newer)
-        .withColumn("is_change", ~previous.eqNullSafe(F.col("goal")))
+        .withColumn("is_change", ~previous.eqNullSafe(amount))
         .groupBy(*GOAL_KEY)
         .agg(
-            F.max_by("goal", "upload_id").alias("goal"),
+            *(F.max_by(name, "upload_id").alias(name) for name in GOAL_AMOUNT),
             F.max("staged_goal").alias("staged_goal"),
             F.max("upload_id").alias("last_upload_id"),
             (F.zeroifnull(F.max("changes")) + F.count_if("is_change")).alias("changes"),
         )
     )
+
+
+def changed_goals(old_goals: DataFrame, new_goals: DataFrame) -> DataFrame:
+    """The brand-years whose goal is new, different or withdrawn, with the new ``GOAL_AMOUNT`` if there is one."""
+    amount = F.struct(*GOAL_AMOUNT)
+    old = old_goals.select(*GOAL_KEY, amount.alias("old_goal"))
+    both = old.join(new_goals.select(*GOAL_KEY, *GOAL_AMOUNT), GOAL_KEY, "full")
+    return both.where(~F.col("old_goal").eqNullSafe(amount)).drop("old_goal")

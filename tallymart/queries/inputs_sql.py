@@ -83,7 +83,9 @@ filled AS (
         coalesce(material_type, 'N/A') AS material_type)
     FROM sales),
 judged_goals AS ({judged("staged_goals")}),
-goals AS (SELECT brand_desc, year, exact_goal, exact_goal::DOUBLE AS goal FROM judged_goals WHERE verdict = 'usable'),
+goals AS (
+    SELECT brand_desc, year, exact_goal, TRY_CAST(goal_raw AS DOUBLE) AS goal
+    FROM judged_goals WHERE verdict = 'usable'),
 goal_fields AS (
     SELECT upload_id, file_name, line_number,
         list_transform(

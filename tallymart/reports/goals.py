@@ -11,7 +11,7 @@ from tallymart.functions.numbers import ratio_if_positive, sum_or_zero
 from tallymart.functions.text import fold_name
 from tallymart.operators.allocation import customer_volumes, with_goal_and_total
 from tallymart.operators.cleaning import computed_once, dated
-from tallymart.operators.goals import GOAL_KEY
+from tallymart.operators.goals import GOAL_KEY, reaches_goal
 from tallymart.runtime import materialize
 
 
@@ -27,7 +27,7 @@ def attainment_of_volumes(amounts: DataFrame, goals: DataFrame) -> DataFrame:
     status = (
         F.when(goal.isNull(), "no_goal")
         .when(F.isnull("sold"), "no_sales")
-        .when(volume >= goal, "met")
+        .when(reaches_goal(volume), "met")
         .otherwise("missed")
     )
     return volumes.join(goals, GOAL_KEY, "full").select(
@@ -49,7 +49,7 @@ def customer_attainment(sales: DataFrame, goals: DataFrame) -> DataFrame:
         .withColumn("year", F.col("year") + 1)
     )
     target = F.col("goal") * ratio_if_positive(F.col("volume"), F.col("brand_volume"))
-    return with_goal_and_total(prior, goals.withColumn("goal", F.col("goal").cast("double"))).select(
+    return with_goal_and_total(prior, goals).select(
         *GOAL_KEY,
         "customer_id",
         F.col("volume").alias("prior_volume"),
@@ -78,7 +78,7 @@ def pacing(sales: DataFrame, goals: DataFrame) -> DataFrame:
             "month",
             F.zeroifnull("amount").alias("amount"),
             F.zeroifnull(F.sum("amount").over(Window.partitionBy(*GOAL_KEY).orderBy("month"))).alias("ytd_amount"),
-            (F.col("goal").cast("double") * (days_gone / days_in_year)).alias("ytd_goal"),
+            (F.col("goal") * (days_gone / days_in_year)).alias("ytd_goal"),
         )
         .withColumn("pace", ratio_if_positive(F.col("ytd_amount"), F.col("ytd_goal")))
     )
@@ -102,6 +102,7 @@ def year_end_projection(sales: DataFrame, goals: DataFrame, as_of: date) -> Data
 
     to_date, days_left = F.zeroifnull("to_date"), (date(as_of.year, 12, 31) - as_of).days
     projected = ratio_if_positive(to_date, F.lit(season_gone))
+    still_needed = F.greatest(F.col("exact_goal") - to_date, F.lit(0))
     return (
         goals.where(F.col("year") == as_of.year)
         .join(totals, GOAL_KEY, "left")
@@ -111,7 +112,7 @@ def year_end_projection(sales: DataFrame, goals: DataFrame, as_of: date) -> Data
             to_date.alias("ytd_amount"),
             projected.alias("projected"),
             ratio_if_positive(projected, F.col("goal")).alias("projected_attainment"),
-            ratio_if_positive(F.greatest(F.col("goal") - to_date, F.lit(0)), F.lit(days_left)).alias("needed_per_day"),
+            ratio_if_positive(still_needed, F.lit(days_left)).alias("needed_per_day"),
         )
     )
 
@@ -126,7 +127,7 @@ def residuals(allocation: DataFrame, goals: DataFrame) -> DataFrame:
         "goal",
         F.zeroifnull("parts").alias("allocations"),
         allocated.alias("allocated"),
-        (F.col("goal") - allocated).alias("residual"),
+        (F.col("exact_goal") - allocated).alias("residual"),
     )
 
 

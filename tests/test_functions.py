@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import date_shape, parse_date
 from tallymart.functions.numbers import part_in_cents, rounded_ratio
-from tallymart.functions.text import EXACT_NUMBER, clean_header, digits_only, fold_name, parse_integer, parse_number
+from tallymart.functions.text import (
+    EXACT_NUMBER,
+    clean_header,
+    digits_only,
+    fold_name,
+    parse_exact_number,
+    parse_integer,
+    parse_number,
+)
 from tests.support.compare import round_exactly
 
 CASES = {
@@ -36,6 +44,15 @@ CASES = {
         **dict.fromkeys(["2147483648", "12.0", "1e2", "\t12", "12\n", "1 2", "-", "１２", "box", "", None]),
     },
     parse_number: {
+        " -1.50 ": -1.5,
+        "0.0000001234567891234": 1.234567891234e-07,
+        "0.0000000000000005": 5e-16,
+        **dict.fromkeys(["1234567890123456", "1,5", "1.", ".5", "1e3", "NaN", "1\n", "", None]),
+    },
+    parse_exact_number: {
+        "0.0000000000000005": Decimal("0.000000000000001"),
+        "-100.00000000000000000070": Decimal("-100.000000000000001"),
+        "100.00000000000000000000": Decimal(100),
         " -1.50 ": Decimal("-1.5"),
         "+999999999999999.99": Decimal("999999999999999.99"),
         "0.00499999999999999999": Decimal("0.004999999999999"),

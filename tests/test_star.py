@@ -122,7 +122,7 @@ def test_sales_of_an_id_with_several_members_are_not_multiplied(spark, layer):
     sales = typed_sales(spark, [sale(), sale(amount=20, zip_raw="2", b2b_status=False), sale(date_raw=None)])
     mart = Mart(layer).build(sales, goal_list(spark), only=SALES_STAR)
     assert rows_of(mart.read("fact_sales"), "sk_goal", "amount") == [(-1, 10), (-1, 20)]
-    assert rows_of(mart.read("dim_goal")) == [("N/A", 0, -1, -1)]
+    assert rows_of(mart.read("dim_goal")) == [("N/A", 0, 0, -1, -1)]
 
 
 def test_null_and_literal_unknown_are_one_member(spark):
@@ -143,10 +143,10 @@ def test_calendar_takes_another_range_and_widens_it_for_sales_outside(spark, lay
 
 def test_repeated_goals_are_set_aside_or_fail_by_name(spark, layer):
     staged = frame(spark, [("A", "1", "2024"), ("A", "1", " 2024"), ("B", "2", "2024"), ("B", "x", "2024")], GOALS)
-    assert rows_of(screen_goals(layer, staged)) == [("B", 2024, 2)]
+    assert rows_of(screen_goals(layer, staged)) == [("B", 2024, 2, 2)]
     rejected = rows_of(layer.table("rejected_goals").read(), "brand_desc", "verdict")
     assert rejected == [("A", "duplicate"), ("A", "duplicate"), ("B", "bad_goal")]
-    with pytest.raises(RepeatedGoalsError, match="'A' in 2024"):
+    with pytest.raises(RepeatedGoalsError, match="rejected_goals lists them all.*'A' in 2024"):
         screen_goals(layer, staged, strict=True)
 
 
