@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.text import or_unknown
@@ -20,59 +21,63 @@ from tallymart.operators.dimensions import (
     Dimension,
 )
 from tallymart.operators.goals import GOAL_KEY
-from tallymart.operators.joins import lookup, lookup_all
+from tallymart.operators.joins import Lookup, lookup, lookup_all
 from tallymart.runtime import materialize
 
 FACT_GRAIN = ["sk_customer", "sk_brand", "date", "sk_material", "sk_goal"]
 
-ReadTable = Callable[[str], DataFrame]
-"""Gives the stored rows of a dimension by its table name, as ``Mart.read`` does."""
 
+class Dimensions(Protocol):
+    """Where stored dimensions come from, such as a ``Mart``."""
 
-def sales_fact(sales: DataFrame, read: ReadTable) -> DataFrame:
+    def lookup(self, name: str, keys: Sequence[str], columns: Sequence[str | Column]) -> Lookup:
+        """The dimension table of that name, for finding ``columns`` by ``keys``."""
+
+
+def sales_fact(sales: DataFrame, dimensions: Dimensions, measures: Sequence[Column] = ()) -> DataFrame:
     """Sum the dated sales per day and customer, brand, material and goal key.
 
     Each dimension is matched on all of its columns, null matching null. A match on the id alone would multiply the
-    revenue of every id with several members.
+    revenue of every id with several members. Further ``measures``, named columns of a sale, are summed too.
     """
     # Customers come last: theirs is the join that shuffles at scale, and by then the other texts are keys.
-    tables = [(read("dim_goal").select(*GOAL_KEY, "sk_goal"), GOAL_KEY)]
-    tables += [(_members(read, dimension), dimension.columns) for dimension in (BRAND, MATERIAL, CUSTOMER)]
-    rows = dated(sales).select(*MEMBER_COLUMNS, F.col("sale_date").alias("date"), "year", "amount")
+    tables = [dimensions.lookup("dim_goal", GOAL_KEY, ["sk_goal"])]
+    tables += [dimensions.lookup(one.table, one.columns, [one.key]) for one in (BRAND, MATERIAL, CUSTOMER)]
+    rows = dated(sales).select(*MEMBER_COLUMNS, F.col("sale_date").alias("date"), "year", "amount", *measures)
     return (
         lookup_all(MATERIAL.fill(BRAND.fill(rows)), tables, null_safe=True)
         .fillna({"sk_goal": NO_GOAL_KEY})
         .groupBy(*FACT_GRAIN)
-        .agg(F.sum("amount").alias("amount"))
+        .agg(*(F.sum(name).alias(name) for name in rows.columns[rows.columns.index("amount") :]))
     )
 
 
-def attach_members(fact: DataFrame, read: ReadTable, dimensions: Sequence[Dimension]) -> DataFrame:
+def attach_members(fact: DataFrame, dimensions: Dimensions, wanted: Sequence[Dimension]) -> DataFrame:
     """Add the columns of the members that a fact's keys point to."""
-    return lookup_all(fact, [(_members(read, dimension), [dimension.key]) for dimension in dimensions])
+    return lookup_all(fact, [_members(dimensions, dimension) for dimension in wanted])
 
 
-def describe_sales_fact(fact: DataFrame, read: ReadTable) -> DataFrame:
+def describe_sales_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add what the sales fact's four keys point to: the three members, ``goal_year`` and ``goal``."""
-    goals = read("dim_goal").select("sk_goal", F.col("year").alias("goal_year"), F.col("goal").cast("double"))
-    members = [(_members(read, dimension), [dimension.key]) for dimension in FACT_DIMENSIONS]
-    return lookup_all(fact, [*members, (goals, ["sk_goal"])])
+    goals = dimensions.lookup("dim_goal", ["sk_goal"], [F.col("year").alias("goal_year"), "goal"])
+    return lookup_all(fact, [*(_members(dimensions, dimension) for dimension in FACT_DIMENSIONS), goals])
 
 
-def wide_sales_fact(fact: DataFrame, read: ReadTable) -> DataFrame:
+def wide_sales_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The sales fact with the attributes of all six dimensions in place of its keys, row for row."""
     # Addresses are joined to the customers, not to the fact, so the fact is shuffled once at most.
-    addresses = read(ADDRESS.table).select(F.col("zip_code").alias("address_code"), "city", "state")
-    customers = _members(read, CUSTOMER).withColumn("address_code", or_unknown("zip_code"))
-    located = materialize(lookup(customers, addresses, ["address_code"]).drop("address_code"))
+    addresses = dimensions.lookup(ADDRESS.table, ["zip_code"], ["city", "state"])
+    customers = _members(dimensions, CUSTOMER).table.withColumn("address_code", or_unknown("zip_code"))
+    by_code = addresses.table.withColumnRenamed("zip_code", "address_code")
+    located = materialize(lookup(customers, by_code, ["address_code"], small=addresses.small).drop("address_code"))
 
     calendar_columns = ["year", "quarter", "year_month", "weekend"]
     tables = [
-        (located, [CUSTOMER.key]),
-        (_members(read, BRAND), [BRAND.key]),
-        (_members(read, MATERIAL), [MATERIAL.key]),
-        (read("dim_goal").select("sk_goal", F.col("goal").cast("double")), ["sk_goal"]),
-        (read("dim_calendar").select("date", *calendar_columns), ["date"]),
+        Lookup(located, [CUSTOMER.key]),
+        _members(dimensions, BRAND),
+        _members(dimensions, MATERIAL),
+        dimensions.lookup("dim_goal", ["sk_goal"], ["goal"]),
+        dimensions.lookup("dim_calendar", ["date"], calendar_columns),
     ]
     columns = ["date", *MEMBER_COLUMNS, "city", "state", *calendar_columns, "goal", "amount"]
     return lookup_all(fact, tables).select(*columns)
@@ -84,5 +89,5 @@ def yearly_customers(rows: DataFrame, day: str, customer: Sequence[str]) -> Data
     return active.groupBy("year").agg(F.count("*").alias("customers")).orderBy(F.desc("year"))
 
 
-def _members(read: ReadTable, dimension: Dimension) -> DataFrame:
-    return read(dimension.table).select(*dimension.columns, dimension.key)
+def _members(dimensions: Dimensions, dimension: Dimension) -> Lookup:
+    return dimensions.lookup(dimension.table, [dimension.key], dimension.columns)

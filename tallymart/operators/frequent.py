@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ def frequent_values(rows: DataFrame, value: str, one_in: int) -> list[int]:
     return [item for (item,) in found.collect()]
 
 
-def may_be_frequent(rows: DataFrame, value: str, one_in: int) -> Column:
-    """A test for whether the SQL expression ``value`` is among the ``frequent_values`` of ``rows``."""
-    found = frequent_values(rows, value, one_in)
+def is_among(value: str, found: Sequence[int]) -> Column:
+    """A test for whether the SQL expression ``value`` is one of the ``frequent_values`` that were found for it."""
     return F.expr(f"{value} IN ({', '.join(f'{item}L' for item in found)})") if found else F.lit(False)

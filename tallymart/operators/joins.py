@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.frequent import may_be_frequent
+from tallymart.operators.frequent import frequent_values, is_among
 from tallymart.runtime import run_together, shuffle_width
 from tallymart.schemas import quoted
 
@@ -23,14 +24,45 @@ _SALTS_PER_TASK = 8
 _RAREST_HOT_KEY = 1000
 
 
+class Lookup(NamedTuple):
+    """A table with one row per key, and what is already known of it, so that it need not be measured again.
+
+    ``hot`` holds the ``key_hash`` of every key that one in ``rows_per_hot_key`` of the rows looking it up have.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    small: bool | None = None
+    hot: Sequence[int] | None = None
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a broadcast table have."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """What a row of plain columns, text and arrays of numbers takes in a broadcast."""
+    varying = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    varying += [F.array_size(name) * _FIELD_BYTES for name, kind in table.dtypes if kind.startswith("array")]
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+    return sum((F.coalesce(size, F.lit(0)) for size in varying), fixed)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of plain columns, text and arrays of numbers against the session's broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    lengths = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    lengths += [F.sum(F.array_size(name)) * _FIELD_BYTES for name, kind in table.dtypes if kind.startswith("array")]
-    row_count, *varying_bytes = table.agg(F.count("*"), *lengths).first()
-    fixed_bytes = row_count * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))
-    return fixed_bytes + sum(filter(None, varying_bytes)) <= limit
+    """Measure a table against the session's broadcast limit."""
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+
+
+def rows_per_hot_key(spark: SparkSession) -> int:
+    """A key is hot if one row in this many has it, which would fill half a task."""
+    return min(2 * shuffle_width(spark), _RAREST_HOT_KEY)
+
+
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys, as the types that they have in ``rows``."""
+    kinds = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kinds[key]})' for key in keys)})"
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -64,19 +96,22 @@ def lookup(
 
 
 def lookup_all(
-    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], *, null_safe: bool = False
+    rows: DataFrame, tables: Sequence[Lookup | tuple[DataFrame, Sequence[str]]], *, null_safe: bool = False
 ) -> DataFrame:
     """A left ``lookup`` in each of several tables, in order, by keys that ``rows`` already have.
 
     The tables are measured side by side, and hot keys are sought in ``rows`` without running the joins before.
     """
-    are_small = run_together(rows.sparkSession, [partial(fits_broadcast, table) for table, _ in tables])
+
+    def measured(known: Lookup) -> Lookup:
+        return known._replace(small=fits_broadcast(known.table)) if known.small is None else known
+
     joined = rows
-    for (table, keys), small in zip(tables, are_small):
+    for table, keys, small, hot in run_together(rows.sparkSession, [partial(measured, Lookup(*one)) for one in tables]):
         if small:
             joined = _join(joined, F.broadcast(table), keys, "left", null_safe)
         else:
-            joined = _salted_join(joined, table, keys, "left", null_safe, _hot_key_test(rows, keys))
+            joined = _salted_join(joined, table, keys, "left", null_safe, _hot_key_test(rows, keys, hot))
     return joined
 
 
@@ -92,12 +127,11 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null
     return rows.join(table.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True, on either side of a join, at least for the keys that alone would fill half a task."""
-    kinds = dict(rows.dtypes)
-    typed_keys = ", ".join(f"CAST({quoted(key)} AS {kinds[key]})" for key in keys)
-    one_in = min(2 * shuffle_width(rows.sparkSession), _RAREST_HOT_KEY)
-    return may_be_frequent(rows, f"xxhash64({typed_keys})", one_in)
+def _hot_key_test(rows: DataFrame, keys: Sequence[str], hot: Sequence[int] | None = None) -> Column:
+    """True, on either side of a join, at least for the hot keys. Unless they are given, a sketch finds them."""
+    if hot is None:
+        hot = frequent_values(rows, key_hash(rows, keys), rows_per_hot_key(rows.sparkSession))
+    return is_among(key_hash(rows, keys), hot)
 
 
 def _salted_join(

@@ -61,7 +61,7 @@ def read_replies(replies: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS) -> Da
 
 def attach_addresses(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add the ``city`` and ``state`` of each row's ``zip_code`` from stored lookups, null where unresolved."""
-    return lookup(rows, addresses.select("zip_code", "city", "state"), ["zip_code"])
+    return lookup(rows, addresses.where(F.col("status") == OK).select("zip_code", "city", "state"), ["zip_code"])
 
 
 def postal_requests(staged: DataFrame, url_template: str) -> DataFrame:

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.allocation import allocate_from_fact
+from tallymart.operators.census import SALE_DAY, Census
 from tallymart.operators.dimensions import ADDRESS, BRAND, CUSTOMER, MATERIAL, calendar_dimension, goal_dimension
 from tallymart.operators.facts import sales_fact, wide_sales_fact, yearly_customers
+from tallymart.operators.joins import Lookup, fits_broadcast
 from tallymart.operators.trailing import customer_trailing
 from tallymart.plans.progress import BuildLog, write_tables
-from tallymart.schemas import FACT_CUSTOMER_TRAILING, FACT_GOAL_ALLOCATION, FACT_SALES, conform, decimals_as_doubles
+from tallymart.schemas import (
+    FACT_CUSTOMER_TRAILING,
+    FACT_GOAL_ALLOCATION,
+    FACT_SALES,
+    conform,
+    decimals_as_doubles,
+    schema_of,
+)
 from tallymart.storage.tables import Layer, Table
 
 DIMENSIONS = ("dim_calendar", "dim_customer", "dim_address", "dim_material", "dim_brand", "dim_goal")
@@ -46,18 +55,27 @@ class Mart:
     """The star schema in one layer.
 
     A new member shifts the keys of those after it, so a build replaces dimensions and facts together. To add
-    deliveries under stable keys, see ``tallymart.plans.deliveries``.
+    deliveries under stable keys, see ``tallymart.plans.live_mart``.
     """
 
     layer: Layer
+    _is_small: dict[str, bool] = field(default_factory=dict, init=False, compare=False)
+    _hot_members: dict[str, list[int]] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of one of the mart's tables."""
         return self.layer.table(name).read()
 
+    def lookup(self, name: str, keys: Sequence[str], columns: Sequence[str | Column]) -> Lookup:
+        """A dimension for finding ``columns`` by ``keys``, with what its build found out about its size and members."""
+        by_member = not keys[0].startswith("sk_")
+        hot = self._hot_members.get(name) if by_member else None
+        return Lookup(self.read(name).select(*keys, *columns), keys, self._is_small.get(name), hot)
+
     def store(self, name: str, rows: DataFrame) -> Table:
         """Replace a table's rows. A fact keeps its declared types; any other table takes those of the rows."""
         table = self.layer.table(name)
+        self._is_small.pop(name, None)
         if name in FACT_SCHEMAS:
             return table.create(FACT_SCHEMAS[name]).overwrite(conform(rows, FACT_SCHEMAS[name]))
         return table.overwrite(rows, replace_schema=True)
@@ -67,42 +85,47 @@ class Mart:
     ) -> Mart:
         """Build the model and its ``customers_per_year`` report from the flat table and the usable goals.
 
-        ``only`` limits the build to some tables; whatever they read must be among them or stored already.
+        All dimensions together take one scan of the sales, and the sales fact a second. ``only`` limits the build to
+        some tables; whatever they read must be among them or stored already.
         """
+        stages = [[name for name in stage if only is None or name in only] for stage in _STAGES]
+        drawn = {one.table: one for one in (CUSTOMER, ADDRESS, MATERIAL, BRAND) if one.table in stages[0]}
+        census = Census(flat, [*drawn.values(), *([SALE_DAY] if "dim_calendar" in stages[0] else [])])
         recipes: dict[str, Callable[[], DataFrame]] = {
-            "dim_calendar": lambda: calendar_dimension(flat),
-            "dim_customer": lambda: CUSTOMER.build(flat),
-            "dim_address": lambda: ADDRESS.build(flat),
-            "dim_material": lambda: MATERIAL.build(flat),
-            "dim_brand": lambda: BRAND.build(flat),
+            "dim_calendar": lambda: calendar_dimension(census.members(SALE_DAY)),
             "dim_goal": lambda: goal_dimension(goals),
-            "fact_sales": lambda: sales_fact(flat, self.read),
+            "fact_sales": lambda: sales_fact(flat, self),
             "fact_customer_trailing": lambda: customer_trailing(flat),
             "fact_goal_allocation": lambda: allocate_from_fact(self.read("fact_sales"), self.read("dim_goal")),
             "customers_per_year": lambda: yearly_customers(self.read("fact_sales"), "date", [CUSTOMER.key]),
         }
 
         def write(table: Table) -> None:
-            self.store(table.name, recipes[table.name]())
-
-        for stage in _STAGES:
-            write_tables(self.layer, {name: write for name in stage if only is None or name in only}, log)
+            if dimension := drawn.get(table.name):
+                self.store(table.name, dimension.keyed(census.members(dimension)))
+                self._is_small[table.name], self._hot_members[table.name] = census.profile(dimension)
+            else:
+                self.store(table.name, recipes[table.name]())
+                if table.name in DIMENSIONS:
+                    self._is_small[table.name] = fits_broadcast(table.read())
+
+        for stage in stages:
+            write_tables(self.layer, dict.fromkeys(stage, write), log)
         return self
 
-    def export_wide_fact(self, folder: str) -> DataFrame:
-        """Write the sales fact with all its attributes to a new folder, split by year, and read it back."""
-        wide = decimals_as_doubles(wide_sales_fact(self.read("fact_sales"), self.read))
-        wide.write.save(folder, self.layer.format, partitionBy="year")
-        return self.layer.spark.read.load(folder, self.layer.format, wide.schema).select(*wide.columns)
+    def export_wide_fact(self, export: Table) -> DataFrame:
+        """Replace ``export``, a folder split by year, with the sales fact and all its attributes, and read it back."""
+        wide = decimals_as_doubles(wide_sales_fact(self.read("fact_sales"), self))
+        return export.create(schema_of(wide), ["year"]).overwrite(wide).read().select(*wide.columns)
 
 
-def control_totals(tables: Iterable[Table], summed: Mapping[str, str] = CONTROL_TOTALS) -> DataFrame:
-    """Measure stored tables: ``table_name``, ``row_count`` and the ``total`` of the column named in ``summed``."""
+def control_total(name: str, rows: DataFrame, summed: Column | str | None) -> DataFrame:
+    """One row of ``table_name``, ``row_count`` and the ``total`` of ``summed``, which is null without one."""
+    column = F.col(summed) if isinstance(summed, str) else F.lit(summed)
+    total = F.sum(column.cast("decimal(38,10)")).cast("double")
+    return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total.alias("total"))
 
-    def measure(table: Table) -> DataFrame:
-        column = F.col(summed[table.name]) if table.name in summed else F.lit(None)
-        total = F.sum(column.cast("decimal(38,10)")).cast("double")
-        label = F.lit(table.name).alias("table_name")
-        return table.read().agg(label, F.count("*").alias("row_count"), total.alias("total"))
 
-    return reduce(DataFrame.unionByName, map(measure, tables))
+def control_totals(tables: Iterable[Table], summed: Mapping[str, str] = CONTROL_TOTALS) -> DataFrame:
+    """The ``control_total`` of each stored table, over the column that ``summed`` names for it."""
+    return reduce(DataFrame.unionByName, (control_total(one.name, one.read(), summed.get(one.name)) for one in tables))

@@ -30,7 +30,7 @@ def refresh_report_feed(mart: Mart, feed: Layer) -> DataFrame:
     """
     attributes = list(dict.fromkeys(name for names in SALES_DATA_SETS.values() for name in names))
     totals = materialize(
-        wide_sales_fact(mart.read("fact_sales"), mart.read)
+        wide_sales_fact(mart.read("fact_sales"), mart)
         .groupingSets([list(names) for names in SALES_DATA_SETS.values()], *attributes)
         .agg(F.grouping_id().alias("left_out"), F.sum("amount").alias("amount"))
     )

@@ -54,7 +54,7 @@ def dim_goal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable goals with repeatable keys, and the member for sales without a goal."""
     mart = Mart(Layer.scratch(spark))
     goals = screen_goals(mart.layer, Inputs(spark, data_dir).read("staged_goals"))
-    return decimals_as_doubles(mart.store("dim_goal", goal_dimension(goals)).read())
+    return mart.store("dim_goal", goal_dimension(goals)).read().drop("exact_goal")
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact and its dimensions, and show each fact row with the members that its keys point to."""
     inputs = Inputs(spark, data_dir)
     mart = Mart(Layer.scratch(spark)).build(inputs.sales(), inputs.goals(), only=SALES_STAR)
-    return decimals_as_doubles(describe_sales_fact(mart.read("fact_sales"), mart.read))
+    return decimals_as_doubles(describe_sales_fact(mart.read("fact_sales"), mart))
 
 
 def fact_customer_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def fact_goal_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each goal's split among its customers by their sales, and show it with the members' columns."""
     inputs = Inputs(spark, data_dir)
     mart = Mart(Layer.scratch(spark)).build(inputs.sales(), inputs.goals(), only=(*SALES_STAR, "fact_goal_allocation"))
-    allocation = attach_members(mart.read("fact_goal_allocation"), mart.read, (CUSTOMER, BRAND))
+    allocation = attach_members(mart.read("fact_goal_allocation"), mart, (CUSTOMER, BRAND))
     return allocation.orderBy("brand_desc", "sk_customer", "year")
 
 
@@ -90,7 +90,7 @@ def customers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def denormalize_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales fact with all its dimensions' attributes as one wide table for reporting tools."""
     mart = _build_from_staged(Inputs(spark, data_dir), Layer.scratch(spark), only=(*DIMENSIONS, "fact_sales"))
-    return mart.export_wide_fact(f"{mart.layer.location}/wide_sales_export")
+    return mart.export_wide_fact(mart.layer.table("wide_sales_export"))
 
 
 def visual_report_feed(spark: SparkSession, data_dir: str) -> DataFrame:

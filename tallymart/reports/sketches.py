@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.cleaning import dated, having
-from tallymart.operators.frequent import may_be_frequent
+from tallymart.operators.frequent import frequent_values, is_among
 from tallymart.runtime import materialize
 
 
@@ -54,7 +54,8 @@ def heavy_buyers(sales: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     pair = ["customer_id", "brand_id"]
     pairs = having(sales, *pair)
-    is_candidate = may_be_frequent(pairs, "xxhash64(customer_id, brand_id)", one_in)
+    pair = "xxhash64(customer_id, brand_id)"
+    is_candidate = is_among(pair, frequent_values(pairs, pair, one_in))
     group = (F.when(is_candidate, F.col(name)).alias(name) for name in pair)
     counts = materialize(pairs.groupBy(*group).agg(F.count("*").alias("sale_count")))
     total = F.lit(counts.agg(F.sum("sale_count")).first()[0]).cast("bigint")
