@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--postal-timeout-ms", type=int, default=DEFAULT_TIMEOUT_MS, help="default: %(default)s")
     build.add_argument("--postal-concurrency", type=int, default=DEFAULT_CONCURRENCY, help="default: %(default)s")
     build.add_argument("--strict", action="store_true", help="fail on repeated goals instead of setting them aside")
+    build.add_argument("--extra-columns", action="store_true", help="carry further workbook columns to the flat table")
     build.add_argument("--build-id", help="name this build, so that running it again resumes it")
     build.set_defaults(run=_build)
 
@@ -64,7 +65,8 @@ def _missing_for_build(options: argparse.Namespace) -> str | None:
 
 def _build(options: argparse.Namespace) -> None:
     spark = build_session()
-    warehouse = Warehouse.at(spark, options.warehouse, options.name, options.format, options.strict)
+    choices = {"strict": options.strict, "extra_columns": options.extra_columns}
+    warehouse = Warehouse.at(spark, options.warehouse, options.name, options.format, **choices)
     log = BuildLog(warehouse.mart, options.build_id) if options.build_id else None
     if "raw" in options.layers:
         warehouse.load_raw(options.sales, options.goals, log)

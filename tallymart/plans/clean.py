@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallymart.operators.cleaning import flatten_sales, type_sales
 from tallymart.operators.goals import rejected_goals, require_unique_goals, usable_goals
 from tallymart.operators.postal import PostalLookup
 from tallymart.plans.progress import BuildLog, write_tables
-from tallymart.schemas import SALES, conform
+from tallymart.schemas import SALES, conform, schema_of
 from tallymart.storage.tables import Layer, Table
 
 
@@ -19,7 +21,7 @@ def screen_goals(layer: Layer, staged_goals: DataFrame, *, strict: bool = False)
     """
     rejected = layer.table("rejected_goals").overwrite(rejected_goals(staged_goals), replace_schema=True)
     if strict:
-        require_unique_goals(rejected.read())
+        require_unique_goals(rejected.read(), rejected.full_name)
     return usable_goals(staged_goals)
 
 
@@ -30,15 +32,22 @@ def build_flat(
     postal: PostalLookup,
     *,
     strict: bool = False,
+    carry: Sequence[str] = (),
     log: BuildLog | None = None,
 ) -> Table:
     """Replace ``sales_flat`` from the named tables of staged sales and goals.
 
     The postal answers are stored in ``postal_lookups`` first, so nothing that reads them repeats a request.
+    ``carry`` names further columns of the staged sales for the flat table to keep.
     """
-    sales = type_sales(conform(layer.spark.table(sales_table), SALES))
+    staged = layer.spark.table(sales_table)
+    sales = type_sales(conform(staged, {**SALES, **{name: schema_of(staged)[name] for name in carry}}))
     goals = screen_goals(layer, layer.spark.table(goals_table), strict=strict)
     lookups, flat = layer.table("postal_lookups"), layer.table("sales_flat")
     write_tables(layer, {lookups.name: lambda table: table.overwrite(postal.resolve(sales))}, log)
-    write_tables(layer, {flat.name: lambda table: table.overwrite(flatten_sales(sales, goals, lookups.read()))}, log)
+
+    def write_flat(table: Table) -> None:
+        table.overwrite(flatten_sales(sales, goals, lookups.read()), replace_schema=True)
+
+    write_tables(layer, {flat.name: write_flat}, log)
     return flat

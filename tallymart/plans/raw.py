@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tallymart.runtime import materialize
-from tallymart.schemas import RAW_GOALS, RAW_SALES, conform
+from tallymart.schemas import EXTRAS, RAW_GOALS, RAW_SALES, conform
 from tallymart.sources.goal_files import goal_lines
 from tallymart.sources.landing import Landing, landed_files
 from tallymart.sources.workbooks import REJECTED, outcomes_of, sales_of, type_sheets
 from tallymart.storage.tables import Layer, Table
 
 
-def load_sales(layer: Layer, landing: Landing) -> Table:
-    """Replace ``sales`` with the rows of all landed workbooks, and ``rejected_files`` with those that gave none."""
-    sheets = materialize(type_sheets(landed_files(layer.spark, landing)))
+def load_sales(layer: Layer, landing: Landing, *, extra_columns: bool = False) -> Table:
+    """Replace ``sales`` with the rows of all landed workbooks, and ``rejected_files`` with those that gave none.
+
+    With ``extra_columns`` each sale keeps the values of its workbook's further columns, as a list in ``extras``.
+    """
+    sheets = materialize(type_sheets(landed_files(layer.spark, landing), extra_columns=extra_columns))
     layer.table("rejected_files").overwrite(outcomes_of(sheets).where(F.col("status") == REJECTED).drop("status"))
-    return layer.table("sales").overwrite(conform(sales_of(sheets), RAW_SALES))
+    schema = {**RAW_SALES, **EXTRAS} if extra_columns else RAW_SALES
+    return layer.table("sales").overwrite(conform(sales_of(sheets), schema), replace_schema=True)
 
 
 def load_goals(layer: Layer, landing: Landing) -> Table:

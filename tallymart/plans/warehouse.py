@@ -23,30 +23,34 @@ LAYERS = ("raw", "clean", "mart")
 class Warehouse:
     """Three layers, each of which reads the stored tables before it and can be run alone.
 
-    With ``strict``, a repeated brand and year in the goals stops the build instead of being set aside.
+    With ``strict``, a repeated brand and year in the goals stops the build instead of being set aside. With
+    ``extra_columns``, the raw and flat sales also keep their file, sheet row and all further values of that row.
     """
 
     raw: Layer
     clean: Layer
     mart: Layer
     strict: bool = False
+    extra_columns: bool = False
 
     @classmethod
-    def at(
-        cls, spark: SparkSession, location: str, name: str, format: str = "parquet", strict: bool = False
-    ) -> Warehouse:
+    def at(cls, spark: SparkSession, location: str, name: str, format: str = "parquet", **options: bool) -> Warehouse:
         """The warehouse in the folder ``location``, with the databases ``<name>_raw``, ``_clean`` and ``_mart``."""
-        return cls(*(Layer(spark, f"{name}_{layer}", f"{location}/{layer}", format) for layer in LAYERS), strict=strict)
+        return cls(*(Layer(spark, f"{name}_{layer}", f"{location}/{layer}", format) for layer in LAYERS), **options)
 
     def load_raw(self, sales: Landing, goals: Landing, log: BuildLog | None = None) -> None:
         """Load the landed workbooks and goal files."""
-        loads = {"sales": lambda _: load_sales(self.raw, sales), "goals": lambda _: load_goals(self.raw, goals)}
+        loads = {
+            "sales": lambda _: load_sales(self.raw, sales, extra_columns=self.extra_columns),
+            "goals": lambda _: load_goals(self.raw, goals),
+        }
         write_tables(self.raw, loads, log)
 
     def build_clean(self, postal: PostalLookup, log: BuildLog | None = None) -> None:
         """Build the flat table from the raw layer."""
         sales, goals = (self.raw.table(name).require().full_name for name in ("sales", "goals"))
-        build_flat(self.clean, sales, goals, postal, strict=self.strict, log=log)
+        carry = ("file_name", "sheet_row", "extras") if self.extra_columns else ()
+        build_flat(self.clean, sales, goals, postal, strict=self.strict, carry=carry, log=log)
 
     def build_mart(self, log: BuildLog | None = None) -> None:
         """Build the dimensions and facts from the flat table and the raw goals."""

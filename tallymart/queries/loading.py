@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.operators.postal import PostalLookup, postal_requests
 from tallymart.plans.clean import build_flat
 from tallymart.plans.raw import load_goals, load_sales
+from tallymart.plans.warehouse import Warehouse
 from tallymart.queries.inputs import Inputs
-from tallymart.sources.landing import manifest, newest_uploads
+from tallymart.sources.landing import manifest, newest_uploads, spread_uploads
 from tallymart.sources.postal_service import EXAMPLE_URL_TEMPLATE, HttpService
 from tallymart.sources.workbooks import dropped_cells, infer_layouts, read_workbooks
 from tallymart.storage.tables import Layer
@@ -24,7 +26,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column names and types of every uploaded workbook, to spot a changed layout before loading."""
-    return infer_layouts(Inputs(spark, data_dir).read("sales_workbooks")).drop("file_name")
+    return infer_layouts(spread_uploads(Inputs(spark, data_dir).read("sales_workbooks"))).drop("file_name")
 
 
 def raw_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def raw_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_excel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the newest upload of every workbook with all of its columns, under their own names and inferred types."""
+    """Read every value in the newest upload of every workbook, one row per cell, with its column's name and type."""
     return read_workbooks(newest_uploads(Inputs(spark, data_dir).read("sales_workbooks")))
 
 
@@ -75,5 +77,15 @@ def sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_flat(Layer.scratch(spark), sales, goals, inputs.postal()).read()
 
 
+def sales_flat_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flat table of the landed workbooks with all their further columns, and list the values in those."""
+    inputs, home = Inputs(spark, data_dir), Layer.scratch(spark)
+    warehouse = Warehouse.at(spark, home.location, home.database, extra_columns=True)
+    warehouse.load_raw(inputs.read("sales_workbooks"), inputs.read("goal_files"))
+    warehouse.build_clean(inputs.postal())
+    sale = ["file_name", "sheet_row", "customer_id", "amount", "sale_date", "goal", "state"]
+    return warehouse.clean.table("sales_flat").read().select(*sale, F.inline_outer("extras"))
+
+
 def _postal_url(spark: SparkSession) -> str:
     return spark.conf.get(POSTAL_URL_SETTING, EXAMPLE_URL_TEMPLATE)

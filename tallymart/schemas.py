@@ -30,6 +30,7 @@ UPLOADS: Schema = {"upload_id": "bigint", "file_name": "string", "uploaded_at":
 POSTAL_REPLIES: Schema = {"zip_code": "string", "http_status": "int", "elapsed_ms": "int", "body": "string"}
 STAGED_SALES: Schema = {**SALES, "loaded_at": "timestamp_ntz"}
 RAW_SALES: Schema = {"file_name": "string", "sheet_row": "int", **SALES}
+EXTRAS: Schema = {"extras": "array<struct<position:int,column_name:string,number_value:double,text_value:string>>"}
 RAW_GOALS: Schema = {"file_name": "string", **GOALS}
 
 POSTAL_LOOKUPS: Schema = {"zip_code": "string", "city": "string", "state": "string", "status": "string"}

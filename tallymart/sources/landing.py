@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup
-from tallymart.runtime import materialize
+from tallymart.runtime import materialize, shuffle_width
+from tallymart.storage.files import listed_files
 
 Landing = str | DataFrame
 """The path of a landing folder, or a table of the uploads to one."""
 
+_UPLOAD_KEY = ["file_name", "upload_id"]
+
 
 def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """The files of a folder as uploads, optionally only those whose name matches a glob ``pattern``.
@@ -24,9 +25,10 @@ def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) ->
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern or "*")
     filled = _as_uploads(files)
     # The scan skips empty files, but the listing that it is planned from has them.
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
+    name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
     empty = (
-        spark.createDataFrame(names, "file_name string")
+        listed_files(files)
+        .select(name.alias("file_name"))
         .join(filled, "file_name", "left_anti")
         .withColumns({"upload_id": F.lit(0), "file_bytes": F.lit(b"")})
     )
@@ -43,10 +45,19 @@ def stream_folder(spark: SparkSession, folder: str, pattern: str | None = None)
     return _as_uploads(spark.readStream.load(folder, "binaryFile", columns, **options))
 
 
+def spread_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads dealt evenly over all tasks, since unpacking files costs far more than moving their bytes."""
+    return uploads.repartition(shuffle_width(uploads.sparkSession), *_UPLOAD_KEY)
+
+
+def pick_uploads(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``spread_uploads`` whose name and id are ``wanted``. The join adds no shuffle of bytes, and sorts none."""
+    return spread_uploads(uploads).join(wanted.select(*_UPLOAD_KEY).hint("shuffle_hash"), _UPLOAD_KEY, "left_semi")
+
+
 def newest_uploads(uploads: DataFrame) -> DataFrame:
-    """The upload with the greatest id of each file name. It is chosen without reading or moving any bytes."""
-    newest = uploads.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
-    return uploads.join(newest, ["file_name", "upload_id"], "left_semi")
+    """The upload with the greatest id of each file name, which is chosen without reading any bytes."""
+    return pick_uploads(uploads, uploads.groupBy("file_name").agg(F.max("upload_id").alias("upload_id")))
 
 
 def landed_files(spark: SparkSession, landing: Landing) -> DataFrame:

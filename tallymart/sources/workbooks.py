@@ -6,17 +6,16 @@ Tasks only unpack the cells. Headers are matched and values typed by Spark expre
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymart.functions.text import POSTAL_CODE_LENGTH, clean_header
-from tallymart.runtime import materialize, shuffle_width
-from tallymart.schemas import AMOUNT, RAW_SALES, SALES, Schema
+from tallymart.schemas import AMOUNT, SALES
 from tallymart.sources.xlsx import BOOLEAN, DATE, NUMBER, TEXT, UNREADABLE, first_sheet_rows
 
 HEADER_ROW = 1
@@ -47,33 +46,45 @@ _SHEET_ROWS = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 5000
-_MOST_INFERRED_COLUMNS = 2000
 _ORIGIN = ("upload_id", "file_name", "sheet_row")
 
 
 def sheet_rows(uploads: DataFrame) -> DataFrame:
-    """The rows of each upload's first sheet, with one of ``cells`` per header.
+    """The rows of each upload's first sheet, with one of ``cells`` per header and per value that has no header.
 
     Every upload has exactly one header row, whose cells hold no values. For a file that is no readable workbook
-    it is the only row, and its ``failure`` says why.
+    it is the only row, and its ``failure`` says why. Files are unpacked where they are, so spread them first.
     """
-    # Unpacking costs far more than moving the zipped bytes, so the files are spread evenly first.
-    files = uploads.select("upload_id", "file_name", "file_bytes")
-    spread = files.repartition(shuffle_width(uploads.sparkSession), "upload_id", "file_name")
-    return spread.mapInArrow(_unpack, from_arrow_schema(_SHEET_ROWS))
+    return uploads.select("upload_id", "file_name", "file_bytes").mapInArrow(_unpack, from_arrow_schema(_SHEET_ROWS))
 
 
-def type_sheets(uploads: DataFrame) -> DataFrame:
+def type_sheets(uploads: DataFrame, *, extra_columns: bool = False) -> DataFrame:
     """Read ``sheet_rows`` as the ten sales columns, with the ``reason`` if the row's file is rejected.
 
+    With ``extra_columns``, ``extras`` lists the row's values in all other columns: each one's ``position``, cleaned
+    ``column_name`` if it has a header, and ``number_value`` or ``text_value``.
     Materialize the result to get both ``sales_of`` and ``outcomes_of`` from one reading.
     """
-    return _sales_cells(uploads).select(*_ORIGIN, "reason", *(_typed(column).alias(column) for column in SALES))
+
+    def is_extra(cell: Column) -> Column:
+        is_known = clean_header(cell.header).isin(*SALES_HEADERS.values())
+        return cell.kind.isNotNull() & (cell.header.isNull() | ~is_known)
+
+    def extra(cell: Column) -> Column:
+        return F.struct(
+            cell.position.alias("position"),
+            clean_header(cell.header).alias("column_name"),
+            F.when(cell.kind == NUMBER, cell.value).try_cast("double").alias("number_value"),
+            F.when(cell.kind != NUMBER, _as_text(cell.kind, cell.value)).alias("text_value"),
+        )
+
+    extras = [F.transform(F.filter("cells", is_extra), extra).alias("extras")] if extra_columns else []
+    return _sales_cells(uploads).select(*_ORIGIN, "reason", *(_typed(name).alias(name) for name in SALES), *extras)
 
 
 def sales_of(typed_sheets: DataFrame) -> DataFrame:
     """The raw sales: the rows of accepted files that have a value in any of the ten columns."""
-    return typed_sheets.where(F.isnull("reason")).dropna("all", subset=list(SALES)).select(*RAW_SALES)
+    return typed_sheets.where(F.isnull("reason")).dropna("all", subset=list(SALES)).drop("upload_id", "reason")
 
 
 def outcomes_of(typed_sheets: DataFrame) -> DataFrame:
@@ -101,6 +112,7 @@ def infer_layouts(uploads: DataFrame) -> DataFrame:
     return (
         sheet_rows(uploads)
         .select("upload_id", "file_name", F.inline("cells"))
+        .where(F.isnotnull("header"))
         .groupBy("upload_id", "file_name", "position", "header")
         .agg(
             clean_header(F.col("header")).alias("column_name"),
@@ -111,25 +123,40 @@ def infer_layouts(uploads: DataFrame) -> DataFrame:
 
 
 def read_workbooks(uploads: DataFrame) -> DataFrame:
-    """Workbooks of any layout as one table: ``file_name``, ``sheet_row`` and a column per cleaned header.
+    """Every value of every readable workbook, whatever its layout, as one row per cell.
 
-    A column gets the type that its values in all accepted files share, or else text, so no value is lost.
+    A row has ``file_name``, ``sheet_row``, ``position``, ``column_name``, the ``inferred_type`` of that column of the
+    file, and the ``value`` as text. A column without a header is named for its position, as in ``column_3``.
     """
-    rows = materialize(_named_rows(uploads)).where(F.isnull("reason"))
-    schema = _shared_schema(rows)
+    name = F.coalesce(clean_header(F.col("header")), F.format_string("column_%d", "position"))
+    in_column = Window.partitionBy("upload_id", "file_name", "position")
+    return (
+        sheet_rows(uploads)
+        .select(*_ORIGIN, F.inline("cells"))
+        .where(F.isnotnull("kind"))
+        .select(
+            "file_name",
+            "sheet_row",
+            "position",
+            name.alias("column_name"),
+            _shared_type(lambda count: count.over(in_column)).alias("inferred_type"),
+            _as_text(F.col("kind"), F.col("value")).alias("value"),
+        )
+    )
 
-    def value(name: str) -> Column:
-        kind, stored = _cell(name)["kind"], _cell(name)["value"]
-        text = F.when(kind == BOOLEAN, stored.try_cast("boolean").cast("string")).otherwise(stored)
-        return (text.try_cast("decimal(38,0)") if schema[name] == "bigint" else text).try_cast(schema[name])
 
-    filled = rows.where(F.exists("cells.kind", F.isnotnull))
-    return filled.select("file_name", "sheet_row", *(value(name).alias(name) for name in schema))
+def pivot_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns of ``read_workbooks`` side by side, as text. Of two with one name, the left one counts."""
+    wanted = cells.where(F.col("column_name").isin(*columns))
+    by_row = wanted.groupBy("file_name", "sheet_row")
+    places = {name: F.when(F.col("column_name") == name, F.col("position")) for name in columns}
+    return by_row.agg(*(F.min_by("value", place).alias(name) for name, place in places.items()))
 
 
 def _named_rows(uploads: DataFrame) -> DataFrame:
     """``sheet_rows`` with the cleaned ``names`` of their cells, and the ``reason`` if their file is rejected."""
-    collision = F.when(F.size(F.array_distinct("names")) < F.size("names"), "headers collide once cleaned")
+    given = F.array_compact("names")
+    collision = F.when(F.size(F.array_distinct(given)) < F.size(given), "headers collide once cleaned")
     named = sheet_rows(uploads).withColumn("names", F.transform("cells.header", clean_header))
     return named.withColumn("reason", F.coalesce("failure", collision))
 
@@ -140,35 +167,24 @@ def _cell(name: str) -> Column:
 
 def _sales_cells(uploads: DataFrame) -> DataFrame:
     cells = (_cell(header).alias(column) for column, header in SALES_HEADERS.items())
-    return _named_rows(uploads).select(*_ORIGIN, "reason", *cells)
+    return _named_rows(uploads).select(*_ORIGIN, "reason", "cells", *cells)
 
 
-def _shared_type() -> Column:
-    """The type of a group of cells' values, null if they have none."""
-    kind, filled = F.col("kind"), F.count("kind")
+def _shared_type(within: Callable[[Column], Column] = lambda count: count) -> Column:
+    """The type of a group of cells' values, null if they have none. ``within`` may turn the group into a window."""
+    kind, filled = F.col("kind"), within(F.count("kind"))
     return (
         F.when(filled == 0, None)
-        .when(F.count_if(kind == BOOLEAN) == filled, "boolean")
-        .when(F.count_if(kind == DATE) == filled, "date")
-        .when(F.count_if(_is_whole_number(kind, F.col("value"))) == filled, "bigint")
-        .when(F.count_if(kind == NUMBER) == filled, "double")
+        .when(within(F.count_if(kind == BOOLEAN)) == filled, "boolean")
+        .when(within(F.count_if(kind == DATE)) == filled, "date")
+        .when(within(F.count_if(_is_whole_number(kind, F.col("value")))) == filled, "bigint")
+        .when(within(F.count_if(kind == NUMBER)) == filled, "double")
         .otherwise("string")
     )
 
 
-def _shared_schema(named_rows: DataFrame) -> Schema:
-    overflows = (_shared_type() == "bigint") & (F.max(F.abs(F.col("value").try_cast("double"))) >= 2.0**63)
-    kind = F.when(overflows, "double").otherwise(F.coalesce(_shared_type(), F.lit("string")))
-    columns = (
-        named_rows.select(F.inline("cells"))
-        .groupBy(clean_header(F.col("header")).alias("name"))
-        .agg(kind.alias("type"), F.avg("position").alias("usual_position"))
-        .orderBy("usual_position", "name")
-        .take(_MOST_INFERRED_COLUMNS + 1)
-    )
-    if len(columns) > _MOST_INFERRED_COLUMNS:
-        raise ValueError(f"The workbooks have over {_MOST_INFERRED_COLUMNS} different headers and make no one table")
-    return {column["name"]: column["type"] for column in columns}
+def _as_text(kind: Column, stored: Column) -> Column:
+    return F.when(kind == BOOLEAN, stored.try_cast("boolean").cast("string")).otherwise(stored)
 
 
 def _is_whole_number(kind: Column, value: Column) -> Column:
@@ -208,11 +224,11 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _records(header_row: dict, content: bytes) -> Iterator[dict]:
-    headers: list[tuple[int, str]] = []
+    headers: dict[int, str] = {}
     for number, cells in first_sheet_rows(content):
         if number == HEADER_ROW:
-            headers = [(position, text) for position, (_, text) in cells.items() if text]
+            headers = {position: text for position, (_, text) in cells.items() if text}
         elif cells:
-            below_headers = [(position, text, *cells.get(position, (None, None))) for position, text in headers]
-            yield {**header_row, "sheet_row": number, "cells": below_headers}
-    yield {**header_row, "cells": [(position, text, None, None) for position, text in headers]}
+            values = [(place, headers.get(place), *cells.get(place, (None, None))) for place in {**headers, **cells}]
+            yield {**header_row, "sheet_row": number, "cells": values}
+    yield {**header_row, "cells": [(position, text, None, None) for position, text in headers.items()]}

@@ -11,14 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymart.plans.raw import load_goals, load_sales
-from tallymart.queries.loading import raw_sales_load, workbook_schema_inference
-from tallymart.schemas import SALES, quoted
+from tallymart.queries.loading import raw_sales_load, sales_flat_extra_columns, workbook_schema_inference
+from tallymart.schemas import SALES
 from tallymart.sources.goal_files import goal_lines
 from tallymart.sources.landing import manifest, read_folder
-from tallymart.sources.workbooks import dropped_cells, infer_layouts, read_workbooks, sales_of, type_sheets
+from tallymart.sources.workbooks import dropped_cells, infer_layouts, pivot_cells, read_workbooks, sales_of, type_sheets
 from tallymart.sources.xlsx import UNREADABLE, first_sheet_rows
 from tests.support.compare import rows_of
-from tests.support.inputs import uploads
+from tests.support.inputs import upload_rows, uploads, write_inputs
 from tests.support.workbooks import HEADERS, Markup, read_sample_workbook, workbook
 
 RICH_TEXT = Markup('t="inlineStr"><is><r><t>Ri</t></r><r><rPr><b/></rPr><t>ch</t></r><rPh><t>hint</t></rPh></is>')
@@ -143,19 +143,37 @@ def test_layout_of_mixed_empty_and_unnamed_columns(spark):
     assert rows_of(layout, "position", "column_name", "filled", "inferred_type") == expected
 
 
-def test_workbooks_of_different_layouts_make_one_table_without_loss(spark):
-    day = date(2024, 1, 2)
-    first = workbook([["n.º", "mixed", "dia útil", "flag", "void"], [1.0, True, day, False], [], [2, "x", None, True]])
-    second = workbook([["huge", "mixed", "n.º"], [1e20, 2.5, 3]])
-    colliding = workbook([["x y", "x_y"], [1]])
-    table = read_workbooks(uploads(spark, ("a", first), ("b", second), ("c", colliding), ("d", b"")))
-    names = ["n.º", "mixed", "dia_útil", "flag", "void", "huge"]
-    types = dict(zip(names, ["bigint", "string", "date", "boolean", "string", "double"]))
-    assert dict(table.dtypes[2:]) == types
-    assert rows_of(table, "file_name", "sheet_row", *map(quoted, types)) == [
-        ("a", 2, 1, "true", day, False, None, None),
-        ("a", 4, 2, "x", None, True, None, None),
-        ("b", 2, 3, "2.5", None, None, None, 1e20),
+def test_workbooks_of_any_layout_are_read_and_stored_without_loss(spark, layer):
+    first = workbook([["valor", None, "file name", "dia útil"], [1, True, "x", date(2024, 1, 2)], [], [2, "y"]])
+    second = workbook([["Valor", "x y", "x_y"], [2.5, None, "z"]])
+    wide = workbook([[f"h{number}" for number in range(2001)], range(2001)])
+    files = uploads(spark, ("a", first), ("b", second), ("wide", wide), ("d", b""))
+    cells = layer.table("cells").overwrite(read_workbooks(files)).read()
+    assert rows_of(cells.where("file_name != 'wide'")) == [
+        ("a", 2, 1, "valor", "bigint", "1"),
+        ("a", 2, 2, "column_2", "string", "true"),
+        ("a", 2, 3, "file_name", "string", "x"),
+        ("a", 2, 4, "dia_útil", "date", "2024-01-02"),
+        ("a", 4, 1, "valor", "bigint", "2"),
+        ("a", 4, 2, "column_2", "string", "y"),
+        ("b", 2, 1, "Valor", "double", "2.5"),
+        ("b", 2, 3, "x_y", "string", "z"),
+    ]
+    assert cells.where("column_name = concat('h', value)").count() == 2001
+    side_by_side = pivot_cells(cells, ["valor", "h2000"])
+    assert rows_of(side_by_side) == [("a", 2, "1", None), ("a", 4, "2", None), ("wide", 2, None, "2000")]
+
+
+def test_further_columns_reach_the_flat_table(spark, tmp_path):
+    rows = [["valor", "seller note", None, "Valor"], [1, "late", True, 2.5], [2, ERROR], [None, "no sale"]]
+    files = upload_rows([("a", workbook([*rows, [3, date(2024, 1, 2)]]))])
+    flat = sales_flat_extra_columns(spark, write_inputs(tmp_path, {"sales_workbooks": files}))
+    assert rows_of(flat, "sheet_row", "amount", "position", "column_name", "number_value", "text_value") == [
+        (2, 1, 2, "seller_note", None, "late"),
+        (2, 1, 3, None, None, "true"),
+        (2, 1, 4, "Valor", 2.5, None),
+        (3, 2, None, None, None, None),
+        (5, 3, 2, "seller_note", None, "2024-01-02"),
     ]
 
 

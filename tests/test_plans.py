@@ -9,12 +9,18 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
+from tallymart.operators.joins import BROADCAST_LIMIT_SETTING
 from tallymart.operators.trailing import customer_trailing
+from tallymart.plans.mart import SALES_STAR, Mart
 from tallymart.queries.inputs import Inputs
 from tallymart.reports.customers import top_customers
 from tallymart.reports.goals import near_misses
 from tallymart.reports.quality import faulty_sales
 from tallymart.reports.sales import material_mix
+from tallymart.sources.landing import newest_uploads
+from tallymart.sources.workbooks import type_sheets
+from tallymart.storage.tables import Layer
+from tests.support.inputs import goal_list
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +64,18 @@ def test_top_customers_are_cut_before_the_shuffle_by_brand(inputs):
 def test_python_sees_brand_spellings_and_not_sales(inputs):
     names = [step.split()[0] for step in operators(near_misses(inputs.sales(), inputs.goals()))]
     assert names.index("HashAggregate") < names.index("ArrowEvalPython")
+
+
+def test_workbook_bytes_are_shuffled_once_and_never_sorted(cluster_like, data_root):
+    uploads = Inputs(cluster_like, f"{data_root}/sf0.001").read("sales_workbooks")
+    names = [step.split()[0] for step in operators(type_sheets(newest_uploads(uploads))) if "file_bytes" in step]
+    assert names.count("Exchange") == 1 and "Sort" not in names
+
+
+def test_the_sales_star_takes_two_scans_even_when_only_the_goals_are_broadcast(spark, data_root):
+    session, rows_read = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    sales = Inputs(session, f"{data_root}/sf0.001").sales()
+    counted = sales.mapInArrow(lambda batches: (rows_read.add(len(rows)) or rows for rows in batches), sales.schema)
+    Mart(Layer.scratch(session)).build(counted, goal_list(session, ("A", 1, 2024)), only=(*SALES_STAR, "dim_calendar"))
+    assert rows_read.value == 2 * sales.count()
