@@ -19,6 +19,7 @@ from tallymart.runtime import materialize
 from tallymart.schemas import AMOUNT_SUM, Schema
 
 HORIZONS = (3, 6)
+TRAILING_INPUTS = ["customer_id", "sale_date", "amount", "b2b_status"]
 
 MONTH_TOTALS: Schema = {
     "month": "date",

@@ -1,25 +1,29 @@
-"""Applying one delivery of typed sales to stored tables, without reading earlier sales again.
+"""Applying one delivery of typed sales to single stored tables, without reading earlier sales again.
 
-The first delivery creates the tables. Every job can be run again with the same delivery, also after a stop at any
-point, and then changes nothing more. A ``delivery_id`` is any text that names one delivery for good.
+The first delivery creates the table, and each later one writes only the rows that it changes. Every job can be run
+again with the same delivery, also after a stop at any point, and then changes nothing more. A ``delivery_id`` is any
+text that names one delivery for good. For the whole star, see ``tallymart.plans.live_mart``.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.cleaning import flatten_sales, having
-from tallymart.operators.dimensions import CUSTOMER, FACT_DIMENSIONS, Dimension, goal_dimension
-from tallymart.operators.facts import FACT_GRAIN, sales_fact
-from tallymart.operators.joins import broadcast_if_small
+from tallymart.operators.dimensions import CUSTOMER, Dimension
+from tallymart.operators.joins import lookup
 from tallymart.operators.postal import ERROR, INVALID, PostalLookup
-from tallymart.operators.trailing import MONTH_TOTALS, add_monthly_totals, monthly_totals, trailing_metrics
-from tallymart.plans.mart import Mart
-from tallymart.runtime import materialize, run_together
-from tallymart.schemas import FACT_CUSTOMER_TRAILING, FACT_SALES, POSTAL_LOOKUPS, SALES_FLAT, Schema, ddl
+from tallymart.operators.trailing import (
+    MONTH_TOTALS,
+    TRAILING_INPUTS,
+    add_monthly_totals,
+    monthly_totals,
+    trailing_metrics,
+)
+from tallymart.runtime import materialize
+from tallymart.schemas import FACT_CUSTOMER_TRAILING, POSTAL_LOOKUPS, SALES_FLAT, Schema, ddl
+from tallymart.storage.keyed import KeyedTable
 from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Table
 
@@ -30,9 +34,8 @@ CUSTOMER_TRAILING: Schema = {
     **FACT_CUSTOMER_TRAILING,
     "recent_months": f"array<struct<{ddl(MONTH_TOTALS)}>>",
     **LINEAGE,
-    "bucket": "int",
 }
-POSTAL_CACHE: Schema = {**POSTAL_LOOKUPS, "added_by": "string", "asked_by": "string", "bucket": "int"}
+POSTAL_CACHE: Schema = {**POSTAL_LOOKUPS, "added_by": "string", "asked_by": "string"}
 
 
 def action_of(delivery_id: str) -> Column:
@@ -44,109 +47,80 @@ def action_of(delivery_id: str) -> Column:
     )
 
 
-def upsert_customers(table: Table, sales: DataFrame) -> Table:
-    """Add the sales' new customer members under new keys, and move each member's ``last_loaded`` forward."""
-    schema = {**_dimension_schema(CUSTOMER), "last_loaded": "timestamp_ntz", "bucket": "int"}
-    target = MergeTable(table.create(schema, ["bucket"]))
-    seen = materialize(sales.groupBy(*CUSTOMER.columns).agg(F.max("loaded_at").alias("last_loaded")))
-    changes = seen.unionByName(CUSTOMER.additions(seen, target.read()), allowMissingColumns=True)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        members = stored.unionByName(new).groupBy(*CUSTOMER.columns, "bucket")
-        return members.agg(F.max(CUSTOMER.key).alias(CUSTOMER.key), F.max("last_loaded").alias("last_loaded"))
+def dimension_schema(dimension: Dimension) -> Schema:
+    """The columns of a dimension's table."""
+    return {**{name: SALES_FLAT[name] for name in dimension.columns}, dimension.key: "bigint"}
 
-    target.merge(changes.withColumn("bucket", target.bucket(*CUSTOMER.columns)), combine)
-    return table
 
+def upsert_customers(table: Table, sales: DataFrame) -> KeyedTable:
+    """Add the sales' new customer members under new keys, and move each member's ``last_loaded`` forward."""
+    target = KeyedTable.create(table, {**dimension_schema(CUSTOMER), "last_loaded": "timestamp_ntz"}, CUSTOMER.columns)
+    seen = materialize(sales.groupBy(*CUSTOMER.columns).agg(F.max("loaded_at").alias("loaded_at")))
+    known = materialize(target.read(among=seen))
+    keyed = known.unionByName(CUSTOMER.additions(seen, target.read(), known), allowMissingColumns=True)
+    members = keyed.unionByName(seen, allowMissingColumns=True).groupBy(*CUSTOMER.columns)
+    compared = members.agg(*(F.max(name).alias(name) for name in (CUSTOMER.key, "last_loaded", "loaded_at")))
+    changed = compared.where(F.isnull("last_loaded") | (F.col("loaded_at") > F.col("last_loaded")))
+    return target.upsert(changed.withColumn("last_loaded", F.col("loaded_at")))
 
-def merge_sales(mart: Mart, sales: DataFrame, goals: DataFrame, delivery_id: str) -> Table:
-    """Add the sales to ``fact_sales`` and their new members to its dimensions. Existing keys never change.
 
-    The fact is stored by month, and only months with a sale in the delivery are read and rewritten. The goals of
-    the first delivery stay, since a goal that came later would not apply to the sales already stored.
-    """
-    fact = mart.layer.table("fact_sales").create({**FACT_SALES, **LINEAGE, "month": "date"}, ["month"])
-    target = MergeTable(fact)
+def refresh_trailing(table: Table, sales: DataFrame, delivery_id: str) -> KeyedTable:
+    """Recompute the trailing metrics of the sales' customers from their stored recent months and the sales."""
+    target = KeyedTable.create(table, CUSTOMER_TRAILING, ["customer_id"])
     if target.has_applied(delivery_id):
-        return fact
+        return target
+    new_totals = materialize(monthly_totals(sales))
+    known = target.read(among=new_totals)
+    totals = add_monthly_totals(known.select("customer_id", F.inline("recent_months")), new_totals)
+    return target.upsert(_trailing_rows(totals, known, delivery_id), delivery_id)
 
-    steps = [partial(_extend_dimension, mart, dimension, sales) for dimension in FACT_DIMENSIONS]
-    if target.read().isEmpty():
-        steps.append(lambda: mart.store("dim_goal", goal_dimension(goals)))
-    run_together(mart.layer.spark, steps)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        new = new.withColumnRenamed("amount", "more").withColumn("delivery_id", F.lit(delivery_id))
-        return stored.join(new, [*FACT_GRAIN, "month"], "full").withColumns(
-            {
-                "amount": F.coalesce(F.col("amount") + F.col("more"), "amount", "more"),
-                "added_by": F.coalesce("added_by", "delivery_id"),
-                "changed_by": F.coalesce("delivery_id", "changed_by"),
-            }
-        )
+def restate_trailing(table: Table, sales: DataFrame, customers: DataFrame, delivery_id: str) -> KeyedTable:
+    """Recompute some ``customers`` from all of their ``sales``, and remove those who have none left.
 
-    target.merge(sales_fact(sales, mart.read).withColumn("month", F.trunc("date", "month")), combine, delivery_id)
-    return fact
+    Taking sales back can move a last purchase backwards, beyond the months that ``refresh_trailing`` keeps.
+    """
+    target = KeyedTable.create(table, CUSTOMER_TRAILING, ["customer_id"])
+    if target.has_applied(delivery_id):
+        return target
+    customers = materialize(having(customers, "customer_id").select("customer_id").distinct())
+    theirs = lookup(sales.select(*TRAILING_INPUTS), customers, ["customer_id"], "left_semi")
+    rows = materialize(_trailing_rows(monthly_totals(theirs), target.read(among=customers), delivery_id))
+    return target.upsert(rows, delivery_id, removed=customers.join(rows, "customer_id", "left_anti"))
 
 
-def refresh_trailing(table: Table, sales: DataFrame, delivery_id: str) -> Table:
-    """Recompute the trailing metrics of the sales' customers from their stored recent months and the sales."""
-    target = MergeTable(table.create(CUSTOMER_TRAILING, ["bucket"]))
-    bucket = target.bucket("customer_id")
-
-    def metrics(totals: DataFrame, known: DataFrame) -> DataFrame:
-        return (
-            trailing_metrics(totals)
-            .join(known.select("customer_id", "added_by"), "customer_id", "left")
-            .fillna({"added_by": delivery_id})
-            .withColumns({"changed_by": F.lit(delivery_id), "bucket": bucket})
-        )
-
-    def combine(stored: DataFrame, new_totals: DataFrame) -> DataFrame:
-        if stored.isEmpty():
-            return metrics(new_totals, stored)
-        buyers = broadcast_if_small(new_totals.select("customer_id"))
-        touched = stored.join(buyers, "customer_id", "left_semi")
-        earlier = touched.select("customer_id", F.inline("recent_months"))
-        refreshed = metrics(add_monthly_totals(earlier, new_totals.drop("bucket")), touched)
-        return stored.join(buyers, "customer_id", "left_anti").unionByName(refreshed)
-
-    target.merge(monthly_totals(sales).withColumn("bucket", bucket), combine, delivery_id)
-    return table
-
-
-def backfill_flat(table: Table, sales: DataFrame, goals: DataFrame, addresses: DataFrame, delivery_id: str) -> Table:
+def backfill_flat(
+    table: Table, sales: DataFrame, goals: DataFrame, addresses: DataFrame, delivery_id: str
+) -> MergeTable:
     """Add the sales to a flat table that is stored by month of sale, undated sales under a null month.
 
-    Within a month each delivery has a folder of its own. So no stored file is rewritten, and a second attempt
-    replaces just what the first one left.
+    No stored file is rewritten. The table's ``compact`` folds the small files that deliveries leave.
     """
-    table.create({**SALES_FLAT, "month": "date", "delivery_id": "string"}, ["month", "delivery_id"])
-    placement = {"month": F.trunc("sale_date", "month"), "delivery_id": F.lit(delivery_id)}
-    return table.overwrite_partitions(flatten_sales(sales, goals, addresses).withColumns(placement))
+    target = MergeTable(table.create({**SALES_FLAT, "delivery_id": "string", "month": "date"}, ["month"]))
+    flat = flatten_sales(sales, goals, addresses).withColumn("month", F.trunc("sale_date", "month"))
+    target.append(flat, delivery_id, "delivery_id")
+    return target
 
 
-def refresh_postal_cache(table: Table, sales: DataFrame, postal: PostalLookup, delivery_id: str) -> Table:
+def refresh_postal_cache(table: Table, sales: DataFrame, postal: PostalLookup, delivery_id: str) -> KeyedTable:
     """Look up the sales' codes that the cache lacks or holds as an error. ``asked_by`` is the last delivery to ask."""
-    cache = MergeTable(table.create(POSTAL_CACHE, ["bucket"]))
+    cache = KeyedTable.create(table, POSTAL_CACHE, ["zip_code"])
     if cache.has_applied(delivery_id):
-        return table
+        return cache
+    codes = materialize(having(sales.select("zip_code").distinct(), "zip_code"))
     due = materialize(
-        having(sales.select("zip_code").distinct(), "zip_code")
-        .join(cache.read(), "zip_code", "left")
+        codes.join(cache.read(among=codes), "zip_code", "left")
         .where(F.isnull("status") | (F.col("status") == ERROR))
         .select("zip_code", F.coalesce("added_by", F.lit(delivery_id)).alias("added_by"))
     )
-    bookkeeping = {"asked_by": F.when(F.col("status") != INVALID, delivery_id), "bucket": cache.bucket("zip_code")}
-    cache.upsert(postal.resolve(due).join(due, "zip_code").withColumns(bookkeeping), ["zip_code"], delivery_id)
-    return table
+    asked_by = F.when(F.col("status") != INVALID, delivery_id)
+    return cache.upsert(postal.resolve(due).join(due, "zip_code").withColumn("asked_by", asked_by), delivery_id)
 
 
-def _dimension_schema(dimension: Dimension) -> Schema:
-    return {**{name: SALES_FLAT[name] for name in dimension.columns}, dimension.key: "bigint"}
-
-
-def _extend_dimension(mart: Mart, dimension: Dimension, sales: DataFrame) -> None:
-    """Append the unknown members. After an append that stopped halfway, those are the ones still missing."""
-    table = mart.layer.table(dimension.table).create(_dimension_schema(dimension))
-    table.append(dimension.additions(sales, table.read()))
+def _trailing_rows(totals: DataFrame, known: DataFrame, delivery_id: str) -> DataFrame:
+    return (
+        trailing_metrics(totals)
+        .join(known.select("customer_id", "added_by"), "customer_id", "left")
+        .fillna({"added_by": delivery_id})
+        .withColumn("changed_by", F.lit(delivery_id))
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.text import EXACT_NUMBER
-from tallymart.operators.allocation import CUSTOMER_AND_BRAND, allocate_from_sales
+from tallymart.operators.allocation import CUSTOMER_AND_BRAND, allocate_from_sales, reprice
+from tallymart.operators.dimensions import BRAND
 from tallymart.operators.goals import GOAL_KEY, rejected_goals, revise_goals, usable_goals
+from tallymart.operators.joins import lookup
 from tallymart.runtime import materialize
 from tallymart.schemas import FACT_GOAL_ALLOCATION, SALES_FLAT, Schema, conform, schema_of
 from tallymart.sources.goal_files import goal_lines
@@ -17,15 +19,16 @@ from tallymart.storage.tables import Table
 REVISED_GOALS: Schema = {
     "brand_desc": "string",
     "year": "int",
-    "goal": EXACT_NUMBER,
-    "staged_goal": EXACT_NUMBER,
+    "goal": "double",
+    "exact_goal": EXACT_NUMBER,
+    "staged_goal": "double",
     "last_upload_id": "bigint",
     "changes": "bigint",
 }
 ALLOCATION: Schema = {
     **{name: SALES_FLAT[name] for name in CUSTOMER_AND_BRAND},
     **{name: kind for name, kind in FACT_GOAL_ALLOCATION.items() if not name.startswith("sk_")},
-    "bucket": "int",
+    "goal_id": "string",
 }
 
 
@@ -51,22 +54,30 @@ def apply_goal_uploads(table: Table, uploads: DataFrame) -> Table:
 
 
 def store_allocation(table: Table, sales: DataFrame, goals: DataFrame) -> Table:
-    """Replace the table with the goals' split among customers, each goal's rows together in one partition."""
-    bucket = MergeTable(table.create(ALLOCATION, ["bucket"])).bucket(*GOAL_KEY)
-    return table.overwrite(conform(allocate_from_sales(sales, goals).withColumn("bucket", bucket), ALLOCATION))
-
-
-def changed_goals(old_goals: DataFrame, new_goals: DataFrame) -> DataFrame:
-    """The brand-years whose goal is new, different or withdrawn, with the new ``goal`` if there is one."""
-    old = old_goals.select(*GOAL_KEY, F.col("goal").alias("old_goal"))
-    both = old.join(new_goals.select(*GOAL_KEY, "goal"), GOAL_KEY, "full")
-    return both.where(~F.col("old_goal").eqNullSafe(F.col("goal"))).drop("old_goal")
+    """Replace the table with the goals' split among customers, in one partition per year and goal."""
+    return table.create(ALLOCATION, ["goal_id"]).overwrite(_split(sales, goals))
 
 
 def reallocate(table: Table, sales: DataFrame, changed: DataFrame) -> Table:
-    """Replace the rows of the ``changed_goals`` only. The table ends as a rebuild under the new goals would."""
-    target = MergeTable(table)
-    bucket = target.bucket(*GOAL_KEY)
-    rows = allocate_from_sales(sales, changed.where(F.isnotnull("goal")))
-    target.replace_groups(changed.select(*GOAL_KEY, bucket.alias("bucket")), rows.withColumn("bucket", bucket))
+    """Replace the rows of the ``changed_goals`` only. The table ends as a rebuild under the new goals would.
+
+    A goal with stored rows is split by their shares. The sales are read only if some goal has none.
+    """
+    target, changed = MergeTable(table), materialize(changed.withColumn("goal_id", _goal_id()))
+    standing = changed.where(F.isnotnull("goal"))
+    rows = materialize(reprice(target.read(standing), standing))
+    new = materialize(standing.join(rows.select(*GOAL_KEY).distinct(), GOAL_KEY, "left_anti").drop("goal_id"))
+    if not new.isEmpty():
+        theirs = BRAND.fill(sales.select(*CUSTOMER_AND_BRAND, "sale_date", "year", "amount"))
+        rows = rows.unionByName(_split(lookup(theirs, new, GOAL_KEY, "left_semi"), new))
+    target.replace_groups(changed.select(*GOAL_KEY, "goal_id"), rows)
     return table
+
+
+def _split(sales: DataFrame, goals: DataFrame) -> DataFrame:
+    return conform(allocate_from_sales(sales, goals).withColumn("goal_id", _goal_id()), ALLOCATION)
+
+
+def _goal_id() -> Column:
+    """A brand's name can be too long for a folder's, so a hash stands in for it."""
+    return F.format_string("%d_%016x", "year", F.xxhash64("brand_desc"))

@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.queries import customers, goals, loading, maintenance, predictions, quality, sales, star, streams
+from tallymart.queries import customers, goals, loading, maintenance, predictions, quality, sales, star, streams, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (loading, star, maintenance, quality, goals, customers, sales, streams, predictions)
+MODULES = (loading, star, maintenance, upkeep, quality, goals, customers, sales, streams, predictions)
 
 
 def all_queries() -> dict[str, Query]:

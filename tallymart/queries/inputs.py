@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,13 @@ class Inputs:
 
     def history_and_delivery(self) -> tuple[DataFrame, DataFrame]:
         """The typed sales, split at ``DELIVERY_START``."""
-        sales, is_history = self.sales(), loaded_before(DELIVERY_START)
-        return sales.where(is_history), sales.where(~is_history)
+        history, delivery = self.deliveries(DELIVERY_START)
+        return history, delivery
+
+    def deliveries(self, *days: str) -> list[DataFrame]:
+        """The typed sales, split by their load time at the start of each of the ascending ``days``."""
+        sales, earlier = self.sales(), [F.lit(False), *map(loaded_before, days), F.lit(True)]
+        return [sales.where(until & ~before) for before, until in pairwise(earlier)]
 
     def goals(self) -> DataFrame:
         """The usable staged goals."""

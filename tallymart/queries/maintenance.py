@@ -10,27 +10,21 @@ from tallymart.operators.allocation import CUSTOMER_AND_BRAND
 from tallymart.operators.cleaning import dated
 from tallymart.operators.dimensions import CUSTOMER, MATERIAL, MEMBER_COLUMNS, NO_GOAL_YEAR
 from tallymart.operators.facts import describe_sales_fact
-from tallymart.operators.goals import GOAL_KEY, attach_goals
+from tallymart.operators.goals import GOAL_KEY, attach_goals, changed_goals
 from tallymart.operators.joins import join_null_safe, lookup
 from tallymart.plans.deliveries import (
     action_of,
     backfill_flat,
-    merge_sales,
     refresh_postal_cache,
     refresh_trailing,
     upsert_customers,
 )
-from tallymart.plans.mart import Mart
-from tallymart.plans.revisions import (
-    apply_goal_uploads,
-    changed_goals,
-    reallocate,
-    store_allocation,
-    store_starting_goals,
-)
+from tallymart.plans.live_mart import LiveMart
+from tallymart.plans.revisions import apply_goal_uploads, reallocate, store_allocation, store_starting_goals
 from tallymart.queries.inputs import Inputs
 from tallymart.runtime import materialize
-from tallymart.schemas import FACT_CUSTOMER_TRAILING, POSTAL_LOOKUPS, Schema, decimals_as_doubles
+from tallymart.schemas import FACT_CUSTOMER_TRAILING, POSTAL_LOOKUPS, Schema
+from tallymart.storage.keyed import KeyedTable
 from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Layer
 
@@ -83,8 +77,9 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new delivery into history's customer dimension, and show each member's key before and after."""
     history, delivery = Inputs(spark, data_dir).history_and_delivery()
-    table = upsert_customers(Layer.scratch(spark).table(CUSTOMER.table), history)
-    before = materialize(table.read().select(*CUSTOMER.columns, F.col(CUSTOMER.key).alias("sk_before")))
+    table = Layer.scratch(spark).table(CUSTOMER.table)
+    stored = upsert_customers(table, history).read()
+    before = materialize(stored.select(*CUSTOMER.columns, F.col(CUSTOMER.key).alias("sk_before")))
     return join_null_safe(upsert_customers(table, delivery).read(), before, CUSTOMER.columns, "left").select(
         *CUSTOMER.columns, CUSTOMER.key, "sk_before", F.isnull("sk_before").alias("is_new"), "last_loaded"
     )
@@ -92,10 +87,10 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new delivery, late sales included, into history's sales fact, and say what happened to each row."""
-    inputs, mart = Inputs(spark, data_dir), Mart(Layer.scratch(spark))
+    inputs, mart = Inputs(spark, data_dir), LiveMart(Layer.scratch(spark))
     for delivery_id, sales in _deliveries(inputs):
-        merge_sales(mart, sales, inputs.goals(), delivery_id)
-    return describe_sales_fact(mart.read("fact_sales"), mart.read).select(
+        mart.merge_sales(sales, inputs.goals(), delivery_id)
+    return describe_sales_fact(mart.read("fact_sales"), mart).select(
         "date", *MEMBER_COLUMNS, "goal_year", F.col("amount").cast("double"), action_of(DELIVERY).alias("action")
     )
 
@@ -105,7 +100,7 @@ def customer_trailing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Layer.scratch(spark).table("customer_trailing")
     for delivery_id, sales in _deliveries(Inputs(spark, data_dir)):
         refresh_trailing(table, sales, delivery_id)
-    return table.read().select(*FACT_CUSTOMER_TRAILING, action_of(DELIVERY).alias("action"))
+    return KeyedTable(table).read().select(*FACT_CUSTOMER_TRAILING, action_of(DELIVERY).alias("action"))
 
 
 def sales_flat_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +130,12 @@ def postal_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery_id, sales in _deliveries(inputs):
         refresh_postal_cache(table, sales, inputs.postal(), delivery_id)
     is_new, asked = F.col("added_by") == DELIVERY, F.col("asked_by").eqNullSafe(DELIVERY)
-    return table.read().select(*POSTAL_LOOKUPS, is_new.alias("is_new"), asked.alias("asked"))
+    return KeyedTable(table).read().select(*POSTAL_LOOKUPS, is_new.alias("is_new"), asked.alias("asked"))
 
 
 def goal_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every uploaded goal file, in order, as a revision of the staged goals."""
-    return decimals_as_doubles(_revised_goals(Inputs(spark, data_dir), Layer.scratch(spark)))
+    return _revised_goals(Inputs(spark, data_dir), Layer.scratch(spark)).drop("exact_goal")
 
 
 def goal_allocation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

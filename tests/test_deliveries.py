@@ -7,16 +7,11 @@ from functools import partial
 
 from tallymart.operators.allocation import allocate_from_sales
 from tallymart.operators.facts import describe_sales_fact
+from tallymart.operators.goals import changed_goals
 from tallymart.operators.trailing import customer_trailing
-from tallymart.plans.deliveries import backfill_flat, merge_sales, refresh_trailing, upsert_customers
-from tallymart.plans.mart import Mart
-from tallymart.plans.revisions import (
-    apply_goal_uploads,
-    changed_goals,
-    reallocate,
-    store_allocation,
-    store_starting_goals,
-)
+from tallymart.plans.deliveries import backfill_flat, refresh_trailing, upsert_customers
+from tallymart.plans.live_mart import LiveMart
+from tallymart.plans.revisions import apply_goal_uploads, reallocate, store_allocation, store_starting_goals
 from tallymart.schemas import FACT_CUSTOMER_TRAILING, POSTAL_LOOKUPS, decimals_as_doubles, no_rows
 from tests.support.compare import data_files, rows_of
 from tests.support.inputs import goal_list, sale, typed_sales, uploads
@@ -41,18 +36,21 @@ def crash_then_repeat(job) -> None:
 
 
 def test_new_customers_get_new_keys_and_old_ones_keep_theirs(spark, layer):
-    table = upsert_customers(layer.table("t"), typed_sales(spark, HISTORY))
-    crash_then_repeat(partial(upsert_customers, table, typed_sales(spark, DELIVERY)))
-    members = rows_of(table.read(), "customer_id", "sk_customer", "last_loaded")
+    keyed = upsert_customers(layer.table("t"), typed_sales(spark, HISTORY))
+    stored = data_files(layer.location)
+    crash_then_repeat(partial(upsert_customers, keyed.table, typed_sales(spark, DELIVERY)))
+    members = rows_of(keyed.read(), "customer_id", "sk_customer", "last_loaded")
     assert members == [(None, 0, EARLIER), (2, 2, LATER), (5, 1, LATER)]
+    assert keyed.table.read().count() == 4 and stored.items() < data_files(layer.location).items()
 
 
 def test_a_merged_delivery_adds_once_and_touches_only_its_months(spark, layer):
-    mart, goals = Mart(layer), goal_list(spark, ("A", 100, 2024))
-    january = merge_sales(mart, typed_sales(spark, HISTORY), goals, "history").location + "/month=2024-01-01"
+    mart, goals = LiveMart(layer), goal_list(spark, ("A", 100, 2024))
+    mart.merge_sales(typed_sales(spark, HISTORY), goals, "history")
+    january = layer.table("fact_sales").location + "/month=2024-01-01"
     untouched = data_files(january)
-    crash_then_repeat(partial(merge_sales, mart, typed_sales(spark, DELIVERY), goals, "new"))
-    fact = describe_sales_fact(mart.read("fact_sales"), mart.read)
+    crash_then_repeat(partial(mart.merge_sales, typed_sales(spark, DELIVERY), goals, "new"))
+    fact = describe_sales_fact(mart.read("fact_sales"), mart)
     assert rows_of(fact, "customer_id", "sk_customer", "date", "amount", "added_by", "changed_by") == [
         (None, 0, date(2024, 6, 15), 10, "history", "history"),
         (5, 1, date(2024, 1, 10), 70, "history", "history"),
@@ -65,26 +63,32 @@ def test_a_merged_delivery_adds_once_and_touches_only_its_months(spark, layer):
 def test_sales_of_the_first_and_last_years_are_merged(spark, layer):
     sales = typed_sales(spark, [sale(date_raw=day) for day in ("0001-01-01", "10/10/1582", "9999-12-31")])
     for delivery_id in ("first", "second"):
-        fact = merge_sales(Mart(layer), sales, goal_list(spark), delivery_id)
-    merged = fact.read().selectExpr("string(date)", "amount")
+        LiveMart(layer).merge_sales(sales, goal_list(spark), delivery_id)
+    merged = LiveMart(layer).read("fact_sales").selectExpr("string(date)", "amount")
     assert rows_of(merged) == [("0001-01-01", 20), ("1582-10-10", 20), ("9999-12-31", 20)]
 
 
 def test_refreshed_trailing_metrics_equal_a_rebuild(spark, layer):
-    table = refresh_trailing(layer.table("t"), typed_sales(spark, HISTORY), "history")
-    crash_then_repeat(partial(refresh_trailing, table, typed_sales(spark, DELIVERY), "new"))
-    rebuilt = customer_trailing(typed_sales(spark, HISTORY + DELIVERY))
-    assert rows_of(table.read(), *FACT_CUSTOMER_TRAILING) == rows_of(rebuilt)
+    history = [*HISTORY, sale(customer_id=9)]
+    keyed = refresh_trailing(layer.table("t"), typed_sales(spark, history), "history")
+    stored = data_files(layer.location)
+    crash_then_repeat(partial(refresh_trailing, keyed.table, typed_sales(spark, DELIVERY), "new"))
+    rebuilt = customer_trailing(typed_sales(spark, history + DELIVERY))
+    assert rows_of(keyed.read(), *FACT_CUSTOMER_TRAILING) == rows_of(rebuilt)
+    assert rows_of(keyed.latest_rows(), "customer_id") == [(2,), (5,)]
+    assert stored.items() < data_files(layer.location).items()
 
 
 def test_a_backfill_rewrites_no_stored_file(spark, layer):
     addresses = no_rows(spark, POSTAL_LOOKUPS)
     backfill = partial(backfill_flat, layer.table("t"), goals=goal_list(spark), addresses=addresses)
     table = backfill(typed_sales(spark, HISTORY), delivery_id="history")
-    stored = data_files(table.location)
-    crash_then_repeat(partial(backfill, typed_sales(spark, DELIVERY), delivery_id="2024/09 new"))
+    stored = data_files(layer.location)
+    backfill(typed_sales(spark, DELIVERY), delivery_id="2024/09 new")
     assert table.read().count() == 6
-    assert stored.items() < data_files(table.location).items()
+    assert stored.items() < data_files(layer.location).items()
+    crash_then_repeat(partial(backfill, typed_sales(spark, DELIVERY), delivery_id="2024/10 new"))
+    assert table.read().count() == 9
 
 
 def test_goal_uploads_count_once_and_their_bad_lines_are_kept(spark, layer):
@@ -94,7 +98,8 @@ def test_goal_uploads_count_once_and_their_bad_lines_are_kept(spark, layer):
     crash_then_repeat(partial(apply_goal_uploads, table, first))
     apply_goal_uploads(table, uploads(spark, ("b.csv", header + "A;1;2024"), first_id=3))
     apply_goal_uploads(table, first)
-    assert rows_of(table.read()) == [("A", 2024, 1, 1, 3, 2), ("B", 2024, 1, 1, None, 0), ("C", 2024, 5, None, 2, 1)]
+    revised = rows_of(table.read().drop("exact_goal"))
+    assert revised == [("A", 2024, 1, 1, 3, 2), ("B", 2024, 1, 1, None, 0), ("C", 2024, 5, None, 2, 1)]
     rejected = layer.table("goals_rejected_lines").read()
     assert rows_of(rejected, "upload_id", "line_number", "verdict") == [(1, 3, "bad_goal")]
 
@@ -108,3 +113,13 @@ def test_reallocating_changed_new_and_withdrawn_goals_equals_a_rebuild(spark, la
     crash_then_repeat(partial(reallocate, table, sales, changed_goals(old, new)))
     rebuilt = decimals_as_doubles(allocate_from_sales(sales, new))
     assert rows_of(table.read(), *rebuilt.columns) == rows_of(rebuilt)
+
+
+def test_a_changed_goal_is_split_by_its_stored_shares_and_other_goals_stay_untouched(spark, layer):
+    sales = typed_sales(spark, [sale(brand_desc=brand, customer_id=n, amount=n) for brand in "AB" for n in (1, 2)])
+    table = store_allocation(layer.table("t"), sales, goal_list(spark, ("A", 10, 2024), ("B", 10, 2024)))
+    stored = data_files(table.location)
+    reallocate(table, sales.limit(0), goal_list(spark, ("B", 200, 2024)))
+    parts = rows_of(table.read(), "brand_desc", "customer_goal")
+    assert parts == [("A", 3.33), ("A", 6.67), ("B", 66.67), ("B", 133.33)]
+    assert len(stored.items() & data_files(table.location).items()) == 1

@@ -58,13 +58,16 @@ def test_query_runs_and_agrees_with_its_sql(results, folders, name, inputs):
         assert result.num_rows > 0
 
 
-def test_only_workbook_readers_estimates_and_models_go_without_sql():
+def test_only_workbook_readers_file_counts_estimates_and_models_go_without_sql():
     assert OFFLINE_QUERIES.keys() - STATEMENTS.keys() == {
         "raw_sales_load",
         "read_excel",
         "workbook_dropped_cells",
         "workbook_schema_inference",
         "warehouse_from_files",
+        "sales_flat_extra_columns",
+        "mart_restatement",
+        "delivery_compaction",
         "stream_workbook_ingest",
         "approx_active_customers",
         "approx_amount_quantiles",
