@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymart.plans.workbook_store import WorkbookStore
 from tallymart.queries.inputs import INPUT_SCHEMAS, Inputs
-from tallymart.runtime import materialize
 from tallymart.schemas import FACT_CUSTOMER_TRAILING, decimals_as_doubles
+from tallymart.storage.keyed import KeyedTable
 from tallymart.storage.tables import Layer
 from tallymart.streaming.inbox import Inbox
 from tallymart.streaming.ingest import drop_resent, flatten_arrivals, ingest_workbooks
@@ -23,11 +24,10 @@ _ARRIVAL_ORDER = {"staged_sales": "loaded_at", "sales_workbooks": "uploaded_at"}
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks as they land, a new upload of a name replacing its rows, and sum up each file in the end."""
     layer = Layer.scratch(spark)
-    sales, files = layer.table("sales"), layer.table("loaded_files")
-    job = partial(ingest_workbooks, sales=sales, files=files)
-    _backfill(Inputs(spark, data_dir), layer, job, "sales_workbooks")
-    totals = sales.read().groupBy("file_name").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
-    return files.read().join(totals, "file_name", "left").select(
+    workbooks = WorkbookStore(layer)
+    _backfill(Inputs(spark, data_dir), layer, partial(ingest_workbooks, workbooks=workbooks), "sales_workbooks")
+    totals = workbooks.sales().groupBy("file_name").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+    return workbooks.files.read().join(totals, "file_name", "left").select(
         "file_name", "upload_id", "status", F.zeroifnull("rows").alias("row_count"), F.col("amount").cast("double")
     )
 
@@ -36,9 +36,7 @@ def stream_sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and enrich sales as they arrive, and append them to the flat table."""
     inputs, flat = Inputs(spark, data_dir), Layer.scratch(spark).table("sales_flat")
     goals = inputs.read("staged_goals")
-    # The codes of sales yet to come are unknown, so all codes that the service has a reply for are resolved.
-    addresses = materialize(inputs.postal().resolve(inputs.read("postal_replies")))
-    _backfill(inputs, flat.layer, lambda staged: flatten_arrivals(staged, goals, addresses, flat))
+    _backfill(inputs, flat.layer, lambda staged: flatten_arrivals(staged, goals, inputs.postal(), flat))
     return flat.read().drop("batch_id")
 
 
@@ -60,7 +58,7 @@ def stream_customer_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's last purchase and trailing metrics current as sales arrive."""
     table = Layer.scratch(spark).table("customer_trailing")
     _backfill(Inputs(spark, data_dir), table.layer, lambda staged: track_trailing(staged, table))
-    return table.read().select(*FACT_CUSTOMER_TRAILING)
+    return KeyedTable(table).read().select(*FACT_CUSTOMER_TRAILING)
 
 
 def stream_customers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,63 +6,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.operators.cleaning import flatten_sales, having, type_sales
+from tallymart.operators.cleaning import flatten_sales, type_sales
+from tallymart.operators.postal import PostalLookup
 from tallymart.plans.clean import screen_goals
+from tallymart.plans.deliveries import refresh_postal_cache
+from tallymart.plans.workbook_store import WorkbookStore
 from tallymart.runtime import materialize
-from tallymart.schemas import RAW_SALES, SALES, SALES_FLAT, STAGED_SALES, Schema
-from tallymart.sources.workbooks import outcomes_of, sales_of, type_sheets
-from tallymart.storage.merging import MergeTable
+from tallymart.schemas import SALES, SALES_FLAT, STAGED_SALES, Schema
 from tallymart.storage.tables import Table
 from tallymart.streaming.inbox import batches_into
 
-LOADED_FILES: Schema = {
-    "file_name": "string",
-    "upload_id": "bigint",
-    "status": "string",
-    "reason": "string",
-    "batch_id": "bigint",
-    "bucket": "int",
-}
 SIGHTINGS: Schema = {**SALES, "last_loaded": "timestamp_ntz", "period": "int", "batch_id": "bigint"}
 
 
-def ingest_workbooks(uploads: DataFrame, sales: Table, files: Table) -> DataStreamWriter:
-    """Keep ``sales`` at the rows of each file name's newest upload, and ``files`` at that upload's outcome.
+def ingest_workbooks(uploads: DataFrame, workbooks: WorkbookStore) -> DataStreamWriter:
+    """Keep ``workbooks`` at the rows and outcome of each file name's newest upload. No stored file is rewritten."""
+    return batches_into(workbooks.files.table, uploads, lambda batch, _: workbooks.load(batch))
 
-    Sales are stored by the batch that loaded them. A new name therefore only adds files, and a repeated name
-    rewrites just the batch that holds its old rows. An upload older than the stored one is not even unpacked.
-    """
-    stored_sales = MergeTable(sales.create({**RAW_SALES, "batch_id": "bigint"}, ["batch_id"]))
-    stored_files = MergeTable(files.create(LOADED_FILES, ["bucket"]))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        change_id = f"batch-{batch_id}"
-        if stored_files.has_applied(change_id):
-            return
-        known = stored_files.read().select("file_name", F.col("upload_id").alias("stored_id"), "batch_id")
-        newer = materialize(
-            batch.groupBy("file_name")
-            .agg(F.max("upload_id").alias("upload_id"))
-            .join(known, "file_name", "left")
-            .where(F.isnull("stored_id") | (F.col("upload_id") > F.col("stored_id")))
-        )
-        sheets = materialize(type_sheets(batch.join(newer, ["file_name", "upload_id"], "left_semi")))
-        stored_sales.replace_groups(having(newer, "batch_id").select("file_name", "batch_id"), change_id=change_id)
-        sales.overwrite_partition(sales_of(sheets), {"batch_id": batch_id})
-        # The files come last: until they are updated, a second attempt at the batch picks the same uploads.
-        placement = {"batch_id": F.lit(batch_id), "bucket": stored_files.bucket("file_name")}
-        stored_files.upsert(outcomes_of(sheets).withColumns(placement), ["file_name"], change_id)
+def flatten_arrivals(staged: DataFrame, staged_goals: DataFrame, postal: PostalLookup, flat: Table) -> DataStreamWriter:
+    """Type and enrich arriving sales, and append each batch to ``flat`` as a partition of its own.
 
-    return batches_into(sales, uploads, store)
-
-
-def flatten_arrivals(staged: DataFrame, staged_goals: DataFrame, addresses: DataFrame, flat: Table) -> DataStreamWriter:
-    """Type and enrich arriving sales, and append each batch to ``flat`` as a partition of its own."""
+    Each batch asks the postal service for its codes that are new or failed before. ``<flat>_postal_cache`` keeps them.
+    """
     goals = materialize(screen_goals(flat.layer, staged_goals))
     flat.create({**SALES_FLAT, "loaded_at": "timestamp_ntz", "batch_id": "bigint"}, ["batch_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        flat.overwrite_partition(flatten_sales(type_sales(batch), goals, addresses), {"batch_id": batch_id})
+        sales = type_sales(batch)
+        codes = materialize(sales.select("zip_code").distinct())
+        cache = refresh_postal_cache(flat.layer.table(f"{flat.name}_postal_cache"), codes, postal, f"batch-{batch_id}")
+        addresses = materialize(cache.read(among=codes))
+        flat.overwrite_partition(flatten_sales(sales, goals, addresses), {"batch_id": batch_id})
 
     return batches_into(flat, staged, store)
 

@@ -16,9 +16,12 @@ from tallymart.functions.numbers import sum_or_zero
 from tallymart.functions.text import EXACT_NUMBER, or_unknown
 from tallymart.operators.cleaning import dated, type_sales
 from tallymart.operators.dimensions import CUSTOMER
-from tallymart.operators.goals import GOAL_KEY
+from tallymart.operators.goals import GOAL_AMOUNT, GOAL_KEY, reaches_goal
+from tallymart.operators.joins import broadcast_if_small, join_null_safe
+from tallymart.operators.trailing import TRAILING_INPUTS
 from tallymart.plans.deliveries import refresh_trailing
-from tallymart.schemas import AMOUNT_SUM, Schema, schema_of
+from tallymart.runtime import materialize
+from tallymart.schemas import AMOUNT_SUM, SALES_FLAT, Schema, schema_of
 from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Table
 from tallymart.streaming.inbox import batches_into
@@ -26,12 +29,17 @@ from tallymart.streaming.inbox import batches_into
 GOAL_ALERTS: Schema = {
     "brand_desc": "string",
     "year": "int",
-    "goal": EXACT_NUMBER,
+    "goal": "double",
     "reached_at": "timestamp_ntz",
     "volume_then": AMOUNT_SUM,
     "alert_batch": "bigint",
 }
-GOAL_PROGRESS: Schema = {**GOAL_ALERTS, "volume": AMOUNT_SUM, "last_loaded": "timestamp_ntz"}
+GOAL_PROGRESS: Schema = {
+    **GOAL_ALERTS,
+    "exact_goal": EXACT_NUMBER,
+    "volume": AMOUNT_SUM,
+    "last_loaded": "timestamp_ntz",
+}
 
 
 def track_daily_sales(staged: DataFrame, table: Table) -> DataStreamWriter:
@@ -53,54 +61,54 @@ def track_daily_sales(staged: DataFrame, table: Table) -> DataStreamWriter:
 
 
 def track_trailing(staged: DataFrame, table: Table) -> DataStreamWriter:
-    """Keep each customer's last purchase and trailing metrics in ``table``, which is also the stream's only state."""
+    """Keep each customer's last purchase and trailing metrics in a ``KeyedTable``, the stream's only state."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         refresh_trailing(table, batch, f"batch-{batch_id}")
 
-    return batches_into(table, type_sales(staged).select("customer_id", "sale_date", "amount", "b2b_status"), store)
+    return batches_into(table, type_sales(staged).select(*TRAILING_INPUTS), store)
 
 
 def track_yearly_customers(staged: DataFrame, table: Table) -> DataStreamWriter:
     """Keep the exact number of customer members per year in ``table``.
 
-    Spark's state holds the members seen. Each batch stores how many it added, and the counts are the sums of those.
+    The members seen lie in ``<table>_members`` by year and batch, not in memory. A batch compares its own with those of
+    its years, stores the new ones and how many they are, and the counts are the sums of those numbers.
     """
-    counts = {"year": "int", "customers": "bigint"}
+    counts, member = {"year": "int", "customers": "bigint"}, ["year", *CUSTOMER.columns]
     table.create(counts)
     additions = table.layer.table(f"{table.name}_additions").create({**counts, "batch_id": "bigint"}, ["batch_id"])
+    members = table.layer.table(f"{table.name}_members")
+    members.create({**{name: SALES_FLAT[name] for name in member}, "batch_id": "bigint"}, ["year", "batch_id"])
 
-    # A streaming dropDuplicates shuffles every sale, whereas an aggregation first combines a member's sales in
-    # each task. The clock stands still within a batch, so a member is new if it was only seen at one time.
-    members = (
-        dated(type_sales(staged))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("year", *CUSTOMER.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        added = changed.groupBy("year").agg(F.count_if("is_new").alias("customers"))
-        additions.overwrite_partition(added, {"batch_id": batch_id})
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen = materialize(dated(type_sales(batch)).select(*member).distinct())
+        years = [year for (year,) in seen.select("year").distinct().collect()]
+        earlier = members.read().where(F.col("year").isin(years) & (F.col("batch_id") < batch_id))
+        known = join_null_safe(earlier, broadcast_if_small(seen), member, "left_semi")
+        new = materialize(join_null_safe(seen, known, member, "left_anti"))
+        members.overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)))
+        additions.overwrite_partition(new.groupBy("year").agg(F.count("*").alias("customers")), {"batch_id": batch_id})
         table.overwrite(additions.read().groupBy("year").agg(F.sum("customers").alias("customers")))
 
-    return batches_into(table, members, store, "update")
+    return batches_into(table, staged, store)
 
 
 def track_goals(staged: DataFrame, goals: DataFrame, progress: Table, alerts: Table) -> DataStreamWriter:
-    """Keep each usable goal's volume in ``progress``, and add one row to ``alerts`` when it is first reached.
+    """Keep each usable goal's volume in ``progress``, and one row in ``alerts`` for when it was first reached.
 
-    Sales must arrive in the order of ``loaded_at``.
+    Sales must arrive in the order of ``loaded_at``. If the delivery that reached a goal goes on in the next batch, its
+    alert is corrected or taken back, so the alerts don't depend on where batches end.
     """
     target = MergeTable(progress.create(GOAL_PROGRESS))
-    alerts.create(GOAL_ALERTS, ["alert_batch"])
+    alerts.create(GOAL_ALERTS)
     sales = dated(type_sales(staged), "brand_desc", "amount").select(*GOAL_KEY, "amount", "loaded_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         delivery = F.col("loaded_at").alias("last_loaded")
         deliveries = batch.groupBy(*GOAL_KEY, delivery).agg(F.sum("amount").alias("volume"))
         target.merge(deliveries.join(goals, GOAL_KEY), partial(_advance, batch_id), f"batch-{batch_id}")
-        alerts.overwrite_partitions(target.read().where(F.col("alert_batch") == batch_id))
+        alerts.overwrite(target.read().where(F.isnotnull("reached_at")).select(*GOAL_ALERTS))
 
     return batches_into(progress, sales, store)
 
@@ -114,17 +122,19 @@ def _advance(batch_id: int, progress: DataFrame, deliveries: DataFrame) -> DataF
     so_far = F.sum("volume").over(Window.partitionBy(*GOAL_KEY).orderBy("last_loaded"))
     reached_earlier = F.when(F.col("reached_at") < F.col("last_loaded"), F.struct("reached_at", "volume_then"))
     reached_now = F.struct(F.col("last_loaded").alias("reached_at"), F.col("so_far").alias("volume_then"))
+    alert_stands = F.col("reached_at") == F.col("alerted_at")
     return (
         progress.unionByName(deliveries, allowMissingColumns=True)
         .withColumn("so_far", so_far.cast(AMOUNT_SUM))
         .groupBy(*GOAL_KEY)
         .agg(
-            F.max_by("goal", "last_loaded").alias("goal"),
+            *(F.max_by(name, "last_loaded").alias(name) for name in GOAL_AMOUNT),
             F.sum("volume").alias("volume"),
             F.max("last_loaded").alias("last_loaded"),
-            F.min(reached_earlier.when(F.col("so_far") >= F.col("goal"), reached_now)).alias("reached"),
+            F.min(reached_earlier.when(reaches_goal(F.col("so_far")), reached_now)).alias("reached"),
             F.max("alert_batch").alias("alert_batch"),
+            F.max("reached_at").alias("alerted_at"),
         )
-        .withColumn("alert_batch", F.coalesce("alert_batch", F.when(F.isnotnull("reached"), batch_id)))
         .select("*", "reached.*")
+        .withColumn("alert_batch", F.when(alert_stands, F.col("alert_batch")).when(F.isnotnull("reached"), batch_id))
     )

@@ -7,17 +7,21 @@ from functools import partial
 
 import pytest
 
+from tallymart.operators.postal import PostalLookup
+from tallymart.plans.workbook_store import WorkbookStore
 from tallymart.queries import streams_sql
 from tallymart.queries.inputs import Inputs
 from tallymart.queries.loading import raw_sales_load
 from tallymart.queries.streams import stream_workbook_ingest
-from tallymart.schemas import STAGED_SALES, UPLOADS, decimals_as_doubles
+from tallymart.schemas import GOALS, STAGED_SALES, UPLOADS, decimals_as_doubles
 from tallymart.sources.landing import stream_folder
+from tallymart.storage.keyed import KeyedTable
 from tallymart.streaming.inbox import Inbox, catch_up
 from tallymart.streaming.ingest import drop_resent, flatten_arrivals, ingest_workbooks
 from tallymart.streaming.metrics import track_daily_sales, track_goals, track_trailing, track_yearly_customers
 from tests.support.compare import assert_same_table, rows_of, run_sql
 from tests.support.inputs import awkward_sales, frame, goal_list, sale, upload_rows, write_awkward_inputs
+from tests.support.postal import FakePostalService
 from tests.support.stops import run_through_crashes
 from tests.support.workbooks import workbook
 
@@ -54,16 +58,25 @@ def shuffled_batches() -> list[list[tuple]]:
 def test_figures_do_not_depend_on_arrival_order(layer, awkward, job, sql):
     table, expected = layer.table("t"), run_sql(sql, awkward)
     feed(layer, partial(job, table=table), *shuffled_batches())
-    assert_same_table(decimals_as_doubles(table.read().select(*expected.column_names)).toArrow(), expected)
+    stored = KeyedTable(table) if job is track_trailing else table
+    assert_same_table(decimals_as_doubles(stored.read().select(*expected.column_names)).toArrow(), expected)
 
 
 def test_every_arriving_sale_is_flattened_once(spark, layer, awkward):
     inputs, flat = Inputs(spark, awkward), layer.table("t")
-    job = partial(flatten_arrivals, staged_goals=inputs.read("staged_goals"), addresses=inputs.addresses(), flat=flat)
+    job = partial(flatten_arrivals, staged_goals=inputs.read("staged_goals"), postal=inputs.postal(), flat=flat)
     feed(layer, job, *shuffled_batches())
     assert_same_table(flat.read().drop("batch_id").toArrow(), run_sql(streams_sql.STREAM_SALES_FLAT, awkward))
 
 
+def test_each_arriving_postal_code_is_looked_up_once(spark, layer, tmp_path):
+    fake, flat = FakePostalService(tmp_path), layer.table("t")
+    job = partial(flatten_arrivals, staged_goals=frame(spark, [], GOALS), postal=PostalLookup(fake.service), flat=flat)
+    for codes in (["00000010"], ["00000010", "00000020"]):
+        feed(layer, job, [sale(zip_raw=code) for code in codes])
+    assert fake.codes() == ["00000010", "00000020"] and flat.read().where("city IS NOT NULL").count() == 3
+
+
 def test_a_dropped_copy_starts_the_wait_anew(layer):
     after_silence = timedelta(days=90, microseconds=1)
     waits = (timedelta(0), timedelta(30), timedelta(60), after_silence)
@@ -73,10 +86,19 @@ def test_a_dropped_copy_starts_the_wait_anew(layer):
     assert rows_of(layer.table("t").read(), "loaded_at") == [(START,), (START + after_silence,)]
 
 
-def test_each_goal_raises_one_alert_that_returns_do_not_undo(spark, layer):
-    def arrival(day, brand, amount):
-        return sale(brand_desc=brand, amount=amount, loaded_at=START + timedelta(day))
+def arrival(day, brand, amount):
+    return sale(brand_desc=brand, amount=amount, loaded_at=START + timedelta(day))
+
 
+def test_an_alert_raised_by_part_of_a_delivery_gives_way_to_the_true_one(spark, layer):
+    alerts, goals = layer.table("alerts"), goal_list(spark, ("A", 100, 2024))
+    job = partial(track_goals, goals=goals, progress=layer.table("progress"), alerts=alerts)
+    for day, amount, expected in ((0, 120, [(START, 120)]), (0, -50, []), (60, 40, [(START + timedelta(60), 110)])):
+        feed(layer, job, [arrival(day, "A", amount)])
+        assert rows_of(alerts.read(), "reached_at", "volume_then") == expected
+
+
+def test_each_goal_raises_one_alert_that_returns_do_not_undo(spark, layer):
     goals = goal_list(spark, ("A", 100, 2024), ("B", 100, 2024), ("C", 100, 2024))
     progress, alerts = layer.table("progress"), layer.table("alerts")
     feed(
@@ -91,7 +113,7 @@ def test_each_goal_raises_one_alert_that_returns_do_not_undo(spark, layer):
         ("B", 90, None, None),
         ("C", 105, START + timedelta(2), 105),
     ]
-    assert rows_of(alerts.read(), "brand_desc", "alert_batch") == [("A", 1), ("C", 1)]
+    assert rows_of(alerts.read(), "brand_desc", "volume_then", "alert_batch") == [("A", 100, 1), ("C", 105, 1)]
 
 
 def test_the_newest_upload_of_a_name_wins_in_any_order(layer):
@@ -101,21 +123,23 @@ def test_the_newest_upload_of_a_name_wins_in_any_order(layer):
     a_old, a_late, a_new, b_old, b_broken, c = upload_rows(
         [("a", book(1, 1)), ("a", book(2)), ("a", book(3)), ("b", book(4)), ("b", b"made-up junk"), ("c", book(5))]
     )
-    sales, files = layer.table("sales"), layer.table("files")
-    job = partial(ingest_workbooks, sales=sales, files=files)
+    workbooks = WorkbookStore(layer)
+    job = partial(ingest_workbooks, workbooks=workbooks)
     feed(layer, job, [a_old, b_old], [a_new, b_broken], [a_late, c], schema=UPLOADS)
-    assert rows_of(sales.read(), "file_name", "amount") == [("a", 3), ("c", 5)]
-    outcomes = rows_of(files.read(), "file_name", "upload_id", "status")
+    assert rows_of(workbooks.sales(), "file_name", "amount") == [("a", 3), ("c", 5)]
+    outcomes = rows_of(workbooks.files.read(), "file_name", "upload_id", "status")
     assert outcomes == [("a", 3, "loaded"), ("b", 5, "rejected"), ("c", 6, "loaded")]
+    workbooks.compact()
+    assert layer.table("workbook_rows").read().count() == workbooks.sales().count() == 2
 
 
 def test_workbooks_stream_in_from_a_real_folder(spark, layer, tmp_path):
-    sales = layer.table("sales")
+    workbooks = WorkbookStore(layer)
     for day in (1, 2):
         (tmp_path / f"day {day}").mkdir()
         (tmp_path / f"day {day}" / "may sales.xlsx").write_bytes(workbook([["valor"], [day]]))
-        catch_up(ingest_workbooks(stream_folder(spark, str(tmp_path), "*.xlsx"), sales, layer.table("files")))
-    assert rows_of(sales.read(), "file_name", "amount") == [("may sales.xlsx", 2)]
+        catch_up(ingest_workbooks(stream_folder(spark, str(tmp_path), "*.xlsx"), workbooks))
+    assert rows_of(workbooks.sales(), "file_name", "amount") == [("may sales.xlsx", 2)]
 
 
 def test_streamed_workbooks_end_as_the_batch_load_does(spark, data_root):
