@@ -11,7 +11,6 @@ from tallymart.reports.sales import brand_months
 from tallymart.runtime import materialize
 
 _HALF_LIFE_MONTHS = 24
-_YEARLY_GROWTH_RANGE = (0.5, 2.0)
 
 
 def forecast_brands(sales: DataFrame, first_year: int, last_year: int, months_ahead: int = 6) -> DataFrame:
@@ -54,7 +53,7 @@ def market_curve(totals: np.ndarray, months_ahead: int) -> np.ndarray:
     # A year with empty months, such as the first of a business, would pass for growth and distort the season.
     full_years = np.flatnonzero((totals.reshape(-1, 12) > 0).all(axis=1))
     growth = np.exp(np.polyfit(full_years, np.log(yearly[full_years]), 1)[0]) if len(full_years) > 1 else 1.0
-    trend = np.clip(growth, *_YEARLY_GROWTH_RANGE) ** (steps / 12)
+    trend = growth ** (steps / 12)
     levelled = (totals / trend[: len(totals)]).reshape(-1, 12)
     season = (levelled[full_years] if len(full_years) else levelled).mean(axis=0)
     return trend * np.maximum(season, 0)[steps % 12]

@@ -13,14 +13,14 @@ from tallymart.runtime import materialize
 
 QUARTER_DAYS = 91
 RECENT_DAYS = 365
-MEMORY_DAYS = 730
 
 
 def lapse_risk(sales: DataFrame, as_of: date, training_quarters: int = 4) -> DataFrame:
     """Score the customers who bought in the 365 days up to ``as_of``.
 
-    The model learns from snapshots taken one or more quarters before ``as_of``, whose outcomes were all known by
-    then. Later sales decide only ``lapsed``, the actual outcome, which is there to check ``risk`` against.
+    The model learns from snapshots taken in each of the ``training_quarters`` before ``as_of``, whose outcomes were all
+    known by then. Every snapshot sums up the customer's whole history. Later sales decide only ``lapsed``, the actual
+    outcome, which is there to check ``risk`` against.
     """
     days_since, purchase_rate = F.col("days_since"), F.expr("days_bought / (days_known - days_since + 30)")
     features = {
@@ -47,7 +47,7 @@ def _snapshots(sales: DataFrame, as_of: date, training_quarters: int) -> DataFra
         .distinct()
         .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(training_quarters))))
         .withColumn("age", F.datediff(F.lit(as_of), "sale_date") - F.col("quarters_back") * QUARTER_DAYS)
-        .where((age >= -QUARTER_DAYS) & (age < MEMORY_DAYS))
+        .where(age >= -QUARTER_DAYS)
         .groupBy("customer_id", "quarters_back")
         .agg(
             F.min(past_age).alias("days_since"),

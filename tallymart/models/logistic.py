@@ -12,17 +12,27 @@ from pyspark.sql import functions as F
 from tallymart.functions.numbers import sum_or_zero
 from tallymart.runtime import materialize
 
-_LARGEST_LOG_ODDS = 12.0
 
-
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, weight: str | None = None) -> Column:
-    """Learn the probability of a boolean ``label``, strictly between 0 and 1, from non-null ``features``.
-
-    The features are logarithms, for which one decimal is precise enough. Examples that agree to that precision
-    become one weighted row, so the training set stops growing with the data. Without examples of both outcomes the
-    probability is a smoothed constant.
+def fit_probability(
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: str | None = None,
+    *,
+    feature_decimals: int = 1,
+    largest_log_odds: float = 12.0,
+) -> Column:
+    """Learn the probability of a boolean ``label`` from non-null ``features``. Every example counts.
+
+    Without examples of both outcomes the probability is a smoothed constant.
+
+    Args:
+        feature_decimals: examples that agree to this precision become one weighted row, so that the training set
+            stops growing with the data. One decimal suits features that are logarithms. Scoring rounds nothing.
+        largest_log_odds: keeps the probability strictly between 0 and 1.
     """
-    cell = [*(F.round(name, 1).alias(name) for name in features), F.col(label).cast("double").alias("label")]
+    cell = [F.round(name, feature_decimals).alias(name) for name in features]
+    cell.append(F.col(label).cast("double").alias("label"))
     cells = materialize(examples.groupBy(*cell).agg((F.sum(weight) if weight else F.count("*")).alias("weight")))
     total, positive = cells.agg(sum_or_zero("weight"), sum_or_zero(F.col("weight") * F.col("label"))).first()
     if positive in (0, total):
@@ -31,4 +41,4 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str, we
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
     model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(vectors)
     log_odds = sum(F.col(name) * float(slope) for name, slope in zip(features, model.coefficients)) + model.intercept
-    return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_LARGEST_LOG_ODDS)), F.lit(-_LARGEST_LOG_ODDS))))
+    return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(largest_log_odds)), F.lit(-largest_log_odds))))

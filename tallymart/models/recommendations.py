@@ -10,20 +10,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.cooccurrence import cooccurrence
-from tallymart.operators.joins import lookup
-from tallymart.operators.ranking import number_rows, top_within
 from tallymart.runtime import materialize
 
 _RIDGE_PER_CUSTOMER = 0.1
+_POWER_STEPS = 3
+_CELLS_AT_ONCE = 1 << 21
 
 
-def recommend_brands(purchases: DataFrame, count: int = 3, max_dense_brands: int = 1000) -> DataFrame:
+def recommend_brands(
+    purchases: DataFrame, count: int = 3, rank: int = 64, max_model_bytes: int = 256 << 20
+) -> DataFrame:
     """Each customer's best ``count`` of the purchased brands that they did not buy themselves, by ``place``.
 
-    The model is learned from the number of customers who bought each two brands. Up to ``max_dense_brands`` it is
-    a ridge regression of each brand on all others (Steck, "Embarrassingly shallow autoencoders for sparse data",
-    2019), one small matrix that every task gets. A larger catalogue is scored by cosine similarity, through joins.
+    The model is a ridge regression of each brand on all others (Steck, "Embarrassingly shallow autoencoders for sparse
+    data", 2019), within the ``rank`` main directions of who buys what. Subspace iteration finds those in a few passes
+    over the customers, without ever pairing brands. Tasks get ``rank`` numbers per brand and score their own customers.
+    A catalogue whose model would exceed ``max_model_bytes``, half a million brands by default, is refused.
     """
     customers = materialize(
         purchases.groupBy("customer_id", "brand_id")
@@ -31,74 +33,65 @@ def recommend_brands(purchases: DataFrame, count: int = 3, max_dense_brands: int
         .groupBy("customer_id")
         .agg(F.collect_list(F.struct("brand_id", "liking")).alias("bought"))
     )
-    baskets = customers.select(F.col("bought.brand_id").alias("items"), F.lit(1).alias("baskets"))
-    together = materialize(cooccurrence(baskets))
-    buyers = together.where(F.col("item_a") == F.col("item_b")).drop("item_b").toDF("brand_id", "buyers")
-    if buyers.count() > max_dense_brands:
-        return _by_similarity(customers, together, buyers, count)
-    brands, weights = _ridge_weights(together, _RIDGE_PER_CUSTOMER * customers.count())
-    suggest = partial(_best_unbought, brands, weights, count)
+    catalogue = materialize(customers.select(F.explode("bought.brand_id").alias("brand_id")).distinct())
+    if catalogue.count() * rank * 8 > max_model_bytes:
+        raise ValueError("The model would be too large to send to the tasks: lower rank or raise max_model_bytes")
+    brands = np.sort(catalogue.toArrow()["brand_id"].to_numpy())
+
+    image = np.random.default_rng(0).normal(size=(len(brands), rank))
+    for _ in range(_POWER_STEPS + 1):
+        basis = np.linalg.qr(image).Q
+        image = _times_cooccurrence(customers, brands, basis)
+    strengths, rotation = np.linalg.eigh(basis.T @ image)
+    strengths = np.maximum(strengths, 0)
+    factors = basis @ rotation * np.sqrt(strengths / (strengths + _RIDGE_PER_CUSTOMER * customers.count()))
+    suggest = partial(_best_unbought, brands, factors, count)
     return customers.mapInArrow(suggest, "customer_id bigint, place int, brand_id bigint")
 
 
-def _ridge_weights(together: DataFrame, ridge: float) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted brand ids, and a matrix of how much buying each brand speaks for each other one."""
-    item_a, item_b, customers = (column.to_numpy() for column in together.toArrow().columns)
-    brands = np.unique(item_a)
-    a, b = np.searchsorted(brands, item_a), np.searchsorted(brands, item_b)
-    gram = np.zeros((len(brands), len(brands)))
-    gram[a, b] = gram[b, a] = customers
-    precision = np.linalg.inv(gram + ridge * np.eye(len(brands)))
-    return brands, np.eye(len(brands)) - precision / np.diag(precision)
+def _times_cooccurrence(customers: DataFrame, brands: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The matrix of how many customers bought each two brands, times ``basis``, without forming that matrix."""
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(basis)
+        for ids, rows, columns, _ in _purchases(batches, brands):
+            np.add.at(product, columns, _sums(len(ids), rows, basis[columns])[rows])
+        cells = np.flatnonzero(product)
+        yield pa.record_batch({"cell": cells, "value": product.ravel()[cells]})
+
+    parts = customers.mapInArrow(multiply, "cell bigint, value double")
+    cells, values = (column.to_numpy() for column in parts.groupBy("cell").sum("value").toArrow().columns)
+    return np.bincount(cells, values, basis.size).reshape(basis.shape)
 
 
 def _best_unbought(
-    brands: np.ndarray, weights: np.ndarray, count: int, batches: Iterable[pa.RecordBatch]
+    brands: np.ndarray, factors: np.ndarray, count: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Dividing by one less a brand's weight on itself gives the regression that may not use the brand itself.
+    targets = factors.T / (1 - (factors**2).sum(axis=1))
+    for ids, rows, columns, liking in _purchases(batches, brands):
+        scores = (_sums(len(ids), rows, factors[columns] * liking[:, None]) @ targets).round(9)
+        scores[rows, columns] = -np.inf
+        for place in range(1, count + 1):
+            best = scores.argmax(axis=1)
+            served = np.flatnonzero(np.isfinite(scores.max(axis=1)))
+            scores[served, best[served]] = -np.inf
+            places = np.full(len(served), place, np.int32)
+            yield pa.record_batch({"customer_id": ids.take(served), "place": places, "brand_id": brands[best[served]]})
+
+
+def _purchases(
+    batches: Iterable[pa.RecordBatch], brands: np.ndarray
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Few enough customers at a time to score all brands: their ids, and each purchase's row, brand and liking."""
+    step = max(_CELLS_AT_ONCE // max(len(brands), 1), 1)
     for batch in batches:
-        bought = batch["bought"].flatten()
-        rows = np.repeat(np.arange(len(batch)), batch["bought"].value_lengths().to_numpy())
-        liking = np.zeros((len(batch), len(brands)))
-        liking[rows, np.searchsorted(brands, bought.field("brand_id").to_numpy())] = bought.field("liking").to_numpy()
-        scores = np.where(liking > 0, -np.inf, liking @ weights)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-        yield pa.record_batch(
-            {
-                "customer_id": batch["customer_id"].take(row),
-                "place": (place + 1).astype(np.int32),
-                "brand_id": brands[best[row, place]],
-            }
-        )
-
-
-def _by_similarity(customers: DataFrame, together: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    """Score brands by their similarity to those a customer bought, and fill up with the most popular ones."""
-    pairs = together.where(F.col("item_a") < F.col("item_b"))
-    neighbours = materialize(
-        pairs.toDF("brand_id", "other", "both")
-        .unionByName(pairs.toDF("other", "brand_id", "both"))
-        .join(buyers, "brand_id")
-        .join(buyers.toDF("other", "other_buyers"), "other")
-        .groupBy("brand_id")
-        .agg(F.expr("collect_list(struct(other, both / sqrt(buyers) / sqrt(other_buyers) AS cosine)) AS neighbours"))
-    )
-    bought = customers.select("customer_id", F.inline("bought"))
-    similar = (
-        lookup(bought, neighbours, ["brand_id"], small=False)
-        .select("customer_id", "liking", F.inline("neighbours"))
-        .selectExpr("customer_id", "other AS brand_id", "liking * cosine AS score")
-    )
-    # Of the n + count most popular brands, a customer who bought n brands lacks at least count.
-    popularity = number_rows(buyers, [F.desc("buyers"), "brand_id"], "rank", start=1)
-    wanted = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.size("bought") + count)).alias("rank"))
-    popular = lookup(wanted, popularity, ["rank"], "inner")
-    candidates = (
-        similar.unionByName(popular, allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer_id", "brand_id")
-        .agg(F.sum("score").alias("score"), F.max("buyers").alias("buyers"), F.max("liking").alias("liking"))
-        .where(F.isnull("liking"))
-    )
-    best = top_within(candidates, ["customer_id"], [F.desc("score"), F.desc("buyers"), "brand_id"], count)
-    return best.select("customer_id", "place", "brand_id")
+        for some in (batch.slice(start, step) for start in range(0, len(batch), step)):
+            brand_ids, liking = (column.to_numpy() for column in some["bought"].flatten().flatten())
+            rows = np.repeat(np.arange(len(some)), some["bought"].value_lengths().to_numpy())
+            yield some["customer_id"], rows, np.searchsorted(brands, brand_ids), liking
+
+
+def _sums(count: int, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of each of ``count`` customers, who all have some, by ascending ``rows``."""
+    return np.add.reduceat(vectors, np.searchsorted(rows, np.arange(count)))

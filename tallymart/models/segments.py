@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tallymart.runtime import materialize, run_together
 
-_CELLS_PER_DEVIATION = 25
 
-
-def segment_customers(trailing: DataFrame, segments: int = 5, restarts: int = 4) -> DataFrame:
+def segment_customers(
+    trailing: DataFrame, segments: int = 5, restarts: int = 4, cells_per_deviation: int = 25
+) -> DataFrame:
     """Cluster the customers with a positive six-month average sale by k-means. Segment 0 has the smallest sales.
 
     A customer's point is the logarithm of that average and the B2B share clipped to 0 to 1, both standardized.
+    The centres are fitted to all points, merged on a grid with ``cells_per_deviation`` along each axis. Each customer
+    then goes to the centre nearest to their own point.
     """
     columns = ["customer_id", "avg_amount_6m", "b2b_share_6m"]
     customers = materialize(trailing.where(F.col("avg_amount_6m") > 0).select(*columns))
@@ -25,7 +27,7 @@ def segment_customers(trailing: DataFrame, segments: int = 5, restarts: int = 4)
     moments = customers.agg(F.avg(size), F.stddev_pop(size), F.avg(share), F.stddev_pop(share)).first()
     points = customers.withColumns({"x": _standardized(size, *moments[:2]), "y": _standardized(share, *moments[2:])})
 
-    centres = sorted(_centres(points, segments, restarts)) or [(0.0, 0.0)]
+    centres = sorted(_centres(points, segments, restarts, cells_per_deviation)) or [(0.0, 0.0)]
     distances = F.array(*(F.hypot(F.col("x") - x, F.col("y") - y) for x, y in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return points.select(*columns, nearest.cast("int").alias("segment"))
@@ -35,10 +37,10 @@ def _standardized(value: Column, mean: float | None, deviation: float | None) ->
     return (value - mean) / deviation if deviation and deviation > 1e-12 else F.lit(0.0)
 
 
-def _centres(points: DataFrame, segments: int, restarts: int) -> list[tuple[float, float]]:
+def _centres(points: DataFrame, segments: int, restarts: int, cells_per_deviation: int) -> list[tuple[float, float]]:
     """The best centres of several k-means runs over a fine grid of weighted cells, which stands in for the points."""
     cells = materialize(
-        points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION).alias(f"{axis}_cell") for axis in "xy"))
+        points.groupBy(*(F.floor(F.col(axis) * cells_per_deviation).alias(f"{axis}_cell") for axis in "xy"))
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight"))
         .orderBy("x_cell", "y_cell")
     )

@@ -113,16 +113,16 @@ def test_forecast_is_finite_for_a_market_of_returns_and_ignores_later_sales(spar
     assert rows_of(forecast_brands(sales, 2022, 2024, 2)) == [(1, date(2025, 1, 1), 0, 0), (1, date(2025, 2, 1), 7, 0)]
 
 
-def test_market_curve_recovers_season_and_growth():
+@pytest.mark.parametrize("growth", [0.2, 1.1, 3.0])
+def test_market_curve_recovers_season_and_growth(growth):
     steps = np.arange(42)
-    truth = 100 * 1.1 ** (steps / 12) * (2 + np.cos(steps * np.pi / 6))
+    truth = 100 * growth ** (steps / 12) * (2 + np.cos(steps * np.pi / 6))
     assert market_curve(truth[:36], 6) == pytest.approx(truth)
 
 
-@pytest.mark.parametrize("max_dense_brands", [1000, 0])
-def test_recommendations_are_new_brands_and_beat_the_most_popular(spark, large, max_dense_brands):
+def test_recommendations_are_new_brands_and_beat_the_most_popular(spark, large):
     purchases = dated(Inputs(spark, large).sales(), "customer_id", "brand_id").where("amount > 0 AND year < 2025")
-    result = recommend_brands(purchases, max_dense_brands=max_dense_brands).toArrow()
+    result = recommend_brands(purchases).toArrow()
     scores = """,
         purchases AS (FROM dated WHERE customer_id IS NOT NULL AND brand_id IS NOT NULL AND amount > 0),
         earlier AS (SELECT DISTINCT customer_id, brand_id FROM purchases WHERE year < 2025),
@@ -144,11 +144,27 @@ def test_recommendations_are_new_brands_and_beat_the_most_popular(spark, large,
     assert score["hits"] > score["to_beat"]
 
 
-@pytest.mark.parametrize("max_dense_brands", [1000, 0])
-def test_customers_with_few_candidates_get_just_those(spark, max_dense_brands):
+def test_customers_with_few_candidates_get_just_those(spark):
     bought = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
     purchases = typed_sales(spark, [sale(customer_id=customer, brand_id=brand) for customer, brand in bought])
-    assert rows_of(recommend_brands(purchases, max_dense_brands=max_dense_brands)) == [(2, 1, 3)]
+    assert rows_of(recommend_brands(purchases)) == [(2, 1, 3)]
+
+
+def test_the_same_model_finds_the_tastes_in_a_catalogue_of_thousands(spark):
+    """Twenty groups of customers each buy within their own 250 of 5,000 brands."""
+    brand = "customer_id % 20 * 250 + pmod(xxhash64(id), 250) AS brand_id"
+    purchases = spark.range(60_000).selectExpr("id % 2000 AS customer_id", brand)
+    suggested = recommend_brands(purchases).selectExpr("count(*)", "count_if(brand_id DIV 250 = customer_id % 20)")
+    assert tuple(suggested.first()) == (6000, 6000)
+
+
+def test_lapse_risk_reads_purchases_of_any_age(spark):
+    """Customers who bought many years ago stay. In the last three years they look like those who lapse."""
+    recent = ["2023-12-20", "2024-03-20"]
+    histories = [recent, *[["2015-01-01", "2016-01-01", *recent]] * 10, *[recent[:1]] * 10]
+    sales = typed_sales(spark, [sale(customer_id=n, date_raw=day) for n, days in enumerate(histories) for day in days])
+    (_, newcomer), (_, veteran), *_ = rows_of(lapse_risk(sales, date(2024, 3, 31), 1), "customer_id", "risk")
+    assert newcomer > veteran
 
 
 def test_customer_estimates_are_close_at_every_level(spark, large):
