@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators.dimensions import BRAND, CUSTOMER, MATERIAL, Dimension
 from tallymart.operators.goals import judge_goals
+from tallymart.operators.repair import REPAIRED_COLUMNS, repair_sales
 from tallymart.plans.clean import screen_goals
 from tallymart.queries.inputs import Inputs
 from tallymart.reports.goals import near_misses
@@ -38,7 +39,7 @@ def goal_validation(spark: SparkSession, data_dir: str, *, strict: bool = False)
     """Give every staged goal its verdict and store the rejected ones. With ``strict``, repeated goals raise."""
     staged = Inputs(spark, data_dir).read("staged_goals")
     screen_goals(Layer.scratch(spark), staged, strict=strict)
-    return decimals_as_doubles(judge_goals(staged))
+    return judge_goals(staged).drop("exact_goal")
 
 
 def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,9 @@ def date_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def postal_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For sales without a valid postal code, suggest the one that their customer had last used by that day."""
     return decimals_as_doubles(postal_code_repairs(Inputs(spark, data_dir).sales()))
+
+
+def sales_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every sale with recovered dates, unified brand spellings and filled attributes beside its staged values."""
+    table = Layer.scratch(spark).table("repaired_sales").overwrite(repair_sales(Inputs(spark, data_dir).sales()))
+    return table.read().select("customer_id", "date_raw", "material_id", "amount", *REPAIRED_COLUMNS, "repairs")

@@ -29,7 +29,8 @@ FROM sales WHERE reasons <> ''
 """
 
 GOAL_VALIDATION = f"""{STEPS}
-SELECT brand_desc, goal_raw, year_raw, exact_goal::DOUBLE AS goal, year, verdict FROM judged_goals
+SELECT brand_desc, goal_raw, year_raw, if(exact_goal IS NULL, NULL, TRY_CAST(goal_raw AS DOUBLE)) AS goal, year, verdict
+FROM judged_goals
 """
 
 SALES_COLUMN_PROFILE = " UNION ALL ".join(
@@ -115,3 +116,36 @@ FROM (
     WHERE customer_id IS NOT NULL AND length(zip_code) IS DISTINCT FROM 8 GROUP BY ALL) AS lacking
 ASOF LEFT JOIN known ON known.customer_id = lacking.customer_id AND last_used <= sale_date
 """
+
+
+def _commonest(value: str, key: str) -> str:
+    return f"""(
+    SELECT id, first(value ORDER BY times DESC, value) AS usual
+    FROM (SELECT {key} AS id, {value} AS value, count(*) AS times FROM sales GROUP BY 1, 2)
+    WHERE value::VARCHAR NOT IN ('', 'N/A') GROUP BY id)"""
+
+
+SALES_REPAIR = f"""{STEPS},
+repaired AS (
+    SELECT sales.*, coalesce(sale_date, suggested_date) AS new_date, coalesce(brand_id, brands.usual) AS new_brand_id,
+        coalesce(spellings.usual, brand_desc) AS new_brand_desc,
+        coalesce(nullif(nullif(material_type, ''), 'N/A'), kinds.usual, material_type) AS new_type,
+        coalesce(packaging, sizes.usual) AS new_packaging
+    FROM sales
+    LEFT JOIN ({DATE_REPAIR_SUGGESTIONS}) AS dates ON dates.date_raw = sales.date_raw
+    LEFT JOIN {_commonest("brand_id", "material_id")} AS brands ON brands.id = material_id
+    LEFT JOIN {_commonest("material_type", "material_id")} AS kinds ON kinds.id = material_id
+    LEFT JOIN {_commonest("packaging", "material_id")} AS sizes ON sizes.id = material_id
+    LEFT JOIN {_commonest("brand_desc", "brand_id")} AS names ON names.id = coalesce(brand_id, brands.usual)
+    LEFT JOIN {_commonest("brand_desc", "nfc_normalize(lower(trim(brand_desc, ' ')))")} AS spellings
+        ON spellings.id = nfc_normalize(lower(trim(coalesce(nullif(nullif(brand_desc, ''), 'N/A'), names.usual), ' '))))
+SELECT customer_id, date_raw, material_id, amount, new_date AS sale_date, new_brand_id AS brand_id,
+    new_brand_desc AS brand_desc, new_type AS material_type, new_packaging AS packaging,
+    concat_ws(',',
+        CASE WHEN new_date IS DISTINCT FROM repaired.sale_date THEN 'sale_date' END,
+        CASE WHEN new_brand_id IS DISTINCT FROM repaired.brand_id THEN 'brand_id' END,
+        CASE WHEN new_brand_desc IS DISTINCT FROM repaired.brand_desc THEN 'brand_desc' END,
+        CASE WHEN new_type IS DISTINCT FROM repaired.material_type THEN 'material_type' END,
+        CASE WHEN new_packaging IS DISTINCT FROM repaired.packaging THEN 'packaging' END) AS repairs
+FROM repaired
+"""

@@ -59,11 +59,11 @@ BRAND_REVENUE_BRIDGE = f"""{STEPS}
 SELECT brand_desc, year, coalesce(sum(earlier), 0)::DOUBLE AS prior_volume,
     coalesce(sum(volume) FILTER (earlier IS NULL), 0)::DOUBLE AS gained,
     sum(greatest(volume - earlier, 0))::DOUBLE AS grown, sum(least(volume - earlier, 0))::DOUBLE AS shrunk,
-    coalesce(-sum(earlier) FILTER (volume IS NULL), 0)::DOUBLE AS lost, sum(volume)::DOUBLE AS volume
+    coalesce(-sum(earlier) FILTER (volume IS NULL), 0)::DOUBLE AS lost, coalesce(sum(volume), 0)::DOUBLE AS volume
 FROM volumes
 FULL JOIN (SELECT brand_desc, year + 1 AS year, customer_id, volume AS earlier FROM volumes)
     USING (brand_desc, year, customer_id)
-GROUP BY brand_desc, year HAVING count(volume) > 0
+WHERE year IN (SELECT year FROM volumes) GROUP BY brand_desc, year
 """
 
 RETURN_MATCHING = f"""{STEPS},

@@ -1,33 +1,18 @@
-"""Suggested corrections for unusable values. They are for the senders to confirm; no job applies them."""
+"""Suggested corrections for unusable values, for their senders to confirm."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import parse_date
+from tallymart.functions.dates import lenient_readings, parse_date
 from tallymart.functions.text import is_postal_code
 from tallymart.operators.cleaning import dated
 
-# Common slips in a date text, each with its shape and the day-first text that it stands for.
-DATE_SLIPS = {
-    "time_suffix": (r"([0-9]{4})-([0-9]{2})-([0-9]{2})[ T][0-9:]+", "$3/$2/$1"),
-    "unpadded": (r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "$3/$2/$1"),
-    "short_year": (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", "$1/$2/20$3"),
-    "month_first": (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$2/$1/$3"),
-}
-SPREADSHEET_DAY_ZERO = "1899-12-30"
-
 
 def date_repairs(staged: DataFrame) -> DataFrame:
     """Each unusable date text with the day that it probably means, the rule that says so, and the sales at stake."""
-    text = F.regexp_replace("date_raw", r"\A\s+|(?<!\s)\s++\z", "")
-    serial = F.when(text.rlike(r"\A[0-9]{5}\z"), text).try_cast("int")
-    readings = {
-        "outer_space": parse_date(text),
-        **{rule: parse_date(F.regexp_replace(text, rf"\A{shape}\z", day)) for rule, (shape, day) in DATE_SLIPS.items()},
-        "serial_number": F.date_add(F.lit(SPREADSHEET_DAY_ZERO).cast("date"), serial),
-    }
+    readings = lenient_readings(F.col("date_raw"))
     return (
         staged.groupBy("date_raw")
         .agg(F.count("*").alias("sale_count"), F.sum("amount").alias("amount"))

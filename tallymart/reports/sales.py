@@ -11,6 +11,7 @@ from tallymart.functions.text import UNKNOWN, or_unknown
 from tallymart.operators.allocation import customer_volumes
 from tallymart.operators.cleaning import dated
 from tallymart.operators.cooccurrence import cooccurrence, distinct_baskets
+from tallymart.operators.joins import lookup
 from tallymart.operators.postal import attach_addresses
 from tallymart.runtime import materialize
 
@@ -130,14 +131,15 @@ def affinity(sales: DataFrame) -> DataFrame:
 def revenue_bridge(sales: DataFrame) -> DataFrame:
     """Split the change in each brand name's yearly volume into customers gained, grown, shrunk and lost.
 
-    The four parts lead from ``prior_volume`` to ``volume``. There is a row for each year in which the brand sold.
+    The four parts lead from ``prior_volume`` to ``volume``. A brand has a row for each year in which it sold, and for
+    the year after unless nothing at all was sold then. So a brand that loses every customer shows a volume of 0.
     """
     as_now_and_before = F.array(
         F.struct("year", F.col("volume").alias("now"), F.lit(None).alias("before")),
         F.struct((F.col("year") + 1).alias("year"), F.lit(None).alias("now"), F.col("volume").alias("before")),
     )
     now, before = F.col("now"), F.col("before")
-    return (
+    bridges = materialize(
         customer_volumes(sales)
         .select("brand_desc", "customer_id", F.inline(as_now_and_before))
         .groupBy("brand_desc", "year", "customer_id")
@@ -151,8 +153,9 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
             sum_or_zero(F.when(now.isNull(), -before)).alias("lost"),
             F.sum(now).alias("volume"),
         )
-        .where(F.isnotnull("volume"))
     )
+    market_years = bridges.where(F.isnotnull("volume")).select("year").distinct()
+    return lookup(bridges, market_years, ["year"], "left_semi").withColumn("volume", F.zeroifnull("volume"))
 
 
 def matched_returns(sales: DataFrame) -> DataFrame:
