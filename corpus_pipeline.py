@@ -35,8 +35,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and set ``n_chars`` to the length of what is left. Every document stays."""
-    return redact_pii(docs, PiiTagger.train()).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by its kind. Every document stays, and ``n_chars`` changes by as much as its text does."""
+    length = F.zeroifnull(F.length("text"))
+    redacted = redact_pii(docs.withColumn("n_chars", F.col("n_chars") - length), PiiTagger.train())
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
