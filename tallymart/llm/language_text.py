@@ -57,14 +57,13 @@ class TrigramModel:
         counts = materialize(partial.groupBy("language", "bucket").agg(F.sum("count").alias("count")))
         languages = (UNDETERMINED, *require_few_languages(counts))
         log_odds = np.zeros((len(languages), _BUCKETS), np.float32)
-        seen = F.collect_list(F.struct("bucket", "count"))
-        for language, buckets, tallies in counts.groupBy("language").agg(seen["bucket"], seen["count"]).collect():
-            shares = np.bincount(buckets, tallies, _BUCKETS) / sum(tallies)
+        for language, seen in counts.toArrow().to_pandas().groupby("language"):
+            shares = np.bincount(seen["bucket"], seen["count"], _BUCKETS) / seen["count"].sum()
             log_odds[languages.index(language)] = np.log((1 - _NOISE) * shares * _BUCKETS + _NOISE)
         return cls(languages, log_odds)
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of letters, and its log odds per language. A letter is in three trigrams, but counts once."""
+        """Each text's number of letters and log odds per language. A letter is in three trigrams but counts once."""
         trigrams = _trigrams(texts)
         sums = [Ragged(row.take(trigrams.values), trigrams.offsets).sums(np.float64) for row in self.log_odds[1:]]
         return trigrams.lengths, np.column_stack([np.zeros(len(texts)), *sums]) / 3

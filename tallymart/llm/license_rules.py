@@ -1,8 +1,8 @@
 """Signatures of licenses and other terms of use.
 
 A pattern is a regular expression over a text's lower-case words, with one space between words and no punctuation:
-"CC BY-NC 4.0" reads ``cc by nc 4 0``. It matches whole words, and ``\\w+`` stands for any one word. A rule is tried only
-on texts that have one of its keywords, so every match of its pattern must contain one.
+"CC BY-NC 4.0" reads ``cc by nc 4 0``. It matches whole words, and ``\\w+`` stands for any one word. A rule is tried
+only on texts that have one of its keywords, so every match of its pattern must contain one.
 """
 
 from __future__ import annotations

@@ -182,8 +182,8 @@ def _pairs_across_classes(profiles: DataFrame, classes: DataFrame) -> DataFrame:
         F.col("component").alias("partner_component"),
     )
     seekers = holders.where("component != largest").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-    pairs = seekers.join(partners, ["kmer", "part"]).where("partner_component = largest OR partner_component < component")
-    return pairs.select("a", F.col("node").alias("b"))
+    one_way_round = "partner_component = largest OR partner_component < component"
+    return seekers.join(partners, ["kmer", "part"]).where(one_way_round).select("a", F.col("node").alias("b"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -77,8 +77,8 @@ class PiiTagger:
 def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     """Per row, repeated or not: ``doc_id`` and its ``spans``, in order of start and then of the tagger's kinds.
 
-    A span has ``start`` and exclusive ``end`` in code points, ``kind``, and ``by_pattern``. The field adds none that the
-    patterns' spans already cover. A null or empty text has no spans.
+    A span has ``start`` and exclusive ``end`` in code points, ``kind``, and ``by_pattern``. The field adds none that
+    the patterns' spans already cover. A null or empty text has no spans.
     """
     return map_texts(
         docs.select("doc_id", whole_text()),

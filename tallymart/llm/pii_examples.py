@@ -23,8 +23,8 @@ _PERSONAL = (
     "[;;address ;IPv6: ]<ip|[{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4};2001:db8::{h4}:{h4};fe80::{h4}:{h4}:{h4}:{h4}]>",
     "[;;;card ;Visa: ]<card|{card}>",
     "[;;call ;Tel. ;phone: ]<phone|+[#;##] [(###) ###-####;### ### ####;## #### ####;### #######;# ## ## ## ##]>",
-    "[;;call ;fax ;phone: ]<phone|[(###) ###-####;###-###-####;###.###.####;1-###-###-####;+#-###-###-####;+###########]>",
-    "[call ;Tel. ;Tel: ;phone: ;phone number ;mobile ;Telefon ]<phone|[0## #### ####;0# ## ## ## ##;0### #######;###-####]>",
+    "[;;call ;fax ;phone: ]<phone|[(###) ###-####;[;;1-;+#-]###-###-####;###.###.####;+###########]>",
+    "[call;Tel.;Tel:;phone:;phone number;mobile;Telefon] <phone|[0## #### ####;0# ## ## ## ##;0### #######;###-####]>",
     "[;;IBAN ;IBAN: ]<iban|[DE## #### #### #### #### ##;[FR;ES]## #### #### #### #### ####;DE####################]>",
     "[;account ;IBAN: ]<iban|[GB## {CAPS4} #### #### #### ##;NL##{CAPS4}##########]>",
     "[;SSN ;SSN: ;social security number ]<national_id|###-##-####>",
@@ -32,7 +32,7 @@ _PERSONAL = (
     "[token;secret;api_key;API_KEY;access_token;password][=;=;: ; = ]<secret|{key}>",
     "[password;Password;passwd;Passwort][: ;=; = ]<secret|[{Word}##;{word}####;{word}#{Word}]>",
     "[;key ;Bearer ]<secret|[AKIA{key16};ghp_{key36};sk-{key36};xoxb-{key36}]>",
-    "[Mr. ;Mrs. ;Ms. ;Dr. ;Prof. ;Mr ;Dr ;Mrs ;Sr. ;Sra. ]<name|[{Word};{Word} {Word};{Word} {Word}]>[,;.; {word}; {word}]",
+    "[Mr.;Mrs.;Ms.;Dr.;Prof.;Mr;Dr;Mrs;Sr.;Sra.] <name|[{Word};{Word} {Word};{Word} {Word}]>[,;.; {word}; {word}]",
     "[Herr ;Frau ;Mme ;Madame ;Monsieur ;Señor ;Señora ;my name is ;Name: ]<name|[{Word};{Word} {Word}]>[,;.; {word}]",
     "[;at ;lives at ]<address|[#;##;###;####] [{Word};{Word} {Word}] [Street;Avenue;Road;Lane;Drive;St;Ave;Boulevard]>",
     "[born ;born on ;DOB: ;date of birth: ;geboren am ]<birth_date|[{date};{date};{day} {month} 19##]>",
@@ -59,7 +59,8 @@ _DECOYS = (
 )
 _MONTHS = "January February March April May June July August September October November December".split()
 _COMMON_WORDS = "the of and to in is at on from for with a or de la el en und der die".split()
-_BETWEEN_WORDS = [" "] * 16 + [", ", ", ", ". ", ". ", "\n", ".\n", " | ", "!! ", "; ", " - ", "** ", "%% ", "$ ", "& ", "# "]
+_CLUTTER = [" | ", "!! ", "; ", " - ", "** ", "%% ", "$ ", "& ", "# "]
+_BETWEEN_WORDS = [" "] * 16 + [", ", ", ", ". ", ". ", "\n", ".\n", *_CLUTTER]
 
 
 def _drawn(rng: random.Random, alphabet: str, length: int) -> str:

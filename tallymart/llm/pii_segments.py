@@ -27,55 +27,49 @@ _CUE = re.compile(_CUES, re.ASCII)
 # A text that doesn't match this has no anchor, and so no candidates. Python and RE2 read it alike.
 ANCHOR_PATTERN = f"[0-9@]|{_CUES}"
 
+_NUMBER, _HEX, _CODE, _SMALL, _CAPITALS, _TITLE, _MIXED, _FIRST_MARK = range(8)
 _STARTS_AT_ONCE = 4096
+_LOWER_CASE_BIT = 0x20
 _OPENERS = [ord("+"), ord("(")]
 _LENGTH_CLASSES = [2, 3, 4, 5, 7, 9, 12, 16, 20, 24, 32, 40, 64]
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 
 
 class Tokens:
-    """The tokens of several texts in one sequence. A line break is a token, and there is one around every text."""
+    """The tokens of several texts in one sequence. A line break is a token, and there is one around every text.
+
+    Whatever a feature counts is kept as running sums over the tokens, so that a segment of any length costs the same.
+    """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        self.characters = characters = Characters(texts)
-        points, classes = characters.points, characters.classes
-        self.starts, self.ends = starts, ends = runs(classes != SPACE, (classes >= DIGIT) & (classes != IDEOGRAPH))
-
-        def per_token(marked: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(marked, starts, dtype=np.int64)
-
-        is_digit, lower_case = (points >= ord("0")) & (points <= ord("9")), points | 0x20
-        digits, capitals, lengths = per_token(is_digit), per_token(classes == UPPER), ends - starts
-        is_hex = per_token(is_digit | ((lower_case >= ord("a")) & (lower_case <= ord("f")))) == lengths
-        first_point, self._is_word = points[starts], classes[starts] >= DIGIT
-        self._glued = np.append(False, starts[1:] == ends[:-1])
-
-        # Form: the character itself, or the kind of word. Shape: the form with as much of the length as matters.
-        kinds = [~self._is_word, digits == lengths, (digits > 0) & is_hex, digits > 0, capitals == 0, capitals == lengths]
-        self._form = np.select(kinds, [first_point + 7, 0, 1, 2, 3, 4], np.where(capitals == 1, 5, 6))
-        by_length = [np.minimum(lengths, 20), np.searchsorted(_LENGTH_CLASSES, lengths, side="right")]
-        self._shape = combine(self._form, np.select([digits == lengths, (digits > 0) | (capitals > 1)], by_length))
-        self._word = RangeHasher(lower_case)(starts, ends)
+        self.characters = Characters(texts)
+        points, classes = self.characters.points, self.characters.classes
+        self.starts, self.ends = runs(classes != SPACE, (classes >= DIGIT) & (classes != IDEOGRAPH))
+        first_point, is_digit = points[self.starts], (points >= ord("0")) & (points <= ord("9"))
+        is_break, digits = first_point == ord("\n"), self._per_token(is_digit)
+        self._is_word = classes[self.starts] >= DIGIT
+        self._opens = self._is_word | np.isin(first_point, _OPENERS)
+        self._glued = np.append(False, self.starts[1:] == self.ends[:-1])
+
+        self._form, self._shape = self._forms_and_shapes(digits)
         self._forms = RangeHasher(combine(self._form, self._glued))
         self._shapes = RangeHasher(combine(self._shape, self._glued))
-
-        places = np.arange(len(starts))
-        is_break = first_point == ord("\n")
-        self._last_word = np.maximum.accumulate(np.where(self._is_word | is_break, places, 0))
+        self._word = RangeHasher(points | _LOWER_CASE_BIT)(self.starts, self.ends)
+        self._last_word = np.maximum.accumulate(np.where(self._is_word | is_break, np.arange(len(is_break)), 0))
         self._word_before = np.where(is_break[self._last_word], self._last_word, self._last_word[self._last_word - 1])
-        self._opens = self._is_word | np.isin(first_point, _OPENERS)
-        self._breaks, self._digits, self._gaps = running_sums(is_break), running_sums(digits), running_sums(~self._glued)
-        self._marks = [running_sums(first_point == ord(mark)) for mark in "@.:"]
-        self._others = running_sums(~self._opens & ~np.isin(first_point, list(b"@.:-_/)")))
-        self._capitals = running_sums(classes[starts] == UPPER)
 
-        values = points[is_digit] - ord("0")
-        odd = np.arange(len(values)) % 2 == 1
-        self._luhn = np.array([running_sums(np.where(odd == turn, _LUHN_DOUBLED[values], values)) for turn in (0, 1)])
+        self._breaks = running_sums(is_break)
+        self._digits = running_sums(digits)
+        self._gaps = running_sums(~self._glued)
+        self._capitals = running_sums(classes[self.starts] == UPPER)
+        self._marks = [running_sums(first_point == ord(mark)) for mark in "@.:"]
+        self._clutter = running_sums(~self._opens & ~np.isin(first_point, list(b"@.:-_/)")))
+        self._luhn = _luhn_sums(points[is_digit] - ord("0"))
 
         anchors = (digits > 0) | (first_point == ord("@"))
-        cued = [start + cue.end() for text, start in zip(texts, characters.text_starts) for cue in _CUE.finditer(text)]
-        anchors[np.searchsorted(starts, cued)] = True
+        placed = zip(texts, self.characters.text_starts)
+        after_cues = [start + cue.end() for text, start in placed for cue in _CUE.finditer(text)]
+        anchors[np.searchsorted(self.starts, after_cues)] = True
         self._anchors = running_sums(anchors)
 
     def candidates(self) -> Iterator[Segments]:
@@ -88,44 +82,77 @@ class Tokens:
             ends = np.minimum(starts + 1 + np.arange(len(starts)) % MAX_TOKENS, count)
             anchored = self._anchors[ends] > self._anchors[starts]
             valid = self._is_word[ends - 1] & anchored & (self._breaks[ends] == self._breaks[starts])
-            yield Segments(starts[valid], ends[valid], self._features(starts[valid], ends[valid]))
+            starts, ends = starts[valid], ends[valid]
+            described = self._describe(starts, ends) | self._describe_surroundings(starts, ends)
+            hashes = [combine(np.full_like(starts, slot), *parts) for slot, parts in enumerate(described.values(), 1)]
+            yield Segments(starts, ends, (np.array(hashes).T >> 64 - FEATURE_BITS).astype(np.int32))
+
+    def _describe(self, starts: np.ndarray, ends: np.ndarray) -> dict[str, tuple[np.ndarray, ...]]:
+        """Each feature of the segments themselves, as the values that together make it up."""
 
-    def _features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         def inside(sums: np.ndarray, most: int) -> np.ndarray:
             return np.minimum(sums[ends] - sums[starts], most)
 
-        last, digits = ends - 1, inside(self._digits, 24)
+        last, first_character, digits = ends - 1, self.starts[starts], inside(self._digits, 24)
         gaps = np.minimum(self._gaps[ends] - self._gaps[starts + 1], 7)
         ats, dots, colons = (inside(sums, most) for sums, most in zip(self._marks, (2, 4, 8)))
         turn = self._digits[ends] % 2
-        luhn = (self._luhn[turn, self._digits[ends]] - self._luhn[turn, self._digits[starts]]) % 10 == 0
-        forms = combine(self._form[starts], self._forms(starts + 1, ends))
-        cue = self._word[self._last_word[starts - 1]]
+        passes_luhn = (self._luhn[turn, self._digits[ends]] - self._luhn[turn, self._digits[starts]]) % 10 == 0
+        return {
+            "bias": (np.zeros_like(starts),),
+            "forms": (self._form[starts], self._forms(starts + 1, ends)),
+            "shapes": (self._shape[starts], self._shapes(starts + 1, ends)),
+            "tokens": (ends - starts, gaps),
+            "digits": (digits, passes_luhn & (digits >= 13)),
+            "at signs": (ats, gaps > 0, inside(self._clutter, 1)),
+            "separators": (dots, colons, gaps > 0),
+            "capitals": (gaps, inside(self._capitals, 5), digits > 0),
+            "length": (np.searchsorted(_LENGTH_CLASSES, self.ends[last] - first_character), gaps > 0),
+            "first shape": (self._shape[starts],),
+            "last shape": (self._shape[last],),
+            "first word": (self._word[starts],),
+            "last word": (self._word[last],),
+            "prefix": (self.characters.hashes(first_character, np.minimum(first_character + 2, self.ends[starts])),),
+        }
+
+    def _describe_surroundings(self, starts: np.ndarray, ends: np.ndarray) -> dict[str, tuple[np.ndarray, ...]]:
+        """What lies beside each segment. It is cut from something longer if a mark ties it to a further word."""
         beyond = np.minimum(ends + 1, len(self.starts) - 1)
         cut_left = self._glued[starts] & self._glued[starts - 1] & self._is_word[starts - 2]
-        cut_right = self._glued[ends] & self._glued[beyond] & self._is_word[beyond]
         cut_left &= self._breaks[starts] == self._breaks[starts - 1]
+        cut_right = self._glued[ends] & self._glued[beyond] & self._is_word[beyond]
         cut_right &= self._breaks[beyond] == self._breaks[ends]
-        described = (
-            (np.zeros_like(starts),),
-            (forms,),
-            (self._shape[starts], self._shapes(starts + 1, ends)),
-            (ends - starts, gaps),
-            (digits, luhn & (digits >= 13)),
-            (ats, gaps > 0, inside(self._others, 1)),
-            (dots, colons, gaps > 0),
-            (gaps, inside(self._capitals, 5), digits > 0),
-            (np.searchsorted(_LENGTH_CLASSES, self.ends[last] - self.starts[starts]), gaps > 0),
-            (self._shape[starts],),
-            (self._shape[last],),
-            (self._word[starts],),
-            (self._word[last],),
-            (self.characters.hashes(self.starts[starts], np.minimum(self.starts[starts] + 2, self.ends[starts])),),
-            (self._form[starts - 1], self._glued[starts], cut_left),
-            (self._form[ends], self._glued[ends], cut_right),
-            (self._form[starts - 1] == 0, self._form[starts] == 0, self._form[last] == 0, self._form[ends] == 0),
-            (cue,),
-            (self._word[self._word_before[starts - 1]],),
-        )
-        hashes = [combine(np.full_like(starts, slot), *parts) for slot, parts in enumerate(described, start=1)]
-        return (np.array(hashes).T >> 64 - FEATURE_BITS).astype(np.int32)
+        return {
+            "left": (self._form[starts - 1], self._glued[starts], cut_left),
+            "right": (self._form[ends], self._glued[ends], cut_right),
+            "among numbers": tuple(self._form[token] == _NUMBER for token in (starts - 1, starts, ends - 1, ends)),
+            "cue": (self._word[self._last_word[starts - 1]],),
+            "earlier cue": (self._word[self._word_before[starts - 1]],),
+        }
+
+    def _forms_and_shapes(self, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A token's form is its kind of word, or else its character. Its shape adds as much length as matters."""
+        points, lengths = self.characters.points, self.ends - self.starts
+        capitals = self._per_token(self.characters.classes == UPPER)
+        is_hex = digits + self._per_token(np.isin(points, list(b"abcdefABCDEF"))) == lengths
+        forms = [
+            (~self._is_word, _FIRST_MARK + points[self.starts].astype(np.int64)),
+            (digits == lengths, _NUMBER),
+            ((digits > 0) & is_hex, _HEX),
+            (digits > 0, _CODE),
+            (capitals == 0, _SMALL),
+            (capitals == lengths, _CAPITALS),
+            (capitals == 1, _TITLE),
+        ]
+        form = np.select(*zip(*forms), _MIXED)
+        by_length = [np.minimum(lengths, 20), np.searchsorted(_LENGTH_CLASSES, lengths, side="right")]
+        return form, combine(form, np.select([digits == lengths, (digits > 0) | (capitals > 1)], by_length))
+
+    def _per_token(self, marked: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(marked, self.starts, dtype=np.int64)
+
+
+def _luhn_sums(digits: np.ndarray) -> np.ndarray:
+    """Running check sums with the even digits doubled, and with the odd ones. A number's end decides which applies."""
+    is_odd = np.arange(len(digits)) % 2
+    return np.array([running_sums(np.where(is_odd == turn, _LUHN_DOUBLED[digits], digits)) for turn in (0, 1)])

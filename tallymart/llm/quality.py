@@ -89,7 +89,7 @@ def fit_references(docs: DataFrame, common_words: int = 32) -> dict[str, Referen
 
 
 def judge_quality(docs: DataFrame, references: dict[str, Reference], rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per row, repeated or not: ``doc_id``, the counts, ``base_failed``, ``kept``, and the distances from ``reference``.
+    """Per row, repeated or not: ``doc_id``, the counts, ``base_failed``, ``kept``, and distances from a ``reference``.
 
     Words lie between ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the characters
     ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in

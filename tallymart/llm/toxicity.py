@@ -65,13 +65,15 @@ class ToxicityModel:
         )
         telling = _telling_terms(sample, training).sort_by("term")
         terms = telling["term"].to_numpy()
-        rows = map_texts(sample, lambda part: [_present(part["text"], terms).to_lists()], "has array<int>").toArrow()
+        rows = map_texts(sample, lambda part: [_present(part["text"], terms).to_lists()], "has array<int>")
+        rows = rows.withColumn("order", F.xxhash64("has")).toArrow().sort_by("order")
         present, is_confirmed = Ragged.of_lists(rows["has"].combine_chunks()), rows["confirmed"].to_numpy()
         positives, others = present.take(np.flatnonzero(is_confirmed)), present.take(np.flatnonzero(~is_confirmed))
         if not len(positives) or not len(others):
             return cls(terms[:0], np.zeros(0), math.log(prior / (1 - prior)))
         doubt = np.exp(training.min_evidence - telling["evidence"].to_numpy()) + _LEAST_DOUBT
-        return cls(terms, *fit_non_negative(positives, others, prior, training.penalty * doubt * prior / len(positives)))
+        penalties = training.penalty * doubt * prior / len(positives)
+        return cls(terms, *fit_non_negative(positives, others, prior, penalties))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, repeated or not: ``doc_id`` and a ``score`` from 0 to 1. A null or empty text has the lowest."""
