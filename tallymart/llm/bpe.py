@@ -31,6 +31,9 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 # Bytes that stand for themselves in a byte-level vocabulary. The others are written as U+0100 and onwards.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+CHARACTER_OF_BYTE = {byte: chr(byte) for byte in _PRINTABLE_BYTES} | {
+    byte: chr(point) for point, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE_BYTES}), start=256)
+}
 
 
 @dataclass(frozen=True)
@@ -51,8 +54,7 @@ class Vocabulary:
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(definition)
         ids = definition["model"]["vocab"]
-        unprintable = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-        byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(unprintable, start=256))
+        byte_of = {ord(character): byte for byte, character in CHARACTER_OF_BYTE.items()}
         added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
         spelling = {number: token.translate(byte_of).encode("latin-1") for token, number in ids.items()}
         spelling |= {number: token for token, number in added.items()}
@@ -61,7 +63,7 @@ class Vocabulary:
         ranks = np.argsort(keys)
         return cls(
             token_bytes=Ragged.of_bytes(pa.array([spelling.get(number, b"") for number in range(max(spelling) + 1)])),
-            byte_ids=np.array([ids[chr(point)] for point in sorted(byte_of, key=byte_of.get)], np.int32),
+            byte_ids=np.array([ids[CHARACTER_OF_BYTE[byte]] for byte in range(256)], np.int32),
             pair_keys=keys[ranks],
             pair_ranks=np.append(ranks, _NO_MERGE).astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),

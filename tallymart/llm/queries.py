@@ -7,6 +7,8 @@ text) and ``pages`` (page_id, url, html) as ``<name>.parquet``. ``TOKENIZER_DIR`
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +52,7 @@ def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as ORC token files, and read back each document's position, length and checksum."""
     store = TokenStore(spark, scratch_path(spark, "tokens"))
     store.write(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_LEVEL_TOKENIZER), END_OF_DOCUMENT_ID)
-    return store.read().select("doc_id", "start", "n_tokens", F.crc32(_packed("token_ids")).alias("ids_crc32"))
+    return store.read().mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +160,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _packed(token_ids: str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        ids = Ragged.of_lists(lists)
-        return Ragged(ids.values.astype("<i4", copy=False), ids.offsets).to_binary().cast(pa.binary())
-
-    return F.arrow_udf(pack, "binary")(token_ids)
+def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of ``token_ids``, their CRC-32 as little-endian 32-bit integers."""
+    for rows in batches:
+        sums = [zlib.crc32(ids.astype("<i4", copy=False)) for ids in Ragged.of_lists(rows["token_ids"])]
+        yield rows.drop_columns("token_ids").append_column("ids_crc32", pa.array(sums, pa.int64()))

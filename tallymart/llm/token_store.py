@@ -19,14 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.documents import in_small_batches, text_digest, text_slices, whole_text
+from tallymart.llm.documents import in_small_batches, text_slices, whole_text
 from tallymart.llm.ragged import Ragged
 from tallymart.llm.tokenizing import TextEncoder
 from tallymart.operators.joins import lookup
 
 _STORED = {"doc_id": "bigint", "part": "int", "offset": "bigint", "n_tokens": "bigint", "token_ids": "array<int>"}
 _STORED_DDL = ", ".join(f"{name} {kind}" for name, kind in _STORED.items())
-_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -61,17 +60,17 @@ class TokenStore:
     def write(self, docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Layout()) -> None:
         """Encode every text, append ``end_id``, and write the files. The folder must not hold a store yet.
 
-        A null or empty text is stored as the end id alone. Null ids come first, rows with one id are ordered by a
-        digest of their text, and repeated rows are all stored. An empty table gives an empty store.
+        A null or empty text is stored as the end id alone. Null ids come first, rows with one id are ordered by
+        their text's length and then by the text, and repeated rows are all stored. An empty table gives an empty store.
         """
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), whole_text())
+        texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         files = max(math.ceil(text_bytes / layout.text_bytes_per_file), self.spark.sparkContext.defaultParallelism)
 
         def encode_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder, written = TextEncoder(definition), 0
-            for rows in text_slices(batches, _SLICE_BYTES):
+            for rows in text_slices(batches):
                 ids = encoder.encode(rows["text"])
                 ids = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
                 part = np.full(len(ids), TaskContext.get().partitionId(), np.int32)
@@ -80,8 +79,9 @@ class TokenStore:
                 written += len(ids.values)
 
         # Texts are sorted before they are encoded, since finding the ranges runs everything before the sort twice.
-        in_order = texts.repartitionByRange(files, "doc_id", text_digest()).withColumn("digest", text_digest())
-        encoded = in_order.sortWithinPartitions("doc_id", "digest").mapInArrow(encode_part, _STORED_DDL)
+        order = ["doc_id", F.octet_length("text")]
+        in_order = texts.repartitionByRange(files, *order).sortWithinPartitions(*order, "text")
+        encoded = in_order.select("doc_id", whole_text()).mapInArrow(encode_part, _STORED_DDL)
         encoded.write.options(**layout.orc_options()).orc(f"{self.folder}/tokens")
 
         parts = self._stored().groupBy("part").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))

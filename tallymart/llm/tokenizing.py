@@ -3,90 +3,94 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tallymart.llm.bpe import CHARACTER_OF_BYTE
 from tallymart.llm.ragged import Ragged
 
-_MEMO_BYTES = 32 << 20
-_TEXTS_PER_CALL = 4096
+_MEMO_BYTES = 96 << 20
+_BYTES_PER_ENTRY = 130
 
-# Normalizers that treat the text on one side of a space the same whatever is on the other side.
-_LOCAL_NORMALIZERS = (
+# The steps of a lower-casing word-level tokenizer, as a tokenizer.json states them. It drops white space.
+_WORD_LEVEL_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-
-# Pre-tokenizers that end a word at white space and drop it.
-_SPACE_DROPPING_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "BertPreTokenizer"},
+    {"type": "Lowercase"},
+]
+_WORD_LEVEL_SPLITS = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Of such a piece those steps only lower the case and split off the marks.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 
 
 class TextEncoder:
     """One task's encoder for a ``tokenizer.json``, without special tokens around the text, padding or truncation.
 
-    If the tokenizer drops white space, a text's ids are those of the pieces between white space, one after another.
-    The encoder then remembers the ids of the pieces it has seen, and starts afresh when that memo is full. Any other
-    tokenizer is given the whole texts. The ids are the same either way.
+    Under a word-level tokenizer, a text's ids are those of the pieces between white space, one after another, and the
+    encoder remembers them. Any other tokenizer is given the whole texts. The ids are the same either way.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_piece = _ignores_spacing(json.loads(definition))
-        self._forget()
+        self._pieces = _PieceIds(self._tokenizer) if _is_word_level(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if not self._by_piece:
-            return self._ask_library(texts)
-        if self._pieces.nbytes > _MEMO_BYTES:
-            self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        pieces = split.flatten().dictionary_encode()
-
-        # The memo is matched against the batch, not the other way round, which would index all of it every time.
-        in_batch = pc.index_in(self._pieces, value_set=pieces.dictionary).fill_null(-1).to_numpy()
-        in_memo = np.full(len(pieces.dictionary), -1)
-        in_memo[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-        new = np.flatnonzero(in_memo < 0)
-        in_memo[new] = len(self._pieces) + np.arange(len(new))
-        self._ids = self._ids.followed_by(self._ask_library(pieces.dictionary.take(new)))
-        self._pieces = pa.concat_arrays([self._pieces, pieces.dictionary.take(new)])
-        return self._ids.take(in_memo[pieces.indices.to_numpy()]).joined(split.offsets.to_numpy())
-
-    def _ask_library(self, texts: pa.Array) -> Ragged:
-        ids: list[list[int]] = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
-            ids += (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.string())
-        self._ids = self._ask_library(self._pieces)
-
-
-def _ignores_spacing(definition: dict) -> bool:
-    normalizer, split = definition["normalizer"], definition["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+        """The library is called text by text, since its batch calls start threads and a task has one core."""
+        if self._pieces is None:
+            packed = [_encode_whole(self._tokenizer, text) for text in texts.to_pylist()]
+        else:
+            ids_of = self._pieces.__getitem__
+            packed = [b"".join(map(ids_of, text.split())) for text in texts.cast(pa.large_binary()).to_pylist()]
+        ids = np.frombuffer(b"".join(packed), np.intc)
+        return Ragged.of_lengths(ids, [len(text) // ids.itemsize for text in packed])
+
+
+class _PieceIds(dict[bytes, bytes]):
+    """The packed ids of pieces. Once it is full it keeps what it has, as the frequent words have come by then."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._tokenize_word, self._room = tokenizer, tokenizer.model.tokenize, _MEMO_BYTES
+
+    def __missing__(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = _encode_whole(self._tokenizer, text)
+        elif (word := plain[1].lower()) != text:
+            ids = self[word.encode()] + self[plain[2].encode()]
+        else:
+            spelled = text if text.isascii() else piece.decode("latin-1").translate(CHARACTER_OF_BYTE)
+            ids = array("i", [token.id for token in self._tokenize_word(spelled)]).tobytes()
+        if self._room > 0:
+            self._room -= _BYTES_PER_ENTRY + len(piece) + len(ids)
+            self[piece] = ids
+        return ids
+
+
+def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _is_word_level(tokenizer: Tokenizer) -> bool:
+    """Its added tokens must also be in angle brackets, so that none spans pieces or hides in a plain word."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
     return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and (split.get("pretokenizers") or [split])[0] in _SPACE_DROPPING_SPLITS
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        json.loads(tokenizer.normalizer.__getstate__()).get("normalizers") == _WORD_LEVEL_NORMALIZERS
+        and json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers") == _WORD_LEVEL_SPLITS
+        and all(re.fullmatch(r"<\S+>", token.content) for token in tokenizer.get_added_tokens_decoder().values())
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import struct
 import zlib
 from itertools import accumulate
@@ -32,19 +31,25 @@ def encoders(request) -> tuple[tokenizing.TextEncoder, Tokenizer]:
     return tokenizing.TextEncoder(definition), Tokenizer.from_str(definition)
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=300)
 @given(st.lists(TEXTS, min_size=1, max_size=5))
-def test_remembering_and_forgetting_pieces_changes_no_id(encoders, texts):
+def test_remembering_pieces_changes_no_id(encoders, texts):
     encoder, library = encoders
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tokenizing, "_MEMO_BYTES", 500)
-        ids = encoder.encode(pa.array(["sliced off", *texts])[1:])
+    ids = encoder.encode(pa.array(["sliced off", *texts])[1:])
     assert [row.tolist() for row in ids] == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_latin_1_character_encodes_alike_with_a_full_memo(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 0)
+    definition = Path(tokenizer_path(WORD_LEVEL_TOKENIZER)).read_text(encoding="utf-8")
+    text = " ".join(f"A{character} {character}s. é{character}{character}" for character in map(chr, range(256)))
+    (ids,) = tokenizing.TextEncoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 def test_awkward_rows_come_back_in_order_of_id(spark, tmp_path):
     def place(row):
-        return row[0] is not None, row[0], hashlib.md5((row[1] or "").encode()).digest()
+        return row[0] is not None, row[0], len((row[1] or "").encode()), row[1]
 
     library, rows = Tokenizer.from_file(tokenizer_path(WORD_LEVEL_TOKENIZER)), sorted(awkward_rows(), key=place)
     encoded = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for _, text in rows]
