@@ -23,10 +23,12 @@ def frequent_values(rows: DataFrame, value: str, one_in: int) -> list[int]:
     found = (
         rows.select(F.expr(value).alias("value"), (F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
         .groupBy("merge_task")
-        .agg(F.call_function("approx_top_k_accumulate", "value", counters).alias("sketch"))
+        .agg(F.call_function("approx_top_k_accumulate", "value", counters).alias("sketch"), F.count("*").alias("rows"))
         .groupBy(F.lit(True))
-        .agg(F.call_function("approx_top_k_estimate", merged, candidates).alias("top"))
-        .select(F.explode("top.item"))
+        .agg(F.call_function("approx_top_k_estimate", merged, candidates).alias("top"), F.sum("rows").alias("rows"))
+        .select("rows", F.inline("top"))
+        .where(F.col("count") * candidates >= F.col("rows"))
+        .select("item")
     )
     return [item for (item,) in found.collect()]
 

@@ -54,8 +54,8 @@ def heavy_buyers(sales: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     pair = ["customer_id", "brand_id"]
     pairs = having(sales, *pair)
-    pair = "xxhash64(customer_id, brand_id)"
-    is_candidate = is_among(pair, frequent_values(pairs, pair, one_in))
+    hashed = "xxhash64(customer_id, brand_id)"
+    is_candidate = is_among(hashed, frequent_values(pairs, hashed, one_in))
     group = (F.when(is_candidate, F.col(name)).alias(name) for name in pair)
     counts = materialize(pairs.groupBy(*group).agg(F.count("*").alias("sale_count")))
     total = F.lit(counts.agg(F.sum("sale_count")).first()[0]).cast("bigint")
