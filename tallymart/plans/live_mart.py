@@ -157,7 +157,8 @@ class LiveMart(Mart):
             others = stored.join(changed, GOAL_KEY, "left_anti")
             self.store(dimension.name, others.unionByName(changed.where(F.isnotnull("goal"))))
         if not unsettled.read().isEmpty():
-            self._rekey_sales(unsettled.read().select(*GOAL_KEY).distinct())
+            if self.layer.table(BRAND.table).exists():
+                self._rekey_sales(unsettled.read().select(*GOAL_KEY).distinct())
             if self.layer.table(_ALLOCATION).exists():
                 self._follow_goals(unsettled.read().select("sk_goal").distinct())
             unsettled.overwrite(no_rows(self.layer.spark, _UNSETTLED_GOALS))

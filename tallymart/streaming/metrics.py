@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +18,7 @@ from tallymart.operators.cleaning import dated, type_sales
 from tallymart.operators.dimensions import CUSTOMER
 from tallymart.operators.goals import GOAL_AMOUNT, GOAL_KEY, reaches_goal
 from tallymart.operators.joins import broadcast_if_small, join_null_safe
+from tallymart.operators.ranking import rank_within
 from tallymart.operators.trailing import TRAILING_INPUTS
 from tallymart.plans.deliveries import refresh_trailing
 from tallymart.runtime import materialize
@@ -119,13 +120,15 @@ def _advance(batch_id: int, progress: DataFrame, deliveries: DataFrame) -> DataF
     The stored volume counts as one more total, at the time of its last delivery. If that delivery goes on in this
     batch, the two add up, and whether it reached the goal is decided again.
     """
-    so_far = F.sum("volume").over(Window.partitionBy(*GOAL_KEY).orderBy("last_loaded"))
+    both = progress.unionByName(deliveries, allowMissingColumns=True)
+    carried = (F.max(name).alias(name) for name in (*GOAL_AMOUNT, "reached_at", "volume_then", "alert_batch"))
+    totals = both.groupBy(*GOAL_KEY, "last_loaded").agg(F.sum("volume").alias("volume"), *carried)
     reached_earlier = F.when(F.col("reached_at") < F.col("last_loaded"), F.struct("reached_at", "volume_then"))
     reached_now = F.struct(F.col("last_loaded").alias("reached_at"), F.col("so_far").alias("volume_then"))
     alert_stands = F.col("reached_at") == F.col("alerted_at")
     return (
-        progress.unionByName(deliveries, allowMissingColumns=True)
-        .withColumn("so_far", so_far.cast(AMOUNT_SUM))
+        rank_within(totals, GOAL_KEY, ["last_loaded"], "volume")
+        .withColumn("so_far", F.col("running_total").cast(AMOUNT_SUM))
         .groupBy(*GOAL_KEY)
         .agg(
             *(F.max_by(name, "last_loaded").alias(name) for name in GOAL_AMOUNT),
