@@ -9,7 +9,7 @@ The documents are never shuffled. The benchmark goes to the tasks in blocks of b
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -29,6 +29,7 @@ from tallymart.operators.ranking import rank_within
 from tallymart.runtime import materialize
 
 _SCREEN_BITS = 22
+_WINDOWS_AT_ONCE = 1 << 18
 _INDEX_BYTES_PER_TEXT_BYTE = 12
 _MATCH = np.dtype([("row", int), ("item", int), ("first_word", int), ("distance", int), ("similarity", float)])
 _MATCH_COLUMNS = "first_word bigint, distance bigint, similarity double"
@@ -138,26 +139,27 @@ class _ItemIndex:
         self._may_be_known = np.zeros(1 << _SCREEN_BITS, bool)
         self._may_be_known[self._known >> 64 - _SCREEN_BITS] = True
 
-    def best_windows(self, words: _Words) -> list[tuple[int, int, int, int, float]]:
+    def best_windows(self, words: _Words) -> Iterator[tuple[int, int, int, int, float]]:
         """The most similar window of each text for each item that it leaks, in the fields of ``_MATCH``."""
         hashes, weights = words.shingles(self._width)
-        rows, starts, ends, sizes = self._windows(hashes, weights.values)
-        inside = _covered(starts, ends, len(hashes.values))
-        place = running_sums(inside)
-        fingerprints = window_fingerprints(hashes.values[inside], weights.values[inside], place[starts], place[ends])
-
-        best: dict[tuple[int, int], tuple[int, int, float]] = {}
-        for window, item, distance in sorted(self._fingerprints.search(fingerprints, sizes)):
-            row, span = rows[window], slice(starts[window], ends[window])
-            similarity = _weighted_jaccard(
-                _bag(hashes.values[span], weights.values[span]), _bag(self._hashes[item], self._weights[item])
-            )
-            if similarity >= self._similarity and similarity > best.get((row, item), (0, 0, 0.0))[2]:
-                best[row, item] = (span.start - hashes.offsets[row], distance, similarity)
-        return [(row, self._items[item], *window) for (row, item), window in best.items()]
-
-    def _windows(self, hashes: Ragged, weights: np.ndarray) -> np.ndarray:
-        """Text, start, end and item size of every window that has enough weight on known shingles, by start."""
+        for rows, starts, ends, sizes in self._windows(hashes, weights.values):
+            inside = _covered(starts, ends, len(hashes.values))
+            place = running_sums(inside)
+            prints = window_fingerprints(hashes.values[inside], weights.values[inside], place[starts], place[ends])
+            candidates = defaultdict(list)
+            for window, item, distance in sorted(self._fingerprints.search(prints, sizes)):
+                candidates[rows[window], item].append((window, distance))
+
+            for (row, item), near in candidates.items():
+                windows, distances = map(list, zip(*near))
+                firsts, lasts = starts[windows] - hashes.offsets[row], ends[windows] - hashes.offsets[row]
+                wanted = _bag(self._hashes[item], self._weights[item])
+                similarities = list(_weighted_jaccards(hashes[row], weights[row], zip(firsts, lasts), wanted))
+                if similarities[best := np.argmax(similarities)] >= self._similarity:
+                    yield row, self._items[item], firsts[best], distances[best], similarities[best]
+
+    def _windows(self, hashes: Ragged, weights: np.ndarray) -> Iterator[np.ndarray]:
+        """Text, start, end and item size of the windows with enough weight on known shingles, some sizes at a time."""
         known = self._may_be_known[hashes.values >> 64 - _SCREEN_BITS]
         known[known] = find_sorted(self._known, hashes.values[known]) >= 0
         hits = np.flatnonzero(known)
@@ -170,8 +172,9 @@ class _ItemIndex:
             ends = np.minimum(starts + size, text_ends)
             fits = np.flatnonzero((opens_text | (ends - starts == size)) & (surplus[ends] - surplus[starts] > -0.01))
             found.append(np.array([rows[fits], starts[fits], ends[fits], np.full(len(fits), size)]))
-        windows = np.concatenate(found, axis=1)
-        return windows[:, np.argsort(windows[1], kind="stable")]
+            if size == self._sizes[-1] or sum(some.shape[1] for some in found) > _WINDOWS_AT_ONCE:
+                windows, found = np.concatenate(found, axis=1), []
+                yield windows[:, np.argsort(windows[1], kind="stable")]
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -187,6 +190,18 @@ def _bag(hashes: np.ndarray, weights: np.ndarray) -> Counter[int]:
     return bag
 
 
-def _weighted_jaccard(one: Counter[int], other: Counter[int]) -> float:
-    shared = (one & other).total()
-    return shared / (one.total() + other.total() - shared)
+def _weighted_jaccards(
+    hashes: np.ndarray, weights: np.ndarray, windows: Iterable[tuple[int, int]], wanted: Counter[int]
+) -> Iterator[float]:
+    """The exact similarity to ``wanted`` of each of a text's ascending windows. Only what moves is counted."""
+    held: Counter[int] = Counter()
+    shared, both, low, high = 0, wanted.total(), 0, 0
+    for start, end in windows:
+        for sign, moved in ((-1, slice(low, min(start, high))), (1, slice(max(start, high), end))):
+            for shingle, weight in zip(hashes[moved].tolist(), weights[moved].tolist()):
+                shared -= min(held[shingle], wanted[shingle])
+                held[shingle] += sign * weight
+                shared += min(held[shingle], wanted[shingle])
+                both += sign * weight
+        low, high = start, end
+        yield shared / (both - shared)

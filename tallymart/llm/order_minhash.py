@@ -6,6 +6,7 @@ Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the ed
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import numpy as np
 
@@ -14,6 +15,7 @@ from tallymart.llm.words import combine, scramble
 
 _HASHES_AT_ONCE = 1 << 20
 _FIRST_SLACK = 32
+_ROWS_PER_STEP = 512
 
 # Subtracted before rounding a share of a length up, so that 0.8 of 35 is 28 whatever the last binary digit says.
 ROUNDING_GUARD = 1e-9
@@ -78,19 +80,26 @@ def matched_in_band(shorter: list[int], longer: list[int], slack: int) -> int:
     "Bit-parallel LCS-length computation revisited", 2004). The band moves on in steps of many rows.
     """
     ahead = len(longer) - len(shorter) + slack
-    step = max(ahead, 256)
     row, left, right, matched_left = 0, 0, 0, 0
-    for top in range(0, len(shorter), step):
-        new_left, new_right = max(top - slack, 0), min(top + step + ahead, len(longer))
-        passed, full = new_left - left, (1 << new_right - new_left) - 1
-        matched_left += passed - (row & (1 << passed) - 1).bit_count()
-        row = (row >> passed) | (full >> right - new_left << right - new_left)
+    for top in range(0, len(shorter), _ROWS_PER_STEP):
+        new_left, new_right = max(top - slack, 0), min(top + _ROWS_PER_STEP + ahead, len(longer))
+        passed, overlap, full = new_left - left, right - new_left, (1 << (new_right - new_left)) - 1
+        matched_left += passed - (row & ((1 << passed) - 1)).bit_count()
+        row = (row >> passed) | (full >> overlap << overlap)
         left, right = new_left, new_right
 
-        columns: dict[int, int] = {}
-        for column, kmer in enumerate(longer[left:right]):
-            columns[kmer] = columns.get(kmer, 0) | 1 << column
-        for kmer in shorter[top : top + step]:
+        kmers = shorter[top : top + _ROWS_PER_STEP]
+        columns = _column_masks(set(kmers), longer[left:right])
+        for kmer in kmers:
             rises = row & columns.get(kmer, 0)
             row = ((row + rises) | (row - rises)) & full
     return matched_left + right - left - row.bit_count()
+
+
+def _column_masks(wanted: set[int], band: list[int]) -> dict[int, int]:
+    """For each wanted k-mer in the band, an integer with a bit at each of its columns."""
+    masks: dict[int, bytearray] = defaultdict(lambda: bytearray(len(band) // 8 + 1))
+    for column, kmer in enumerate(band):
+        if kmer in wanted:
+            masks[kmer][column // 8] |= 1 << column % 8
+    return {kmer: int.from_bytes(mask, "little") for kmer, mask in masks.items()}

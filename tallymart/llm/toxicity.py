@@ -86,8 +86,9 @@ class ToxicityModel:
 
 
 def _sample(docs: DataFrame, size: int, confirmed: bool) -> DataFrame:
-    """At most ``size`` distinct rows, chosen by hash. Only their keys are sorted."""
-    keys = docs.select("doc_id", text_digest()).orderBy(F.xxhash64("doc_id", "digest")).limit(size)
+    """At most ``size`` distinct rows, chosen by hash. About twice as many keys pass a threshold and are sorted."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "digest"), 1) / 2.0**63
+    keys = docs.select("doc_id", text_digest()).where(draw * docs.count() <= 2 * size).orderBy(draw).limit(size)
     chosen = only(docs.select("doc_id", whole_text()), materialize(keys)).distinct()
     return chosen.select(F.lit(confirmed).alias("confirmed"), "text")
 

@@ -74,12 +74,13 @@ def test_leaks_are_those_of_comparing_every_window(spark, search):
 def test_awkward_rows_and_items_have_defined_results(cluster_like):
     rows = awkward_rows()
     end_of_long_text = " ".join(rows[8][1].split()[-20:])
-    benchmark = items(cluster_like, [None, "", "?", end_of_long_text, prose(1), prose(1), prose(3), "日本語"])
+    long_item = " ".join(rows[8][1].split()[30_000:60_000])
+    benchmark = items(cluster_like, [None, "", "?", end_of_long_text, prose(1), prose(1), prose(3), "日本語", long_item])
     report = rows_of(contamination_report(documents(cluster_like, rows), benchmark))
     assert len(report) == len(rows)
     assert [(doc_id, leaked) for doc_id, contaminated, leaked, _ in report if contaminated] == [
         (5, [7]),
-        (8, [3]),
+        (8, [3, 8]),
         (20, [4, 5]),
         (20, [4, 5]),
         (21, [6]),

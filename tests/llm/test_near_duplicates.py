@@ -39,7 +39,7 @@ def brute_force_classes(texts: list[str]) -> list[int]:
 @pytest.mark.parametrize("seed", range(40))
 def test_banded_alignment_decides_as_the_full_table_does(seed):
     rng = np.random.default_rng(seed)
-    first = rng.integers(rng.choice([3, 50, 10**9]), size=rng.integers(1, 900), dtype=np.uint64)
+    first = rng.integers(rng.choice([3, 50, 10**9]), size=rng.integers(1, 2500), dtype=np.uint64)
     second = np.roll(first, rng.integers(len(first) // 5 + 1))[rng.random(len(first)) > rng.random() / 5]
     second = np.insert(second, rng.integers(len(second) + 1, size=rng.integers(1, 40)), 1)
     common, longest = longest_common(first, second), max(len(first), len(second))
