@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "digest node shard slot score kept language spans words size count row token_ids _salt a.b".split()
+CLASHING = "digest docs listed node shard slot score kept language spans words size count row _salt a.b".split()
 
 FUNCTION_WORDS = {"en": "the of and to in is it that", "de": "der die und zu im ist es das", "fr": "le la de et un à"}
 SYLLABLES = {"en": "th ing er ly wh ea st on", "de": "sch ung ein keit pf tz ü ge", "fr": "eau oi é ç qu aux ment è"}

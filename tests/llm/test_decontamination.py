@@ -93,6 +93,11 @@ def test_only_the_leaking_text_of_an_id_is_dropped(spark):
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == in_order([(1, prose(2)), (None, None)])
 
 
+def test_of_two_equal_leaks_the_first_is_reported(spark):
+    docs = documents(spark, [(1, f"one two {prose(1)} three {prose(1)}")])
+    assert rows_of(find_leaks(docs, items(spark, [prose(1)])), "first_word", "distance", "similarity") == [(2, 0, 1)]
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, [(1, prose(1))]), items(spark, [])).count() == 1
     assert drop_contaminated(documents(spark, []), items(spark, [prose(1)])).count() == 0

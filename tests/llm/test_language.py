@@ -62,6 +62,11 @@ def test_awkward_rows_stay_only_if_they_are_in_a_wanted_language(cluster_like):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 8, 20, 20, 21, 21]
 
 
+def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
+    found = identify_languages(documents(spark, [(1, "x")]), UNDECIDED)
+    assert rows_of(found, "language", "confidence", "kept") == [("de", 0.5, False)]
+
+
 def test_an_empty_table_gives_a_model_that_knows_nothing(spark):
     model = TrigramModel.train(documents(spark, []))
     assert identify_languages(documents(spark, []), model).collect() == []
