@@ -13,6 +13,8 @@ from tallymart.runtime import shared_folder
 from tallymart.schemas import Schema, conform, ddl, no_rows, quoted, schema_of
 from tallymart.storage.files import Journal, absolute, make_folder, path_exists
 
+_ALTERNATE = ".alternate"
+
 
 class SchemaChangeError(ValueError):
     """An overwrite would have changed a table's columns without being asked to."""
@@ -61,7 +63,12 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table is in the catalog, or an earlier session created it in the layer's folder."""
-        return self.layer.spark.catalog.tableExists(self.full_name) or self._register_again()
+        if self.layer.spark.catalog.tableExists(self.full_name):
+            if not self._has_moved():
+                return True
+            # Dropping takes only the name out of the catalog.
+            self.layer.spark.sql(f"DROP TABLE {self.full_name}")
+        return self._register_again()
 
     def require(self) -> Table:
         """Make sure that the table can be read by its name."""
@@ -95,8 +102,9 @@ class Table:
     def create(self, schema: Schema, partition_by: Sequence[str] = ()) -> Table:
         """Create the table, empty and typed. One that exists keeps its rows and columns."""
         if not self.exists():
-            if path_exists(self.layer.spark, self.location):
-                raise FileExistsError(f"{self.location} exists, but is not a table of this layer")
+            for folder in (self.name, self.name + _ALTERNATE):
+                if path_exists(self.layer.spark, location := f"{self.layer.location}/{folder}"):
+                    raise FileExistsError(f"{location} exists, but is not a table of this layer")
             self._definitions.put(self.name, schema=dict(schema), partition_by=list(partition_by))
             self._register(schema, partition_by)
         return self
@@ -147,14 +155,20 @@ class Table:
 
     def _switch_to(self, rows: DataFrame, layout: Sequence[str]) -> Table:
         """Write the rows to the other of the table's two folders, and only then point the table at it."""
-        folder = f"{self.name}.alternate" if self.location.endswith(f"/{self.name}") else self.name
+        folder = self.name + _ALTERNATE if self.location.endswith(f"/{self.name}") else self.name
         options = {"overwriteSchema": "true", "partitionOverwriteMode": "static"}
         rows.write.save(f"{self.layer.location}/{folder}", self.layer.format, "overwrite", list(layout), **options)
-        # Dropping takes only the name out of the catalog. After a stop, ``exists`` puts it back.
-        self.layer.spark.sql(f"DROP TABLE {self.full_name}")
         self._definitions.put(self.name, schema=schema_of(rows), partition_by=list(layout), folder=folder)
         return self.require()
 
+    def _has_moved(self) -> bool:
+        """Whether an overwrite, in this application or another, left the catalog pointing at the previous rows."""
+        folder = (self._definitions.get(self.name) or {}).get("folder")
+        if folder is None:
+            return False
+        details = {name: value for name, value, _ in self.layer.spark.sql(f"DESC EXTENDED {self.full_name}").collect()}
+        return not details["Location"].endswith(f"/{folder}")
+
     def _insert(
         self, verb: str, rows: DataFrame, *, mode: str = "static", partition: Mapping[str, object] | None = None
     ) -> Table:

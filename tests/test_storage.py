@@ -134,9 +134,10 @@ def test_a_failed_overwrite_leaves_the_old_rows(spark, layer, layout, more_colum
     failing = new.withColumn("count", F.expr("if(key = 'c', raise_error('made-up failure'), count)"))
     with pytest.raises(Exception, match="made-up failure"):
         table.overwrite(failing, replace_schema=bool(more_columns))
-    assert rows_of(table.read()) == [("a", 1, 1)]
+    in_other_catalog = Layer(spark, f"{layer.database}_other", layer.location).table("t")
+    assert rows_of(table.read()) == rows_of(in_other_catalog.read()) == [("a", 1, 1)]
     table.overwrite(new, replace_schema=bool(more_columns))
-    assert rows_of(Layer(spark, f"{layer.database}_later", layer.location).table("t").read(), "key") == [("b",), ("c",)]
+    assert rows_of(spark.table(table.full_name), "key") == rows_of(in_other_catalog.read(), "key") == [("b",), ("c",)]
 
 
 def test_an_update_that_matches_nothing_writes_nothing(spark, layer):
