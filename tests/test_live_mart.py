@@ -13,10 +13,13 @@ from tallymart.operators.facts import attach_members, wide_sales_fact
 from tallymart.operators.postal import PostalLookup
 from tallymart.operators.trailing import customer_trailing
 from tallymart.plans.live_mart import LiveMart
+from tallymart.plans.raw import load_sales
 from tallymart.plans.workbook_store import WorkbookStore
+from tallymart.queries.inputs import Inputs
+from tallymart.queries.inputs_sql import MEMBERS, STEPS
 from tallymart.queries.upkeep import delivery_compaction, mart_restatement
 from tallymart.schemas import FACT_CUSTOMER_TRAILING, decimals_as_doubles
-from tests.support.compare import data_files, rows_of
+from tests.support.compare import data_files, rows_of, run_sql
 from tests.support.inputs import goal_list, sale, typed_sales, upload_rows, uploads, write_inputs
 from tests.support.postal import FakePostalService
 from tests.support.stops import StagedCrash, crash_after_write
@@ -114,6 +117,25 @@ def test_a_restated_row_goes_with_its_last_sale_and_not_when_amounts_cancel(spar
     ]
 
 
+def test_the_sample_restatement_is_the_difference_of_two_rebuilds(spark, layer, data_root):
+    folder = f"{data_root}/sf0.01"
+    landed = Inputs(spark, folder).read("sales_workbooks")
+
+    def rebuilt(files) -> dict[tuple, float | None]:
+        sales = load_sales(layer, files).read().selectExpr("*", "TIMESTAMP_NTZ '2025-01-01' AS loaded_at").toArrow()
+        fact = run_sql(f"{STEPS} SELECT date, {MEMBERS}, amount::DOUBLE FROM fact", folder, staged_sales=sales)
+        return {row[:-1]: row[-1] for row in zip(*fact.to_pydict().values())}
+
+    before, after = rebuilt(landed.withColumn("upload_id", -landed.upload_id)), rebuilt(landed)
+    expected = {
+        (*key, "deleted" if key not in after else "updated" if key in before else "inserted")
+        + (before.get(key), after.get(key))
+        for key, _ in before.items() ^ after.items()
+    }
+    changes = rows_of(mart_restatement(spark, folder))
+    assert expected and len(changes) == len(expected) and set(changes) == expected
+
+
 def test_compacted_tables_hold_each_sale_and_each_customer_once(spark, tmp_path):
     loads = [datetime(2025, month, 5) for month in (5, 6, 7)]
     sales = [*(sale(loaded_at=load) for load in loads), sale(customer_id=2, date_raw=None, loaded_at=loads[0])]
