@@ -103,16 +103,15 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of every ``node`` that has a near duplicate."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    ends = [F.min("node").alias("a"), F.max("node").alias("b")]
-    buckets = materialize(members.groupBy("bucket").agg(F.count("*").alias("size"), *ends).where("size > 1"))
-    members = materialize(lookup(members, buckets.select("bucket", "size"), ["bucket"], "inner"))
+    buckets = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = materialize(lookup(members, buckets, ["bucket"], "inner"))
     texts = _candidate_texts(docs, nodes, members)
 
     profiles = _profiles(texts.where("crowded").select("node", "text"), likeness)
     crowds = lookup(members.where("size > 2"), profiles.select("node", "typicality"), ["node"], "inner")
     centres = materialize(crowds.groupBy("bucket").agg(F.max(F.struct("typicality", "node"))["node"].alias("a")))
     stars = lookup(crowds.select("bucket", F.col("node").alias("b")), centres, ["bucket"], "inner").where("a != b")
-    couples = buckets.where("size = 2")
+    couples = members.where("size = 2").groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     links = _verified(stars.select("a", "b").union(couples.select("a", "b")), texts, likeness)
     classes = materialize(connected_components(links))
 
@@ -123,10 +122,11 @@ def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The ``text`` of each ``node`` that shares a bucket, and whether one is ``crowded`` with more than two."""
     candidates = members.groupBy("node").agg((F.max("size") > 2).alias("crowded"))
-    wanted = materialize(nodes.select("node", "doc_id", "digest").join(candidates, "node"))
+    wanted = materialize(nodes.drop("buckets").join(candidates, "node"))
     texts = docs.select("doc_id", text_digest(), whole_text())
     found = join_null_safe(texts, broadcast_if_small(wanted), ["doc_id", "digest"], "inner")
-    return materialize(found.select("node", "crowded", "text").dropDuplicates(["node"]))
+    found = materialize(found.select("node", "crowded", "copies", "text"))
+    return found.where("copies = 1").union(materialize(found.where("copies > 1").dropDuplicates(["node"])))
 
 
 def _profiles(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -196,9 +196,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
             aligned = [aligns(kmers[one], kmers[other], likeness.similarity) for one, other in sides.T]
             yield part.select(["a", "b"]).filter(aligned)
 
-    rows = materialize(pairs.distinct())
+    rows = pairs = materialize(pairs.distinct())
     for end in ("b", "a"):
-        rows = lookup(rows, texts.select("node", "text").toDF(end, f"text_{end}"), [end], "inner", small=False)
+        needed = broadcast_if_small(pairs.select(end).distinct())
+        side = texts.select("node", "text").toDF(end, f"text_{end}").join(needed, end, "left_semi")
+        rows = lookup(rows, side, [end], "inner", small=False)
     a_is_longer = F.octet_length("text_a") > F.octet_length("text_b")
     longer_first = rows.select(
         "a",
