@@ -53,8 +53,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The sequences with these numbers, in this order."""
-        lengths = self.lengths[rows]
-        return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+        starts = self.offsets[:-1][rows]
+        lengths = self.offsets[1:][rows] - starts
+        return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
     def where(self, keep: np.ndarray) -> Ragged:
         """The same sequences with only the marked values."""

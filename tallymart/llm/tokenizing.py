@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallymart.llm.bpe import CHARACTER_OF_BYTE
+from tallymart.llm.piece_memo import PieceMemo
 from tallymart.llm.ragged import Ragged
 
-_MEMO_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
-
 # The steps of a lower-casing word-level tokenizer, as a tokenizer.json states them. It drops white space.
 _WORD_LEVEL_NORMALIZERS = [
     {"type": "NFC"},
@@ -35,6 +35,11 @@ _WORD_LEVEL_SPLITS = [
 # Of such a piece those steps only lower the case and split off the marks.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_CAPITAL = np.isin(np.arange(256), list(string.ascii_uppercase.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,:;!?"))
+_AS_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
+
 
 class TextEncoder:
     """One task's encoder for a ``tokenizer.json``, without special tokens around the text, padding or truncation.
@@ -47,42 +52,57 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._pieces = _PieceIds(self._tokenizer) if _is_word_level(self._tokenizer) else None
+        self._tokenize_word = self._tokenizer.model.tokenize
+        self._memo = PieceMemo() if _is_word_level(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The library is called text by text, since its batch calls start threads and a task has one core."""
-        if self._pieces is None:
-            packed = [_encode_whole(self._tokenizer, text) for text in texts.to_pylist()]
+        if self._memo is None:
+            return _flattened(map(self._encode_whole, texts.to_pylist()))
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        joined, starts, ends = _pieces(b" ".join([b"", *encoded, b""]))
+        bounds = np.cumsum([1, *(len(text) + 1 for text in encoded)])
+        ids = self._memo.ids(joined, starts, ends, lambda pieces: _flattened(map(self._encode_piece, pieces)))
+        return ids.joined(np.searchsorted(starts, bounds))
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        text = piece.decode()
+        if piece.isalpha():
+            tokens = self._tokenize_word(text.lower())
+        elif plain := _PLAIN_WORD.fullmatch(text):
+            spelled = plain[1].lower().encode().decode("latin-1").translate(CHARACTER_OF_BYTE)
+            tokens = self._tokenize_word(spelled) + self._tokenize_word(plain[2])
         else:
-            ids_of = self._pieces.__getitem__
-            packed = [b"".join(map(ids_of, text.split())) for text in texts.cast(pa.large_binary()).to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return Ragged.of_lengths(ids, [len(text) // ids.itemsize for text in packed])
-
+            return self._encode_whole(text)
+        return [token.id for token in tokens]
 
-class _PieceIds(dict[bytes, bytes]):
-    """The packed ids of pieces. Once it is full it keeps what it has, as the frequent words have come by then."""
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._tokenize_word, self._room = tokenizer, tokenizer.model.tokenize, _MEMO_BYTES
 
-    def __missing__(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = _encode_whole(self._tokenizer, text)
-        elif (word := plain[1].lower()) != text:
-            ids = self[word.encode()] + self[plain[2].encode()]
-        else:
-            spelled = text if text.isascii() else piece.decode("latin-1").translate(CHARACTER_OF_BYTE)
-            ids = array("i", [token.id for token in self._tokenize_word(spelled)]).tobytes()
-        if self._room > 0:
-            self._room -= _BYTES_PER_ENTRY + len(piece) + len(ids)
-            self[piece] = ids
-        return ids
+def _pieces(text: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """A text that has a space at either end, as it is looked up, with the starts and ends of its pieces.
 
-
-def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    Two things that the tokenizer would do anyway are done first, so that ``Word`` and ``word,`` are known as ``word``.
+    A first capital is lowered unless an accent might follow, and a closing mark after a letter is a piece of its own.
+    """
+    data = np.frombuffer(text.translate(_AS_SPACES), np.uint8).copy()
+    filled = data != ord(" ")
+    starts, ends = (np.flatnonzero(filled[1:] != filled[:-1]) + 1).reshape(-1, 2).T
+    capitals = starts[_IS_CAPITAL[data[starts]]]
+    data[capitals[data[capitals + 1] < 0x80]] += ord("a") - ord("A")
+    marked = np.flatnonzero(_IS_MARK[data[ends - 1]])
+    marked = marked[_IS_LETTER[data[ends[marked] - 2]]]
+    cuts = ends[marked] - 1
+    return data.tobytes(), np.insert(starts, marked + 1, cuts), np.insert(ends, marked, cuts)
+
+
+def _flattened(sequences: Iterable[list[int]]) -> Ragged:
+    ids, offsets = array("i"), [0]
+    for sequence in sequences:
+        ids.fromlist(sequence)
+        offsets.append(len(ids))
+    return Ragged(np.frombuffer(ids, np.intc), np.array(offsets))
 
 
 def _is_word_level(tokenizer: Tokenizer) -> bool:

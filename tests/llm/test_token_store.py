@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import struct
 import zlib
+from functools import partial
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -15,13 +17,15 @@ from pyarrow import orc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymart.llm import tokenizing
+from tallymart.llm import piece_memo, tokenizing
+from tallymart.llm.piece_memo import PieceMemo
 from tallymart.llm.queries import BYTE_LEVEL_TOKENIZER, WORD_LEVEL_TOKENIZER, orc_token_files, tokenizer_path
+from tallymart.llm.ragged import Ragged
 from tallymart.llm.token_store import Layout, TokenStore
 from tests.llm.corpus import awkward_rows, documents, in_order, prose, stored
 from tests.support.compare import rows_of
 
-FRAGMENTS = [*" \n\t\v'.sΣİ1é́ \x1c", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\v'.sΣİ1é́ \x1c", *"J\u030c,!<>", "the", "Y" * 23, "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
@@ -40,13 +44,31 @@ def test_remembering_pieces_changes_no_id(encoders, texts):
 
 
 def test_every_latin_1_character_encodes_alike_with_a_full_memo(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 0)
+    monkeypatch.setattr(tokenizing, "PieceMemo", partial(PieceMemo, max_entries=1))
     definition = Path(tokenizer_path(WORD_LEVEL_TOKENIZER)).read_text(encoding="utf-8")
     text = " ".join(f"A{character} {character}s. é{character}{character}" for character in map(chr, range(256)))
     (ids,) = tokenizing.TextEncoder(definition).encode(pa.array([text]))
     assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("slot_bits", [2, 8, 13])
+def test_a_crowded_memo_confuses_no_pieces_and_asks_once_for_those_it_has_room_for(monkeypatch, slot_bits):
+    def spell(pieces):
+        asked.extend(pieces)
+        return Ragged.of_bytes(pa.array(pieces, pa.binary()))
+
+    monkeypatch.setattr(piece_memo, "_SLOT_BITS", slot_bits)
+    memo, asked, rng = PieceMemo(), [], np.random.default_rng(slot_bits)
+    text = bytes(rng.choice(list(b"\0\0\0a"), 130).tolist())
+    for _ in range(6):
+        starts = rng.integers(100, size=900)
+        ends = starts + rng.integers(30, size=900)
+        found = [bytes(ids.tolist()) for ids in memo.ids(text, starts, ends, spell)]
+        assert found == [text[start:end] for start, end in zip(starts, ends)]
+    short = [piece for piece in asked if len(piece) <= 24]
+    assert (len(short) == len({*short})) == (slot_bits == 13)
+
+
 def test_awkward_rows_come_back_in_order_of_id(spark, tmp_path):
     def place(row):
         return row[0] is not None, row[0], len((row[1] or "").encode()), row[1]
