@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup
 from tallymart.runtime import materialize, shuffle_width
+from tallymart.schemas import quoted
 from tallymart.storage.files import listed_files
 
 Landing = str | DataFrame
@@ -51,8 +52,12 @@ def spread_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def pick_uploads(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``spread_uploads`` whose name and id are ``wanted``. The join adds no shuffle of bytes, and sorts none."""
-    return spread_uploads(uploads).join(wanted.select(*_UPLOAD_KEY).hint("shuffle_hash"), _UPLOAD_KEY, "left_semi")
+    """The ``spread_uploads`` whose name and id are ``wanted``. The join adds no shuffle of bytes, and sorts none.
+
+    It is an inner join because Spark would run a semi join before the spreading, and then merge its tasks by size.
+    """
+    keys = wanted.select(*_UPLOAD_KEY).distinct().hint("shuffle_hash")
+    return spread_uploads(uploads).join(keys, _UPLOAD_KEY).select(*map(quoted, uploads.columns))
 
 
 def newest_uploads(uploads: DataFrame) -> DataFrame:

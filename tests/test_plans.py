@@ -72,6 +72,11 @@ def test_workbook_bytes_are_shuffled_once_and_never_sorted(cluster_like, data_ro
     assert names.count("Exchange") == 1 and "Sort" not in names
 
 
+def test_even_small_workbooks_are_unpacked_by_all_tasks(spark, inputs):
+    tasks = newest_uploads(inputs.read("sales_workbooks")).rdd.getNumPartitions()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_sales_star_takes_two_scans_even_when_only_the_goals_are_broadcast(spark, data_root):
     session, rows_read = spark.newSession(), spark.sparkContext.accumulator(0)
     session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
