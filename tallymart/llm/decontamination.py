@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from tallymart.llm.documents import in_small_batches, text_digest, text_slices, whole_text, without
@@ -94,7 +95,7 @@ def _scan(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
     indexes = [
         _ItemIndex(item_words, np.flatnonzero(widths == width), width, search) for width in set(widths.tolist()) - {0}
     ]
-    keys = StructType([texts.schema["doc_id"], texts.schema["digest"]]).add("item_id", "long")
+    keys = StructType([texts.schema["doc_id"], texts.schema["digest"]]).add("item_id", from_arrow_type(item_ids.type))
     schema = StructType([*keys, *StructType.fromDDL(_MATCH_COLUMNS)])
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +103,7 @@ def _scan(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
             words = _Words(part["text"])
             found = np.array([match for index in indexes for match in index.best_windows(words)], _MATCH)
             documents = part.drop_columns("text").take(found["row"]).columns
-            details = [item_ids.take(found["item"]).cast(pa.int64()), *(found[name] for name in _MATCH.names[2:])]
+            details = [item_ids.take(found["item"]), *(found[name] for name in _MATCH.names[2:])]
             yield pa.record_batch([*documents, *details], names=schema.names)
 
     return in_small_batches(texts).mapInArrow(match, schema)

@@ -98,6 +98,12 @@ def test_of_two_equal_leaks_the_first_is_reported(spark):
     assert rows_of(find_leaks(docs, items(spark, [prose(1)])), "first_word", "distance", "similarity") == [(2, 0, 1)]
 
 
+def test_items_may_be_named_by_text(spark):
+    benchmark = items(spark, [prose(1), prose(2)]).selectExpr("concat('quiz/', item_id) AS item_id", "text")
+    report = contamination_report(documents(spark, [(1, prose(2)), (2, prose(3))]), benchmark)
+    assert rows_of(report, "doc_id", "item_ids") == [(1, ["quiz/1"]), (2, [])]
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, [(1, prose(1))]), items(spark, [])).count() == 1
     assert drop_contaminated(documents(spark, []), items(spark, [prose(1)])).count() == 0
