@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: identify, deduplicate, decontaminate, redact and encode.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared folder and read again,
-so that a lost executor never costs more than part of one stage. Stages keep any further columns of ``documents``.
+so that a lost executor never costs more than part of one stage. Stages keep any further columns of ``documents``,
+whatever their names, read texts whole however long they are, and turn an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.llm import bpe
 from tallymart.llm.decontamination import drop_contaminated
 from tallymart.llm.language import keep_identified
-from tallymart.llm.language_text import TrigramModel
+from tallymart.llm.language_text import UNDETERMINED, TrigramModel
 from tallymart.llm.near_duplicates import drop_near_duplicates
 from tallymart.llm.pii import PiiTagger, redact_pii
 from tallymart.llm.queries import BYTE_LEVEL_TOKENIZER, read_table, tokenizer_path
@@ -20,17 +21,27 @@ from tallymart.runtime import scratch_path
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that aren't clearly in one of the corpus's languages, null and empty ones among them."""
-    return keep_identified(docs, TrigramModel.train(docs), host=F.col("source"))
+    """Drop documents that aren't clearly in one of the corpus's languages, null and empty ones among them.
+
+    The languages are learnt from the tags in ``lang``. Without any tag there is nothing to judge by, and every
+    document with a letter stays. Repeated rows share their verdict, and a tie between two languages is a rejection.
+    """
+    model = TrigramModel.train(docs)
+    if model.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model, host=F.col("source"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once, a null id comes last, and null and empty texts are copies of one another.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the ``benchmark`` table."""
+    """Drop documents that contain an item of the ``benchmark`` table. Null and empty ones stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,7 +53,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, their number, and the digest of the text that they decode to."""
+    """Each document's ``token_ids``, their number, and the digest of the text that they decode to.
+
+    Every row has a result, and a null text counts as empty.
+    """
     vocabulary = bpe.Vocabulary.load(tokenizer_path(BYTE_LEVEL_TOKENIZER))
     encoded = bpe.encode(docs, vocabulary, round_trip=True)
     return encoded.select("doc_id", "token_ids", "n_tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
