@@ -37,5 +37,11 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, byte_level, tm
     assert seen == [(count, seen[0][1]) for count in (25, 23, 20, 19, 19)]
 
 
+def test_a_corpus_without_language_tags_loses_only_texts_without_letters(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1)), (1, prose(1)), (2, "日本語"), (3, None), (4, ""), (5, "12 ?")])
+    kept = corpus_pipeline.filter_languages(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(1,), (1,), (2,)]
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
