@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import fits_broadcast, lookup, lookup_all
+from tallymart.operators.joins import Lookup, fits_broadcast, lookup, lookup_all
 from tallymart.runtime import materialize, materialize_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every ``node`` that ``links`` (columns ``a`` and ``b``) tie to another with its ``component``.
+    """Label every ``node`` that ``links`` (integer columns ``a`` and ``b``) tie to another with its ``component``.
 
-    The graph is contracted step by step: each node joins the neighbour, or itself, that comes first in a hashed
-    order, and the links between the groups form the next graph. A new order in each step shrinks any graph by a
-    constant factor on average, so even one long chain takes a logarithmic number of ever cheaper steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The graph is contracted step by step. Each node nominates the neighbour, or itself, that comes first in a hashed
+    order. A new order in each step leaves a constant share of any graph's nodes without a nomination on average, so
+    even one long chain takes a logarithmic number of ever cheaper steps (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). A node's leader is the nominee of its first neighbour, so that a hub and all
+    its spokes, the usual shape of a group of copies, fall together at once. Links between leaders form the next graph.
     """
-    steps: list[DataFrame] = []
+    steps: list[tuple[DataFrame, bool]] = []
     links = _distinct_links(links)
     while not links.isEmpty():
-        leaders = _choose_leaders(links, seed=len(steps))
-        steps.append(leaders)
-        led = lookup_all(links, [(leaders.toDF(end, f"leader_{end}"), [end]) for end in ("a", "b")])
+        leaders, small = _choose_leaders(links, seed=len(steps))
+        steps.append((leaders, small))
+        led = lookup_all(links, [Lookup(leaders.toDF(end, f"leader_{end}"), [end], small) for end in ("a", "b")])
         links = _distinct_links(led.select("leader_a", "leader_b").toDF("a", "b"))
 
     # Going back through the steps, a node takes its leader's label. Labels have one row per node of their step.
-    labels, small = links.toDF("node", "component").limit(0), True
-    for leaders in reversed(steps):
-        followed = lookup(leaders, labels.toDF("leader", "component"), ["leader"], small=small)
-        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-        small = small and fits_broadcast(leaders)
+    labels, few_labels = links.toDF("node", "component").limit(0), True
+    for leaders, small in reversed(steps):
+        followed = lookup(leaders, labels.toDF("leader", "component"), ["leader"], small=few_labels)
+        labels, few_labels = followed.select("node", F.coalesce("component", "leader").alias("component")), small
     return labels
 
 
@@ -39,8 +39,15 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return materialize_step(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    first_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("leader"))
-    first_offer = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return materialize(offers.groupBy("node").agg(first_offer.alias("leader")))
+def _choose_leaders(links: DataFrame, seed: int) -> tuple[DataFrame, bool]:
+    """The ``leader`` of each ``node``, and whether a table of that size is measured to fit a broadcast."""
+
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    firsts = materialize(both_ways.groupBy("node").agg(F.min_by("neighbour", place("neighbour")).alias("neighbour")))
+    small = fits_broadcast(firsts)
+    nominee = F.when(place("node") < place("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    nominees = firsts.select("node", nominee).toDF("neighbour", "leader")
+    return materialize(lookup(firsts, nominees, ["neighbour"], "inner", small=small).drop("neighbour")), small

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations_with_replacement, pairwise
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallymart.operators import components
 from tallymart.operators.components import connected_components
 from tallymart.operators.cooccurrence import cooccurrence, distinct_baskets
 from tallymart.operators.frequent import frequent_values
@@ -96,3 +98,11 @@ def test_cooccurrence_equals_counting_every_pair(spark, catalogue):
     pairs = Counter(pair for items in baskets for pair in combinations_with_replacement(sorted(set(items)), 2))
     counted = cooccurrence(distinct_baskets(rows, ["basket"], "item"))
     assert rows_of(counted) == sorted((*pair, count) for pair, count in pairs.items())
+
+
+def test_hubs_and_their_spokes_fall_together_in_one_step(spark):
+    stars = spark.range(3, 6000).selectExpr("id % 3 AS a", "id AS b")
+    with mock.patch.object(components, "materialize_step", wraps=components.materialize_step) as store_graph:
+        labels = dict(connected_components(stars).collect())
+    assert store_graph.call_count == 2
+    assert labels == {node: labels[node % 3] for node in range(6000)} and len({*labels.values()}) == 3
