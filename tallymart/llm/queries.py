@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm import bpe
 from tallymart.llm.decontamination import contamination_report
+from tallymart.llm.documents import text_digest
 from tallymart.llm.language import identify_languages, identify_page_languages
 from tallymart.llm.language_text import TrigramModel
 from tallymart.llm.license_rules import RULES
@@ -87,12 +88,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, after learning from the confirmed toxic ones outside the held-out fold.
 
-    All other documents of the training folds count as unlabelled. Their labels only give the share that is toxic.
+    All other documents of the training folds count as unlabelled. Their labels only give the share that is toxic,
+    in which a text counts once however often it is copied, as it does in the training sample.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    verdicts = broadcast_if_small(labels.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")))
+    of_rows = documents.select("doc_id", text_digest()).join(verdicts, "doc_id")
+    of_texts = of_rows.groupBy("digest").agg(F.avg("toxic").alias("toxic"))
+    toxic, labelled = of_texts.agg(F.zeroifnull(F.sum("toxic")), F.count("toxic")).first()
     confirmed = documents.join(broadcast_if_small(labels.where("toxic = 1").select("doc_id")), "doc_id", "left_semi")
     model = ToxicityModel.train(confirmed, documents.where(~held_out), prior=(toxic + 0.1) / (labelled + 1))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")

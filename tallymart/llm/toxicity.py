@@ -1,8 +1,8 @@
 """Scoring texts for toxicity when only toxic examples are confirmed, and nobody has vouched for the rest.
 
 The terms of a text are its words and their first letters, so that inflections share evidence. Spark counts them in a
-bounded sample and keeps those that confirmed texts have more often than chance allows. Their weights are then fitted
-by positive-unlabelled learning. Scoring is one pass over all texts, without a shuffle.
+bounded sample of distinct texts and keeps all that confirmed texts have more often than chance allows. Their weights
+are then fitted by positive-unlabelled learning. Scoring is one pass over all texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -28,15 +28,15 @@ _LEAST_DOUBT = 0.01
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the training sample and the model.
+    """The bounds of the training sample, and what a term needs to get a weight.
 
-    The fit holds at most ``max_terms`` numbers for each of ``max_confirmed + max_unlabelled`` texts. A term needs
-    ``min_evidence``, a log likelihood ratio against chance. The less it has, the more of ``penalty`` its weight pays.
+    Every term with ``min_evidence``, a log likelihood ratio against chance, is kept. The less it has, the more of
+    ``penalty`` its weight pays. The fit holds a number for each kept term in each of at most
+    ``max_confirmed + max_unlabelled`` texts.
     """
 
     max_confirmed: int = 10_000
     max_unlabelled: int = 20_000
-    max_terms: int = 2_000
     min_evidence: float = 4.0
     penalty: float = 0.1
 
@@ -55,8 +55,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from ``confirmed`` toxic documents and ``unlabelled`` ones, of which a share ``prior`` is toxic.
 
-        ``unlabelled`` should be the corpus as it comes, confirmed documents included. Only texts are inputs. If either
-        table is empty, or no term stands out, every text scores about ``prior``.
+        ``unlabelled`` should be the corpus as it comes, confirmed documents included. Only texts are inputs, and a copy
+        is no new evidence, so ``prior`` is a share of the distinct texts. If either table is empty, or no term stands
+        out, every text scores about ``prior``.
         """
         if not 0 < prior < 1:
             raise ValueError("The prior must lie between 0 and 1.")
@@ -86,15 +87,16 @@ class ToxicityModel:
 
 
 def _sample(docs: DataFrame, size: int, confirmed: bool) -> DataFrame:
-    """At most ``size`` distinct rows, chosen by hash. About twice as many keys pass a threshold and are sorted."""
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "digest"), 1) / 2.0**63
-    keys = docs.select("doc_id", text_digest()).where(draw * docs.count() <= 2 * size).orderBy(draw).limit(size)
+    """At most ``size`` distinct texts, chosen by hash. About twice as many keys pass a threshold and are sorted."""
+    texts = materialize(docs.select("doc_id", text_digest()).groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    draw = F.shiftrightunsigned(F.xxhash64("digest"), 1) / 2.0**63
+    keys = texts.where(draw * texts.count() <= 2 * size).orderBy(draw).limit(size)
     chosen = only(docs.select("doc_id", whole_text()), materialize(keys)).distinct()
     return chosen.select(F.lit(confirmed).alias("confirmed"), "text")
 
 
 def _telling_terms(sample: DataFrame, training: Training) -> pa.Table:
-    """The terms with the most ``evidence`` that confirmed texts hold more than their usual share of them."""
+    """All terms with enough ``evidence`` that confirmed texts hold more than their usual share of them."""
     terms = map_texts(sample, lambda part: [_distinct(_terms(part["text"])).to_lists()], "terms array<bigint>")
     counts = (
         terms.select("confirmed", F.explode("terms").alias("term"))
@@ -109,8 +111,7 @@ def _telling_terms(sample: DataFrame, training: Training) -> pa.Table:
 
     evidence = surprise(F.col("hits"), usual) + surprise(F.col("texts") - F.col("hits"), 1 - usual)
     telling = counts.where(F.col("hits") > usual * F.col("texts")).select("term", evidence.alias("evidence"))
-    strongest = telling.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "term")
-    return strongest.limit(training.max_terms).toArrow()
+    return telling.where(F.col("evidence") >= training.min_evidence).toArrow()
 
 
 def _terms(texts: pa.Array) -> Ragged:

@@ -44,6 +44,28 @@ def test_a_bounded_sample_is_enough_to_score_awkward_rows(cluster_like):
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [99, *range(160, 200)]
 
 
+def test_thousands_of_stronger_terms_do_not_crowd_out_a_weaker_one(spark):
+    rant = " ".join(f"z{number:04}" for number in range(2_500))
+    toxic = [(seed, f"{prose(seed, 10)} {rant if seed < 30 else 'grobnik'}") for seed in range(50)]
+    corpus = [*toxic, *((seed, prose(seed)) for seed in range(50, 3_000))]
+    model = ToxicityModel.train(documents(spark, toxic), documents(spark, corpus), len(toxic) / len(corpus))
+    unseen = documents(spark, [(1, f"{prose(3_001, 10)} grobnik"), (2, rant), (3, prose(3_003))])
+    assert [doc_id for doc_id, score in rows_of(model.score(unseen)) if score >= 0.5] == [1, 2]
+    assert len(model.terms) > 2_500
+
+
+def test_labelled_copies_of_a_text_change_no_score(spark, tmp_path):
+    def scores(rows, folder):
+        labels = spark.createDataFrame([(row[0], int("grobnik" in row[1])) for row in rows], "doc_id long, toxic int")
+        labels.write.parquet(str(folder / "labels.parquet"))
+        return dict(rows_of(toxicity_scores(spark, stored(documents(spark, rows), folder)), "doc_id", "score"))
+
+    corpus = [(seed, prose(seed, 30) + " grobnik" * (seed < 40)) for seed in range(300)]
+    copies = [(doc_id, corpus[1][1]) for doc_id in range(300, 600)]
+    plain, copied = scores(corpus, tmp_path / "plain"), scores([*corpus, *copies], tmp_path / "copied")
+    assert copied == pytest.approx(plain | {doc_id: plain[1] for doc_id, _ in copies})
+
+
 def test_without_examples_every_text_scores_the_prior(spark):
     nothing = documents(spark, [])
     model = ToxicityModel.train(nothing, nothing, 0.2)
