@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, by SimHash of item-sized windows.
 
 A window of each item length slides over the text word by word. Its fingerprint is looked up in a multi-index of the
-items' fingerprints, and every item within the Hamming radius is then compared with the window exactly. Windows with
-too little weight on benchmark shingles to pass that comparison are not fingerprinted, which changes no result.
+items' fingerprints, and every item within the Hamming radius is then compared with the window exactly. Only benchmark
+shingles vote in a fingerprint, so that the text around a partial quote can't drown it out. Windows with too little
+weight on benchmark shingles to pass the comparison are not fingerprinted, which changes no result.
 
 The documents are never shuffled. The benchmark goes to the tasks in blocks of bounded size, one scan per block.
 """
@@ -40,15 +41,16 @@ _MATCH_COLUMNS = "first_word bigint, distance bigint, similarity double"
 class LeakSearch:
     """What counts as a leak, and how it is sought.
 
-    A window leaks an item if their shingles of ``words`` words have a weighted Jaccard similarity of at least
-    ``similarity``. A shingle weighs as much as it has letters, so that a run of short common words counts for little.
-    Case and punctuation don't matter. With the default ``radius``, of 64 bits, a window that only just qualifies is
-    found 99% of the time, and one with the item's own words always. ``index_bytes`` bounds a block of the benchmark.
+    A window leaks an item if it holds at least the share ``similarity`` of the weight of the item's shingles of
+    ``words`` words, whatever else it holds. A shingle weighs as much as it has letters, so that a run of short common
+    words counts for little. Case and punctuation don't matter. With the default ``radius``, of 64 bits, a window that
+    only just qualifies is found over 99% of the time, even if another item's words fill the rest of it, and one with
+    the item's own words always. ``index_bytes`` bounds a block of the benchmark.
     """
 
     similarity: float = 0.8
     words: int = 5
-    radius: int = 17
+    radius: int = 23
     hamming_blocks: int = 6
     index_bytes: int = 128 << 20
 
@@ -135,7 +137,9 @@ class _ItemIndex:
         bounds = self._hashes.offsets
         fingerprints = window_fingerprints(self._hashes.values, self._weights.values, bounds[:-1], bounds[1:])
         self._fingerprints = HammingIndex(fingerprints, self._hashes.lengths, search.radius, search.hamming_blocks)
-        self._sizes = np.unique(self._hashes.lengths)
+        self._sizes, size_of_item = np.unique(self._hashes.lengths, return_inverse=True)
+        self._lightest = np.full(len(self._sizes), np.inf)
+        np.minimum.at(self._lightest, size_of_item, self._weights.sums())
         self._known = np.unique(self._hashes.values)
         self._may_be_known = np.zeros(1 << _SCREEN_BITS, bool)
         self._may_be_known[self._known >> 64 - _SCREEN_BITS] = True
@@ -143,10 +147,13 @@ class _ItemIndex:
     def best_windows(self, words: _Words) -> Iterator[tuple[int, int, int, int, float]]:
         """The most similar window of each text for each item that it leaks, in the fields of ``_MATCH``."""
         hashes, weights = words.shingles(self._width)
-        for rows, starts, ends, sizes in self._windows(hashes, weights.values):
+        known = self._may_be_known[hashes.values >> 64 - _SCREEN_BITS]
+        known[known] = find_sorted(self._known, hashes.values[known]) >= 0
+        known_weights = weights.values * known
+        for rows, starts, ends, sizes in self._windows(hashes, known_weights):
             inside = _covered(starts, ends, len(hashes.values))
             place = running_sums(inside)
-            prints = window_fingerprints(hashes.values[inside], weights.values[inside], place[starts], place[ends])
+            prints = window_fingerprints(hashes.values[inside], known_weights[inside], place[starts], place[ends])
             candidates = defaultdict(list)
             for window, item, distance in sorted(self._fingerprints.search(prints, sizes)):
                 candidates[rows[window], item].append((window, distance))
@@ -155,23 +162,22 @@ class _ItemIndex:
                 windows, distances = map(list, zip(*near))
                 firsts, lasts = starts[windows] - hashes.offsets[row], ends[windows] - hashes.offsets[row]
                 wanted = _bag(self._hashes[item], self._weights[item])
-                similarities = list(_weighted_jaccards(hashes[row], weights[row], zip(firsts, lasts), wanted))
+                similarities = list(_held_shares(hashes[row], weights[row], zip(firsts, lasts), wanted))
                 if similarities[best := np.argmax(similarities)] >= self._similarity:
                     yield row, self._items[item], firsts[best], distances[best], similarities[best]
 
-    def _windows(self, hashes: Ragged, weights: np.ndarray) -> Iterator[np.ndarray]:
+    def _windows(self, hashes: Ragged, known_weights: np.ndarray) -> Iterator[np.ndarray]:
         """Text, start, end and item size of the windows with enough weight on known shingles, some sizes at a time."""
-        known = self._may_be_known[hashes.values >> 64 - _SCREEN_BITS]
-        known[known] = find_sorted(self._known, hashes.values[known]) >= 0
-        hits = np.flatnonzero(known)
-        starts = np.flatnonzero(_covered(np.maximum(hits + 1 - self._sizes[-1], 0), hits + 1, len(known)))
+        hits = np.flatnonzero(known_weights)
+        starts = np.flatnonzero(_covered(np.maximum(hits + 1 - self._sizes[-1], 0), hits + 1, len(known_weights)))
         rows = np.searchsorted(hashes.offsets, starts, side="right") - 1
         opens_text, text_ends = starts == hashes.offsets[rows], hashes.offsets[rows + 1]
-        surplus = running_sums(weights * (known - self._similarity), np.float64)
+        held = running_sums(known_weights)
         found = []
-        for size in self._sizes:
+        for size, lightest in zip(self._sizes, self._lightest):
             ends = np.minimum(starts + size, text_ends)
-            fits = np.flatnonzero((opens_text | (ends - starts == size)) & (surplus[ends] - surplus[starts] > -0.01))
+            may_leak = (held[ends] - held[starts]) / lightest >= self._similarity
+            fits = np.flatnonzero((opens_text | (ends - starts == size)) & may_leak)
             found.append(np.array([rows[fits], starts[fits], ends[fits], np.full(len(fits), size)]))
             if size == self._sizes[-1] or sum(some.shape[1] for some in found) > _WINDOWS_AT_ONCE:
                 windows, found = np.concatenate(found, axis=1), []
@@ -191,18 +197,17 @@ def _bag(hashes: np.ndarray, weights: np.ndarray) -> Counter[int]:
     return bag
 
 
-def _weighted_jaccards(
+def _held_shares(
     hashes: np.ndarray, weights: np.ndarray, windows: Iterable[tuple[int, int]], wanted: Counter[int]
 ) -> Iterator[float]:
-    """The exact similarity to ``wanted`` of each of a text's ascending windows. Only what moves is counted."""
+    """The exact share of the weight of ``wanted`` in each of a text's ascending windows. Only what moves is counted."""
     held: Counter[int] = Counter()
-    shared, both, low, high = 0, wanted.total(), 0, 0
+    shared, total, low, high = 0, wanted.total(), 0, 0
     for start, end in windows:
         for sign, moved in ((-1, slice(low, min(start, high))), (1, slice(max(start, high), end))):
             for shingle, weight in zip(hashes[moved].tolist(), weights[moved].tolist()):
                 shared -= min(held[shingle], wanted[shingle])
                 held[shingle] += sign * weight
                 shared += min(held[shingle], wanted[shingle])
-                both += sign * weight
         low, high = start, end
-        yield shared / (both - shared)
+        yield shared / total

@@ -28,7 +28,7 @@ def best_similarity(text: str, item: str, width: int) -> float:
     words, wanted = re.findall(r"\w+", text.casefold()), re.findall(r"\w+", item.casefold())
     windows = (bag(words[start : start + len(wanted)]) for start in range(max(len(words) - len(wanted), 0) + 1))
     target = bag(wanted)
-    return max((window & target).total() / (window | target).total() for window in windows)
+    return max((window & target).total() / target.total() for window in windows)
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(0, 4), (3, 4), (7, 4), (17, 6)])
@@ -71,6 +71,22 @@ def test_leaks_are_those_of_comparing_every_window(spark, search):
     assert len(expected) >= 7 and rows_of(leaks, "doc_id", "item_id", "similarity") == expected
 
 
+def test_a_long_partial_quote_leaks_whatever_surrounds_it(spark):
+    wanted = [prose(seed, 80) for seed in range(10)]
+    quotes = [(item, " ".join(wanted[item].split()[first : first + 68])) for item in range(10) for first in (0, 6, 12)]
+    other_item = prose(50, 80)
+    # The very long words are junk made up for the test.
+    surroundings = ["", prose(51, 30), " ".join(["q" * 200] * 20), " ".join(other_item.split()[:30])]
+    cases = [(item, f"{around} {quote} {around}") for item, quote in quotes for around in surroundings]
+    docs = documents(spark, list(enumerate([*(text for _, text in cases), " ".join(wanted[0].split()[:40])])))
+    benchmark = items(spark, [*wanted, other_item])
+    assert rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "similarity") == [
+        (doc_id, item, pytest.approx(best_similarity(text, wanted[item], 5)))
+        for doc_id, (item, text) in enumerate(cases)
+    ]
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(len(cases),)]
+
+
 def test_awkward_rows_and_items_have_defined_results(cluster_like):
     rows = awkward_rows()
     end_of_long_text = " ".join(rows[8][1].split()[-20:])
