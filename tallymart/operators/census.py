@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.text import or_unknown
 from tallymart.operators.dimensions import Dimension
-from tallymart.operators.joins import broadcast_limit, key_hash, row_bytes, rows_per_hot_key
+from tallymart.operators.joins import Demand, fits_broadcast, key_hash, rows_per_hot_key
 from tallymart.runtime import materialize
 
 SALE_DAY = Dimension("sale_day", ("sale_date",))
 """The days with sales, which the calendar has to span."""
 
+BRAND_YEAR = Dimension("brand_year", ("brand_desc", "year"), filled=("brand_desc",))
+"""The brand names and years with sales, whose goals have to be split."""
+
 
 class Census:
     """The number of sales of every member of some dimensions. It is taken once, when a thread first asks for it."""
@@ -28,14 +31,18 @@ class Census:
         """What ``dimension.members`` gives for the sales."""
         return self._counted(dimension).drop("count")
 
-    def profile(self, dimension: Dimension) -> tuple[bool, list[int]]:
-        """Whether the dimension fits a broadcast, and if not, the ``key_hash`` of its hot members."""
-        spark, members = self._sales.sparkSession, self._counted(dimension)
-        size, sales = members.agg(F.sum(row_bytes(members)), F.sum("count")).first()
-        if (size or 0) <= broadcast_limit(spark):
-            return True, []
-        hot = members.where(F.col("count") * rows_per_hot_key(spark) >= sales)
-        return False, [value for (value,) in hot.selectExpr(key_hash(hot, dimension.columns)).collect()]
+    def profile(self, dimension: Dimension) -> tuple[bool, Demand | None]:
+        """Whether the dimension fits a broadcast, and if not, its ``demand``."""
+        if fits_broadcast(self._counted(dimension)):
+            return True, None
+        return False, self.demand(dimension)
+
+    def demand(self, dimension: Dimension) -> Demand:
+        """How many sales look up the dimension, and which of its members are hot."""
+        members = self._counted(dimension)
+        sales = members.agg(F.sum("count")).first()[0] or 0
+        hot = members.where(F.col("count") * rows_per_hot_key(self._sales.sparkSession) >= sales)
+        return Demand(sales, [value for (value,) in hot.selectExpr(key_hash(hot, dimension.columns)).collect()])
 
     def _counted(self, dimension: Dimension) -> DataFrame:
         with self._lock:

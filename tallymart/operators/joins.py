@@ -24,16 +24,20 @@ _SALTS_PER_TASK = 8
 _RAREST_HOT_KEY = 1000
 
 
-class Lookup(NamedTuple):
-    """A table with one row per key, and what is already known of it, so that it need not be measured again.
+class Demand(NamedTuple):
+    """How many ``rows`` look up a table, and the ``key_hash`` of each key that one in ``rows_per_hot_key`` have."""
 
-    ``hot`` holds the ``key_hash`` of every key that one in ``rows_per_hot_key`` of the rows looking it up have.
-    """
+    rows: int
+    hot: Sequence[int]
+
+
+class Lookup(NamedTuple):
+    """A table with one row per key, and what is already known of it, so that it need not be measured again."""
 
     table: DataFrame
     keys: Sequence[str]
     small: bool | None = None
-    hot: Sequence[int] | None = None
+    demand: Demand | None = None
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -65,6 +69,11 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kinds[key]})' for key in keys)})"
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``key_hash`` of at least the hot keys, from a sketch of all rows."""
+    return frequent_values(rows, key_hash(rows, keys), rows_per_hot_key(rows.sparkSession))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it is measured to fit. For joins whose other side has no hot keys."""
     return F.broadcast(table) if fits_broadcast(table) else table
@@ -107,11 +116,12 @@ def lookup_all(
         return known._replace(small=fits_broadcast(known.table)) if known.small is None else known
 
     joined = rows
-    for table, keys, small, hot in run_together(rows.sparkSession, [partial(measured, Lookup(*one)) for one in tables]):
+    measurements = [partial(measured, Lookup(*one)) for one in tables]
+    for table, keys, small, demand in run_together(rows.sparkSession, measurements):
         if small:
             joined = _join(joined, F.broadcast(table), keys, "left", null_safe)
         else:
-            joined = _salted_join(joined, table, keys, "left", null_safe, _hot_key_test(rows, keys, hot))
+            joined = _salted_join(joined, table, keys, "left", null_safe, _hot_key_test(rows, keys, demand))
     return joined
 
 
@@ -127,11 +137,9 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null
     return rows.join(table.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str], hot: Sequence[int] | None = None) -> Column:
+def _hot_key_test(rows: DataFrame, keys: Sequence[str], demand: Demand | None = None) -> Column:
     """True, on either side of a join, at least for the hot keys. Unless they are given, a sketch finds them."""
-    if hot is None:
-        hot = frequent_values(rows, key_hash(rows, keys), rows_per_hot_key(rows.sparkSession))
-    return is_among(key_hash(rows, keys), hot)
+    return is_among(key_hash(rows, keys), demand.hot if demand else hot_keys(rows, keys))
 
 
 def _salted_join(

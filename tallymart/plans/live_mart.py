@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.text import or_unknown
 from tallymart.operators.allocation import allocate_from_fact, reprice
+from tallymart.operators.census import BRAND_YEAR, SALE_DAY, Census
 from tallymart.operators.cleaning import dated, type_sales
 from tallymart.operators.dimensions import (
     ADDRESS,
     BRAND,
-    FACT_DIMENSIONS,
+    CUSTOMER,
+    MATERIAL,
     NO_GOAL_KEY,
     Dimension,
     calendar_dimension,
@@ -65,16 +67,17 @@ class LiveMart(Mart):
 
         Only postal codes without an address are looked up, and an address is never changed.
         """
+        customers, dates = Census(sales, [CUSTOMER]), Census(sales, [SALE_DAY, BRAND_YEAR])
 
         def merge_facts() -> None:
-            self.merge_sales(sales, goals, delivery_id)
-            self.allocate(sales)
+            self._merge_sales(sales, customers, goals, delivery_id)
+            self._allocate(dates.members(BRAND_YEAR))
 
         self._together(
             merge_facts,
             partial(refresh_trailing, self.layer.table(_TRAILING), sales, delivery_id),
-            partial(self._extend_calendar, sales),
-            partial(self._extend_addresses, sales, postal),
+            lambda: self._extend_calendar(dates.members(SALE_DAY)),
+            lambda: self._extend_addresses(customers.members(CUSTOMER), postal),
         )
 
     def merge_sales(
@@ -84,24 +87,11 @@ class LiveMart(Mart):
 
         ``goals`` are added or changed, for sales already stored as well. Stored goals that are not among them stay.
         """
-        fact = self._sales_fact()
-        if fact.has_applied(delivery_id):
-            return
-        self._together(*(partial(self._extend, dimension, sales) for dimension in FACT_DIMENSIONS))
-        self._revise_goals(goals, withdraw=False)
-
-        signed = sales.withColumn("sale_count", F.lit(1))
-        if taken_back is not None:
-            signed = signed.unionByName(taken_back.withColumns({"sale_count": F.lit(-1), "amount": -F.col("amount")}))
-        priced = F.when(F.isnotnull("amount"), F.col("sale_count")).otherwise(0).alias("priced_sales")
-        changes = sales_fact(signed, self, [F.col("sale_count"), priced]).withColumn("month", F.trunc("date", "month"))
-        fact.merge(changes, partial(_add_to_fact, delivery_id), delivery_id)
+        self._merge_sales(sales, Census(sales, [CUSTOMER]), goals, delivery_id, taken_back)
 
     def allocate(self, sales: DataFrame) -> None:
         """Split anew, from the stored sales fact, the goals of the brands and years that these typed sales are of."""
-        touched = BRAND.fill(dated(sales)).select(*GOAL_KEY).distinct()
-        goals = materialize(self.read("dim_goal").join(touched, GOAL_KEY, "left_semi"))
-        self._allocation().replace_groups(goals.select("sk_goal"), self._split(goals))
+        self._allocate(BRAND_YEAR.members(dated(sales)))
 
     def reload_goals(self, goals: DataFrame) -> None:
         """Make these usable goals the only ones, and bring the sales fact and the allocation in line.
@@ -123,6 +113,36 @@ class LiveMart(Mart):
         workbooks.load(uploads)
         self._follow_load(workbooks, goals)
 
+    def _merge_sales(
+        self,
+        sales: DataFrame,
+        customers: Census,
+        goals: DataFrame,
+        delivery_id: str,
+        taken_back: DataFrame | None = None,
+    ) -> None:
+        fact = self._sales_fact()
+        if fact.has_applied(delivery_id):
+            return
+        self._together(
+            lambda: self._extend(CUSTOMER, customers.members(CUSTOMER)),
+            partial(self._extend, BRAND, sales),
+            partial(self._extend, MATERIAL, sales),
+        )
+        self._revise_goals(goals, withdraw=False)
+
+        self._demand[CUSTOMER.table] = customers.demand(CUSTOMER) if taken_back is None else None
+        signed = sales.withColumn("sale_count", F.lit(1))
+        if taken_back is not None:
+            signed = signed.unionByName(taken_back.withColumns({"sale_count": F.lit(-1), "amount": -F.col("amount")}))
+        priced = F.when(F.isnotnull("amount"), F.col("sale_count")).otherwise(0).alias("priced_sales")
+        changes = sales_fact(signed, self, [F.col("sale_count"), priced]).withColumn("month", F.trunc("date", "month"))
+        fact.merge(changes, partial(_add_to_fact, delivery_id), delivery_id)
+
+    def _allocate(self, brand_years: DataFrame) -> None:
+        goals = materialize(self.read("dim_goal").join(brand_years, GOAL_KEY, "left_semi"))
+        self._allocation().replace_groups(goals.select("sk_goal"), self._split(goals))
+
     def _follow_load(self, workbooks: WorkbookStore, goals: DataFrame) -> None:
         load_id, followed = f"load-{workbooks.files.version}", self.layer.journal("_followed_loads")
         if followed.get(load_id) is not None:
