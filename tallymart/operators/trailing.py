@@ -48,9 +48,10 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
 
 
 def add_monthly_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
-    """The monthly totals of two sets of sales taken together."""
+    """The monthly totals of two sets of sales taken together, each customer's in one task, as the metrics need."""
     sums = (F.sum(name).cast(MONTH_TOTALS[name]).alias(name) for name in ("priced_sales", "total_amount", "b2b_amount"))
-    return totals.unionByName(more).groupBy("customer_id", "month").agg(F.max("last_sale").alias("last_sale"), *sums)
+    both = totals.unionByName(more).repartition("customer_id")
+    return both.groupBy("customer_id", "month").agg(F.max("last_sale").alias("last_sale"), *sums)
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:

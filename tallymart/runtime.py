@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+# For each setting that is tuned: the session's own value, and how many blocks are running under it.
+_tunings: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+_tunings_lock = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
@@ -60,6 +66,26 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Run a block under a setting that changes no result. The last thread to leave puts back the session's value."""
+    with _tunings_lock:
+        own, blocks = _tunings.get((spark, setting)) or (spark.conf.get(setting, None), 0)
+        spark.conf.set(setting, value)
+        _tunings[spark, setting] = own, blocks + 1
+    try:
+        yield
+    finally:
+        with _tunings_lock:
+            _, blocks = _tunings.pop((spark, setting))
+            if blocks > 1:
+                _tunings[spark, setting] = own, blocks - 1
+            elif own is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, own)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -8,20 +8,30 @@ other readers can see it between two states while the copy commits.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import broadcast_if_small, join_null_safe, lookup
-from tallymart.runtime import materialize
+from tallymart.runtime import materialize, tuned
 from tallymart.schemas import conform, no_rows
-from tallymart.storage.sizing import TARGET_FILE_BYTES, files_for, into_files, is_compact
+from tallymart.storage.sizing import TARGET_FILE_BYTES, files_for, is_compact
 from tallymart.storage.tables import Table
 
 _Partitions = list[str | None] | None
 """Partition values as text, which any type survives unchanged, or None for a table without partitions."""
 
+_Files = Sequence[tuple[str | None, int]]
+"""Partition values as text, each with the number of files that it should have."""
+
+# Each partition is a scan of its own when it is folded, so this bounds the size of a plan.
+_PARTITIONS_PER_FOLD = 64
+_SPLITS_PER_FILE = 4
+
 
 class MergeTable:
     """Changes the rows of a table with at most one partition column, each change exactly once.
@@ -32,6 +42,7 @@ class MergeTable:
     def __init__(self, table: Table) -> None:
         self.table = table
         self._staging = table.layer.table(f"{table.name}_staging")
+        self._folded = table.layer.table(f"{table.name}_folded")
         self._journal = table.layer.journal(table.name)
         self._layout = table.require().partition_columns()
         if len(self._layout) > 1:
@@ -137,8 +148,23 @@ class MergeTable:
             ]
             if not files:
                 return
-            scattered = [value for value, _ in files]
-            self._rewrite(self._within(self.table.read(), scattered), scattered, files=files)
+            self._folded.create(self.table.schema(), self._layout)
+            for some in batched(files, _PARTITIONS_PER_FOLD):
+                with self._in_files(self.table, some, target_file_bytes) as rows:
+                    self._folded.overwrite(rows, replace_schema=True, rebalance=False)
+                self._journal.put("latest", state="folded", files=some, file_bytes=target_file_bytes)
+                self._settle()
+
+    @contextmanager
+    def _in_files(self, source: Table, files: _Files, file_bytes: int) -> Iterator[DataFrame]:
+        """Some partitions' rows, to be written within the block. Each task reads one file's worth, unshuffled."""
+        spark, stored = source.layer.spark, source.read()
+        with (
+            tuned(spark, "spark.sql.files.maxPartitionBytes", str(file_bytes // _SPLITS_PER_FILE + 1)),
+            # Spark would otherwise run a union of one-task branches as a single task.
+            tuned(spark, "spark.sql.unionOutputPartitioning", "false"),
+        ):
+            yield reduce(DataFrame.union, (self._within(stored, [value]).coalesce(count) for value, count in files))
 
     def _no_rows(self) -> DataFrame:
         return no_rows(self.table.layer.spark, self.table.schema())
@@ -162,20 +188,14 @@ class MergeTable:
         self.table.append(rows)
         self._finish(change_id)
 
-    def _rewrite(
-        self,
-        rows: DataFrame,
-        touched: _Partitions,
-        change_id: str | None = None,
-        files: Sequence[tuple[str | None, int]] = (),
-    ) -> None:
-        """Make ``rows`` the content of the ``touched`` partitions, optionally in a given number of ``files`` each."""
+    def _rewrite(self, rows: DataFrame, touched: _Partitions, change_id: str | None = None) -> None:
+        """Make ``rows`` the content of the ``touched`` partitions."""
         if touched == []:
             self._finish(change_id)
             return
         self._staging.overwrite(conform(rows, self.table.schema()), replace_schema=True)
         emptied = set(touched) - set(self._partitions_of(self._staging.read())) if touched else ()
-        self._journal.put("latest", change_id=change_id, state="staged", emptied=list(emptied), files=files)
+        self._journal.put("latest", change_id=change_id, state="staged", emptied=list(emptied))
         self._settle()
 
     def _settle(self) -> None:
@@ -183,10 +203,13 @@ class MergeTable:
         latest = self._journal.get("latest")
         if latest is None or latest["state"] == "settled":
             return
+        if latest["state"] == "folded":
+            with self._in_files(self._folded, latest["files"], latest["file_bytes"]) as rows:
+                self.table.overwrite_partitions(rows, rebalance=False)
+            self._finish(None)
+            return
         if latest["state"] == "staged":
-            staged, files = self._staging.read(), dict(latest.get("files", ()))
-            rows = into_files(staged, files, F.col(self._layout[0]).cast("string")) if files else staged
-            self.table.overwrite_partitions(rows, rebalance=not files)
+            self.table.overwrite_partitions(self._staging.read())
             for value in latest["emptied"]:
                 self.table.clear_partition(self._layout[0], value)
             self._finish(latest["change_id"])

@@ -1,15 +1,7 @@
-"""How many files a portion of a table should have, and dealing rows into that many."""
+"""How many files a portion of a table should have."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tallymart.schemas import quoted
-
 TARGET_FILE_BYTES = 128 << 20
 
 
@@ -21,11 +13,3 @@ def is_compact(files: int, total_bytes: int, target_file_bytes: int) -> bool:
 def files_for(total_bytes: int, target_file_bytes: int) -> int:
     """The number of files that brings their size nearest to the target."""
     return max(round(total_bytes / target_file_bytes), 1)
-
-
-def into_files(rows: DataFrame, files: Mapping[str | None, int], portion: Column) -> DataFrame:
-    """Deal the rows to one task per file, given the number of ``files`` for each value of the text ``portion``."""
-    place = F.array_position(F.lit([name or "" for name in files]), F.coalesce(portion, F.lit(""))) - 1
-    first_task = F.lit(list(accumulate(files.values(), initial=0)))[place]
-    task = first_task + F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(list(files.values()))[place])
-    return rows.repartitionById(sum(files.values()), task)

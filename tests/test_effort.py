@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from tallymart.operators.postal import PostalLookup
 from tallymart.plans.live_mart import LiveMart
+from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Layer
-from tests.support.compare import rows_of
-from tests.support.effort import counting, tight_session
+from tests.support.compare import data_files, rows_of
+from tests.support.effort import counting, recorded_writes, steps, tight_session
 from tests.support.inputs import goal_list, sale, typed_sales
 from tests.support.postal import FakePostalService
 
@@ -22,3 +23,15 @@ def test_a_delivery_is_read_six_times_for_all_nine_tables(spark, tmp_path):
     mart.merge_delivery(sales, goal_list(session, ("A", 80, 2024)), postal, "first")
     assert read.value <= 6 * len(CUSTOMERS)
     assert rows_of(mart.read("fact_goal_allocation"), "sk_customer", "customer_goal") == [(key, 2) for key in CUSTOMERS]
+
+
+def test_compaction_shuffles_nothing_and_gives_each_file_a_task(spark, layer):
+    rows = spark.range(30).selectExpr("id", "int(id % 3) AS part")
+    table = layer.table("t").create(dict(rows.dtypes), ["part"]).append(rows).append(rows)
+    settings = spark.conf.getAll
+    with recorded_writes() as written:
+        MergeTable(table).compact()
+    assert written["t"] and not any(steps(one, "Exchange") for writes in written.values() for one in writes)
+    tasks = sorted(path.rpartition("/")[2].split("-")[1] for path in data_files(table.location))
+    assert tasks == ["00000", "00001", "00002"]
+    assert rows_of(table.read()) == rows_of(rows.union(rows)) and spark.conf.getAll == settings
