@@ -21,7 +21,7 @@ from tallymart.operators.dimensions import (
     Dimension,
 )
 from tallymart.operators.goals import GOAL_KEY
-from tallymart.operators.joins import Lookup, lookup, lookup_all
+from tallymart.operators.joins import Lookup, lookup, lookup_all, sum_by_member
 from tallymart.runtime import materialize
 
 FACT_GRAIN = ["sk_customer", "sk_brand", "date", "sk_material", "sk_goal"]
@@ -38,18 +38,21 @@ def sales_fact(sales: DataFrame, dimensions: Dimensions, measures: Sequence[Colu
     """Sum the dated sales per day and customer, brand, material and goal key.
 
     Each dimension is matched on all of its columns, null matching null. A match on the id alone would multiply the
-    revenue of every id with several members. Further ``measures``, named columns of a sale, are summed too.
+    revenue of every id with several members. Further ``measures``, named columns of a sale, are summed too. The
+    dimensions must hold all members of the sales.
     """
-    # Customers come last: theirs is the join that shuffles at scale, and by then the other texts are keys.
     tables = [dimensions.lookup("dim_goal", GOAL_KEY, ["sk_goal"])]
-    tables += [dimensions.lookup(one.table, one.columns, [one.key]) for one in (BRAND, MATERIAL, CUSTOMER)]
+    tables += [dimensions.lookup(one.table, one.columns, [one.key]) for one in (BRAND, MATERIAL)]
+    customers = dimensions.lookup(CUSTOMER.table, CUSTOMER.columns, [CUSTOMER.key])
     rows = dated(sales).select(*MEMBER_COLUMNS, F.col("sale_date").alias("date"), "year", "amount", *measures)
-    return (
-        lookup_all(MATERIAL.fill(BRAND.fill(rows)), tables, null_safe=True)
-        .fillna({"sk_goal": NO_GOAL_KEY})
-        .groupBy(*FACT_GRAIN)
-        .agg(*(F.sum(name).alias(name) for name in rows.columns[rows.columns.index("amount") :]))
-    )
+    sums = rows.columns[rows.columns.index("amount") :]
+
+    # Customers come last: theirs is the join that shuffles at scale, and by then the other texts are keys.
+    def with_other_keys(rows: DataFrame) -> DataFrame:
+        return lookup_all(MATERIAL.fill(BRAND.fill(rows)), tables, null_safe=True).fillna({"sk_goal": NO_GOAL_KEY})
+
+    other_keys = [name for name in FACT_GRAIN if name != CUSTOMER.key]
+    return sum_by_member(rows, customers, with_other_keys, other_keys, sums).select(*FACT_GRAIN, *sums)
 
 
 def attach_members(fact: DataFrame, dimensions: Dimensions, wanted: Sequence[Dimension]) -> DataFrame:

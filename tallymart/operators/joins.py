@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.frequent import frequent_values, is_among
-from tallymart.runtime import run_together, shuffle_width
+from tallymart.runtime import run_together, shuffle_width, tasks_for
 from tallymart.schemas import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.tallymart.broadcastLimitBytes"
@@ -125,6 +125,36 @@ def lookup_all(
     return joined
 
 
+def sum_by_member(
+    rows: DataFrame, members: Lookup, others: Callable[[DataFrame], DataFrame], by: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """Sum columns per member and the ``by`` columns, which ``others`` adds to ``rows``, with one shuffle in all.
+
+    The result has the members' other columns in place of their keys. Every row must have a member, null matching null.
+    If the members are too many to broadcast, the join's shuffle serves the sums as well: a hot member's rows are split
+    by a hash of ``by``, which keeps each group together.
+    """
+    table, keys, small, demand = members
+    group = [*(name for name in table.columns if name not in keys), *by]
+    totals = [F.sum(name).alias(name) for name in sums]
+    if fits_broadcast(table) if small is None else small:
+        return _join(others(rows), F.broadcast(table), keys, "left", null_safe=True).groupBy(*group).agg(*totals)
+
+    tasks = max(tasks_for(rows.sparkSession, demand.rows if demand else rows.count()), _tasks_to_hash(table))
+    is_hot, salts, place = _hot_key_test(rows, keys, demand), _SALTS_PER_TASK * tasks, [*keys, "_salt"]
+
+    def placed(side: DataFrame) -> DataFrame:
+        """Spark shuffles again after a null-safe join, so nulls become zeros and a bit of the salt each."""
+        nulls = sum(F.isnull(key).cast("int") * 2**bit for bit, key in enumerate(keys))
+        filled = {key: F.coalesce(key, F.lit(0).cast(kind)).cast(kind) for key, kind in table.select(*keys).dtypes}
+        return side.withColumns({**filled, "_salt": F.col("_salt") * 2 ** len(keys) + nulls}).repartition(tasks, *place)
+
+    salted = others(rows).withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*by), salts)).otherwise(0))
+    repeated = placed(_once_per_salt(table, is_hot, salts)).hint("shuffle_hash")
+    joined = placed(salted.select(*place, *by, *sums)).join(repeated, place, "left")
+    return joined.groupBy(*place, *group).agg(*totals).drop(*place)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join two tables that each have one row per key, null matching null. The result has the left table's keys."""
     return _join(left, right, keys, how, null_safe=True)
@@ -155,5 +185,13 @@ def _salted_join(
     exact = (quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double") and "<" not in kind)
     salt = F.pmod(F.hash(F.spark_partition_id(), *exact), salts)
     rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return _join(rows, _once_per_salt(table, is_hot, salts), [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def _once_per_salt(table: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+
+
+def _tasks_to_hash(table: DataFrame) -> int:
+    """A hash join sorts neither side, but cannot spill, so each task's part of the table has to stay small."""
+    return tasks_for(table.sparkSession, table.count())

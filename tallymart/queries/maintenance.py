@@ -9,7 +9,7 @@ from tallymart.functions.text import UNKNOWN, or_unknown
 from tallymart.operators.allocation import CUSTOMER_AND_BRAND
 from tallymart.operators.cleaning import dated
 from tallymart.operators.dimensions import CUSTOMER, MATERIAL, MEMBER_COLUMNS, NO_GOAL_YEAR
-from tallymart.operators.facts import describe_sales_fact
+from tallymart.operators.facts import FACT_GRAIN, describe_sales_fact
 from tallymart.operators.goals import GOAL_KEY, attach_goals, changed_goals
 from tallymart.operators.joins import join_null_safe, lookup
 from tallymart.plans.deliveries import (
@@ -90,9 +90,9 @@ def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, mart = Inputs(spark, data_dir), LiveMart(Layer.scratch(spark))
     for delivery_id, sales in _deliveries(inputs):
         mart.merge_sales(sales, inputs.goals(), delivery_id)
-    return describe_sales_fact(mart.read("fact_sales"), mart).select(
-        "date", *MEMBER_COLUMNS, "goal_year", F.col("amount").cast("double"), action_of(DELIVERY).alias("action")
-    )
+    amount, action = F.col("amount").cast("double"), action_of(DELIVERY).alias("action")
+    fact = mart.read("fact_sales").select(*FACT_GRAIN, amount, action)
+    return describe_sales_fact(fact, mart).select("date", *MEMBER_COLUMNS, "goal_year", "amount", "action")
 
 
 def customer_trailing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK_SETTING = "spark.tallymart.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
 
 T = TypeVar("T")
 
@@ -66,6 +69,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The ``shuffle_width``, or as many more tasks as it takes for each to hold its share of the rows in memory."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(shuffle_width(spark), math.ceil(rows / rows_per_task))
+
+
 @contextmanager
 def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Run a block under a setting that changes no result. The last thread to leave puts back the session's value."""

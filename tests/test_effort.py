@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from tallymart.operators.facts import describe_sales_fact, sales_fact
 from tallymart.operators.postal import PostalLookup
 from tallymart.plans.live_mart import LiveMart
+from tallymart.plans.mart import SALES_STAR, Mart
 from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Layer
 from tests.support.compare import data_files, rows_of
@@ -35,3 +37,17 @@ def test_compaction_shuffles_nothing_and_gives_each_file_a_task(spark, layer):
     tasks = sorted(path.rpartition("/")[2].split("-")[1] for path in data_files(table.location))
     assert tasks == ["00000", "00001", "00002"]
     assert rows_of(table.read()) == rows_of(rows.union(rows)) and spark.conf.getAll == settings
+
+
+def test_one_shuffle_finds_the_customers_and_sums_their_sales(spark):
+    session = tight_session(spark, LIMIT)
+    members = [(customer, code) for customer in (None, *CUSTOMERS) for code in (None, "", "0")]
+    rows = [sale(customer_id=customer, zip_raw=code) for customer, code in members * 2]
+    hot = [sale(customer_id=99, zip_raw=None, date_raw=f"{number % 25 + 1}/1/2024") for number in range(100)]
+    sales = typed_sales(session, rows + hot)
+    mart = Mart(Layer.scratch(session)).build(sales, goal_list(session, ("A", 1, 2024)), only=SALES_STAR)
+    expected = [(*member, 20) for member in members] + [(99, None, 40)] * 25
+    for dimensions in (mart, Mart(mart.layer)):
+        fact = sales_fact(sales, dimensions)
+        assert sum("sk_material" in step for step in steps(fact, "Exchange")) == 1 and not steps(fact, "Sort")
+        assert rows_of(describe_sales_fact(fact, mart), "customer_id", "zip_code", "amount") == expected
