@@ -49,5 +49,5 @@ def flatten_sales(sales: DataFrame, goals: DataFrame, addresses: DataFrame) -> D
 
     Columns beyond those of the flat table, such as a load time, are kept at the end.
     """
-    flat = attach_goals(attach_addresses(sales, addresses), goals)
+    flat = attach_goals(attach_addresses(sales, addresses, pack=True), goals)
     return flat.select(*SALES_FLAT, *(name for name in sales.columns if name not in SALES_FLAT))

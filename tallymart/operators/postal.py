@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.text import digits_only, is_postal_code
-from tallymart.operators.joins import lookup
+from tallymart.functions.text import POSTAL_CODE_LENGTH, digits_only, is_postal_code
+from tallymart.operators.joins import broadcast_limit, fits_broadcast, lookup
+from tallymart.operators.ranking import number_rows
 from tallymart.runtime import materialize
+from tallymart.schemas import quoted
 from tallymart.sources.postal_service import PostalService, request_url
 
 OK, NOT_FOUND, INVALID, ERROR = "ok", "not_found", "invalid", "error"
@@ -21,6 +23,10 @@ CITY_FIELD, STATE_FIELD = "localidade", "uf"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# A packed code is a smallint and the int of its place. With fewer buckets, its quotient would not fit the smallint.
+_PACKED_CODE_BYTES, _BUCKET_BYTES = 6, 128
+_CODES_PER_BUCKET, _FEWEST_BUCKETS = 64, 3060
+
 
 @dataclass(frozen=True)
 class PostalLookup:
@@ -59,9 +65,22 @@ def read_replies(replies: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS) -> Da
     return parsed.select("zip_code", city.alias("city"), state.alias("state"), status.alias("status"))
 
 
-def attach_addresses(rows: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Add the ``city`` and ``state`` of each row's ``zip_code`` from stored lookups, null where unresolved."""
-    return lookup(rows, addresses.where(F.col("status") == OK).select("zip_code", "city", "state"), ["zip_code"])
+def attach_addresses(rows: DataFrame, addresses: DataFrame, *, pack: bool = False) -> DataFrame:
+    """Add the ``city`` and ``state`` of each row's ``zip_code`` from stored lookups, null where unresolved.
+
+    With ``pack``, lookups too large to broadcast are packed to about 8 bytes a code, and the rows are shuffled only
+    if that is still too large. It pays where the rows far outnumber the codes.
+    """
+    resolved = addresses.where(F.col("status") == OK).select("zip_code", "city", "state")
+    small = fits_broadcast(resolved)
+    if pack and not small:
+        codes, valid = resolved.agg(F.count("*"), F.count(_code_number())).first()
+        # A count that ends in 1 spreads the many codes that end in zeros.
+        buckets = max(codes // _CODES_PER_BUCKET, _FEWEST_BUCKETS) // 10 * 10 + 1
+        size = codes * _PACKED_CODE_BYTES + min(codes, buckets) * _BUCKET_BYTES
+        if valid == codes and size <= broadcast_limit(rows.sparkSession):
+            return _attach_packed(rows, resolved, buckets)
+    return lookup(rows, resolved, ["zip_code"], small=small)
 
 
 def postal_requests(staged: DataFrame, url_template: str) -> DataFrame:
@@ -76,6 +95,31 @@ def postal_requests(staged: DataFrame, url_template: str) -> DataFrame:
     )
 
 
+def _code_number() -> Column:
+    return F.when(F.col("zip_code").rlike(rf"\A[0-9]{{{POSTAL_CODE_LENGTH}}}\z"), F.col("zip_code")).cast("int")
+
+
+def _attach_packed(rows: DataFrame, resolved: DataFrame, buckets: int) -> DataFrame:
+    """A code's remainder picks a bucket, which lists its codes' quotients and the numbers of their places."""
+
+    def divided(table: DataFrame) -> DataFrame:
+        parts = {"_bucket": F.col("_code") % buckets, "_quotient": F.expr(f"smallint(_code DIV {buckets})")}
+        return table.withColumn("_code", _code_number()).withColumns(parts).drop("_code")
+
+    place = ["city", "state"]
+    places = number_rows(resolved.select(*place).distinct(), place, "_place")
+    packed = materialize(
+        lookup(divided(resolved), places, place, null_safe=True)
+        .groupBy("_bucket")
+        .agg(F.collect_list(F.struct("_quotient", F.col("_place").cast("int").alias("_place"))).alias("codes"))
+        .selectExpr("_bucket", "codes._quotient AS _quotients", "codes._place AS _places")
+    )
+    position = F.array_position("_quotients", F.col("_quotient")).cast("int")
+    found = F.get("_places", position - 1).cast("bigint").alias("_place")
+    numbered = lookup(divided(rows), packed, ["_bucket"], small=True).select(*map(quoted, rows.columns), found)
+    return lookup(numbered, places, ["_place"]).drop("_place")
+
+
 def _address_object(body: Column) -> Column:
     """The address fields of a text that is exactly one well-formed JSON object, else null.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tallymart.operators.cleaning import flatten_sales
 from tallymart.operators.facts import describe_sales_fact, sales_fact
 from tallymart.operators.postal import PostalLookup
 from tallymart.plans.live_mart import LiveMart
@@ -17,6 +18,19 @@ from tests.support.postal import FakePostalService
 LIMIT = 1000
 CUSTOMERS = range(40)
 
+# At this limit, the addresses below fit a broadcast only when they are packed.
+ADDRESS_LIMIT = 600_000
+
+
+def many_addresses(session):
+    """Made-up lookups for every 5,000th postal code."""
+    return session.range(20_000).selectExpr(
+        "lpad(id * 5000, 8, '0') AS zip_code",
+        "'City ' || nullif(id % 7, 0) AS city",
+        "'S' || id % 2 AS state",
+        "if(id = 2, 'error', 'ok') AS status",
+    )
+
 
 def test_a_delivery_is_read_six_times_for_all_nine_tables(spark, tmp_path):
     session = tight_session(spark, LIMIT)
@@ -51,3 +65,26 @@ def test_one_shuffle_finds_the_customers_and_sums_their_sales(spark):
         fact = sales_fact(sales, dimensions)
         assert sum("sk_material" in step for step in steps(fact, "Exchange")) == 1 and not steps(fact, "Sort")
         assert rows_of(describe_sales_fact(fact, mart), "customer_id", "zip_code", "amount") == expected
+
+
+def test_sales_are_not_shuffled_for_addresses_that_fit_when_packed(spark):
+    session, unknown = tight_session(spark, ADDRESS_LIMIT), (None, None)
+    places = {
+        None: unknown,
+        "": unknown,
+        "00000000": (None, "S0"),
+        "000005000": unknown,
+        "00005000": ("City 1", "S1"),
+        "00005001": unknown,
+        "00010000": unknown,
+        "5000": unknown,
+        "99990000": ("City 6", "S0"),
+        "99999999": unknown,
+    }
+    sales, goals = typed_sales(session, [sale(zip_raw=code) for code in places]), goal_list(session, ("A", 1, 2024))
+    flat = flatten_sales(sales, goals, many_addresses(session))
+    assert not any("amount" in step for step in steps(flat, "Exchange"))
+    assert rows_of(flat, "zip_code", "city", "state") == [(code, *place) for code, place in places.items()]
+
+    with_short_code = many_addresses(session).union(session.sql("SELECT '5000', 'Short', 'S9', 'ok'"))
+    assert rows_of(flatten_sales(sales, goals, with_short_code).where("state = 'S9'"), "zip_code") == [("5000",)]
