@@ -114,9 +114,12 @@ class Mart:
         return self
 
     def export_wide_fact(self, export: Table) -> DataFrame:
-        """Replace ``export``, a folder split by year, with the sales fact and all its attributes, and read it back."""
+        """Replace ``export``, a folder split by year, with the sales fact and all its attributes, and read it back.
+
+        Years are few, so every task writes its own file of each, and the wide rows are never shuffled.
+        """
         wide = decimals_as_doubles(wide_sales_fact(self.read("fact_sales"), self))
-        return export.create(schema_of(wide), ["year"]).overwrite(wide).read().select(*wide.columns)
+        return export.create(schema_of(wide), ["year"]).overwrite(wide, rebalance=False).read().select(*wide.columns)
 
 
 def control_total(name: str, rows: DataFrame, summed: Column | str | None) -> DataFrame:

@@ -6,7 +6,7 @@ from tallymart.operators.cleaning import flatten_sales
 from tallymart.operators.facts import describe_sales_fact, sales_fact
 from tallymart.operators.postal import PostalLookup
 from tallymart.plans.live_mart import LiveMart
-from tallymart.plans.mart import SALES_STAR, Mart
+from tallymart.plans.mart import DIMENSIONS, SALES_STAR, Mart
 from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Layer
 from tests.support.compare import data_files, rows_of
@@ -32,6 +32,12 @@ def many_addresses(session):
     )
 
 
+def small_star(session) -> Mart:
+    rows = [sale(customer_id=customer, date_raw=f"202{customer % 2}-01-01") for customer in CUSTOMERS]
+    flat = typed_sales(session, rows).selectExpr("*", "'City 1' AS city", "'S1' AS state")
+    return Mart(Layer.scratch(session)).build(flat, goal_list(session, ("A", 1, 2021)), (*DIMENSIONS, "fact_sales"))
+
+
 def test_a_delivery_is_read_six_times_for_all_nine_tables(spark, tmp_path):
     session = tight_session(spark, LIMIT)
     sales, read = counting(typed_sales(session, [sale(customer_id=customer) for customer in CUSTOMERS]))
@@ -88,3 +94,13 @@ def test_sales_are_not_shuffled_for_addresses_that_fit_when_packed(spark):
 
     with_short_code = many_addresses(session).union(session.sql("SELECT '5000', 'Short', 'S9', 'ok'"))
     assert rows_of(flatten_sales(sales, goals, with_short_code).where("state = 'S9'"), "zip_code") == [("5000",)]
+
+
+def test_the_wide_export_is_not_shuffled(spark, layer):
+    mart = small_star(spark)
+    with recorded_writes() as written:
+        mart.export_wide_fact(layer.table("export"))
+        export = mart.export_wide_fact(layer.table("export"))
+    assert [steps(rows, "Exchange") for rows in written["export"]] == [[], []]
+    assert rows_of(export, "customer_id", "year", "amount") == [(key, 2020 + key % 2, 10) for key in CUSTOMERS]
+    assert {path.split("/")[-2] for path in export.inputFiles()} == {"year=2020", "year=2021"}
