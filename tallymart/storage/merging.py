@@ -16,7 +16,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import broadcast_if_small, join_null_safe, lookup
+from tallymart.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe, lookup
 from tallymart.runtime import materialize, tuned
 from tallymart.schemas import conform, no_rows
 from tallymart.storage.sizing import TARGET_FILE_BYTES, files_for, is_compact
@@ -106,8 +106,14 @@ class MergeTable:
             return
         groups = materialize(groups)
         touched = self._partitions_of(groups)
-        kept = lookup(self._within(self.table.read(), touched), groups, groups.columns, "left_anti", null_safe=True)
-        self._rewrite(kept.unionByName(new), touched, change_id)
+        if groups.columns == self._layout:
+            self._rewrite(new, touched, change_id)
+            return
+        stored, small = self._within(self.table.read(), touched), fits_broadcast(groups)
+        kept = lookup(stored, groups, groups.columns, "left_anti", null_safe=True, small=small)
+        # After a broadcast the kept rows still lie together by partition, so only the new ones are moved.
+        gathered = new.hint("rebalance", *self._layout) if small else new
+        self._rewrite(kept.unionByName(gathered), touched, change_id, rebalance=not small)
 
     def update(self, condition: Column, assignments: Mapping[str, Column], change_id: str | None = None) -> None:
         """Assign new values where ``condition`` is true; where it is false or null the row stays.
@@ -188,14 +194,16 @@ class MergeTable:
         self.table.append(rows)
         self._finish(change_id)
 
-    def _rewrite(self, rows: DataFrame, touched: _Partitions, change_id: str | None = None) -> None:
-        """Make ``rows`` the content of the ``touched`` partitions."""
+    def _rewrite(
+        self, rows: DataFrame, touched: _Partitions, change_id: str | None = None, *, rebalance: bool = True
+    ) -> None:
+        """Make ``rows`` the content of the ``touched`` partitions. ``rebalance`` gathers each partition's first."""
         if touched == []:
             self._finish(change_id)
             return
         self._staging.overwrite(conform(rows, self.table.schema()), replace_schema=True)
         emptied = set(touched) - set(self._partitions_of(self._staging.read())) if touched else ()
-        self._journal.put("latest", change_id=change_id, state="staged", emptied=list(emptied))
+        self._journal.put("latest", change_id=change_id, state="staged", emptied=list(emptied), rebalance=rebalance)
         self._settle()
 
     def _settle(self) -> None:
@@ -209,7 +217,7 @@ class MergeTable:
             self._finish(None)
             return
         if latest["state"] == "staged":
-            self.table.overwrite_partitions(self._staging.read())
+            self.table.overwrite_partitions(self._staging.read(), rebalance=latest.get("rebalance", True))
             for value in latest["emptied"]:
                 self.table.clear_partition(self._layout[0], value)
             self._finish(latest["change_id"])

@@ -104,3 +104,17 @@ def test_the_wide_export_is_not_shuffled(spark, layer):
     assert [steps(rows, "Exchange") for rows in written["export"]] == [[], []]
     assert rows_of(export, "customer_id", "year", "amount") == [(key, 2020 + key % 2, 10) for key in CUSTOMERS]
     assert {path.split("/")[-2] for path in export.inputFiles()} == {"year=2020", "year=2021"}
+
+
+def test_replacing_groups_moves_no_kept_row_and_reads_no_replaced_partition(spark, layer):
+    rows = spark.range(30).selectExpr("id", "0 AS value", "int(nullif(id % 3, 2)) AS part")
+    table = MergeTable(layer.table("t").create(dict(rows.dtypes), ["part"]).append(rows))
+    changed = rows.where("id < 3").selectExpr("id", "1 AS value", "part")
+    with recorded_writes() as written:
+        table.replace_groups(changed.select("part", "id"), changed)
+        assert [steps(one, "Exchange") for one in written["t"]] == [[]]
+        assert rows_of(table.read(), "id", "value") == [(number, int(number < 3)) for number in range(30)]
+
+        table.replace_groups(changed.where("id > 0").select("part"), changed.where("id = 1"))
+        assert not written["t_staging"][-1].inputFiles()
+    assert rows_of(table.read(), "id") == [(number,) for number in range(30) if number % 3 == 0 or number == 1]
