@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.operators.cleaning import flatten_sales, type_sales
+from tallymart.operators.frequent import is_among
+from tallymart.operators.joins import hot_keys, key_hash
 from tallymart.operators.postal import PostalLookup
 from tallymart.plans.clean import screen_goals
 from tallymart.plans.deliveries import refresh_postal_cache
 from tallymart.plans.workbook_store import WorkbookStore
-from tallymart.runtime import materialize
+from tallymart.runtime import materialize, tasks_for
 from tallymart.schemas import SALES, SALES_FLAT, STAGED_SALES, Schema
 from tallymart.storage.tables import Table
 from tallymart.streaming.inbox import batches_into
@@ -49,27 +51,36 @@ def drop_resent(staged: DataFrame, passed: Table, quiet_days: int = 30) -> DataS
     ``dropDuplicatesWithinWatermark``. Instead time is cut into periods of ``quiet_days``: of any number of copies
     in a period only the first can pass, and only the last matters to the next period. Those last sightings are
     kept by period in ``<passed>_sightings``, and a batch reads none from before the period preceding its own.
+
+    One shuffle brings a sale's copies and sightings together. Sales with very many copies are folded before it.
     """
     passed.create({**STAGED_SALES, "batch_id": "bigint"}, ["batch_id"])
     sightings = passed.layer.table(f"{passed.name}_sightings").create(SIGHTINGS, ["period", "batch_id"])
     period = F.floor(F.unix_date(F.to_date("loaded_at")) / quiet_days).cast("int").alias("period")
 
+    def folded(loads: DataFrame) -> DataFrame:
+        copies = loads.groupBy(*SALES, "period", "batch_id")
+        return copies.agg(F.min("loaded_at").alias("loaded_at"), F.max("last_loaded").alias("last_loaded"))
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        copies = batch.groupBy(*SALES, period)
-        seen = materialize(copies.agg(F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded")))
-        first_period, last_period = seen.agg(F.min("period"), F.max("period")).first()
+        marks = {"last_loaded": F.col("loaded_at"), "batch_id": F.lit(batch_id)}
+        seen = batch.select(*SALES, "loaded_at", period).withColumns(marks)
+        arrived, first_period, last_period = seen.agg(F.count("*"), F.min("period"), F.max("period")).first()
         if first_period is None:
             return
         earlier = sightings.read().where((F.col("period") >= first_period - 1) & (F.col("batch_id") < batch_id))
-        seen = seen.withColumn("batch_id", F.lit(batch_id))
+        if hot := hot_keys(seen, list(SALES)):
+            is_hot = is_among(key_hash(seen, list(SALES)), hot)
+            seen = seen.where(~is_hot).unionByName(folded(seen.where(is_hot)))
+        tasks = tasks_for(batch.sparkSession, arrived + earlier.count())
         previous = F.lag("last_loaded").over(Window.partitionBy(*SALES).orderBy("batch_id", "period"))
         quiet_since = F.col("loaded_at") - F.make_dt_interval(days=F.lit(quiet_days))
         fresh = (
-            seen.unionByName(earlier, allowMissingColumns=True)
+            folded(seen.unionByName(earlier, allowMissingColumns=True).repartition(tasks, *SALES))
             .withColumn("previous", previous)
             .where((F.col("batch_id") == batch_id) & (F.isnull("previous") | (F.col("previous") < quiet_since)))
         )
         passed.overwrite_partition(fresh, {"batch_id": batch_id})
-        sightings.overwrite_partitions(seen.where(F.col("period") >= last_period - 1))
+        sightings.overwrite_partitions(folded(seen.where(F.col("period") >= last_period - 1)))
 
     return batches_into(passed, staged, store)

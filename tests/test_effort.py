@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from tallymart.operators.cleaning import flatten_sales
 from tallymart.operators.facts import describe_sales_fact, sales_fact
 from tallymart.operators.postal import PostalLookup
 from tallymart.plans.live_mart import LiveMart
 from tallymart.plans.mart import DIMENSIONS, SALES_STAR, Mart
+from tallymart.schemas import STAGED_SALES
 from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Layer
+from tallymart.streaming.inbox import Inbox, catch_up
+from tallymart.streaming.ingest import drop_resent
 from tests.support.compare import data_files, rows_of
 from tests.support.effort import counting, recorded_writes, steps, tight_session
-from tests.support.inputs import goal_list, sale, typed_sales
+from tests.support.inputs import frame, goal_list, sale, typed_sales
 from tests.support.postal import FakePostalService
 
 # At this broadcast limit, these customers are a large table and the brands, materials and goals small ones.
@@ -118,3 +123,15 @@ def test_replacing_groups_moves_no_kept_row_and_reads_no_replaced_partition(spar
         table.replace_groups(changed.where("id > 0").select("part"), changed.where("id = 1"))
         assert not written["t_staging"][-1].inputFiles()
     assert rows_of(table.read(), "id") == [(number,) for number in range(30) if number % 3 == 0 or number == 1]
+
+
+def test_resent_sales_are_dropped_without_storing_the_batch_first(spark, layer, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    inbox, passed = Inbox(spark, f"{layer.location}/inbox", STAGED_SALES), layer.table("passed")
+    loads = [datetime(2024, 1, 1) + timedelta(days) for days in (0, 20, 50, 81)]
+    others = [sale(customer_id=customer, loaded_at=loads[0]) for customer in range(100, 200)]
+    for rows in (others + [sale(loaded_at=load) for load in loads[:2] * 50], [sale(loaded_at=at) for at in loads[2:]]):
+        inbox.deliver(frame(spark, rows, STAGED_SALES))
+        catch_up(drop_resent(inbox.stream(), passed))
+    expected = [(1, loads[0]), (1, loads[3]), *((customer, loads[0]) for customer in range(100, 200))]
+    assert rows_of(passed.read(), "customer_id", "loaded_at") == expected
