@@ -21,10 +21,11 @@ from tallymart.operators.trailing import (
     monthly_totals,
     trailing_metrics,
 )
-from tallymart.runtime import materialize
+from tallymart.runtime import materialize, tuned
 from tallymart.schemas import FACT_CUSTOMER_TRAILING, POSTAL_LOOKUPS, SALES_FLAT, Schema, ddl
 from tallymart.storage.keyed import KeyedTable
 from tallymart.storage.merging import MergeTable
+from tallymart.storage.sizing import SHUFFLE_BYTES_PER_FILE
 from tallymart.storage.tables import Table
 
 LINEAGE: Schema = {"added_by": "string", "changed_by": "string"}
@@ -94,11 +95,13 @@ def backfill_flat(
 ) -> MergeTable:
     """Add the sales to a flat table that is stored by month of sale, undated sales under a null month.
 
-    No stored file is rewritten. The table's ``compact`` folds the small files that deliveries leave.
+    No stored file is rewritten. A large load lands in full-sized files, and the table's ``compact`` folds the small
+    files that other deliveries leave.
     """
     target = MergeTable(table.create({**SALES_FLAT, "delivery_id": "string", "month": "date"}, ["month"]))
     flat = flatten_sales(sales, goals, addresses).withColumn("month", F.trunc("sale_date", "month"))
-    target.append(flat, delivery_id, "delivery_id")
+    with tuned(sales.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SHUFFLE_BYTES_PER_FILE)):
+        target.append(flat, delivery_id, "delivery_id")
     return target
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 TARGET_FILE_BYTES = 128 << 20
 
+SHUFFLE_BYTES_PER_FILE = 4 * TARGET_FILE_BYTES
+"""Rows take about four times as many bytes in a shuffle as in a columnar file."""
+
 
 def is_compact(files: int, total_bytes: int, target_file_bytes: int) -> bool:
     """Whether all files but one average at least half the target."""

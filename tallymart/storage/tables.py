@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.runtime import shared_folder
+from tallymart.runtime import shared_folder, tuned
 from tallymart.schemas import Schema, conform, ddl, no_rows, quoted, schema_of
 from tallymart.storage.files import Journal, absolute, make_folder, path_exists
 
 _ALTERNATE = ".alternate"
 
+# A task that may keep a file open for each partition that it has rows of need not sort, and so spill, those rows.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
+
 
 class SchemaChangeError(ValueError):
     """An overwrite would have changed a table's columns without being asked to."""
@@ -157,7 +161,8 @@ class Table:
         """Write the rows to the other of the table's two folders, and only then point the table at it."""
         folder = self.name + _ALTERNATE if self.location.endswith(f"/{self.name}") else self.name
         options = {"overwriteSchema": "true", "partitionOverwriteMode": "static"}
-        rows.write.save(f"{self.layer.location}/{folder}", self.layer.format, "overwrite", list(layout), **options)
+        with _unsorted_writes(rows.sparkSession):
+            rows.write.save(f"{self.layer.location}/{folder}", self.layer.format, "overwrite", list(layout), **options)
         self._definitions.put(self.name, schema=schema_of(rows), partition_by=list(layout), folder=folder)
         return self.require()
 
@@ -176,7 +181,8 @@ class Table:
         if partition:
             target += f" PARTITION ({', '.join(f'{quoted(name)} = ?' for name in partition)})"
         values = list(partition.values()) if partition else None
-        rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", values, rows=rows)
+        with _unsorted_writes(rows.sparkSession):
+            rows.sparkSession.sql(f"INSERT {verb} {target} SELECT * FROM {{rows}}", values, rows=rows)
         return self
 
     @property
@@ -203,3 +209,7 @@ class Table:
         if definition["partition_by"]:
             self.layer.spark.catalog.recoverPartitions(self.full_name)
         return True
+
+
+def _unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    return tuned(spark, _OPEN_FILES_SETTING, spark.conf.get(_OPEN_FILES_SETTING, _OPEN_FILES))

@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 from tallymart.operators.cleaning import flatten_sales
 from tallymart.operators.facts import describe_sales_fact, sales_fact
 from tallymart.operators.postal import PostalLookup
+from tallymart.plans.deliveries import backfill_flat
 from tallymart.plans.live_mart import LiveMart
 from tallymart.plans.mart import DIMENSIONS, SALES_STAR, Mart
+from tallymart.runtime import materialize
 from tallymart.schemas import STAGED_SALES
 from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Layer
@@ -135,3 +137,21 @@ def test_resent_sales_are_dropped_without_storing_the_batch_first(spark, layer,
         catch_up(drop_resent(inbox.stream(), passed))
     expected = [(1, loads[0]), (1, loads[3]), *((customer, loads[0]) for customer in range(100, 200))]
     assert rows_of(passed.read(), "customer_id", "loaded_at") == expected
+
+
+def test_a_backfill_shuffles_its_sales_once_and_never_sorts_them(spark, monkeypatch):
+    session, inserts = tight_session(spark, ADDRESS_LIMIT), []
+    run = session.sql
+
+    def explain_and_run(statement, *arguments, **names):
+        if statement.startswith("INSERT"):
+            inserts.append(run(f"EXPLAIN {statement}", *arguments, **names).first()[0])
+        return run(statement, *arguments, **names)
+
+    monkeypatch.setattr(session, "sql", explain_and_run)
+    sales = typed_sales(session, [sale(zip_raw="00005000", date_raw=day) for day in ("2024-01-05", "2024-02-05", None)])
+    table, goals = Layer.scratch(session).table("flat"), materialize(goal_list(session, ("A", 1, 2024)))
+    backfill_flat(table, sales, goals, many_addresses(session), "first")
+    assert [(plan.count("- Exchange "), plan.count("- Sort ")) for plan in inserts] == [(1, 0)]
+    assert rows_of(table.portions(), "files", "rows") == [(1, 1)] * 3
+    assert rows_of(table.read(), "state") == [("S1",)] * 3
