@@ -57,13 +57,13 @@ def sales_fact(sales: DataFrame, dimensions: Dimensions, measures: Sequence[Colu
 
 def attach_members(fact: DataFrame, dimensions: Dimensions, wanted: Sequence[Dimension]) -> DataFrame:
     """Add the columns of the members that a fact's keys point to."""
-    return lookup_all(fact, [_members(dimensions, dimension) for dimension in wanted])
+    return lookup_all(fact, [_members(dimensions, dimension) for dimension in wanted], hashed=True)
 
 
 def describe_sales_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add what the sales fact's four keys point to: the three members, ``goal_year`` and ``goal``."""
     goals = dimensions.lookup("dim_goal", ["sk_goal"], [F.col("year").alias("goal_year"), "goal"])
-    return lookup_all(fact, [*(_members(dimensions, dimension) for dimension in FACT_DIMENSIONS), goals])
+    return lookup_all(fact, [*(_members(dimensions, dimension) for dimension in FACT_DIMENSIONS), goals], hashed=True)
 
 
 def wide_sales_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -83,7 +83,7 @@ def wide_sales_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         dimensions.lookup("dim_calendar", ["date"], calendar_columns),
     ]
     columns = ["date", *MEMBER_COLUMNS, "city", "state", *calendar_columns, "goal", "amount"]
-    return lookup_all(fact, tables).select(*columns)
+    return lookup_all(fact.select(*FACT_GRAIN, "amount"), tables, hashed=True).select(*columns)
 
 
 def yearly_customers(rows: DataFrame, day: str, customer: Sequence[str]) -> DataFrame:

@@ -105,11 +105,16 @@ def lookup(
 
 
 def lookup_all(
-    rows: DataFrame, tables: Sequence[Lookup | tuple[DataFrame, Sequence[str]]], *, null_safe: bool = False
+    rows: DataFrame,
+    tables: Sequence[Lookup | tuple[DataFrame, Sequence[str]]],
+    *,
+    null_safe: bool = False,
+    hashed: bool = False,
 ) -> DataFrame:
     """A left ``lookup`` in each of several tables, in order, by keys that ``rows`` already have.
 
     The tables are measured side by side, and hot keys are sought in ``rows`` without running the joins before.
+    With ``hashed``, the rows are not sorted to meet a large table. It suits narrow tables and keys without nulls.
     """
 
     def measured(known: Lookup) -> Lookup:
@@ -120,6 +125,8 @@ def lookup_all(
     for table, keys, small, demand in run_together(rows.sparkSession, measurements):
         if small:
             joined = _join(joined, F.broadcast(table), keys, "left", null_safe)
+        elif hashed:
+            joined = _hash_join(joined, table, keys, null_safe, demand.hot if demand else hot_keys(rows, keys))
         else:
             joined = _salted_join(joined, table, keys, "left", null_safe, _hot_key_test(rows, keys, demand))
     return joined
@@ -182,10 +189,26 @@ def _salted_join(
     There are several salts per task because they are hashed to tasks, which evens out only in numbers.
     """
     salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    return _join(*_salted(rows, table, is_hot, salts), [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def _hash_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: bool, hot: Sequence[int]
+) -> DataFrame:
+    """A left join in which each task hashes its part of the table, and the rows stream past unsorted."""
+    tasks = _tasks_to_hash(table)
+    # Without hot keys the salt is a constant, which Spark would take out of the join and then shuffle again.
+    if hot:
+        rows, table = _salted(rows, table, is_among(key_hash(rows, keys), hot), _SALTS_PER_TASK * tasks)
+        keys = [*keys, "_salt"]
+    rows, table = (side.repartition(tasks, *map(quoted, keys)) for side in (rows, table))
+    return _join(rows, table.hint("shuffle_hash"), keys, "left", null_safe).drop("_salt")
+
+
+def _salted(rows: DataFrame, table: DataFrame, is_hot: Column, salts: int) -> tuple[DataFrame, DataFrame]:
     exact = (quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double") and "<" not in kind)
     salt = F.pmod(F.hash(F.spark_partition_id(), *exact), salts)
-    rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    return _join(rows, _once_per_salt(table, is_hot, salts), [*keys, "_salt"], how, null_safe).drop("_salt")
+    return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)), _once_per_salt(table, is_hot, salts)
 
 
 def _once_per_salt(table: DataFrame, is_hot: Column, salts: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from tallymart.operators.cleaning import flatten_sales
-from tallymart.operators.facts import describe_sales_fact, sales_fact
+from tallymart.operators.facts import describe_sales_fact, sales_fact, wide_sales_fact
 from tallymart.operators.postal import PostalLookup
 from tallymart.plans.deliveries import backfill_flat
 from tallymart.plans.live_mart import LiveMart
@@ -155,3 +155,11 @@ def test_a_backfill_shuffles_its_sales_once_and_never_sorts_them(spark, monkeypa
     assert [(plan.count("- Exchange "), plan.count("- Sort ")) for plan in inserts] == [(1, 0)]
     assert rows_of(table.portions(), "files", "rows") == [(1, 1)] * 3
     assert rows_of(table.read(), "state") == [("S1",)] * 3
+
+
+def test_the_fact_is_not_sorted_to_meet_large_dimensions(spark):
+    mart = small_star(tight_session(spark, LIMIT))
+    wide = wide_sales_fact(mart.read("fact_sales"), mart)
+    # Customers and calendar are both large here, and each side of the two joins is shuffled once.
+    assert ["REPARTITION_BY_NUM" in step for step in steps(wide, "Exchange")] == [True] * 4 and not steps(wide, "Sort")
+    assert rows_of(wide, "customer_id", "state", "goal", "amount") == [(key, "S1", key % 2, 10) for key in CUSTOMERS]
