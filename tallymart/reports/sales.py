@@ -11,9 +11,11 @@ from tallymart.functions.text import UNKNOWN, or_unknown
 from tallymart.operators.allocation import customer_volumes
 from tallymart.operators.cleaning import dated
 from tallymart.operators.cooccurrence import cooccurrence, distinct_baskets
+from tallymart.operators.grouping import group_parts
 from tallymart.operators.joins import lookup
 from tallymart.operators.postal import attach_addresses
-from tallymart.runtime import materialize
+from tallymart.runtime import materialize, tasks_for
+from tallymart.schemas import schema_of
 
 
 def by_geography(sales: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -161,20 +163,21 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
 def matched_returns(sales: DataFrame) -> DataFrame:
     """Each day's returns of a customer and material, matched to the latest purchase of it on or before that day.
 
-    ``exceeds_purchases`` marks returns after which more has gone back than was bought. The window sees one row per
-    day, so no return is paired with all earlier purchases.
+    ``exceeds_purchases`` marks returns after which more has gone back than was bought. The window sees daily sums,
+    so no return is paired with all earlier purchases. The number of tasks grows with the sales, and their size doesn't.
     """
     amount, pair = F.col("amount"), ["customer_id", "material_id"]
     by_then = Window.partitionBy(*pair).orderBy("sale_date")
     purchase_date = F.max(F.when(F.col("bought"), F.col("sale_date"))).over(by_then)
+    tasks, day = tasks_for(sales.sparkSession, sales.count()), [*pair, "sale_date"]
+    parts = group_parts(dated(sales, *pair, "amount").select(*day, "amount"), day, tasks).agg(
+        F.bool_or(amount > 0).alias("bought"),
+        F.sum(F.when(amount < 0, -amount)).alias("returned"),
+        F.sum(amount).alias("net"),
+    )
+    # The window's range ends after all parts of a day, so they get the same figures and can be added up last.
     return (
-        dated(sales, *pair, "amount")
-        .groupBy(*pair, "sale_date")
-        .agg(
-            F.bool_or(amount > 0).alias("bought"),
-            F.sum(F.when(amount < 0, -amount)).alias("returned"),
-            F.sum(amount).alias("net"),
-        )
+        parts.repartition(tasks, *pair)
         .select(
             *pair,
             F.col("sale_date").alias("return_date"),
@@ -184,4 +187,7 @@ def matched_returns(sales: DataFrame) -> DataFrame:
             (F.sum("net").over(by_then) < 0).alias("exceeds_purchases"),
         )
         .where(F.isnotnull("returned"))
+        .groupBy(*pair, "return_date", "purchase_date", "days_kept", "exceeds_purchases")
+        .agg(F.sum("returned").cast(schema_of(parts)["returned"]).alias("returned"))
+        .select(*pair, "return_date", "returned", "purchase_date", "days_kept", "exceeds_purchases")
     )

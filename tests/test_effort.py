@@ -10,7 +10,8 @@ from tallymart.operators.postal import PostalLookup
 from tallymart.plans.deliveries import backfill_flat
 from tallymart.plans.live_mart import LiveMart
 from tallymart.plans.mart import DIMENSIONS, SALES_STAR, Mart
-from tallymart.runtime import materialize
+from tallymart.reports.sales import matched_returns
+from tallymart.runtime import ROWS_PER_TASK_SETTING, materialize
 from tallymart.schemas import STAGED_SALES
 from tallymart.storage.merging import MergeTable
 from tallymart.storage.tables import Layer
@@ -163,3 +164,14 @@ def test_the_fact_is_not_sorted_to_meet_large_dimensions(spark):
     # Customers and calendar are both large here, and each side of the two joins is shuffled once.
     assert ["REPARTITION_BY_NUM" in step for step in steps(wide, "Exchange")] == [True] * 4 and not steps(wide, "Sort")
     assert rows_of(wide, "customer_id", "state", "goal", "amount") == [(key, "S1", key % 2, 10) for key in CUSTOMERS]
+
+
+def test_returns_are_matched_in_as_many_tasks_as_the_sales_need(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "4")
+    days = [("2024-01-01", 10), ("2024-01-04", -7), ("2024-01-09", 50), ("2024-01-04", -7)]
+    rows = [sale(customer_id=customer, date_raw=day, amount=amount) for day, amount in days for customer in CUSTOMERS]
+    matched = matched_returns(typed_sales(session, rows))
+    assert [", 40), " in step for step in steps(matched, "Exchange")] == [True, True]
+    expected = [(customer, 14, 3, True) for customer in CUSTOMERS]
+    assert rows_of(matched, "customer_id", "returned", "days_kept", "exceeds_purchases") == expected
