@@ -16,10 +16,11 @@ from tallymart.functions.text import or_unknown
 from tallymart.operators.cleaning import dated
 from tallymart.operators.dimensions import BRAND, CUSTOMER, NO_GOAL_KEY
 from tallymart.operators.goals import GOAL_AMOUNT, GOAL_KEY
+from tallymart.operators.grouping import group_parts
 from tallymart.operators.joins import fits_broadcast, lookup
 from tallymart.operators.ranking import rank_within, top_within
-from tallymart.runtime import materialize
-from tallymart.schemas import AMOUNT
+from tallymart.runtime import materialize, tasks_for
+from tallymart.schemas import AMOUNT, schema_of
 
 CUSTOMER_AND_BRAND = [*CUSTOMER.columns, *BRAND.columns]
 
@@ -87,9 +88,15 @@ def allocate_to_states(sales: DataFrame, goals: DataFrame, addresses: DataFrame)
 
 
 def customer_volumes(sales: DataFrame) -> DataFrame:
-    """Each customer's summed amount, or ``volume``, per brand name and year."""
-    usable = dated(sales, "customer_id", "brand_desc", "amount")
-    return usable.groupBy(*GOAL_KEY, "customer_id").agg(F.sum("amount").alias("volume"))
+    """Each customer's summed amount, or ``volume``, per brand name and year.
+
+    All years of a customer and brand end in one task, and the number of tasks grows with the sales.
+    """
+    tasks, key = tasks_for(sales.sparkSession, sales.count()), [*GOAL_KEY, "customer_id"]
+    usable = dated(sales, "customer_id", "brand_desc", "amount").select(*key, "amount")
+    parts = group_parts(usable, key, tasks).agg(F.sum("amount").alias("volume"))
+    volume = F.sum("volume").cast(schema_of(parts)["volume"]).alias("volume")
+    return parts.repartition(tasks, "brand_desc", "customer_id").groupBy(*key).agg(volume)
 
 
 def allocate_to_the_cent(sales: DataFrame, goals: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallymart.operators.postal import PostalLookup
 from tallymart.plans.deliveries import backfill_flat
 from tallymart.plans.live_mart import LiveMart
 from tallymart.plans.mart import DIMENSIONS, SALES_STAR, Mart
-from tallymart.reports.sales import matched_returns
+from tallymart.reports.sales import matched_returns, revenue_bridge
 from tallymart.runtime import ROWS_PER_TASK_SETTING, materialize
 from tallymart.schemas import STAGED_SALES
 from tallymart.storage.merging import MergeTable
@@ -175,3 +175,14 @@ def test_returns_are_matched_in_as_many_tasks_as_the_sales_need(spark):
     assert [", 40), " in step for step in steps(matched, "Exchange")] == [True, True]
     expected = [(customer, 14, 3, True) for customer in CUSTOMERS]
     assert rows_of(matched, "customer_id", "returned", "days_kept", "exceeds_purchases") == expected
+
+
+def test_customers_years_are_compared_in_as_many_tasks_as_the_sales_need(spark, monkeypatch):
+    session, stored = spark.newSession(), []
+    session.conf.set(ROWS_PER_TASK_SETTING, "3")
+    monkeypatch.setattr("tallymart.reports.sales.materialize", lambda rows: stored.append(rows) or rows)
+    days = ["2024-01-01", "2023-01-01", "2024-05-01"]
+    rows = [sale(customer_id=customer, date_raw=day) for day in days for customer in CUSTOMERS]
+    bridge = revenue_bridge(typed_sales(session, rows))
+    assert [", 40), " in step for step in steps(stored[0], "Exchange") if "customer_id" in step] == [True, True]
+    assert rows_of(bridge, "year", "gained", "grown", "volume") == [(2023, 400, 0, 400), (2024, 0, 400, 800)]
